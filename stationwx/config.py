@@ -120,6 +120,7 @@ class FillRules:
         forward_rows: How much further tier 2 carries a value forward.
         backward_rows: How much further tier 2 carries a value backward.
         max_missing_percent: A station's measure is filled only if less than this is missing.
+            None fills every station.
         carried: The measures that tier 2 applies to.
         not_interpolated: Measures that skip tier 1.
         bounds: Possible range per measure, applied after tier 2.
@@ -131,7 +132,7 @@ class FillRules:
     interpolate_rows: int = 3
     forward_rows: int = 6
     backward_rows: int = 3
-    max_missing_percent: float = 25.0
+    max_missing_percent: float | None = 25.0
     carried: tuple[str, ...] = SLOW_MEASURES
     not_interpolated: tuple[str, ...] = ()
     bounds: Mapping[str, Bound] = field(default_factory=lambda: dict(BOUNDS))

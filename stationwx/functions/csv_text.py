@@ -32,6 +32,16 @@ def cell_text(field: str) -> str:
     return f"if({field} IN ({', '.join(map(string, NULL_TEXTS))}), NULL, {field})"
 
 
+def distinct_cells(fields: str) -> str:
+    """The different texts in an array of fields, without those that spell a missing value."""
+    return f"array_except({fields}, array(NULL, {', '.join(map(string, NULL_TEXTS))}))"
+
+
+def first_filled(cells: str) -> str:
+    """The leftmost element of an array that is not null."""
+    return f"get(array_compact({cells}), 0)"
+
+
 def name_blank_headers(headers: str) -> str:
     """Call each empty header in an array 'Unnamed: <position>'."""
     return f"transform({headers}, (name, i) -> if(name = '', concat('Unnamed: ', i), name))"

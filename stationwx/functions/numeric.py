@@ -12,9 +12,17 @@ TIE_TOLERANCE = 1e-9
 
 def to_number(text: str) -> str:
     """The finite double that a cell spells, or null."""
-    number = f"try_cast(if({text} RLIKE {string(NUMBER_PATTERN)}, {text}, NULL) AS DOUBLE)"
-    # Zero times an overflowed number is NaN. Unlike a condition, this parses the text only once.
-    return f"nanvl({number} + 0 * {number}, NULL)"
+    return _finite(_parsed(text))
+
+
+def to_numbers(texts: str) -> str:
+    """:func:`to_number` for each cell of an array."""
+    return f"transform(transform({texts}, text -> {_parsed('text')}), x -> {_finite('x')})"
+
+
+def comparable_text(text: str) -> str:
+    """A cell spelt so that equal numbers, such as '0' and '-0.00', have equal text."""
+    return f"coalesce(CAST({to_number(text)} + 0D AS STRING), {text})"
 
 
 def round_even(value: str, digits: int = 2) -> str:
@@ -33,3 +41,12 @@ def round_even(value: str, digits: int = 2) -> str:
 def percent(part: str, whole: str) -> str:
     """``part`` as a percentage of ``whole``; null if the whole is zero."""
     return f"try_divide(100D * ({part}), {whole})"
+
+
+def _parsed(text: str) -> str:
+    return f"try_cast(if({text} RLIKE {string(NUMBER_PATTERN)}, {text}, NULL) AS DOUBLE)"
+
+
+def _finite(number: str) -> str:
+    # Zero times infinity is NaN. Unlike a condition, this lets Spark compute the number only once.
+    return f"nanvl({number} + 0 * {number}, NULL)"

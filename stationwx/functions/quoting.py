@@ -21,6 +21,11 @@ def string(value: str) -> str:
     return "'" + re.sub(r"[\\'$\x00-\x1f]", lambda hit: f"\\u{ord(hit[0]):04x}", value) + "'"
 
 
+def strings(values: Iterable[str]) -> str:
+    """A constant array of strings, possibly empty."""
+    return f"CAST(array({', '.join(map(string, values))}) AS ARRAY<STRING>)"
+
+
 def double(value: float) -> str:
     """A double constant; without the suffix Spark would read a decimal."""
     return f"({float(value)!r}D)"

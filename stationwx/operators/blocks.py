@@ -21,12 +21,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationwx.functions.quoting import any_of, idents
 from stationwx.operators.columns import derive, summarize
-from stationwx.sources.workspace import materialize
+from stationwx.sources.workspace import materialize, materialize_counting
 
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -48,22 +48,22 @@ def even_share(spark: SparkSession, total_rows: int) -> int:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows that are ready for window functions ``OVER ({window})``.
+    """Rows that are ready for window functions. Finish with :func:`own_rows`.
 
     Attributes:
-        rows: The input, rows borrowed from other blocks, ``_position`` and the requested sums.
-        window: Partitioning and order, as SQL.
-        totals: Each requested sum over the whole table.
+        rows: The input and rows borrowed from other blocks, with ``_position``.
+        partition: SQL for the columns to partition windows by.
+        window: SQL for that partitioning with the rows' order.
     """
 
     rows: DataFrame
+    partition: str
     window: str
-    totals: Mapping[str, int]
 
-    @staticmethod
-    def own(df: DataFrame) -> DataFrame:
-        """Drop the borrowed rows, once all windows are computed."""
-        return df.where("NOT _borrowed")
+
+def own_rows(df: DataFrame) -> DataFrame:
+    """Drop the borrowed rows, once all windows are computed."""
+    return df.where("NOT _borrowed")
 
 
 def ordered_groups(
@@ -74,6 +74,7 @@ def ordered_groups(
     reach: int = 0,
     anchors: Sequence[str] = (),
     sums: Mapping[str, str] | None = None,
+    offsets: Mapping[str, str] | None = None,
 ) -> OrderedGroups:
     """Prepare groups for windows that look at nearby rows and at the nearest rows of some kind.
 
@@ -87,14 +88,16 @@ def ordered_groups(
         anchors: Conditions. For each, a row will see the nearest row on either side that meets
             it, however far away.
         sums: Additive aggregates, such as counts, added to each row for its whole group.
+        offsets: Calls of ``lag`` or ``lead`` to add, which cost no further pass over the rows here.
     """
-    sums = dict(sums or {})
-    cut = _Cut(df, keys, order, sums)
+    cut = _Cut(df, keys, order, sums or {})
     rows = derive(cut.rows, {"_borrowed": "false"})
     if cut.large is not None and (reach or anchors):
         rows = rows.unionByName(_borrowed_rows(cut, reach, anchors))
-    rows = derive(rows, {"_position": f"row_number() OVER ({cut.window})", **cut.block_sums()})
-    return OrderedGroups(cut.with_group_sums(rows), cut.window, cut.totals)
+    calls = {"_position": "row_number()", **(offsets or {})}
+    windows = {name: f"{call} OVER ({cut.window})" for name, call in calls.items()}
+    rows = cut.with_group_sums(derive(rows, {**windows, **cut.block_sums()}))
+    return OrderedGroups(rows, cut.partition, cut.window)
 
 
 def running_total(
@@ -111,37 +114,35 @@ def running_total(
     if cut.large is None:
         return rows
     blocks = summarize(cut.large_rows(), [*keys, "_block"], {"_weight": f"sum({weight})"})
-    offsets = derive(blocks, {"_offset": f"sum(_weight) OVER ({cut.across_blocks} {EARLIER})"})
+    before = f"sum(_weight) OVER (PARTITION BY {idents(keys)} ORDER BY _block {EARLIER})"
+    offsets = derive(blocks, {"_offset": before})
     rows = rows.join(F.broadcast(offsets.drop("_weight")), [*keys, "_block"], "left")
     rows = derive(rows, {"running_total": "running_total + coalesce(_offset, 0)"})
     return rows.drop("_block", "_offset")
 
 
 class _Cut:
-    """A table whose large groups, if it has any, are numbered into blocks."""
+    """A table whose large groups, if it has any, are divided by a column ``_block``."""
 
     def __init__(
         self, df: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, str]
     ):
         self.df, self.keys, self.order, self.sums = df, list(keys), list(order), sums
         sizes = materialize(summarize(df, keys, {"_size": "count(1)", **sums}))
-        overall = {name: f"coalesce(sum({name}), 0)" for name in ("_size", *sums)}
-        overall["_largest"] = "coalesce(max(_size), 0)"
-        self.totals = summarize(sizes, [], overall).first().asDict()
-        share = even_share(df.sparkSession, self.totals.pop("_size"))
+        total, largest = sizes.selectExpr("sum(_size)", "max(_size)").first()
+        share = even_share(df.sparkSession, total or 0)
 
-        self.across_blocks = f"PARTITION BY {idents(keys)} ORDER BY _block"
         self.whole_group = f"PARTITION BY {idents(keys)} ORDER BY {idents(order)}"
-        if self.totals.pop("_largest") <= share:
-            self.large, self.rows, self.window = None, df, self.whole_group
-        else:
-            self.large = self._with_cuts(sizes.where(f"_size > {share}").drop("_size"), share)
-            self.rows = self._numbered("left").drop("_last_block")
-            self.window = f"PARTITION BY {idents(keys)}, _block ORDER BY {idents(order)}"
+        self.large, self.rows, self.partition = None, df, idents(keys)
+        if total and largest > share:
+            self.large = F.broadcast(sizes.where(f"_size > {share}"))
+            self._cuts, self._cut_count = self._choose_cuts(share)
+            self.rows, self.partition = self._numbered(df), f"{idents(keys)}, _block"
+        self.window = f"PARTITION BY {self.partition} ORDER BY {idents(order)}"
 
     def large_rows(self) -> DataFrame:
-        """The rows of the groups that are cut, with ``_block`` and ``_last_block``."""
-        return self._numbered("inner")
+        """The rows of the groups that are cut, with their ``_block``."""
+        return self._numbered(self.df.join(self.large, self.keys, "left_semi"))
 
     def block_sums(self) -> dict[str, str]:
         """Window expressions for the sums, which are complete for groups of one block."""
@@ -152,32 +153,36 @@ class _Cut:
         if self.large is None or not self.sums:
             return rows
         whole = self.large.select(*self.keys, F.struct(*self.sums).alias("_whole"))
-        rows = rows.join(F.broadcast(whole), self.keys, "left")
+        rows = rows.join(whole, self.keys, "left")
         return derive(rows, {n: f"coalesce(_whole.{n}, {n})" for n in self.sums}).drop("_whole")
 
-    def _with_cuts(self, large: DataFrame, share: int) -> DataFrame:
-        """Pick each large group's cut points from a sample, as range partitioning does."""
+    def _choose_cuts(self, share: int) -> tuple[Column, int]:
+        """A sorted array of the keys at which blocks end, and its length.
+
+        As in range partitioning they come from a sample, which affects only how even blocks are.
+        """
         step = min(_SAMPLES_PER_BLOCK, share)
-        sample = (
-            self.df.select(*self.keys, *self.order)
-            .sample(step / share, seed=0)
-            .join(F.broadcast(large.select(*self.keys)), self.keys)
-        )
+        sample = self.df.select(*self.keys, *self.order).sample(step / share, seed=0)
+        sample = sample.join(self.large, self.keys, "left_semi")
         ranked = derive(sample, {"_rank": f"row_number() OVER ({self.whole_group})"})
-        points = f"sort_array(collect_list(struct({idents(self.order)})))"
-        cuts = summarize(ranked.where(f"_rank % {step} = 0"), self.keys, {"_cuts": points})
-        return materialize(large.join(cuts, self.keys, "left"))
-
-    def _numbered(self, how: str) -> DataFrame:
-        """A row's block is the number of cuts before it, found by binary search."""
-        strides = "sequence(CAST(log2(size(_cuts)) AS INT) + 1, 0, -1)"
-        further = "found + shiftleft(1, stride)"
-        is_past = f"get(_cuts, {further} - 1) < struct({idents(self.order)})"
-        search = f"aggregate({strides}, 0, (found, stride) -> if({is_past}, {further}, found))"
-        rows = self.df.join(F.broadcast(self.large.select(*self.keys, "_cuts")), self.keys, how)
-        numbers = {"_block": search, "_last_block": "size(_cuts)"}
-        rows = derive(rows, {name: f"if(_cuts IS NULL, 0, {sql})" for name, sql in numbers.items()})
-        return rows.drop("_cuts")
+        points = f"sort_array(collect_list(struct({idents(self.keys + self.order)})))"
+        cuts, counts = materialize_counting(
+            summarize(ranked.where(f"_rank % {step} = 0"), [], {"cuts": points}),
+            {"length": "sum(size(cuts))"},
+        )
+        return cuts.scalar(), counts["length"]
+
+    def _numbered(self, df: DataFrame) -> DataFrame:
+        """A row's block is the number of cuts before it, found by binary search.
+
+        The cuts come from a scalar subquery, so tasks share one array and rows do not carry it.
+        """
+        key, found = F.struct(*self.keys, *self.order), F.col("_block")
+        rows = derive(df, {"_block": "0"})
+        for bit in reversed(range(self._cut_count.bit_length())):
+            is_past = F.get(self._cuts, found + (2**bit - 1)) < key
+            rows = rows.withColumn("_block", F.when(is_past, found + 2**bit).otherwise(found))
+        return rows
 
 
 def _borrowed_rows(cut: _Cut, reach: int, anchors: Sequence[str]) -> DataFrame:
@@ -187,8 +192,8 @@ def _borrowed_rows(cut: _Cut, reach: int, anchors: Sequence[str]) -> DataFrame:
     from outside. These few are lined up per group to find how many blocks away each is visible.
     """
     rows = derive(cut.large_rows(), {"_position": f"row_number() OVER ({cut.window})"})
-    block = f"OVER ({cut.window} {WHOLE})"
-    at_edge = [f"_position <= {reach}", f"_position > count(1) {block} - {reach}"]
+    block, group = f"OVER ({cut.window} {WHOLE})", f"OVER ({cut.whole_group})"
+    at_edge = [f"_position <= {max(reach, 1)}", f"_position > count(1) {block} - {reach}"]
     at_edge += [
         f"_position = {end}(if({anchor}, _position, NULL)) {block}"
         for anchor in anchors
@@ -196,16 +201,16 @@ def _borrowed_rows(cut: _Cut, reach: int, anchors: Sequence[str]) -> DataFrame:
     ]
     edges = derive(rows, {"_at_edge": any_of(at_edge)}).where("_at_edge")
 
-    def horizons(look: str, series_end: str) -> str:
-        group = f"OVER ({cut.whole_group})"
-        by_distance = f"coalesce({look}(_block, {reach}) {group}, {series_end})"
-        by_anchor = [
-            f"if({a}, coalesce({look}(if({a}, _block, NULL)) IGNORE NULLS {group}, {series_end}), NULL)"
-            for a in anchors
-        ]
-        return ", ".join(["_block", by_distance, *by_anchor])
+    def horizons(look: str, end: str) -> str:
+        """The blocks in which a row is hidden by nearer ones, or else the group's end block."""
+        end_block = f"{end}(_block) OVER ({cut.whole_group} {WHOLE})"
+        blocks = ["_block", f"coalesce({look}(_block, {reach}) {group}, {end_block})"]
+        for anchor in anchors:
+            nearer = f"{look}(if({anchor}, _block, NULL)) IGNORE NULLS {group}"
+            blocks.append(f"if({anchor}, coalesce({nearer}, {end_block}), NULL)")
+        return ", ".join(blocks)
 
-    seen_from = f"sequence(least({horizons('lag', '0')}), greatest({horizons('lead', '_last_block')}))"
+    seen_from = f"sequence(least({horizons('lag', 'min')}), greatest({horizons('lead', 'max')}))"
     edges = derive(edges, {"_seen_from": f"array_remove({seen_from}, _block)"})
     copies = derive(edges, {"_block": "explode(_seen_from)", "_borrowed": "true"})
-    return copies.drop("_position", "_at_edge", "_seen_from", "_last_block")
+    return copies.drop("_position", "_at_edge", "_seen_from")

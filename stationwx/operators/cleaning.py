@@ -56,11 +56,6 @@ def coerce_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return derive(df, {column: to_number(ident(column)) for column in columns})
 
 
-def comparable_text(column: str) -> str:
-    """SQL for a cell spelt so that equal numbers, such as '0' and '0.00', have equal text."""
-    return f"coalesce(CAST({to_number(ident(column))} + 0D AS STRING), {ident(column)})"
-
-
 def drop_empty_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop the rows in which all these columns are null. Any text counts as a value."""
     return df.where(any_of(f"{ident(column)} IS NOT NULL" for column in columns))
@@ -77,31 +72,16 @@ def drop_duplicate_rows(df: DataFrame, first_by: Sequence[str]) -> DataFrame:
     return groups.selectExpr("_first.*", *map(ident, compared), "copies")
 
 
-def varying_columns(df: DataFrame, file: str, columns: Sequence[str]) -> DataFrame:
-    """Per file, ``<column>_varies``: whether the column holds two different non-null cells.
+def mask_constant_per_file(df: DataFrame, file: str, columns: Sequence[str]) -> DataFrame:
+    """Discard a column within each file where it never varies, as a stuck sensor's would.
 
-    Numbers compare by value and other cells as exact text.
+    Numbers compare by value and other cells as exact text. Nulls do not make a column vary.
     """
     numbers = {f"_number_{i}": to_number(ident(column)) for i, column in enumerate(columns)}
-    verdicts = {
-        f"{column}_varies": _varies(ident(column), number)
-        for column, number in zip(columns, numbers)
-    }
-    if not verdicts:
-        return df.select(file).distinct()
-    return summarize(derive(df, numbers), [file], verdicts)
-
-
-def keep_varying(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Null the cells of rows that are joined to :func:`varying_columns`, where it says constant."""
-    masked = {c: f"if({ident(c + '_varies')}, {ident(c)}, NULL)" for c in columns}
-    return derive(df, masked).drop(*(f"{column}_varies" for column in columns))
-
-
-def mask_constant_per_file(df: DataFrame, file: str, columns: Sequence[str]) -> DataFrame:
-    """Discard a column within each file where it never varies, as a stuck sensor's would."""
-    verdicts = materialize(varying_columns(df, file, columns))
-    return keep_varying(join_lookup(df, verdicts, [file]), columns).select(*map(ident, df.columns))
+    varies = {f"_varies_{i}": _varies(ident(c), f"_number_{i}") for i, c in enumerate(columns)}
+    verdicts = materialize(summarize(derive(df, numbers), [file], varies))
+    masked = {c: f"if({flag}, {ident(c)}, NULL)" for c, flag in zip(columns, varies)}
+    return derive(join_lookup(df, verdicts, [file]), masked).select(*map(ident, df.columns))
 
 
 def column_variation(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from stationwx.operators.columns import stack, summarize
 from stationwx.operators.lookup import join_lookup
-from stationwx.sources.workspace import materialize
+from stationwx.sources.sinks import write_parquet
+from stationwx.sources.workspace import materialize, new_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -21,7 +22,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.toDF("a", "b").where("a != b")
     edges = materialize(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct())
     while not _is_star_forest(edges):
-        edges = _small_star(_large_star(edges))
+        # A checkpoint would keep Spark's size estimate, which every join squares. A table does not.
+        folder = new_folder(links.sparkSession, "components")
+        edges = write_parquet(_small_star(_large_star(edges)), f"{folder}/edges")
     return edges.toDF("node", "root")
 
 
@@ -43,7 +46,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
     moved = _with_least(edges).selectExpr("if(other = least, node, other) AS node", "least AS other")
-    return materialize(moved.distinct())
+    return moved.distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

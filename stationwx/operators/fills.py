@@ -12,18 +12,25 @@ from pyspark.sql import DataFrame
 
 from stationwx.config import MEASURES, SLOW_MEASURES, STATION, TIME, FillRules, flag_of
 from stationwx.functions.numeric import percent
-from stationwx.functions.quoting import double, ident, string
+from stationwx.functions.quoting import ident, string
 from stationwx.functions.times import HOUR
 from stationwx.functions.weather import compass, relative_humidity, shorter_turn
 from stationwx.operators.columns import derive, stack, summarize
 from stationwx.operators.lookup import join_lookup
-from stationwx.operators.series import DEFAULT_TIEBREAK, Series
+from stationwx.operators.series import (
+    DEFAULT_TIEBREAK,
+    SPAN,
+    Gaps,
+    follows_within,
+    interpolated,
+    is_within,
+    passes_gate,
+    precedes_within,
+)
 from stationwx.sources.workspace import materialize
 
-
-def passes_gate(missing: str, rows: str, max_missing_percent: float) -> str:
-    """SQL for whether few enough of a station's values are missing to trust a fill."""
-    return f"(100D * {missing} < {double(max_missing_percent)} * {rows})"
+# The measures that the rest of a row can stand in for.
+RULE_MEASURES = ("rh", "rain", "wind_gust_speed")
 
 
 def imputation_gate(
@@ -58,13 +65,8 @@ def interpolate_time(
     The other neighbour may be any distance away, so a long gap is filled at its edges. At either
     end of a series the only neighbour is copied.
     """
-    series = Series(df, measures, tiebreak, reach=limit)
-    return series.finish(
-        {
-            measure: f"if({c.is_gap} AND {c.is_within(limit)}, {c.interpolated()}, {c.value})"
-            for measure, c in series.cells.items()
-        }
-    )
+    gaps = Gaps(df, measures, tiebreak, reach=limit)
+    return gaps.fill(interpolated(), f"if({is_within(limit)}, 1, NULL)")
 
 
 def interpolate_direction(
@@ -74,16 +76,13 @@ def interpolate_direction(
     tiebreak: Sequence[str] = DEFAULT_TIEBREAK,
 ) -> DataFrame:
     """Like :func:`interpolate_time`, along the shorter arc of the compass. Adds ``filled``."""
-    series = Series(df, [measure], tiebreak, reach=limit)
-    cell = series.cells[measure]
-    turned = cell.interpolated(shorter_turn(f"{cell.before}.value", f"{cell.after}.value"))
-    rows = derive(
-        series.rows, {"_angle": f"if({cell.is_gap} AND {cell.is_within(limit)}, {turned}, NULL)"}
-    )
-    return series.finish(
-        {measure: f"coalesce({cell.value}, {compass('_angle')})", "filled": "_angle IS NOT NULL"},
-        rows,
-    )
+    turned = interpolated(change=shorter_turn("_before.value", "_after.value"))
+    gaps = Gaps(df, [measure], tiebreak, reach=limit)
+    cells = derive(gaps.cells, {"_angle": turned})
+    rows = gaps.attach(cells, compass("_angle"), f"if({is_within(limit)}, 1, NULL)")
+    fill = f"{gaps.fill_of(measure)}.value"
+    rows = derive(rows, {measure: f"coalesce({ident(measure)}, {fill})", "filled": f"{fill} IS NOT NULL"})
+    return rows.select(*map(ident, df.columns), "filled")
 
 
 def carry_fill(
@@ -94,16 +93,10 @@ def carry_fill(
     tiebreak: Sequence[str] = DEFAULT_TIEBREAK,
 ) -> DataFrame:
     """Carry values at most ``forward`` rows on, then at most ``backward`` rows back."""
-    series = Series(df, measures, tiebreak, reach=max(forward, backward))
-    return series.finish(
-        {
-            measure: f"""CASE
-                WHEN NOT {cell.is_gap} THEN {cell.value}
-                WHEN {cell.follows_within(forward)} THEN {cell.before}.value
-                WHEN {cell.precedes_within(backward)} THEN {cell.after}.value
-            END"""
-            for measure, cell in series.cells.items()
-        }
+    gaps = Gaps(df, measures, tiebreak, reach=max(forward, backward))
+    return gaps.fill(
+        f"if({follows_within(forward)}, _before.value, _after.value)",
+        f"if({follows_within(forward)} OR {precedes_within(backward)}, 2, NULL)",
     )
 
 
@@ -140,21 +133,12 @@ def fill_by_elapsed_time(
     Gaps under ``interpolate_hours`` are interpolated (flag 1), and others under ``carry_hours``
     take the earlier value (flag 2). A cell that stays null has a null flag.
     """
-    series = Series(df, measures, tiebreak, counted=True)
-    values, flags = {}, {}
-    for measure, cell in series.cells.items():
-        flags[flag_of(measure)] = f"""CASE
-            WHEN {cell.value} IS NOT NULL THEN 0
-            WHEN NOT {passes_gate(cell.missing, "_rows", max_missing_percent)} THEN NULL
-            WHEN {cell.span} < {int(interpolate_hours * HOUR)}L THEN 1
-            WHEN {cell.span} < {int(carry_hours * HOUR)}L THEN 2
-        END"""
-        values[measure] = f"""CASE {ident(flag_of(measure))}
-            WHEN 0 THEN {cell.value}
-            WHEN 1 THEN {cell.interpolated()}
-            WHEN 2 THEN {cell.before}.value
-        END"""
-    return series.finish({**values, **{f: ident(f) for f in flags}}, derive(series.rows, flags))
+    is_short = f"{SPAN} < {int(interpolate_hours * HOUR)}L"
+    return Gaps(df, measures, tiebreak, max_missing_percent=max_missing_percent).fill(
+        f"if({is_short}, {interpolated()}, _before.value)",
+        f"CASE WHEN {is_short} THEN 1 WHEN {SPAN} < {int(carry_hours * HOUR)}L THEN 2 END",
+        with_flags=True,
+    )
 
 
 def physical_estimates(values: Mapping[str, str]) -> dict[str, str]:
@@ -173,7 +157,7 @@ def physical_estimates(values: Mapping[str, str]) -> dict[str, str]:
 
 def fill_by_rules(
     df: DataFrame,
-    measures: Sequence[str] = ("rh", "rain", "wind_gust_speed"),
+    measures: Sequence[str] = RULE_MEASURES,
     max_missing_percent: float = FillRules.max_missing_percent,
 ) -> DataFrame:
     """Fill rain with zero, gusts from wind speed, and humidity from temperature and dew point.

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from stationwx.config import MEASURES, SLOW_MEASURES, STATION, TIME
-from stationwx.functions.quoting import any_of, ident, string
-from stationwx.operators.blocks import SO_FAR, WHOLE, ordered_groups
+from stationwx.functions.quoting import ident, string, strings
+from stationwx.operators.blocks import ordered_groups, own_rows
 from stationwx.operators.bounds import apply_bounds
 from stationwx.operators.columns import derive, stack, summarize
-from stationwx.operators.series import Series, is_known
+from stationwx.operators.series import Gaps, interpolated, is_known, known_point
 from stationwx.sources.workspace import materialize
 
 
@@ -23,31 +23,19 @@ def gap_inventory(
     A run is identified by the last row with a value before it, so a run of any length is folded
     up by an ordinary aggregate, in however many tasks its rows lie.
     """
-    timed = df.where(f"{TIME} IS NOT NULL")
-    groups = ordered_groups(
-        timed, [STATION], [TIME, row_id], reach=1, anchors=[is_known(m) for m in measures]
+    gaps = Gaps(df.where(f"{TIME} IS NOT NULL"), measures, [row_id], reach=1)
+    rid = ident(row_id)
+    cells = derive(
+        gaps.cells,
+        {
+            "measure": f"{strings(measures)}[_measure]",
+            "_after_id": gaps.previous(f"if(_value IS NULL, NULL, {rid})"),
+            "_opens": f"coalesce({gaps.previous('_value IS NOT NULL')}, true)",
+            "_closed": f"{gaps.next('_value')} IS NOT NULL",
+        },
     )
-    window, rid = groups.window, ident(row_id)
-    context, cells = {}, []
-    for i, measure in enumerate(measures):
-        known = is_known(measure)
-        context[f"_after_id_{i}"] = f"last(if({known}, {rid}, NULL), true) OVER ({window} {SO_FAR})"
-        context[f"_opens_{i}"] = f"lag({known}, 1, true) OVER ({window})"
-        context[f"_last_known_{i}"] = f"max(if({known}, _position, 0)) OVER ({window} {WHOLE})"
-        cells.append(
-            {
-                "measure": string(measure),
-                "_known": known,
-                "_after_id": f"_after_id_{i}",
-                "_opens": f"_opens_{i}",
-                "_closed": f"_last_known_{i} > _position",
-            }
-        )
-    rows = groups.own(derive(groups.rows, context))
-    rows = rows.where(any_of(f"{ident(measure)} IS NULL" for measure in measures))
-    empty_cells = stack(rows, [STATION, TIME, row_id], cells).where("NOT _known")
     runs = summarize(
-        empty_cells,
+        own_rows(cells).where("_value IS NULL"),
         [STATION, "measure", "_after_id", "_closed"],
         {
             f"first_{row_id}": f"max(if(_opens, {rid}, NULL))",
@@ -72,21 +60,20 @@ def interpolation_error(
     """
     first_sent = {m: f"min_by({ident(m)}, {ident(row_id)})" for m in measures}
     readings = summarize(df.where(f"{TIME} IS NOT NULL"), [STATION, TIME], first_sent)
-    series = Series(materialize(apply_bounds(readings)), measures, tiebreak=())
-    errors, means, report = {}, {}, []
-    for i, (measure, cell) in enumerate(series.cells.items()):
-        predictions = {f"_line_{i}": cell.interpolated(), f"_carry_{i}": f"{cell.before}.value"}
-        for name, prediction in predictions.items():
-            errors[name] = f"if({cell.span} IS NULL, NULL, abs({cell.value} - {prediction}))"
-            means[name] = f"avg({name})"
-        means[f"_tested_{i}"] = f"count(_line_{i})"
-        report.append(
-            {
-                "measure": string(measure),
-                "tested": f"_tested_{i}",
-                "interpolation_mae": f"_line_{i}",
-                "carry_mae": f"_carry_{i}",
-            }
-        )
-    per_station = summarize(series.finish(errors), [STATION], means)
+    anchors = [is_known(measure) for measure in measures]
+    series = ordered_groups(materialize(apply_bounds(readings)), [STATION], [TIME], anchors=anchors)
+    neighbours, errors, report = {}, {}, []
+    for i, measure in enumerate(measures):
+        value, before, after = ident(measure), f"_before_{i}", f"_after_{i}"
+        neighbours[before] = f"lag({known_point(value)}) IGNORE NULLS OVER ({series.window})"
+        neighbours[after] = f"lead({known_point(value)}) IGNORE NULLS OVER ({series.window})"
+        tested = f"FILTER (WHERE {before} IS NOT NULL AND {after} IS NOT NULL)"
+        results = {
+            "tested": f"count({value}) {tested}",
+            "interpolation_mae": f"avg(abs({value} - {interpolated(before, after)})) {tested}",
+            "carry_mae": f"avg(abs({value} - {before}.value)) {tested}",
+        }
+        errors |= {f"{name}_{i}": sql for name, sql in results.items()}
+        report.append({"measure": string(measure), **{name: f"{name}_{i}" for name in results}})
+    per_station = summarize(own_rows(derive(series.rows, neighbours)), [STATION], errors)
     return stack(per_station, [STATION], report).where("tested > 0")

@@ -6,17 +6,18 @@ fields as arrays, so their plans do not grow with the number of layouts.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from stationwx.config import MEASURE_HEADERS, STATION, HeaderRules
-from stationwx.functions.csv_text import canonical_name, contains_any, short_name
-from stationwx.functions.numeric import to_number
-from stationwx.functions.quoting import count_true, ident
-from stationwx.operators.blocks import ordered_groups
-from stationwx.operators.columns import derive, derive_once, stack
-from stationwx.sources.csv_parts import IS_LOADED, read_all_columns, with_headers
+from stationwx.functions.csv_text import canonical_name, contains_any, distinct_cells, first_filled, short_name, split_fields
+from stationwx.functions.numeric import comparable_text, to_numbers
+from stationwx.functions.quoting import strings
+from stationwx.operators.blocks import ordered_groups, own_rows
+from stationwx.operators.columns import derive, derive_once, stack, summarize
+from stationwx.operators.lookup import join_lookup
+from stationwx.sources.csv_parts import IS_LOADED, read_cell_lists, unpack, with_headers
 from stationwx.sources.workspace import materialize
 
 
@@ -62,11 +63,47 @@ def coalesce_duplicate_columns(
 
     ``rescued`` counts the measures for which a second sensor covered for the first.
     """
-    cells = read_all_columns(named, "names", measures, keep)
-    numbers = derive(cells, {m: f"transform({ident(m)}, c -> {to_number('c')})" for m in measures})
-    leftmost = {m: f"get(array_compact({ident(m)}), 0)" for m in measures}
-    rescued = count_true(f"get({ident(m)}, 0) IS NULL AND {leftmost[m]} IS NOT NULL" for m in measures)
-    return derive(numbers, {**leftmost, "rescued": rescued})
+    cells = read_cell_lists(named, "names", measures.values(), keep)
+    numbers = derive_once(cells, {"numbers": f"transform(cells, own -> {to_numbers('own')})"})
+    merged = derive_once(
+        numbers,
+        {
+            "leftmost": f"transform(numbers, own -> {first_filled('own')})",
+            "rescued": "size(filter(numbers, own -> get(own, 0) IS NULL AND array_max(own) IS NOT NULL))",
+        },
+    )
+    return derive(merged, unpack("leftmost", measures)).select(*keep, "line_no", *measures, "rescued")
+
+
+def discard_constant_fields(named: DataFrame, source: str, protected: Iterable[str]) -> DataFrame:
+    """Null in ``names`` the fields that never vary within their source, as a stuck sensor's would.
+
+    Numbers compare by value and other cells as exact text. Each part is judged on its own, which
+    usually takes only its first two different cells, and then a source's parts are compared.
+
+    Args:
+        named: :func:`canonicalize_headers` of parts.
+        protected: Names that stay whether they vary or not.
+    """
+    fields = f"transform(lines, numbered -> {split_fields('numbered.line')})"
+    parts = derive_once(named, {"kept": f"filter({fields}, fields -> size(fields) <= column_count)"})
+    texts = distinct_cells("transform(kept, fields -> get(fields, i))")
+    leftmost = "array_position(names, name) = i + 1"
+    columns = parts.selectExpr(
+        source, f"inline(transform(names, (name, i) -> struct(name, if({leftmost}, {texts}, NULL) AS texts)))"
+    )
+    columns = derive_once(columns.where("size(texts) > 0"), {"sample": comparable_text("texts[0]")})
+    columns = derive(columns, {"varies": f"exists(texts, text -> {comparable_text('text')} != sample)"})
+    verdicts = summarize(
+        columns.drop("texts").repartition(source),
+        [source, "name"],
+        {"varies": "bool_or(varies) OR min(sample) != max(sample)"},
+    )
+    varying = summarize(verdicts.where("varies"), [source], {"_varying": "collect_list(name)"})
+    stays = f"array_contains({strings(protected)}, name) OR array_contains(_varying, name)"
+    judged = join_lookup(named, materialize(varying), [source])
+    judged = derive_once(judged, {"_names": f"transform(names, name -> if({stays}, name, NULL))"})
+    return judged.drop("names", "_varying").withColumnRenamed("_names", "names")
 
 
 def header_drift(named: DataFrame) -> DataFrame:
@@ -76,13 +113,12 @@ def header_drift(named: DataFrame) -> DataFrame:
         named: :func:`canonicalize_headers` of the sheets of exports.
     """
     layouts = named.selectExpr(STATION, "modified_at", "file_path", "array_compact(names) AS names")
-    groups = ordered_groups(materialize(layouts), [STATION], ["modified_at", "file_path"], reach=1)
-    previous = {
-        "previous_path": f"lag(file_path) OVER ({groups.window})",
-        "previous_names": f"lag(names) OVER ({groups.window})",
-    }
+    previous = {"previous_path": "lag(file_path)", "previous_names": "lag(names)"}
+    groups = ordered_groups(
+        materialize(layouts), [STATION], ["modified_at", "file_path"], reach=1, offsets=previous
+    )
     changes = stack(
-        groups.own(derive(groups.rows, previous)),
+        own_rows(groups.rows),
         [STATION, "file_path", "previous_path"],
         [
             {"changed": "array_except(names, previous_names)", "drift": "'added'"},

@@ -15,14 +15,22 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from stationwx.config import MEASURES, SLOW_MEASURES, STATION, TIME, FillRules, flag_of
+from stationwx.config import MEASURES, SLOW_MEASURES, STATION, TIME, Bound, FillRules, flag_of
 from stationwx.functions.numeric import percent
 from stationwx.functions.quoting import ident, string
 from stationwx.functions.weather import bounded, out_of_bounds
 from stationwx.operators.bounds import apply_bounds
 from stationwx.operators.columns import derive, stack, summarize
-from stationwx.operators.fills import passes_gate, physical_estimates
-from stationwx.operators.series import DEFAULT_TIEBREAK, Series
+from stationwx.operators.fills import RULE_MEASURES, physical_estimates
+from stationwx.operators.series import (
+    DEFAULT_TIEBREAK,
+    Gaps,
+    follows_within,
+    interpolated,
+    is_within,
+    passes_gate,
+    precedes_within,
+)
 from stationwx.sources.workspace import materialize
 
 
@@ -36,10 +44,10 @@ def impute_tiered(
 
     Flags are 0 for an original value and otherwise name a tier; see ``FillRules.flags``.
     """
-    series, rows, steps = _run_tiers(df, measures, rules, tiebreak)
+    rows, steps = _run_tiers(df, measures, rules, tiebreak)
     values = {measure: step.final for measure, step in steps.items()}
     flags = {flag_of(measure): _flag(measure, step, rules) for measure, step in steps.items()}
-    return series.finish({**values, **flags}, rows)
+    return derive(rows, {**values, **flags}).select(*map(ident, [*df.columns, *flags]))
 
 
 def impute_screened(
@@ -66,9 +74,10 @@ def interpolate_and_carry(
     tiebreak: Sequence[str] = DEFAULT_TIEBREAK,
 ) -> DataFrame:
     """Apply tiers 1 and 2 alone, to every station, without bounds or flags."""
-    ungated = replace(rules, max_missing_percent=101)
-    series, rows, steps = _run_tiers(df, measures, ungated, tiebreak)
-    return series.finish({measure: step.tier2 for measure, step in steps.items()}, rows)
+    unchecked = replace(rules, max_missing_percent=None, bounds={})
+    rows, steps = _run_tiers(df, measures, unchecked, tiebreak)
+    values = {measure: step.carried for measure, step in steps.items()}
+    return derive(rows, values).select(*map(ident, df.columns))
 
 
 def imputation_stats(
@@ -78,42 +87,33 @@ def imputation_stats(
     tiebreak: Sequence[str] = DEFAULT_TIEBREAK,
 ) -> DataFrame:
     """For each measure that has gaps, how many cells each tier really fills and how many remain."""
-    series, rows, steps = _run_tiers(df, measures, rules, tiebreak)
-    events = {
-        measure: {
-            "original_missing": f"{step.original} IS NULL",
-            "tier1_imputed": f"{step.original} IS NULL AND {step.tier1} IS NOT NULL",
-            "tier2_imputed": f"{step.tier1} IS NULL AND {step.tier2} IS NOT NULL",
-            "tier3_imputed": f"{step.estimate} IS NOT NULL",
-            "final_missing": f"{step.final} IS NULL",
-            "skipped_rows": f"NOT {step.eligible}",
+    rows, steps = _run_tiers(df, measures, rules, tiebreak)
+    cells = [
+        {
+            "measure": string(measure),
+            "was_missing": f"{step.original} IS NULL",
+            "tier": f"if({step.tier} = 3 AND {step.estimate} IS NULL, NULL, {step.tier})",
+            "is_missing": f"{step.final} IS NULL",
         }
         for measure, step in steps.items()
-    }
-    columns = {(m, name): f"_{name}_{i}" for i, m in enumerate(events) for name in events[m]}
-    marked = series.finish({c: events[m][name] for (m, name), c in columns.items()}, rows)
-    per_station = summarize(marked, [STATION], {c: f"count_if({c})" for c in columns.values()})
-    counts = stack(
-        per_station,
-        [],
-        [
-            {"measure": string(m), **{name: columns[m, name] for name in events[m]}}
-            for m in measures
-        ],
+    ]
+    tiers = {f"tier{tier}_imputed": f"count_if(tier = {tier})" for tier in (1, 2, 3)}
+    per_station = summarize(
+        stack(rows, [STATION], cells),
+        [STATION, "measure"],
+        {"cells": "count(1)", "were": "count_if(was_missing)", "are": "count_if(is_missing)", **tiers},
     )
-    all_rows = f"{series.row_count}L"
-    gained = "sum(original_missing) - sum(final_missing)"
     report = {
-        "original_missing": "sum(original_missing)",
-        "original_pct": percent("sum(original_missing)", all_rows),
-        **{f"tier{tier}_imputed": f"sum(tier{tier}_imputed)" for tier in (1, 2, 3)},
-        "total_imputed": gained,
-        "final_missing": "sum(final_missing)",
-        "final_pct": percent("sum(final_missing)", all_rows),
-        "imputation_rate": percent(gained, "sum(original_missing)"),
-        "stations_skipped": "count_if(skipped_rows > 0)",
+        "original_missing": "sum(were)",
+        "original_pct": percent("sum(were)", "sum(cells)"),
+        **{name: f"sum({name})" for name in tiers},
+        "total_imputed": "sum(were - are)",
+        "final_missing": "sum(are)",
+        "final_pct": percent("sum(are)", "sum(cells)"),
+        "imputation_rate": percent("sum(were - are)", "sum(were)"),
+        "stations_skipped": f"count_if(NOT {passes_gate('were', 'cells', rules.max_missing_percent)})",
     }
-    return summarize(counts, ["measure"], report).where("original_missing > 0")
+    return summarize(per_station, ["measure"], report).where("original_missing > 0")
 
 
 def imputation_summary(stats: DataFrame) -> DataFrame:
@@ -130,73 +130,81 @@ def imputation_summary(stats: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Steps:
-    """SQL for one measure's cell on its way through the tiers."""
+    """SQL for one measure's cell on its way through the tiers.
+
+    Attributes:
+        tier: 1 or 2 if that tier filled the cell, 3 if it is open to an estimate, else null.
+        carried: The value after tier 2.
+    """
 
-    eligible: str
     original: str
-    tier1: str
-    tier2: str
+    tier: str
+    carried: str
     estimate: str
     final: str
 
 
 def _run_tiers(
     df: DataFrame, measures: Sequence[str], rules: FillRules, tiebreak: Sequence[str]
-) -> tuple[Series, DataFrame, dict[str, _Steps]]:
-    series = Series(df, measures, tiebreak, reach=rules.reach, counted=True)
+) -> tuple[DataFrame, dict[str, _Steps]]:
+    gaps = Gaps(
+        df, measures, tiebreak, reach=rules.reach, max_missing_percent=rules.max_missing_percent
+    )
+    tier = f"""CASE
+        WHEN _tier1 IS NOT NULL THEN 1
+        WHEN _tier2 IS NOT NULL THEN 2
+        WHEN {gaps.is_one_of(RULE_MEASURES)} THEN 3
+    END"""
+    rows = gaps.attach(_first_two_tiers(gaps, rules), "_tier2", tier)
+
+    bounds = _bounds_in_force(df, measures, rules)
     steps = {
-        measure: _Steps(
-            passes_gate(cell.missing, "_rows", rules.max_missing_percent),
-            cell.value,
-            *(f"_{stage}_{i}" for stage in ("tier1", "tier2", "estimate", "final")),
-        )
-        for i, (measure, cell) in enumerate(series.cells.items())
+        m: _Steps(ident(m), f"_tier_{i}", f"_carried_{i}", f"_estimate_{i}", f"_final_{i}")
+        for i, m in enumerate(measures)
     }
 
-    interpolated, carried = {}, {}
-    for measure, step in steps.items():
-        cell = series.cells[measure]
-        near = 0 if measure in rules.not_interpolated else rules.interpolate_rows
-        fillable = f"{cell.is_gap} AND {step.eligible}"
-        interpolated[step.tier1] = (
-            f"if({fillable} AND {cell.is_within(near)}, {cell.interpolated()}, {cell.value})"
-        )
-        # Tier 1 ends exactly `near` rows from an original, which gives the distance to its edge.
-        carry = f"""CASE
-            WHEN {step.tier1} IS NOT NULL OR NOT ({fillable}) THEN {step.tier1}
-            WHEN {cell.follows_within(near + rules.forward_rows)} THEN {series.previous(step.tier1)}
-            WHEN {cell.precedes_within(near + rules.backward_rows)} THEN {series.next(step.tier1)}
-        END"""
-        carried[step.tier2] = carry if measure in rules.carried else step.tier1
-
     def within_bounds(measure: str, value: str) -> str:
-        exempt = measure not in rules.bounds or (rules.skip_complete and series.is_complete(measure))
-        return value if exempt else bounded(value, rules.bounds[measure])
+        return bounded(value, bounds[measure]) if measure in bounds else value
 
-    by_rule = physical_estimates({m: within_bounds(m, step.tier2) for m, step in steps.items()})
-    estimated, final = {}, {}
+    by_rule = physical_estimates({m: within_bounds(m, step.carried) for m, step in steps.items()})
+    carried, estimated, final = {}, {}, {}
     for measure, step in steps.items():
-        still_open = f"{step.tier2} IS NULL AND {TIME} IS NOT NULL AND {step.eligible}"
-        estimate = by_rule.get(measure, "CAST(NULL AS DOUBLE)")
-        estimated[step.estimate] = f"if({still_open}, {estimate}, NULL)"
-        final[step.final] = within_bounds(measure, f"coalesce({step.tier2}, {step.estimate})")
+        carried[step.tier] = f"{gaps.fill_of(measure)}.tier"
+        carried[step.carried] = f"coalesce({step.original}, {gaps.fill_of(measure)}.value)"
+        estimated[step.estimate] = f"if({step.tier} = 3, {by_rule.get(measure, 'NULL')}, NULL)"
+        final[step.final] = within_bounds(measure, f"coalesce({step.carried}, {step.estimate})")
+    return derive(derive(derive(rows, carried), estimated), final), steps
+
+
+def _first_two_tiers(gaps: Gaps, rules: FillRules) -> DataFrame:
+    """The cells with their values after each tier, ``_tier1`` and ``_tier2``."""
+    near = f"if({gaps.is_one_of(rules.not_interpolated)}, 0, {rules.interpolate_rows})"
+    tier1 = f"if(_value IS NULL AND {is_within(near)}, {interpolated()}, _value)"
+    # Tier 1 ends exactly `near` rows from an original value, which gives the distance to its edge.
+    tier2 = f"""CASE
+        WHEN _tier1 IS NOT NULL OR NOT {gaps.is_one_of(rules.carried)} THEN _tier1
+        WHEN {follows_within(f"{near} + {rules.forward_rows}")} THEN {gaps.previous("_tier1")}
+        WHEN {precedes_within(f"{near} + {rules.backward_rows}")} THEN {gaps.next("_tier1")}
+    END"""
+    return derive(derive(gaps.cells, {"_tier1": tier1}), {"_tier2": tier2})
+
 
-    rows = series.rows
-    for stage in (interpolated, carried, estimated, final):
-        rows = derive(rows, stage)
-    return series, rows, steps
+def _bounds_in_force(df: DataFrame, measures: Sequence[str], rules: FillRules) -> dict[str, Bound]:
+    bounds = {measure: bound for measure, bound in rules.bounds.items() if measure in measures}
+    if not bounds or not rules.skip_complete:
+        return bounds
+    has_gaps = summarize(df, [], {m: f"bool_or({ident(m)} IS NULL)" for m in bounds}).first()
+    return {measure: bound for measure, bound in bounds.items() if has_gaps[measure]}
 
 
 def _flag(measure: str, step: _Steps, rules: FillRules) -> str:
     if rules.flags == "filled":
-        overriding = f"WHEN {step.final} IS NULL THEN NULL"
-    elif measure in rules.bounds and rules.bounds[measure].resets_flag:
-        overriding = f"WHEN {out_of_bounds(step.tier2, rules.bounds[measure])} THEN 0"
-    else:
-        overriding = ""
-    return f"""CASE {overriding}
-        WHEN {step.original} IS NOT NULL THEN 0
+        return f"if({step.final} IS NULL, NULL, coalesce({step.tier}, 0))"
+    bound = rules.bounds.get(measure)
+    is_reset = out_of_bounds(step.carried, bound) if bound and bound.resets_flag else "false"
+    return f"""CASE
+        WHEN {step.original} IS NOT NULL OR {is_reset} THEN 0
         WHEN {step.estimate} IS NOT NULL THEN 3
-        WHEN {step.tier1} IS NULL THEN {2 if measure in rules.carried else 1}
-        ELSE 1
+        WHEN {step.tier} = 1 THEN 1
+        ELSE {2 if measure in rules.carried else 1}
     END"""

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType
+from pyspark.sql.types import AtomicType, BooleanType, DateType, NumericType, TimestampType
 
 from stationwx.functions.quoting import ident, idents
 from stationwx.operators.blocks import even_share
@@ -15,11 +15,13 @@ from stationwx.sources.workspace import materialize
 
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join a flat table with unique keys, such as the register or per-file facts, to rows.
+    """Join a table with unique keys, such as the register or per-file facts, to rows.
 
     Such tables grow with the data, so the lookup is measured first. Up to
     ``spark.stationwx.maxBroadcastBytes`` it is broadcast. Beyond that both sides are shuffled, with
@@ -42,13 +44,13 @@ def join_lookup(
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    """Whether a flat table's measured size is within the session's limit."""
+    """Whether a table's measured size is within the session's limit."""
     setting = lookup.sparkSession.conf.get("spark.stationwx.maxBroadcastBytes", None)
     limit = DEFAULT_BROADCAST_BYTES if setting is None else int(setting)
     row_bytes = [str(16 + 8 * len(lookup.columns))] + [
-        f"coalesce(octet_length({ident(field.name)}), 0)"
+        f"2 * coalesce(octet_length(CAST({ident(field.name)} AS STRING)), 0)"
         for field in lookup.schema
-        if isinstance(field.dataType, StringType)
+        if not isinstance(field.dataType, _FIXED_WIDTH)
     ]
     return lookup.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()[0] <= limit
 

@@ -39,15 +39,15 @@ COUNT_COLUMNS = (
 STATISTIC_COLUMNS = ("mean", "median", "min", "max", "q1", "q3", "iqr")
 
 _TALLIES = {
-    "total_rows": "count(1)",
-    "missing_count": "count_if(value IS NULL)",
-    **{name: f"count_if(flag = {flag})" for flag, name in enumerate(FLAG_COUNTS)},
+    "total_rows": "sum(cells)",
+    "missing_count": "sum(if(value IS NULL, cells, 0))",
+    **{name: f"sum(if(flag = {flag}, cells, 0))" for flag, name in enumerate(FLAG_COUNTS)},
 }
-_SUMMED_TALLIES = {name: f"sum({name})" for name in _TALLIES}
 
 
 def with_totals(per_station: DataFrame, keys: Sequence[str], merge: Mapping[str, str]) -> DataFrame:
     """Add ``is_total``, and rows for all stations together that ``merge`` the stations' rows."""
+    per_station = materialize(per_station)
     totals = summarize(per_station, keys, merge)
     totals = derive(totals, {STATION: string(ALL_STATIONS), "is_total": "true"})
     rows = derive(per_station, {"is_total": "false"}).unionByName(totals)
@@ -64,9 +64,8 @@ def quality_report(df: DataFrame, measures: Measures = MEASURES) -> DataFrame:
         measures: Columns, or a mapping from columns to the names to report them under. A measure
             without a flag column counts all its values as original.
     """
-    tallies = summarize(_cells(df, measures), [STATION, "column", "value"], _TALLIES)
-    tallies = materialize(with_totals(tallies, ["column", "value"], _SUMMED_TALLIES))
-    ranked = running_total(tallies, REPORT_KEYS, ["value"], "total_rows - missing_count")
+    counted = _count_cells(_cells(df, measures))
+    ranked = running_total(counted, REPORT_KEYS, ["value", "flag"], "if(value IS NULL, 0, cells)")
 
     def quantile(p: float) -> str:
         def value_at(index: str) -> str:
@@ -76,20 +75,20 @@ def quality_report(df: DataFrame, measures: Measures = MEASURES) -> DataFrame:
         return f"{value_at('floor')} + ({value_at('ceil')} - {value_at('floor')}) * ({fraction})"
 
     statistics = {
-        "mean": "try_divide(sum(value * total_rows), max(group_total))",
+        "mean": "try_divide(sum(value * cells), max(group_total))",
         "min": "min(value)",
         "max": "max(value)",
         **{name: quantile(p) for name, p in QUARTILES.items()},
     }
-    report = summarize(ranked, REPORT_KEYS, {**_SUMMED_TALLIES, **statistics})
+    report = summarize(ranked, REPORT_KEYS, {**_TALLIES, **statistics})
     report = round_measures(derive(_with_shares(report), {"iqr": "q3 - q1"}), STATISTIC_COLUMNS)
     return report.select(*REPORT_KEYS, *COUNT_COLUMNS, *STATISTIC_COLUMNS)
 
 
 def quality_counts(df: DataFrame, measures: Measures = MEASURES) -> DataFrame:
     """The counts of :func:`quality_report` alone, which need no sorting."""
-    tallies = summarize(_cells(df, measures), [STATION, "column"], _TALLIES)
-    report = _with_shares(with_totals(materialize(tallies), ["column"], _SUMMED_TALLIES))
+    presence = derive(_cells(df, measures), {"value": "if(value IS NULL, NULL, 0)"})
+    report = _with_shares(summarize(_count_cells(presence), REPORT_KEYS, _TALLIES))
     return report.select(*REPORT_KEYS, *COUNT_COLUMNS)
 
 
@@ -188,6 +187,12 @@ def _cells(df: DataFrame, measures: Measures) -> DataFrame:
     return stack(df, [STATION], cells)
 
 
+def _count_cells(cells: DataFrame) -> DataFrame:
+    kinds = ["column", "value", "flag"]
+    per_station = summarize(cells, [STATION, *kinds], {"cells": "count(1)"})
+    return with_totals(per_station, kinds, {"cells": "sum(cells)"})
+
+
 def _with_shares(report: DataFrame) -> DataFrame:
     imputed = " + ".join(FLAG_COUNTS[1:])
     shares = {

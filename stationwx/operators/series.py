@@ -1,85 +1,44 @@
-"""A station's readings in time order, each with the nearest known values around it."""
+"""The gaps in each station's series, with the known values at their ends."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from stationwx.config import STATION, TIME
-from stationwx.functions.quoting import ident
-from stationwx.operators.blocks import EARLIER, ordered_groups
-from stationwx.operators.columns import derive
+from stationwx.config import STATION, TIME, flag_of
+from stationwx.functions.quoting import any_of, double, ident
+from stationwx.operators.blocks import ordered_groups, own_rows
+from stationwx.operators.columns import derive, derive_once, summarize
 
 DEFAULT_TIEBREAK = ("obs_id",)
 
+# Microseconds from the known value before a cell to the one after it.
+SPAN = "(_after.micros - _before.micros)"
 
-@dataclass(frozen=True)
-class Cell:
-    """SQL for one measure's cell in a row of a :class:`Series`.
+_BITS_PER_WORD = 63
 
-    Attributes:
-        value: The cell itself.
-        before: The nearest earlier row with a value, as a struct of ``position``, ``micros`` and
-            ``value``; null if there is none.
-        after: The same for the nearest later row.
-        missing: How many of the station's rows lack the measure, if the series was counted.
-    """
-
-    value: str
-    before: str
-    after: str
-    missing: str
-
-    @property
-    def is_gap(self) -> str:
-        """Whether the cell is empty and has a place in the series."""
-        return f"({self.value} IS NULL AND {TIME} IS NOT NULL)"
-
-    @property
-    def span(self) -> str:
-        """Microseconds from the earlier value to the later one."""
-        return f"({self.after}.micros - {self.before}.micros)"
 
-    def follows_within(self, rows: int) -> str:
-        """Whether a value lies at most so many rows earlier."""
-        return f"(_position - {self.before}.position <= {rows})"
+class Gaps:
+    """A table's empty cells in long form, from which fills are worked out and then put back.
 
-    def precedes_within(self, rows: int) -> str:
-        """Whether a value lies at most so many rows later."""
-        return f"({self.after}.position - _position <= {rows})"
+    Most cells are nowhere near a gap. One narrow window over the rows finds the cells that are
+    empty or next to an empty one, and only those go through the windows that fill. The cost thus
+    follows the number of gaps, and the plan is the same for any number of measures. A very long
+    series is spread over many tasks; see :mod:`stationwx.operators.blocks`.
 
-    def is_within(self, rows: int) -> str:
-        """Whether a value lies at most so many rows away on either side."""
-        return f"({self.follows_within(rows)} OR {self.precedes_within(rows)})"
-
-    def interpolated(self, change: str | None = None) -> str:
-        """The value that is linear in time between the neighbours, or the only neighbour's.
-
-        Args:
-            change: The whole step from the earlier value to the later, if not their difference.
-        """
-        before, after, now = self.before, self.after, f"unix_micros({TIME})"
-        change = change or f"{after}.value - {before}.value"
-        return f"""CASE
-            WHEN {before} IS NULL OR {now} = {after}.micros THEN {after}.value
-            WHEN {after} IS NULL THEN {before}.value
-            ELSE {before}.value + ({change}) * (({now} - {before}.micros) / {self.span})
-        END"""
-
-
-class Series:
-    """Finds every cell's neighbours with one shuffle and one sort, for any number of measures.
-
-    Rows without a time sort first. They count toward their station's totals but are never anyone's
-    neighbour. A very long series is spread over many tasks; see :mod:`stationwx.operators.blocks`.
+    Rows without a time count toward the gate, but are neither filled nor anyone's neighbour.
 
     Args:
-        measures: The columns whose neighbours are wanted.
-        tiebreak: Columns that strictly order a station's rows of equal time.
+        tiebreak: Columns, never null, that strictly order a station's rows of equal time.
         reach: The largest distance in rows that will be asked about.
-        counted: Also count each station's rows, as ``_rows``, and missing values.
+        max_missing_percent: The gate, if any. A station's measure is left out if it lacks this
+            much or more.
+
+    Attributes:
+        cells: Per cell, its row's keys, ``_position``, ``_measure`` (an index into the measures),
+            ``_value``, and the nearest known points ``_before`` and ``_after``, if there are any.
     """
 
     def __init__(
@@ -89,60 +48,142 @@ class Series:
         tiebreak: Sequence[str] = DEFAULT_TIEBREAK,
         *,
         reach: int = 0,
-        counted: bool = False,
+        max_missing_percent: float | None = None,
     ):
-        self.columns = df.columns
-        self.cells = {
-            measure: Cell(ident(measure), f"_before_{i}", f"_after_{i}", f"_missing_{i}")
-            for i, measure in enumerate(measures)
-        }
-        counts = {cell.missing: f"count_if({cell.value} IS NULL)" for cell in self.cells.values()}
-        self._groups = ordered_groups(
-            df,
+        self._df, self._measures = df, list(measures)
+        self._row = [*tiebreak, TIME, STATION]
+        values = [ident(measure) for measure in measures]
+        counts, eligible = {}, ["true"] * len(values)
+        if max_missing_percent is not None:
+            # Counting nulls with count_if would alias each condition of the bit words below, and
+            # the optimizer's set of inferred constraints would double with every measure.
+            counts = {f"_known_{i}": f"count({value})" for i, value in enumerate(values)}
+            eligible = [passes_gate(f"(_rows - {n})", "_rows", max_missing_percent) for n in counts]
+            counts["_rows"] = "count(1)"
+
+        beside, wanted = {}, []
+        empty_bits = _bit_words(f"{value} IS NULL" for value in values)
+        for i, (empty, allowed) in enumerate(zip(empty_bits, _bit_words(eligible))):
+            beside |= {f"_{look}_{i}": f"{look}({empty}, 1, 0L)" for look in ("lag", "lead")}
+            wanted.append(f"({empty} | _lag_{i} | _lead_{i}) & {allowed}")
+        groups = ordered_groups(
+            df.select(*map(ident, self._row), *values),
             [STATION],
             [TIME, *tiebreak],
             reach=reach,
             anchors=[is_known(measure) for measure in measures],
-            sums={"_rows": "count(1)", **counts} if counted else None,
+            sums=counts,
+            offsets=beside,
         )
-        neighbours = {}
-        for measure, cell in self.cells.items():
-            point = f"struct(_position AS position, unix_micros({TIME}) AS micros, {cell.value} AS value)"
-            known = f"if({is_known(measure)}, {point}, NULL)"
-            neighbours[cell.before] = self.previous(known)
-            neighbours[cell.after] = self.next(known)
-        self.rows = derive(self._groups.rows, neighbours)
+        rows = derive_once(groups.rows, {"_wanted": f"array({', '.join(wanted)})"})
+        rows = rows.where(f"{TIME} IS NOT NULL AND array_max(_wanted) > 0")
+        doubles = ", ".join(f"CAST({value} AS DOUBLE)" for value in values)
+        cells = rows.selectExpr("*", f"posexplode(array({doubles})) AS (_measure, _value)")
+        word, bit = f"int(_measure DIV {_BITS_PER_WORD})", f"_measure % {_BITS_PER_WORD}"
+        cells = cells.where(f"bit_get(_wanted[{word}], {bit}) = 1")
+
+        self._window = f"PARTITION BY {groups.partition}, _measure ORDER BY _position"
+        point = known_point("_value")
+        self.cells = derive(cells, {"_before": self.previous(point), "_after": self.next(point)})
 
     def previous(self, expression: str) -> str:
-        """SQL for an expression's nearest non-null value in an earlier row."""
-        return f"last({expression}) IGNORE NULLS OVER ({self._groups.window} {EARLIER})"
+        """SQL for an expression's nearest non-null value in an earlier cell of the measure."""
+        return f"lag({expression}) IGNORE NULLS OVER ({self._window})"
 
     def next(self, expression: str) -> str:
-        """SQL for an expression's nearest non-null value in a later row."""
+        """SQL for an expression's nearest non-null value in a later cell of the measure."""
         # A frame that runs to the end of the partition would take quadratic time; lead does not.
-        return f"lead({expression}) IGNORE NULLS OVER ({self._groups.window})"
+        return f"lead({expression}) IGNORE NULLS OVER ({self._window})"
+
+    def is_one_of(self, measures: Iterable[str]) -> str:
+        """SQL for whether a cell belongs to one of these measures."""
+        chosen = set(measures)
+        return any_of(f"_measure = {i}" for i, m in enumerate(self._measures) if m in chosen)
+
+    def attach(self, cells: DataFrame, value: str, tier: str) -> DataFrame:
+        """The input rows with each cell's fill, as read by :meth:`fill_of`.
 
-    @property
-    def row_count(self) -> int:
-        """Rows in the whole table. Needs a counted series."""
-        return self._groups.totals["_rows"]
+        Args:
+            cells: ``self.cells``, or a table derived from it.
+            value: SQL without windows for the fill of an empty cell.
+            tier: The same for the number of the method, or null to leave the cell alone.
+        """
+        fills = derive(own_rows(cells).where("_value IS NULL"), {"_fill": value, "_tier": tier})
+        entry = "struct(_measure, struct(_fill AS value, _tier AS tier))"
+        per_row = {"_fills": f"map_from_entries(collect_list({entry}))"}
+        fills = summarize(fills.where("_tier IS NOT NULL"), self._row, per_row)
+        return self._df.join(fills, self._row, "left")
 
-    def is_complete(self, measure: str) -> bool:
-        """Whether no row of the whole table lacks the measure. Needs a counted series."""
-        return self._groups.totals[self.cells[measure].missing] == 0
+    def fill_of(self, measure: str) -> str:
+        """SQL over :meth:`attach` for a struct of ``value`` and ``tier``; null without a fill."""
+        return f"_fills[{self._measures.index(measure)}]"
 
-    def finish(self, changes: Mapping[str, str], rows: DataFrame | None = None) -> DataFrame:
-        """The input table with columns added or replaced, and no working rows or columns.
+    def fill(self, value: str, tier: str, with_flags: bool = False) -> DataFrame:
+        """The input with its gaps filled; the arguments are those of :meth:`attach`.
 
         Args:
-            changes: Expressions without window functions.
-            rows: A table derived from ``self.rows``, if more windows were needed.
+            with_flags: Add per measure 0 for an original value, else the tier, if there is one.
         """
-        own = self._groups.own(self.rows if rows is None else rows)
-        columns = {**{name: ident(name) for name in self.columns}, **changes}
-        return own.selectExpr(*(f"{sql} AS {ident(name)}" for name, sql in columns.items()))
+        fills = {measure: self.fill_of(measure) for measure in self._measures}
+        columns = {name: ident(name) for name in self._df.columns}
+        columns |= {m: f"coalesce({ident(m)}, {fill}.value)" for m, fill in fills.items()}
+        if with_flags:
+            columns |= {flag_of(m): f"nvl2({ident(m)}, 0, {f}.tier)" for m, f in fills.items()}
+        rows = self.attach(self.cells, value, tier)
+        return rows.selectExpr(*(f"{sql} AS {ident(name)}" for name, sql in columns.items()))
+
+
+def passes_gate(missing: str, rows: str, max_missing_percent: float | None) -> str:
+    """SQL for whether few enough of a station's values are missing to trust a fill."""
+    if max_missing_percent is None:
+        return "true"
+    return f"(100D * {missing} < {double(max_missing_percent)} * {rows})"
 
 
 def is_known(measure: str) -> str:
     """SQL for whether a row has both a time and a value for the measure."""
     return f"({ident(measure)} IS NOT NULL AND {TIME} IS NOT NULL)"
+
+
+def known_point(value: str) -> str:
+    """SQL for a value with its row's position and time; null if the value is."""
+    point = f"struct(_position AS position, unix_micros({TIME}) AS micros, {value} AS value)"
+    return f"if({value} IS NULL, NULL, {point})"
+
+
+def follows_within(rows: int | str) -> str:
+    """SQL for whether a known value lies at most so many rows before a cell."""
+    return f"(_position - _before.position <= {rows})"
+
+
+def precedes_within(rows: int | str) -> str:
+    """SQL for whether a known value lies at most so many rows after a cell."""
+    return f"(_after.position - _position <= {rows})"
+
+
+def is_within(rows: int | str) -> str:
+    """SQL for whether a known value lies at most so many rows away on either side."""
+    return f"({follows_within(rows)} OR {precedes_within(rows)})"
+
+
+def interpolated(before: str = "_before", after: str = "_after", change: str | None = None) -> str:
+    """SQL for the value that is linear in time between two known points, or the only one's.
+
+    Args:
+        change: The whole step from the earlier value to the later, if not their difference.
+    """
+    now = f"unix_micros({TIME})"
+    elapsed = f"({now} - {before}.micros) / ({after}.micros - {before}.micros)"
+    return f"""CASE
+        WHEN {before} IS NULL OR {now} = {after}.micros THEN {after}.value
+        WHEN {after} IS NULL THEN {before}.value
+        ELSE {before}.value + ({change or f"{after}.value - {before}.value"}) * ({elapsed})
+    END"""
+
+
+def _bit_words(conditions: Iterable[str]) -> list[str]:
+    """SQL for whole numbers that hold one bit per condition."""
+    return [
+        "(" + " + ".join(f"if({condition}, {1 << i}L, 0L)" for i, condition in enumerate(word)) + ")"
+        for word in batched(conditions, _BITS_PER_WORD)
+    ]

@@ -9,21 +9,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from stationwx.config import MEASURE_HEADERS, STATION, TIME, TIME_TEXT_HEADERS, HeaderRules
-from stationwx.functions.quoting import count_true, string
-from stationwx.operators.cleaning import (
-    coerce_numeric,
-    drop_empty_rows,
-    is_sentinel,
-    keep_varying,
-    varying_columns,
-)
-from stationwx.operators.columns import derive, summarize
-from stationwx.operators.headers import canonicalize_headers, header_fields
-from stationwx.operators.lookup import join_lookup
-from stationwx.operators.timestamps import unify_timestamps
-from stationwx.plans.ingest import LINE_ID, HeadedTable, first_seen, name_columns
-from stationwx.sources.csv_parts import read_columns
-from stationwx.sources.workspace import materialize, materialize_counting
+from stationwx.functions.numeric import to_numbers
+from stationwx.functions.quoting import string
+from stationwx.functions.times import parse_utc
+from stationwx.operators.cleaning import is_sentinel
+from stationwx.operators.columns import derive, derive_once, summarize
+from stationwx.operators.headers import canonicalize_headers, discard_constant_fields, header_fields
+from stationwx.plans.ingest import LINE_ID, HeadedTable, first_seen, name_columns, take_time
+from stationwx.sources.csv_parts import read_cells, unpack
+from stationwx.sources.workspace import materialize_counting
 
 log = logging.getLogger(__name__)
 
@@ -33,13 +27,16 @@ class Cleaning:
     """The outcome of :func:`clean_sources`.
 
     Attributes:
-        loaded: The united rows, still text, before unwanted columns and empty rows are dropped.
+        loaded: The united rows, before unwanted columns and empty rows are dropped, with their
+            readings still as text in the array ``cells``.
+        loaded_headers: The column name and header of each element of ``cells``.
         cleaned: The final rows: source, line_no, station, time and numeric measures.
         error_cells: How many failure markers were made null.
         null_counts: Nulls per measure of the final rows.
     """
 
-    loaded: HeadedTable
+    loaded: DataFrame
+    loaded_headers: Mapping[str, str]
     cleaned: HeadedTable
     error_cells: int
     null_counts: Mapping[str, int]
@@ -54,30 +51,29 @@ def clean_sources(parts: DataFrame, rules: HeaderRules = HeaderRules()) -> Clean
     Args:
         parts: The result of :func:`stationwx.plans.ingest.load_sources`.
     """
-    named = canonicalize_headers(parts, rules)
-    columns = name_columns(found.name for found in first_seen(named, "names"))
-    times = {c: header for c, header in columns.items() if c in TIME_TEXT_HEADERS}
-    found = {c: header for c, header in columns.items() if c not in times}
-
-    verdicts, varying_in = materialize_counting(
-        varying_columns(read_columns(named, "names", found, ["source"]), "source", list(found)),
-        {column: f"count_if({column}_varies)" for column in found},
+    time_headers = TIME_TEXT_HEADERS.values()
+    named = discard_constant_fields(canonicalize_headers(parts, rules), "source", time_headers)
+    names = [found.name for found in first_seen(named, "names") if found.name not in time_headers]
+    measures = name_columns(sorted(names, key=lambda name: name in rules.unwanted))
+    wanted = {column: name for column, name in measures.items() if name not in rules.unwanted}
+
+    lines = read_cells(named, "names", [*time_headers, *measures.values()], ["source", STATION])
+    lines = derive(take_time(lines), {"wanted": f"slice(cells, 1, {len(wanted)})"})
+    typed = derive_once(
+        lines.where("exists(wanted, cell -> cell IS NOT NULL)"),
+        {
+            "numbers": to_numbers("wanted"),
+            "errors": f"size(filter(wanted, cell -> {is_sentinel('cell')}))",
+        },
     )
-    measures = {c: header for c, header in found.items() if varying_in[c]}
-    keep = ["source", STATION, *(f"{column}_varies" for column in measures)]
-    cells = read_columns(join_lookup(named, verdicts, ["source"]), "names", times | measures, keep)
-    loaded = unify_timestamps(keep_varying(cells, list(measures)))
-
-    wanted = {c: header for c, header in measures.items() if header not in rules.unwanted}
-    rows = derive(drop_empty_rows(loaded, list(wanted)), {"_errors": count_true(map(is_sentinel, wanted))})
     rows, counts = materialize_counting(
-        coerce_numeric(rows, list(wanted)).select(*LINE_ID, STATION, TIME, *wanted, "_errors"),
-        {"_errors": "sum(_errors)", **{c: f"count_if({c} IS NULL)" for c in wanted}},
+        derive(typed, unpack("numbers", wanted)).select(*LINE_ID, STATION, TIME, *wanted, "errors"),
+        {"errors": "sum(errors)", **{column: f"count_if({column} IS NULL)" for column in wanted}},
     )
-    error_cells = counts.pop("_errors")
+    error_cells = counts.pop("errors")
     log.info("Made %d ERROR cells null; measures: %s", error_cells, list(wanted.values()))
-    cleaned = HeadedTable(rows.drop("_errors"), wanted)
-    return Cleaning(HeadedTable(loaded, measures), cleaned, error_cells, counts)
+    cleaned = HeadedTable(rows.drop("errors"), wanted)
+    return Cleaning(lines.drop("wanted"), measures, cleaned, error_cells, counts)
 
 
 def with_core_measures(rows: DataFrame) -> DataFrame:
@@ -88,16 +84,23 @@ def with_core_measures(rows: DataFrame) -> DataFrame:
 def archive_readings(parts: DataFrame, rules: HeaderRules = HeaderRules()) -> DataFrame:
     """The archive's lines as typed rows, with nothing dropped. The archive reports no gusts."""
     measures = {c: header for c, header in MEASURE_HEADERS.items() if c != "wind_gust_speed"}
-    wanted = {"date_time_text": TIME_TEXT_HEADERS["date_time_text"], **measures}
-    cells = read_columns(canonicalize_headers(parts, rules), "names", wanted, ["source", STATION, "fetch_id"])
-    typed = coerce_numeric(unify_timestamps(cells), list(measures))
-    return typed.select(*LINE_ID, STATION, "fetch_id", TIME, *measures)
+    named, keep = canonicalize_headers(parts, rules), ["source", STATION, "fetch_id"]
+    lines = read_cells(named, "names", [*measures.values(), TIME_TEXT_HEADERS["date_time_text"]], keep)
+    typed = derive_once(
+        lines,
+        {
+            TIME: parse_utc("trim(element_at(cells, -1))"),
+            "numbers": to_numbers(f"slice(cells, 1, {len(measures)})"),
+        },
+    )
+    return derive(typed, unpack("numbers", measures)).select(*LINE_ID, STATION, "fetch_id", TIME, *measures)
 
 
 def unite_sources(named: DataFrame) -> HeadedTable:
     """Every line of every source under canonical headers, as text, with nothing dropped."""
     columns = name_columns(found.name for found in first_seen(named, "names"))
-    return HeadedTable(read_columns(named, "names", columns, ["source", STATION]), columns)
+    lines = read_cells(named, "names", columns.values(), ["source", STATION])
+    return HeadedTable(derive(lines, unpack("cells", columns)).drop("cells"), columns)
 
 
 def column_catalog(named: DataFrame, united: HeadedTable) -> DataFrame:

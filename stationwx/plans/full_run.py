@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationwx.config import MEASURES, STATION, TIME, FillRules, HeaderRules, flag_of
 from stationwx.functions.quoting import any_of, string
 from stationwx.functions.times import DAY
-from stationwx.operators.cleaning import comparable_text, drop_duplicate_rows
+from stationwx.operators.cleaning import drop_duplicate_rows
 from stationwx.operators.columns import derive
 from stationwx.operators.fire import (
     INDICES,
@@ -27,7 +27,13 @@ from stationwx.operators.ordering import sort_by_station_time
 from stationwx.operators.quality import quality_report
 from stationwx.operators.rollup import DATE, HourWindow, Statistics, daily_rollup, hourly_rollup
 from stationwx.plans.clean import Cleaning, clean_sources, with_core_measures
-from stationwx.plans.diagnostics import profile_stage, publish_diagnostics, stage_summary
+from stationwx.plans.diagnostics import (
+    profile_cells,
+    profile_numbers,
+    profile_rollup,
+    publish_diagnostics,
+    stage_summary,
+)
 from stationwx.plans.ingest import LINE_ID, HeadedTable, Inputs, load_sources, publish
 from stationwx.sources.workspace import materialize
 
@@ -137,16 +143,15 @@ class FullRun:
 
     def write_diagnostics(self) -> DataFrame:
         """Write ``diagnostics`` for the five stages, and return the row of each."""
-        loaded, cleaned, filled = self.cleaning.loaded, self.cleaning.cleaned, self.filled
+        cleaning, filled = self.cleaning, self.filled
         hourly, daily = self._together(lambda: self.hourly, lambda: self.daily)
-        comparable = derive(loaded.rows, {c: comparable_text(c) for c in loaded.headers})
         midnights = derive(daily.rows, {TIME: f"timestamp_micros(unix_date({DATE}) * {DAY}L)"})
         profiles = self._together(
-            partial(profile_stage, "loaded", replace(loaded, rows=comparable)),
-            partial(profile_stage, "cleaned", cleaned),
-            partial(profile_stage, "imputed", filled),
-            partial(profile_stage, "hourly", hourly, distinct=True),
-            partial(profile_stage, "daily", replace(daily, rows=midnights), distinct=True),
+            partial(profile_cells, "loaded", cleaning.loaded, cleaning.loaded_headers.values()),
+            partial(profile_numbers, "cleaned", cleaning.cleaned),
+            partial(profile_numbers, "imputed", filled),
+            partial(profile_rollup, "hourly", hourly),
+            partial(profile_rollup, "daily", replace(daily, rows=midnights)),
         )
         publish_diagnostics(profiles, self.output)
         return stage_summary(profiles)

@@ -19,9 +19,10 @@ from stationwx.config import (
 )
 from stationwx.functions.quoting import string
 from stationwx.operators.columns import derive, summarize, union_sources
+from stationwx.operators.timestamps import unify_timestamps
 from stationwx.sources.archive import archive_parts, in_scope, read_fetches
 from stationwx.sources.archive_store import ArchiveStore
-from stationwx.sources.csv_parts import IS_LOADED
+from stationwx.sources.csv_parts import IS_LOADED, unpack
 from stationwx.sources.exports import export_parts
 from stationwx.sources.file_tree import read_file_tree
 from stationwx.sources.sinks import write_csv
@@ -154,3 +155,9 @@ def first_seen(parts: DataFrame, names: str) -> list[Row]:
 def name_columns(headers: Iterable[str]) -> dict[str, str]:
     """Choose a column for each header: its usual one if it has one, else a numbered one."""
     return {_KNOWN_COLUMNS.get(header, f"extra_{i}"): header for i, header in enumerate(headers)}
+
+
+def take_time(lines: DataFrame) -> DataFrame:
+    """Turn the first elements of ``cells``, read under ``TIME_TEXT_HEADERS``, into one time."""
+    timed = unify_timestamps(derive(lines, unpack("cells", TIME_TEXT_HEADERS)))
+    return derive(timed, {"cells": f"slice(cells, {len(TIME_TEXT_HEADERS) + 1}, {MAX_COLUMNS})"})

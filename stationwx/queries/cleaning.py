@@ -198,7 +198,7 @@ QUALIFY row_number() OVER (alike ORDER BY file_id, line_no) = 1
 
 _NULL_COUNTS = union_each(
     """SELECT '@' AS column_name, count(*) - count(@) AS null_count,
-        100 * (count(*) - count(@)) / count(*) AS null_percent FROM raw_readings""",
+        100 * (count(*) - count(@)) / nullif(count(*), 0) AS null_percent FROM raw_readings""",
     [*LINE, *TIME_TEXT_HEADERS, *READING_COLUMNS],
 )
 

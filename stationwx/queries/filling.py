@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationwx.config import BOUNDS, MEASURES, SLOW_MEASURES, STATION, TIME, flag_of
 from stationwx.operators import bounds, fills, gaps, impute
+from stationwx.operators.fills import RULE_MEASURES
 from stationwx.queries.plain_sql import (
     CLIPPED_RH,
     MAGNUS,
@@ -23,7 +24,6 @@ from stationwx.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 ROW = ("obs_id", STATION, TIME)
-RULE_MEASURES = ("rh", "rain", "wind_gust_speed")
 
 
 def readings(spark: SparkSession, folder: str, measures=MEASURES) -> DataFrame:

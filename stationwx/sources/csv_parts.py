@@ -12,7 +12,7 @@ The steps hand on two kinds of table, both keeping whatever columns identify a f
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +22,7 @@ from stationwx.functions.csv_text import (
     number_repeated_headers,
     split_fields,
 )
-from stationwx.functions.quoting import ident, string
+from stationwx.functions.quoting import ident, string, strings
 from stationwx.operators.columns import derive, derive_once
 
 LINES_PER_PART = 2000
@@ -119,38 +119,37 @@ def field_at(position: str) -> str:
     return cell_text(f"get(fields, {position})")
 
 
-def read_columns(
-    parts: DataFrame, names: str, wanted: Mapping[str, str], keep: Sequence[str]
+def read_cells(
+    parts: DataFrame, names: str, wanted: Iterable[str], keep: Sequence[str]
 ) -> DataFrame:
-    """Unite files by column name: one row per data line, with a text column per wanted name.
+    """Unite files by column name: the ``keep`` columns, line_no and ``cells`` of each data line.
 
-    A file that lacks a name gives nulls. Of fields that share one, the leftmost is read.
+    ``cells`` is an array with one text per wanted name, null where the file lacks it. Of fields
+    that share a name, the leftmost is read. One array keeps the generated code short however many
+    columns there are; :func:`unpack` turns it into columns.
 
     Args:
         names: An array column of the parts that names each field.
-        wanted: Result columns and the name to read into each.
     """
-    slots = {
-        f"_slot_{i}": f"CAST(array_position({names}, {string(name)}) AS INT) - 1"
-        for i, name in enumerate(wanted.values())
-    }
-    lines = data_lines(derive(parts, slots), [*keep, *slots])
-    cells = (f"{field_at(slot)} AS {ident(column)}" for slot, column in zip(slots, wanted))
-    return lines.selectExpr(*map(ident, keep), "line_no", *cells)
+    slots = f"transform({strings(wanted)}, name -> int(array_position({names}, name)) - 1)"
+    return _read_slots(parts, slots, field_at("slot"), keep)
 
 
-def read_all_columns(
-    parts: DataFrame, names: str, wanted: Mapping[str, str], keep: Sequence[str]
+def read_cell_lists(
+    parts: DataFrame, names: str, wanted: Iterable[str], keep: Sequence[str]
 ) -> DataFrame:
-    """Like :func:`read_columns`, giving for each name the array of all its fields' cells."""
-    positions = f"sequence(0, size({names}) - 1)"
-    slots = {
-        f"_slots_{i}": f"filter({positions}, i -> get({names}, i) = {string(name)})"
-        for i, name in enumerate(wanted.values())
-    }
-    lines = data_lines(derive(parts, slots), [*keep, *slots])
-    cells = (
-        f"transform({slot}, i -> {field_at('i')}) AS {ident(column)}"
-        for slot, column in zip(slots, wanted)
-    )
-    return lines.selectExpr(*map(ident, keep), "line_no", *cells)
+    """Like :func:`read_cells`, giving for each name the array of all its fields' cells."""
+    matching = f"filter(sequence(0, column_count - 1), i -> get({names}, i) = name)"
+    slots = f"transform({strings(wanted)}, name -> {matching})"
+    return _read_slots(parts, slots, f"transform(slot, i -> {field_at('i')})", keep)
+
+
+def unpack(array: str, columns: Iterable[str]) -> dict[str, str]:
+    """Expressions that name the elements of an array column, in order."""
+    return {column: f"get({array}, {i})" for i, column in enumerate(columns)}
+
+
+def _read_slots(parts: DataFrame, slots: str, cell: str, keep: Sequence[str]) -> DataFrame:
+    lines = data_lines(derive(parts, {"_slots": slots}), [*keep, "_slots"])
+    cells = derive_once(lines, {"cells": f"transform(_slots, slot -> {cell})"})
+    return cells.select(*map(ident, keep), "line_no", "cells")

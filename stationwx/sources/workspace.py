@@ -9,6 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stationwx.session import compilable_stages
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back on a temporary one."""
@@ -26,7 +28,8 @@ def shared_root(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, where it outlives any executor."""
     shared_root(df.sparkSession)
-    return df.checkpoint()
+    with compilable_stages(df.sparkSession):
+        return df.checkpoint()
 
 
 def materialize_counting(

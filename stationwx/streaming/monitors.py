@@ -13,7 +13,7 @@ from stationwx.functions.quoting import string
 from stationwx.functions.times import HOUR, day_bucket, floor_div
 from stationwx.operators.blocks import EARLIER, SO_FAR
 from stationwx.operators.columns import derive, stack, summarize
-from stationwx.operators.fills import passes_gate
+from stationwx.operators.series import passes_gate
 from stationwx.sources.stored_table import StoredTable
 from stationwx.sources.tables import declare
 from stationwx.sources.workspace import materialize

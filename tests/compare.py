@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import duckdb
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -24,14 +25,21 @@ def run_sql(sql: str, folder: str | None = None, **frames) -> pa.Table:
 
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
-    """Check that two tables have the same columns and the same rows, repeats included."""
+    """Check that two tables have the same columns and the same rows, repeats included.
+
+    Either may be a DataFrame or an Arrow table; ``expected`` may also be rows given as dicts.
+    """
     actual = _as_arrow(actual)
+    if isinstance(expected, (list, Iterator)):
+        rows = list(expected)
+        assert not rows or list(rows[0]) == actual.column_names
+        expected = pa.Table.from_pylist(rows, _nullable(actual.schema))
     expected = _as_arrow(expected)
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     if not actual.num_rows:
         return
-    schema = pa.schema([field.with_nullable(True) for field in actual.schema])
+    schema = _nullable(actual.schema)
     actual, expected = _in_order(actual.cast(schema)), _in_order(expected.cast(schema))
     for field in schema:
         got, wanted = actual[field.name], expected[field.name]
@@ -51,11 +59,11 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
 
 
 def _as_arrow(table) -> pa.Table:
-    if isinstance(table, DataFrame):
-        return table.toArrow()
-    if isinstance(table, pd.DataFrame):
-        return pa.Table.from_pandas(table, preserve_index=False)
-    return table
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
+def _nullable(schema: pa.Schema) -> pa.Schema:
+    return pa.schema([field.with_nullable(True) for field in schema])
 
 
 def _in_order(table: pa.Table) -> pa.Table:
