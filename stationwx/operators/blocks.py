@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from stationwx.functions.quoting import any_of, idents
 from stationwx.operators.columns import derive, summarize
+from stationwx.session import task_count
 from stationwx.sources.workspace import materialize, materialize_counting
 
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -37,11 +38,7 @@ _SAMPLES_PER_BLOCK = 32
 
 def even_share(spark: SparkSession, total_rows: int) -> int:
     """The most rows of one group that a single task should be given."""
-    partitions = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or 1),
-    )
-    max_blocks = int(spark.conf.get("spark.stationwx.maxBlocks", str(4 * partitions)))
+    max_blocks = int(spark.conf.get("spark.stationwx.maxBlocks", str(4 * task_count(spark))))
     min_rows = int(spark.conf.get("spark.stationwx.minBlockRows", "65536"))
     return max(min_rows, -(-total_rows // max_blocks))
 

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame
 
 from stationwx.config import MEASURES, SLOW_MEASURES, STATION, TIME
 from stationwx.functions.quoting import ident, string, strings
-from stationwx.operators.blocks import ordered_groups, own_rows
+from stationwx.operators.blocks import own_rows
 from stationwx.operators.bounds import apply_bounds
 from stationwx.operators.columns import derive, stack, summarize
-from stationwx.operators.series import Gaps, interpolated, is_known, known_point
-from stationwx.sources.workspace import materialize
+from stationwx.operators.series import Gaps, first_per_time, interpolated, with_neighbours
 
 
 def gap_inventory(
@@ -58,15 +57,10 @@ def interpolation_error(
 
     Outliers are removed first, and of rows that share a time the lowest ``row_id`` is used.
     """
-    first_sent = {m: f"min_by({ident(m)}, {ident(row_id)})" for m in measures}
-    readings = summarize(df.where(f"{TIME} IS NOT NULL"), [STATION, TIME], first_sent)
-    anchors = [is_known(measure) for measure in measures]
-    series = ordered_groups(materialize(apply_bounds(readings)), [STATION], [TIME], anchors=anchors)
-    neighbours, errors, report = {}, {}, []
+    series = with_neighbours(apply_bounds(first_per_time(df, measures, row_id)), measures)
+    errors, report = {}, []
     for i, measure in enumerate(measures):
         value, before, after = ident(measure), f"_before_{i}", f"_after_{i}"
-        neighbours[before] = f"lag({known_point(value)}) IGNORE NULLS OVER ({series.window})"
-        neighbours[after] = f"lead({known_point(value)}) IGNORE NULLS OVER ({series.window})"
         tested = f"FILTER (WHERE {before} IS NOT NULL AND {after} IS NOT NULL)"
         results = {
             "tested": f"count({value}) {tested}",
@@ -75,5 +69,4 @@ def interpolation_error(
         }
         errors |= {f"{name}_{i}": sql for name, sql in results.items()}
         report.append({"measure": string(measure), **{name: f"{name}_{i}" for name in results}})
-    per_station = summarize(own_rows(derive(series.rows, neighbours)), [STATION], errors)
-    return stack(per_station, [STATION], report).where("tested > 0")
+    return stack(summarize(series, [STATION], errors), [STATION], report).where("tested > 0")

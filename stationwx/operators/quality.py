@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stationwx.config import ALL_STATIONS, BOUNDS, MEASURES, STATION, TIME, flag_of
 from stationwx.functions.numeric import percent
@@ -48,9 +47,7 @@ _TALLIES = {
 def with_totals(per_station: DataFrame, keys: Sequence[str], merge: Mapping[str, str]) -> DataFrame:
     """Add ``is_total``, and rows for all stations together that ``merge`` the stations' rows."""
     per_station = materialize(per_station)
-    totals = summarize(per_station, keys, merge)
-    totals = derive(totals, {STATION: string(ALL_STATIONS), "is_total": "true"})
-    rows = derive(per_station, {"is_total": "false"}).unionByName(totals)
+    rows = _labelled(per_station, summarize(per_station, keys, merge))
     return rows.select(STATION, "is_total", *map(ident, [*keys, *merge]))
 
 
@@ -100,7 +97,7 @@ def quality_stats(df: DataFrame, measures: Measures = MEASURES) -> DataFrame:
 def quality_stats_approx(
     df: DataFrame, measures: Sequence[str] = MEASURES, rank_error: float = 0.001
 ) -> DataFrame:
-    """Exact counts and extremes with sketched quartiles, per station and overall, in one pass.
+    """Exact counts and extremes with sketched quartiles, per station and overall.
 
     Args:
         rank_error: How far a quartile's rank may be off, as a fraction of the group's values.
@@ -108,15 +105,14 @@ def quality_stats_approx(
     levels = ", ".join(map(double, QUARTILES.values()))
     # Half the allowance is held back for the error that merging sketches adds.
     accuracy = int(2 / rank_error)
-    sketches = [
-        F.expr(
-            f"struct(count({m}) AS n, min({m}) AS low, max({m}) AS high, "
-            f"percentile_approx({m}, array({levels}), {accuracy}) AS quartiles) AS {m}"
-        )
-        for m in map(ident, measures)
-    ]
-    groups = df.rollup(STATION).agg((F.grouping(STATION) == 1).alias("is_total"), *sketches)
-    groups = derive(groups, {STATION: f"if(is_total, {string(ALL_STATIONS)}, {STATION})"})
+    sketches = {
+        measure: f"struct(count({m}) AS n, min({m}) AS low, max({m}) AS high, "
+        f"percentile_approx({m}, array({levels}), {accuracy}) AS quartiles)"
+        for measure, m in zip(measures, map(ident, measures))
+    }
+    # One task merges the overall sketches, so there are to be a few per core, not one per split.
+    overall = summarize(df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism), [], sketches)
+    groups = _labelled(summarize(df, [STATION], sketches), overall)
     report = [
         {
             "measure": string(m),
@@ -169,6 +165,11 @@ def humidity_consistency(df: DataFrame) -> DataFrame:
     )
 
 
+def _labelled(per_station: DataFrame, totals: DataFrame) -> DataFrame:
+    totals = derive(totals, {STATION: string(ALL_STATIONS), "is_total": "true"})
+    return derive(per_station, {"is_total": "false"}).unionByName(totals)
+
+
 def _cells(df: DataFrame, measures: Measures) -> DataFrame:
     """One row per reading and measure: station, column, value and flag."""
     named = measures if isinstance(measures, Mapping) else {m: m for m in measures}

@@ -11,6 +11,7 @@ from stationwx.config import STATION, TIME, flag_of
 from stationwx.functions.quoting import any_of, double, ident
 from stationwx.operators.blocks import ordered_groups, own_rows
 from stationwx.operators.columns import derive, derive_once, summarize
+from stationwx.sources.workspace import materialize
 
 DEFAULT_TIEBREAK = ("obs_id",)
 
@@ -133,6 +134,28 @@ class Gaps:
         return rows.selectExpr(*(f"{sql} AS {ident(name)}" for name, sql in columns.items()))
 
 
+def first_per_time(df: DataFrame, measures: Sequence[str], row_id: str = "obs_id") -> DataFrame:
+    """The measures of the row with the lowest ``row_id`` for each station and time."""
+    first_sent = {m: f"min_by({ident(m)}, {ident(row_id)})" for m in measures}
+    return summarize(df.where(f"{TIME} IS NOT NULL"), [STATION, TIME], first_sent)
+
+
+def with_neighbours(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Give every row the nearest known points, ``_before_<i>`` and ``_after_<i>``, per measure.
+
+    Args:
+        readings: One row per station and time.
+    """
+    anchors = [is_known(measure) for measure in measures]
+    series = ordered_groups(materialize(readings), [STATION], [TIME], anchors=anchors)
+    neighbours = {
+        f"_{side}_{i}": f"{look}({known_point(ident(m))}) IGNORE NULLS OVER ({series.window})"
+        for i, m in enumerate(measures)
+        for side, look in (("before", "lag"), ("after", "lead"))
+    }
+    return own_rows(derive(series.rows, neighbours))
+
+
 def passes_gate(missing: str, rows: str, max_missing_percent: float | None) -> str:
     """SQL for whether few enough of a station's values are missing to trust a fill."""
     if max_missing_percent is None:

@@ -182,7 +182,7 @@ class FullRun:
 def full_pipeline(
     spark: SparkSession,
     exports: str,
-    archive: str,
+    archive: str | None,
     output: str,
     stations: DataFrame,
     options: RunOptions = RunOptions(),

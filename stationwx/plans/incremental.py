@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stationwx.config import MEASURES, STATION, TIME
-from stationwx.functions.times import HOUR, day_bucket
+from stationwx.functions.times import DAY, HOUR, day_bucket
 from stationwx.operators.columns import derive, summarize
 from stationwx.operators.lookup import join_lookup
 from stationwx.operators.rollup import DATE, Statistics, daily_rollup, label_days
@@ -74,7 +74,13 @@ class DailyTable:
     def refresh(self, observations: DataFrame, arrivals: DataFrame) -> None:
         """Recompute the station-days that ``arrivals`` touch, from all their ``observations``."""
         touched = materialize(label_days(arrivals).select(STATION, DATE).distinct())
-        self.build(join_lookup(label_days(observations), touched, [STATION, DATE], "left_semi"))
+        first, last = touched.selectExpr(f"unix_date(min({DATE}))", f"unix_date(max({DATE}))").first()
+        if first is None:
+            return
+        # A plain range on the time reaches the scan, which then skips older files.
+        start, end = (f"timestamp_micros({day * DAY}L)" for day in (first, last + 1))
+        nearby = label_days(observations.where(f"{TIME} >= {start} AND {TIME} < {end}"))
+        self.build(join_lookup(nearby, touched, [STATION, DATE], "left_semi"))
 
 
 def deliveries(df: DataFrame, arrival: str, count: int) -> list[DataFrame]:

@@ -26,6 +26,7 @@ from stationwx.sources.csv_parts import IS_LOADED, unpack
 from stationwx.sources.exports import export_parts
 from stationwx.sources.file_tree import read_file_tree
 from stationwx.sources.sinks import write_csv
+from stationwx.sources.tables import SCHEMAS, read_table
 from stationwx.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -61,10 +62,20 @@ class Inputs:
 
     @classmethod
     def from_folders(
-        cls, spark: SparkSession, exports: str, archive: str, stations: DataFrame
+        cls, spark: SparkSession, exports: str, archive: str | None, stations: DataFrame
     ) -> Inputs:
-        """Read a tree of exports and a tree of monthly downloads."""
-        return cls(read_file_tree(spark, exports), read_fetches(spark, archive), stations)
+        """Read a tree of exports and, if there is one, a tree of monthly downloads."""
+        if archive is None:
+            fetches = spark.createDataFrame([], SCHEMAS["archive_fetches"]).limit(0)
+        else:
+            fetches = read_fetches(spark, archive)
+        return cls(read_file_tree(spark, exports), fetches, stations)
+
+    @classmethod
+    def from_tables(cls, spark: SparkSession, folder: str) -> Inputs:
+        """Read files that are packed into the network's Parquet tables."""
+        names = ("logger_files", "archive_fetches", "stations")
+        return cls(*(read_table(spark, folder, name) for name in names))
 
 
 @dataclass(frozen=True)

@@ -278,7 +278,7 @@ GAP_INVENTORY_SQL = union_each(
     WHERE @ IS NULL GROUP BY station, run"""
 )
 
-_FIRST_PER_TIME = """(
+FIRST_PER_TIME_SQL = """(
     SELECT * FROM observations WHERE datetime_utc IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY station, datetime_utc ORDER BY obs_id) = 1
 )"""
@@ -287,6 +287,6 @@ _ERRORS = f"""SELECT station, '@' AS measure, count(*) AS tested,
 FROM series WHERE @ + @_v0 + @_v1 IS NOT NULL GROUP BY station"""
 
 INTERPOLATION_ERROR_SQL = f"""
-WITH series AS {_with_neighbours(within_bounds(_FIRST_PER_TIME), SLOW_MEASURES)}
+WITH series AS {_with_neighbours(within_bounds(FIRST_PER_TIME_SQL), SLOW_MEASURES)}
 {union_each(_ERRORS, SLOW_MEASURES)}
 """

@@ -24,6 +24,12 @@ def session_builder(name: str = "stationwx") -> SparkSession.Builder:
     )
 
 
+def task_count(spark: SparkSession) -> int:
+    """Into how many tasks the session divides a large shuffle."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def compilable_stages(spark: SparkSession) -> Iterator[None]:
     """Keep Spark from fusing a wide stage into one huge method, unless the session says otherwise."""

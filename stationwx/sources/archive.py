@@ -28,10 +28,14 @@ _FILE_NAME = r"/(-?\d+)_(-?\d+)\.csv\z"
 
 
 def land_fetches(fetches: DataFrame, root: str) -> str:
-    """Write a fetch table out as monthly files, and return their root."""
+    """Write a fetch table out as monthly files, and return their root.
+
+    An attempt that gave no bytes is landed as a blank line, since Spark does not list empty files.
+    """
     folders = ", ".join(f"'{column}=', {column}, '/'" for column in UNIT)
     path = f"concat({folders}, unix_micros(fetched_at), '_', fetch_id, '.csv')"
-    return unpack_file_tree(derive(fetches, {"file_path": path}), root)
+    content = "if(length(file_bytes) > 0, file_bytes, X'0A')"
+    return unpack_file_tree(derive(fetches, {"file_path": path, "file_bytes": content}), root)
 
 
 def read_fetches(spark: SparkSession, root: str) -> DataFrame:

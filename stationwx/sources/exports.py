@@ -45,16 +45,13 @@ def scan_cells(parts: DataFrame) -> DataFrame:
 def ingest_audit(parts: DataFrame) -> DataFrame:
     """One row per export: its outcome, encoding, and counts of kept, short and skipped lines."""
     widths = f"explode_outer(transform(lines, numbered -> size({split_fields('numbered.line')})))"
-    facts = ["outcome", "encoding", "column_count"]
+    facts = ["file_path", STATION, "outcome", "encoding", "column_count"]
     counts = {
         "row_count": "count_if(width <= column_count)",
         "short_lines": "count_if(width < column_count)",
         "skipped_lines": "count_if(width > column_count)",
     }
-    tallies = summarize(derive(parts, {"width": widths}), ["file_path", STATION, *facts], counts)
-    # A file that was listed and also read has two rows by now; the reading is the one that counts.
-    best = f"max_by(struct({', '.join([*facts, *counts])}), outcome != 'failed')"
-    return summarize(tallies, ["file_path", STATION], {"best": best}).select("file_path", STATION, "best.*")
+    return summarize(derive(parts, {"width": widths}), facts, counts)
 
 
 def bad_lines(parts: DataFrame) -> DataFrame:

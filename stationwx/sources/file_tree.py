@@ -1,8 +1,8 @@
 """Folder trees of whole files as tables, and back.
 
-A *file table* has one row per file: ``file_path``, relative to the root, and ``file_bytes``, null if
-the file could not be read. Everything downstream takes a file table, so exports can come from a
-folder tree or from Parquet into which many small files were packed.
+A *file table* has one row per file: ``file_path``, relative to the root, ``modified_at``, and
+``file_bytes``, null if the file could not be read. Everything downstream takes a file table, so
+exports can come from a folder tree or from Parquet into which many small files were packed.
 """
 
 from __future__ import annotations
@@ -12,99 +12,138 @@ import re
 import sys
 import uuid
 from collections.abc import Iterator
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from stationwx.sources.workspace import exists, qualified, touch
+from stationwx.functions.quoting import string
+from stationwx.session import task_count
+from stationwx.sources.tables import SCHEMAS
+from stationwx.sources.workspace import exists, make_folder, qualified
 
 # Tasks receive this module's functions whole, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Present in the root of a tree whose names are percent-encoded.
-_ESCAPED_MARKER = "_ESCAPED_NAMES"
+_ENTRY_SCHEMA = "file_path string, modified_at timestamp, is_folder boolean"
+_BYTES_PER_BATCH = 16 << 20
 
-# What Spark would hide (a leading '_' or '.') or a file system might refuse or change.
-_UNSAFE = re.compile(r"(?:^|(?<=/))[_./]|/\Z|[%+:\\]|[^ -~]")
+Batches = Iterator[pa.RecordBatch]
 
 
-def read_file_tree(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
-    """The file table of every matching file at any depth under ``root``.
+def read_file_tree(spark: SparkSession, root: str, suffix: str = ".csv") -> DataFrame:
+    """The file table of every file with this suffix, at any depth under ``root``.
 
-    Each readable file also appears once with null bytes, which is the only trace that an
-    unreadable one leaves. Spark passes over names that start with '_' or '.', and reads files of
-    up to 2 GB.
+    Tasks list the folders, level by level, and then share out the files to read. Spark's own file
+    index is not used: it holds every path in one process, and silently leaves out empty files and
+    names that start with '_' or '.', all of which have to be accounted for.
     """
-    found = spark.read.load(root, "binaryFile", **_tree_options(pattern))
-    files = _as_file_table(found, root)
-    listing = files.selectExpr("file_path", "modified_at", "CAST(NULL AS BINARY) AS file_bytes")
-    return files.unionByName(listing)
+    if not exists(spark, root):
+        raise FileNotFoundError(root)
+    uri, tasks = _uri(spark, root), task_count(spark)
+    entries = spark.range(1, numPartitions=1).selectExpr(
+        "'' AS file_path", "CAST(NULL AS TIMESTAMP_LTZ) AS modified_at", "true AS is_folder"
+    )
+    for to_the_bottom in (False, False, True):
+        entries = entries.mapInArrow(partial(_open_folders, uri, to_the_bottom), _ENTRY_SCHEMA)
+        entries = entries.where(f"is_folder OR endswith(file_path, {string(suffix)})")
+        entries = entries.repartition(tasks, "file_path")
+    files = entries.where("NOT is_folder").drop("is_folder")
+    return files.mapInArrow(partial(_read_files, uri), SCHEMAS["logger_files"])
 
 
 def watch_file_tree(
-    spark: SparkSession, root: str, pattern: str = "*.csv", files_per_batch: int = 10_000
+    spark: SparkSession, root: str, suffix: str = ".csv", files_per_batch: int = 10_000
 ) -> DataFrame:
-    """A streaming file table of the files that appear under ``root``, oldest first."""
-    # Copied files keep their old times, and Spark would ignore those more than a week behind.
-    options = {**_tree_options(pattern), "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return _as_file_table(spark.readStream.load(root, "binaryFile", BINARY_FILE_SCHEMA, **options), root)
-
-
-def unpack_file_tree(files: DataFrame, root: str) -> str:
-    """Write a file table out as a folder tree, in parallel, and return its root.
+    """A streaming file table of the files that appear under ``root``, oldest first.
 
-    A file without bytes is written empty. Names that Spark could not list again are
-    percent-encoded, which :func:`read_file_tree` undoes.
+    This is Spark's file source, which passes over empty files and names that start with '_' or '.'.
     """
-    spark = files.sparkSession
-    touch(spark, f"{root}/{_ESCAPED_MARKER}")
-    uri = re.sub(r"^s3a:", "s3:", quote(qualified(spark, root), safe="/:@"))
+    found = spark.readStream.load(
+        root,
+        "binaryFile",
+        BINARY_FILE_SCHEMA,
+        recursiveFileLookup=True,
+        pathGlobFilter=f"*{suffix}",
+        maxFilesPerTrigger=files_per_batch,
+        # Copied files keep their old times, and Spark would ignore those over a week behind.
+        maxFileAge="36500d",
+        ignoreMissingFiles=True,
+    )
+    return found.selectExpr(
+        f"substr(path, {len(qualified(spark, root).rstrip('/')) + 2}) AS file_path",
+        "modificationTime AS modified_at",
+        "content AS file_bytes",
+    )
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(uri)
-        for batch in batches:
-            for name, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
-                _write_file(file_system, f"{base}/{_escape(name)}", content.as_py() or b"")
-        yield from ()
 
+def unpack_file_tree(files: DataFrame, root: str) -> str:
+    """Write a file table out as a folder tree, and return its root. Null bytes give an empty file."""
+    make_folder(files.sparkSession, root)
+    write = partial(_write_files, _uri(files.sparkSession, root))
     written = files.select("file_path", "file_bytes").mapInArrow(write, "file_path string")
     written.write.format("noop").mode("append").save()
     return root
 
 
-def _tree_options(pattern: str) -> dict[str, object]:
-    return {
-        "recursiveFileLookup": True,
-        "pathGlobFilter": pattern,
-        "ignoreCorruptFiles": True,
-        "ignoreMissingFiles": True,
-    }
-
-
-def _as_file_table(found: DataFrame, root: str) -> DataFrame:
-    spark = found.sparkSession
-    relative = f"substr(path, {len(qualified(spark, root).rstrip('/')) + 2})"
-    if exists(spark, f"{root}/{_ESCAPED_MARKER}"):
-        relative = f"url_decode({relative})"
-    return found.selectExpr(
-        f"{relative} AS file_path", "modificationTime AS modified_at", "content AS file_bytes"
-    )
-
-
-def _escape(path: str) -> str:
-    return _UNSAFE.sub(lambda hit: "".join(f"%{byte:02X}" for byte in hit[0].encode()), path)
-
-
-def _write_file(file_system: FileSystem, path: str, content: bytes) -> None:
-    """Write under a hidden name and rename, so that a lost or repeated task leaves no half file."""
-    folder = posixpath.dirname(path)
-    file_system.create_dir(folder)
-    hidden = f"{folder}/.{uuid.uuid4().hex}"
-    with file_system.open_output_stream(hidden, compression=None) as stream:
-        stream.write(content)
-    file_system.move(hidden, path)
+def _uri(spark: SparkSession, root: str) -> str:
+    return re.sub(r"^s3a:", "s3:", quote(qualified(spark, root), safe="/:@"))
+
+
+def _open_folders(uri: str, to_the_bottom: bool, batches: Batches) -> Batches:
+    """Replace each folder among the entries by what it holds."""
+    file_system, base = FileSystem.from_uri(uri)
+    for batch in batches:
+        found = []
+        for entry in batch.to_pylist():
+            if not entry["is_folder"]:
+                found.append(entry)
+                continue
+            inside = FileSelector(posixpath.join(base, entry["file_path"]), recursive=to_the_bottom)
+            found += (
+                {
+                    "file_path": info.path[len(base) :].lstrip("/"),
+                    "modified_at": info.mtime,
+                    "is_folder": info.type == FileType.Directory,
+                }
+                for info in file_system.get_file_info(inside)
+            )
+        yield pa.RecordBatch.from_pylist(found, batch.schema)
+
+
+def _read_files(uri: str, batches: Batches) -> Batches:
+    file_system, base = FileSystem.from_uri(uri)
+    for batch in batches:
+        contents, size = [], 0
+        for done, name in enumerate(batch["file_path"].to_pylist(), 1):
+            try:
+                with file_system.open_input_stream(f"{base}/{name}", compression=None) as stream:
+                    contents.append(stream.read())
+                size += len(contents[-1])
+            except OSError:
+                contents.append(None)
+            if size >= _BYTES_PER_BATCH or done == batch.num_rows:
+                names = batch[done - len(contents) : done]
+                yield names.append_column("file_bytes", pa.array(contents, pa.binary()))
+                contents, size = [], 0
+
+
+def _write_files(uri: str, batches: Batches) -> Batches:
+    """Write under hidden names and rename, so that a lost or repeated task leaves no half file."""
+    file_system, base = FileSystem.from_uri(uri)
+    for batch in batches:
+        for name, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
+            if ".." in name.split("/"):
+                raise ValueError(f"The path {name!r} leads out of its root")
+            folder = posixpath.dirname(f"{base}/{name}")
+            hidden = f"{folder}/.{uuid.uuid4().hex}"
+            file_system.create_dir(folder)
+            with file_system.open_output_stream(hidden, compression=None) as stream:
+                stream.write(content.as_py() or b"")
+            file_system.move(hidden, f"{base}/{name}")
+        yield batch.select(["file_path"])

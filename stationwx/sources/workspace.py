@@ -73,10 +73,10 @@ def children(spark: SparkSession, name: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
-def touch(spark: SparkSession, name: str) -> None:
-    """Create an empty file and its folders, unless it is there already."""
+def make_folder(spark: SparkSession, name: str) -> None:
+    """Create a folder and its parents, unless it is there already."""
     file_system, path = _resolve(spark, name)
-    file_system.createNewFile(path)
+    file_system.mkdirs(path)
 
 
 def set_modified(spark: SparkSession, name: str, millis: int) -> None:

@@ -109,7 +109,7 @@ def observations(rng: random.Random) -> list[tuple]:
         rows += series
     for row in rows:
         if row[0] == "Alone":
-            row[4] = None
+            row[4], row[6] = None, 90.0
     for row in rng.sample(rows, 60):
         changed = [*row[:2], *weather(rng, row[1])]
         rows += rng.choice([[row], [row, row], [changed], [[row[0], None, *row[2:]]] * 2])
@@ -138,7 +138,7 @@ def raw_readings(rng: random.Random) -> list[tuple]:
             "sensor_status": ["OK", None],
             "notes": ["iced", "", None],
             "solar_radiation": ["-128", "127"],
-            "water_level": ["123456.789", "ERROR"],
+            "water_level": ["123456.785", "ERROR"],
             "battery": ["4", "4.0"],
             "serial_no": ["9007199254740993", "1e10"],
         }

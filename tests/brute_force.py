@@ -428,6 +428,37 @@ class Files:
                 for i, (header, cell) in enumerate(zip(sheet.headers, cells)):
                     yield {**line, "field_no": i, "header": header, "cell": cell}
 
+    def station_from_path(self):
+        return ({"file_path": sheet.source, "station": sheet.station} for sheet in self.exports)
+
+    def scan_with_encoding_fallback(self):
+        for sheet in self.exports:
+            for n, line, _ in sheet.lines:
+                yield dict(file_path=sheet.source, encoding=sheet.encoding, line_no=n, line=line)
+
+    def scan_skip_bad_lines(self):
+        for sheet in self.exports:
+            for line_no, line, fields in sheet.lines:
+                if (padded := len(sheet.headers) - len(fields)) >= 0:
+                    yield dict(file_path=sheet.source, line_no=line_no, line=line, padded=padded)
+
+    def truncate_headers(self):
+        uses = Counter(header for sheet in self.exports if sheet.rows for header in sheet.headers)
+        return ({"header": h, "short_name": shorten(h), "uses": n} for h, n in uses.items())
+
+    def keep_first_columns(self):
+        for sheet in self.exports:
+            for line_no, cells in sheet.rows:
+                named = {name: cells[i] for name, i in sheet.kept.items()}
+                texts = {snake(name): named.get(name) for name in SEVEN}
+                yield {"file_path": sheet.source, "line_no": line_no, **texts}
+
+    def union_sources(self):
+        for sheet in self.sources:
+            for line_no, cells in sheet.rows:
+                text = "|".join(f"{n}={cells[i]}" for n, i in sorted(sheet.kept.items()) if cells[i])
+                yield dict(source=sheet.source, line_no=line_no, station=sheet.station, cells=text)
+
     def ingest_audit(self):
         for sheet in self.exports:
             yield {

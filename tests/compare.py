@@ -58,6 +58,16 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
         )
 
 
+def column(df: DataFrame, name: str, order: str = "obs_id") -> list:
+    """One column's values in the order of another."""
+    return df.toArrow().sort_by(order)[name].to_pylist()
+
+
+def records(df: DataFrame) -> list[dict]:
+    """The rows as dicts, with times in UTC."""
+    return df.toArrow().to_pylist()
+
+
 def _as_arrow(table) -> pa.Table:
     return table.toArrow() if isinstance(table, DataFrame) else table
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 from contextlib import contextmanager
+from datetime import timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -58,6 +60,27 @@ def crowded(spark):
         yield
 
 
+@pytest.fixture
+def series(spark):
+    """Builds one station's rows, ten minutes apart unless ``minutes`` says otherwise."""
+
+    def build(minutes=None, station="A", **measures):
+        count = len(next(iter(measures.values())))
+        times = [
+            None if minute is None else awkward.START + timedelta(minutes=minute)
+            for minute in minutes or range(0, 10 * count, 10)
+        ]
+        columns = {
+            "obs_id": range(count),
+            "station": [station] * count,
+            "datetime_utc": pa.array(times, pa.timestamp("us", "UTC")),
+            **{name: pa.array(values, pa.float64()) for name, values in measures.items()},
+        }
+        return spark.createDataFrame(pa.table(columns))
+
+    return build
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
