@@ -64,7 +64,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("kind", choices=STREAMS)
     stream.add_argument("inbox", help="folder of Parquet observations, or of CSV for 'exports'")
     stream.add_argument("output", help="folder for the job's tables and progress")
-    stream.add_argument("--every", help="keep running, such as '5 minutes'; default: catch up once")
+    mode = stream.add_mutually_exclusive_group()
+    mode.add_argument("--every", help="keep running, such as '5 minutes'; default: catch up once")
+    mode.add_argument("--compact", action="store_true", help="write snapshots after catching up")
     return parser
 
 
@@ -94,6 +96,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         feed = watch_deliveries(spark, options.inbox, SCHEMAS["observations"])
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     job.start(feed, **trigger).awaitTermination()
+    if options.compact:
+        job.compact()
 
 
 def _register(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

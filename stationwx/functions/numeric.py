@@ -33,7 +33,8 @@ def round_even(value: str, digits: int = 2) -> str:
     scale = double(10**digits)
     scaled = f"(({value}) * {scale})"
     half = f"(rint({scaled} * 2) / 2)"
-    snapped = f"if(abs({scaled} - {half}) <= {double(TIE_TOLERANCE * 10**digits)}, {half}, {scaled})"
+    tolerance = double(TIE_TOLERANCE * 10**digits)
+    snapped = f"if(abs({scaled} - {half}) <= {tolerance}, {half}, {scaled})"
     # Adding zero turns -0.0 into 0.0. Doubles beyond 1e15 have no decimals to lose.
     return f"if(abs({value}) < 1e15D, rint({snapped}) / {scale} + 0D, {value})"
 

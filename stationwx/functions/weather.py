@@ -66,4 +66,4 @@ def bounded(value: str, bound: Bound) -> str:
     if not bound.clip:
         return f"if({out_of_bounds(value, bound)}, NULL, {value})"
     low, high = double(bound.low), double(bound.high)
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return f"if({value} < {low}, {low}, if({value} > {high}, {high}, {value}))"

@@ -107,7 +107,9 @@ def running_total(
     """
     cut = _Cut(df, keys, order, {"group_total": f"sum({weight})"})
     within_block = f"sum({weight}) OVER ({cut.window} {SO_FAR})"
-    rows = cut.with_group_sums(derive(cut.rows, {"running_total": within_block, **cut.block_sums()}))
+    rows = cut.with_group_sums(
+        derive(cut.rows, {"running_total": within_block, **cut.block_sums()})
+    )
     if cut.large is None:
         return rows
     blocks = summarize(cut.large_rows(), [*keys, "_block"], {"_weight": f"sum({weight})"})

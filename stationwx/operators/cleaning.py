@@ -68,7 +68,9 @@ def drop_duplicate_rows(df: DataFrame, first_by: Sequence[str]) -> DataFrame:
     are. Nulls are equal.
     """
     compared = [column for column in df.columns if column not in first_by]
-    groups = summarize(df, compared, {"_first": f"min(struct({idents(first_by)}))", "copies": "count(1)"})
+    groups = summarize(
+        df, compared, {"_first": f"min(struct({idents(first_by)}))", "copies": "count(1)"}
+    )
     return groups.selectExpr("_first.*", *map(ident, compared), "copies")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -13,12 +14,16 @@ from stationwx.sources.workspace import materialize
 
 Centers = list[tuple[float, ...]]
 
+# Centers that move less than this differ only by the rounding of their sums.
+_SETTLED = 1e-11
+_MAX_PASSES = 1000
+
 
 def kmeans(df: DataFrame, centers_as: Mapping[str, str], k: int, tiebreak: str) -> DataFrame:
     """Add ``cluster_no`` and the cluster's center to each row.
 
     The start is no random draw but equal runs along the first feature, so that reruns agree, and
-    Lloyd's iteration continues until no row changes cluster. Each pass is one aggregate that
+    Lloyd's iteration continues until the centers stand still. Each pass is one aggregate that
     returns ``k`` rows. Clusters are never empty and are numbered in the order of their centers.
 
     Args:
@@ -43,30 +48,25 @@ def _equal_runs(points: DataFrame, features: list[str], k: int, tiebreak: str) -
     length, longer = divmod(points.count(), k)
     run = f"greatest((_rank - 1) DIV {length + 1}, (_rank - 1 - {longer}) DIV {length})"
     ranked = number_rows(points, [ident(features[0]), ident(tiebreak)], "_rank")
-    means = summarize(derive(ranked, {"_run": run}), ["_run"], _means(features))
-    return sorted(map(tuple, means.drop("_run").collect()))
+    return _means(ranked, features, run)
 
 
 def _settle(points: DataFrame, features: list[str], centers: Centers) -> Centers:
-    k, previous = len(centers), "-1"
-    while True:
-        current = _nearest(features, centers)
-        clusters = summarize(
-            derive(points, {"_cluster": current}),
-            ["_cluster"],
-            {"_moved": f"count_if(_cluster != {previous})", **_means(features)},
-        ).collect()
-        if len(clusters) == k and not any(cluster["_moved"] for cluster in clusters):
-            return sorted(centers)
-        centers = [tuple(cluster[f] for f in features) for cluster in sorted(clusters)]
-        previous = current if len(centers) == k else "-1"
-        while len(centers) < k:
-            farthest = f"max(struct(array_min({_distances(features, centers)}), {idents(features)}))"
-            centers.append(tuple(points.selectExpr(farthest).first()[0][1:]))
-
-
-def _means(features: Sequence[str]) -> dict[str, str]:
-    return {feature: f"avg({ident(feature)})" for feature in features}
+    for _ in range(_MAX_PASSES):
+        means = _means(points, features, _nearest(features, centers))
+        if len(means) == len(centers) and max(map(math.dist, means, centers)) <= _SETTLED:
+            return centers
+        while len(means) < len(centers):
+            farthest = f"max(struct(array_min({_distances(features, means)}), {idents(features)}))"
+            means.append(tuple(points.selectExpr(farthest).first()[0][1:]))
+        centers = sorted(means)
+    raise RuntimeError(f"The clusters did not settle in {_MAX_PASSES} passes")
+
+
+def _means(points: DataFrame, features: Sequence[str], cluster: str) -> Centers:
+    averages = {feature: f"avg({ident(feature)})" for feature in features}
+    means = summarize(derive(points, {"_cluster": cluster}), ["_cluster"], averages)
+    return sorted(map(tuple, means.drop("_cluster").collect()))
 
 
 def _distances(features: Sequence[str], centers: Centers) -> str:

@@ -20,7 +20,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         links: Two columns of the same type, holding the ends of each link.
     """
     ends = links.toDF("a", "b").where("a != b")
-    edges = materialize(ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct())
+    edges = materialize(
+        ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct()
+    )
     while not _is_star_forest(edges):
         # A checkpoint would keep Spark's size estimate, which every join squares. A table does not.
         folder = new_folder(links.sparkSession, "components")
@@ -29,7 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    return stack(edges, [], [{"node": "node", "other": "other"}, {"node": "other", "other": "node"}])
+    return stack(
+        edges, [], [{"node": "node", "other": "other"}, {"node": "other", "other": "node"}]
+    )
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
@@ -45,7 +49,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
-    moved = _with_least(edges).selectExpr("if(other = least, node, other) AS node", "least AS other")
+    moved = _with_least(edges).selectExpr(
+        "if(other = least, node, other) AS node", "least AS other"
+    )
     return moved.distinct()
 
 

@@ -105,8 +105,12 @@ def reporting_cadence(df: DataFrame) -> DataFrame:
     Fill limits count rows, so the interval says what they mean in minutes. ``complete_percent``
     compares the distinct times with those that the interval would give over the station's record.
     """
-    times = df.where(f"{TIME} IS NOT NULL").selectExpr(STATION, "obs_id", f"unix_micros({TIME}) AS now")
-    series = ordered_groups(times, [STATION], ["now", "obs_id"], reach=1, offsets={"then": "lag(now)"})
+    times = df.where(f"{TIME} IS NOT NULL").selectExpr(
+        STATION, "obs_id", f"unix_micros({TIME}) AS now"
+    )
+    series = ordered_groups(
+        times, [STATION], ["now", "obs_id"], reach=1, offsets={"then": "lag(now)"}
+    )
     steps = own_rows(series.rows).selectExpr(STATION, "now - `then` AS step").where("step > 0")
     stations = summarize(
         summarize(steps, [STATION, "step"], {"times": "count(1)"}),

@@ -81,7 +81,9 @@ def interpolate_direction(
     cells = derive(gaps.cells, {"_angle": turned})
     rows = gaps.attach(cells, compass("_angle"), f"if({is_within(limit)}, 1, NULL)")
     fill = f"{gaps.fill_of(measure)}.value"
-    rows = derive(rows, {measure: f"coalesce({ident(measure)}, {fill})", "filled": f"{fill} IS NOT NULL"})
+    rows = derive(
+        rows, {measure: f"coalesce({ident(measure)}, {fill})", "filled": f"{fill} IS NOT NULL"}
+    )
     return rows.select(*map(ident, df.columns), "filled")
 
 
@@ -175,5 +177,5 @@ def fill_by_rules(
     for m in measures:
         fill = f"if(_may_fill_{m} AND {TIME} IS NOT NULL, {estimates.get(m, 'NULL')}, NULL)"
         values[m] = f"coalesce({m}, {fill})"
-        flags[flag_of(m)] = f"CASE WHEN {m} IS NOT NULL THEN 0 WHEN {fill} IS NULL THEN 1 ELSE 3 END"
+        flags[flag_of(m)] = f"if({m} IS NULL, if({fill} IS NULL, 1, 3), 0)"
     return derive(rows, {**values, **flags}).select(*map(ident, [*df.columns, *flags]))

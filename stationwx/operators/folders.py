@@ -32,7 +32,9 @@ def misspelt_station_folders(
         _variants(registered, "meant", max_distance), "variant"
     )
     scored = derive(candidates, {"distance": f"levenshtein(typed, meant, {max_distance})"})
-    best = summarize(scored.where("distance >= 0"), ["typed"], {"best": "min(struct(distance, first))"})
+    best = summarize(
+        scored.where("distance >= 0"), ["typed"], {"best": "min(struct(distance, first))"}
+    )
     return unknown.join(best, "typed", "left").selectExpr(
         f"{STATION} AS folder",
         "file_count",

@@ -11,13 +11,20 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from stationwx.config import MEASURE_HEADERS, STATION, HeaderRules
-from stationwx.functions.csv_text import canonical_name, contains_any, distinct_cells, first_filled, short_name, split_fields
+from stationwx.functions.csv_text import (
+    canonical_name,
+    contains_any,
+    distinct_cells,
+    first_filled,
+    short_name,
+    split_fields,
+)
 from stationwx.functions.numeric import comparable_text, to_numbers
 from stationwx.functions.quoting import strings
 from stationwx.operators.blocks import ordered_groups, own_rows
 from stationwx.operators.columns import derive, derive_once, stack, summarize
 from stationwx.operators.lookup import join_lookup
-from stationwx.sources.csv_parts import IS_LOADED, read_cell_lists, unpack, with_headers
+from stationwx.sources.csv_parts import IS_LOADED, read_cells, unpack, with_headers
 from stationwx.sources.workspace import materialize
 
 
@@ -63,16 +70,14 @@ def coalesce_duplicate_columns(
 
     ``rescued`` counts the measures for which a second sensor covered for the first.
     """
-    cells = read_cell_lists(named, "names", measures.values(), keep)
-    numbers = derive_once(cells, {"numbers": f"transform(cells, own -> {to_numbers('own')})"})
-    merged = derive_once(
-        numbers,
-        {
-            "leftmost": f"transform(numbers, own -> {first_filled('own')})",
-            "rescued": "size(filter(numbers, own -> get(own, 0) IS NULL AND array_max(own) IS NOT NULL))",
-        },
-    )
-    return derive(merged, unpack("leftmost", measures)).select(*keep, "line_no", *measures, "rescued")
+    lines = read_cells(named, "names", keep, choose=to_numbers, sensors=measures.values())
+    is_rescued = "get(numbers, 0) IS NULL AND array_max(numbers) IS NOT NULL"
+    merged = {
+        "leftmost": f"transform(sensors, numbers -> {first_filled('numbers')})",
+        "rescued": f"size(filter(sensors, numbers -> {is_rescued}))",
+    }
+    rows = unpack(derive_once(lines, merged), "leftmost", measures)
+    return rows.select(*keep, "line_no", *measures, "rescued")
 
 
 def discard_constant_fields(named: DataFrame, source: str, protected: Iterable[str]) -> DataFrame:
@@ -85,23 +90,8 @@ def discard_constant_fields(named: DataFrame, source: str, protected: Iterable[s
         named: :func:`canonicalize_headers` of parts.
         protected: Names that stay whether they vary or not.
     """
-    fields = f"transform(lines, numbered -> {split_fields('numbered.line')})"
-    parts = derive_once(named, {"kept": f"filter({fields}, fields -> size(fields) <= column_count)"})
-    texts = distinct_cells("transform(kept, fields -> get(fields, i))")
-    leftmost = "array_position(names, name) = i + 1"
-    columns = parts.selectExpr(
-        source, f"inline(transform(names, (name, i) -> struct(name, if({leftmost}, {texts}, NULL) AS texts)))"
-    )
-    columns = derive_once(columns.where("size(texts) > 0"), {"sample": comparable_text("texts[0]")})
-    columns = derive(columns, {"varies": f"exists(texts, text -> {comparable_text('text')} != sample)"})
-    verdicts = summarize(
-        columns.drop("texts").repartition(source),
-        [source, "name"],
-        {"varies": "bool_or(varies) OR min(sample) != max(sample)"},
-    )
-    varying = summarize(verdicts.where("varies"), [source], {"_varying": "collect_list(name)"})
     stays = f"array_contains({strings(protected)}, name) OR array_contains(_varying, name)"
-    judged = join_lookup(named, materialize(varying), [source])
+    judged = join_lookup(named, materialize(_varying_names(named, source)), [source, "part_no"])
     judged = derive_once(judged, {"_names": f"transform(names, name -> if({stays}, name, NULL))"})
     return judged.drop("names", "_varying").withColumnRenamed("_names", "names")
 
@@ -128,3 +118,22 @@ def header_drift(named: DataFrame) -> DataFrame:
     return changes.selectExpr(
         STATION, "file_path", "previous_path", "explode(changed) AS canonical_name", "drift"
     )
+
+
+def _varying_names(named: DataFrame, source: str) -> DataFrame:
+    """A source's varying names, repeated for each of its parts so that no join key is frequent."""
+    lines = f"transform(lines, numbered -> {split_fields('numbered.line')})"
+    parts = derive_once(named, {"kept": f"filter({lines}, fields -> size(fields) <= column_count)"})
+    texts = distinct_cells("transform(kept, fields -> get(fields, i))")
+    field = f"struct(name, if(array_position(names, name) = i + 1, {texts}, NULL) AS texts)"
+    fields = parts.selectExpr(source, "part_no", f"inline(transform(names, (name, i) -> {field}))")
+    fields = derive_once(fields.where("size(texts) > 0"), {"first": comparable_text("texts[0]")})
+    fields = derive(fields, {"varies": f"exists(texts, t -> {comparable_text('t')} != first)"})
+    verdicts = summarize(
+        fields.drop("texts").repartition(source),
+        [source, "name"],
+        {"varies": "bool_or(varies) OR min(first) != max(first)", "part_no": "max(part_no)"},
+    )
+    per_source = {"_varying": "collect_list(name)", "part_no": "max(part_no)"}
+    varying = summarize(verdicts.where("varies"), [source], per_source)
+    return derive(varying, {"part_no": "explode(sequence(0, part_no))"})

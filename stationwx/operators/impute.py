@@ -101,8 +101,14 @@ def imputation_stats(
     per_station = summarize(
         stack(rows, [STATION], cells),
         [STATION, "measure"],
-        {"cells": "count(1)", "were": "count_if(was_missing)", "are": "count_if(is_missing)", **tiers},
+        {
+            "cells": "count(1)",
+            "were": "count_if(was_missing)",
+            "are": "count_if(is_missing)",
+            **tiers,
+        },
     )
+    eligible = passes_gate("were", "cells", rules.max_missing_percent)
     report = {
         "original_missing": "sum(were)",
         "original_pct": percent("sum(were)", "sum(cells)"),
@@ -111,7 +117,7 @@ def imputation_stats(
         "final_missing": "sum(are)",
         "final_pct": percent("sum(are)", "sum(cells)"),
         "imputation_rate": percent("sum(were - are)", "sum(were)"),
-        "stations_skipped": f"count_if(NOT {passes_gate('were', 'cells', rules.max_missing_percent)})",
+        "stations_skipped": f"count_if(NOT {eligible})",
     }
     return summarize(per_station, ["measure"], report).where("original_missing > 0")
 

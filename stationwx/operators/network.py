@@ -80,7 +80,10 @@ def redundant_station_groups(
     members = derive(members, {"group_name": f"coalesce(group_name, {STATION})"})
     sizes = summarize(roots, ["group_name"], {"group_size": "count(1) + 1"})
     return join_lookup(members, sizes, ["group_name"]).selectExpr(
-        STATION, "group_name", "coalesce(group_size, 1) AS group_size", "coalesce(links, 0) AS links"
+        STATION,
+        "group_name",
+        "coalesce(group_size, 1) AS group_size",
+        "coalesce(links, 0) AS links",
     )
 
 
@@ -93,7 +96,10 @@ def microclimate_scores(df: DataFrame, stations: DataFrame, threshold: float = 2
     ranking = "PARTITION BY area_id, hour ORDER BY temperature"
     hours = derive(
         area_hours(df, stations).where("temperature IS NOT NULL"),
-        {"place": f"row_number() OVER ({ranking})", "peers": f"count(1) OVER ({ranking} {WHOLE}) - 1"},
+        {
+            "place": f"row_number() OVER ({ranking})",
+            "peers": f"count(1) OVER ({ranking} {WHOLE}) - 1",
+        },
     )
     lower, upper = "(peers + 1) DIV 2", "peers DIV 2 + 1"
     middle = ", ".join(
@@ -135,7 +141,9 @@ def area_principal_components(df: DataFrame, stations: DataFrame) -> DataFrame:
     known = area_hours(df, stations).where("temperature IS NOT NULL")
     counted = derive(known, {"hours": "count(1) OVER (PARTITION BY station_id)"})
     members = materialize(
-        counted.where(f"hours >= {MIN_HOURS}").select("area_id", "station_id", "hour", "temperature")
+        counted.where(f"hours >= {MIN_HOURS}").select(
+            "area_id", "station_id", "hour", "temperature"
+        )
     )
     sizes = summarize(members, ["area_id"], {"station_count": "count(DISTINCT station_id)"})
     complete = derive(
@@ -195,10 +203,14 @@ def neighbour_regression_fill(
             for side, other in ("ab", "ba")
         ],
     )
-    best = summarize(offers, [STATION], {"best": "min(struct(-closeness, donor, slope, intercept))"})
+    best = summarize(
+        offers, [STATION], {"best": "min(struct(-closeness, donor, slope, intercept))"}
+    )
     models = best.select(STATION, "best.donor", "best.slope", "best.intercept")
     lost = hours.where("temperature IS NULL").select(STATION, "hour")
-    given = hours.where("temperature IS NOT NULL").selectExpr(f"{STATION} AS donor", "hour", "temperature")
+    given = hours.where("temperature IS NOT NULL").selectExpr(
+        f"{STATION} AS donor", "hour", "temperature"
+    )
     return (
         lost.join(models, STATION)
         .join(given, ["donor", "hour"])
@@ -226,7 +238,7 @@ def _compare(hours: DataFrame, measures: Sequence[str], statistics: dict[str, st
 
 
 def _eigenvalues(entries: pa.Table) -> pa.Table:
-    """One row with the eigenvalues, largest first, of a symmetric matrix given by its upper half."""
+    """One row with a symmetric matrix's eigenvalues, largest first, from its upper half."""
     rows, columns = entries["member_a"].to_numpy(), entries["member_b"].to_numpy()
     members = np.unique(rows)
     matrix = np.zeros((len(members), len(members)))

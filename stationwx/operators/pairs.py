@@ -31,7 +31,8 @@ def pair_statistics(
     Args:
         values: The ``group`` columns, ``member``, a whole-number ``position`` that is unique per
             member, and a ``value`` that is not null.
-        aggregates: SQL over ``a`` and ``b``, the values of ``member_a`` and the greater ``member_b``.
+        aggregates: SQL over ``a`` and ``b``, the values of ``member_a`` and of the greater
+            ``member_b``.
         with_self: Also pair each member with itself.
     """
     span = [*group, "_span"]
@@ -50,7 +51,9 @@ def pair_statistics(
     right = packs.selectExpr(
         *span, "explode(sequence(0L, _tiles - 1)) AS _tile", "member AS member_b", "pack AS pack_b"
     )
-    met = left.join(right, [*span, "_tile"]).where(f"member_a {'<=' if with_self else '<'} member_b")
+    met = left.join(right, [*span, "_tile"]).where(
+        f"member_a {'<=' if with_self else '<'} member_b"
+    )
     pair = [*group, "member_a", "member_b"]
     aligned = met.selectExpr(*pair, "pack_b", "explode(pack_a) AS (_slot, a)")
     shared = derive(aligned, {"b": "pack_b[_slot]"}).where("b IS NOT NULL")

@@ -92,7 +92,9 @@ def station_row_counts(df: DataFrame) -> DataFrame:
 def null_profile(df: DataFrame, top: int = 5) -> DataFrame:
     """Nulls per column, with ``top_rank`` for the worst columns among those that have any."""
     nulls = ", ".join(f"{string(c)}, count_if({ident(c)} IS NULL)" for c in df.columns)
-    return rank_null_counts(summarize(df, [], {"row_count": "count(1)", "nulls": f"map({nulls})"}), top)
+    return rank_null_counts(
+        summarize(df, [], {"row_count": "count(1)", "nulls": f"map({nulls})"}), top
+    )
 
 
 def top_missing_columns(df: DataFrame, k: int = 5) -> DataFrame:

@@ -111,7 +111,9 @@ def quality_stats_approx(
         for measure, m in zip(measures, map(ident, measures))
     }
     # One task merges the overall sketches, so there are to be a few per core, not one per split.
-    overall = summarize(df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism), [], sketches)
+    overall = summarize(
+        df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism), [], sketches
+    )
     groups = _labelled(summarize(df, [STATION], sketches), overall)
     report = [
         {

@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame
 from stationwx.config import MEASURES, STATION, TIME, flag_of
 from stationwx.functions.numeric import round_even
 from stationwx.functions.quoting import count_true, ident
-from stationwx.functions.times import MINUTE, day_bucket, hour_bucket, micros_into_hour, month_bucket
+from stationwx.functions.times import (
+    MINUTE,
+    day_bucket,
+    hour_bucket,
+    micros_into_hour,
+    month_bucket,
+)
 from stationwx.functions.weather import circular_mean, east_component, north_component, steadiness
 from stationwx.operators.columns import derive, summarize
 

@@ -206,7 +206,5 @@ def interpolated(before: str = "_before", after: str = "_after", change: str | N
 
 def _bit_words(conditions: Iterable[str]) -> list[str]:
     """SQL for whole numbers that hold one bit per condition."""
-    return [
-        "(" + " + ".join(f"if({condition}, {1 << i}L, 0L)" for i, condition in enumerate(word)) + ")"
-        for word in batched(conditions, _BITS_PER_WORD)
-    ]
+    bits = (f"if({c}, {1 << i % _BITS_PER_WORD}L, 0L)" for i, c in enumerate(conditions))
+    return [f"({' + '.join(word)})" for word in batched(bits, _BITS_PER_WORD)]

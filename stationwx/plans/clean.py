@@ -51,56 +51,54 @@ def clean_sources(parts: DataFrame, rules: HeaderRules = HeaderRules()) -> Clean
     Args:
         parts: The result of :func:`stationwx.plans.ingest.load_sources`.
     """
-    time_headers = TIME_TEXT_HEADERS.values()
-    named = discard_constant_fields(canonicalize_headers(parts, rules), "source", time_headers)
-    names = [found.name for found in first_seen(named, "names") if found.name not in time_headers]
-    measures = name_columns(sorted(names, key=lambda name: name in rules.unwanted))
-    wanted = {column: name for column, name in measures.items() if name not in rules.unwanted}
-
-    lines = read_cells(named, "names", [*time_headers, *measures.values()], ["source", STATION])
-    lines = derive(take_time(lines), {"wanted": f"slice(cells, 1, {len(wanted)})"})
-    typed = derive_once(
-        lines.where("exists(wanted, cell -> cell IS NOT NULL)"),
-        {
-            "numbers": to_numbers("wanted"),
-            "errors": f"size(filter(wanted, cell -> {is_sentinel('cell')}))",
-        },
-    )
+    times = TIME_TEXT_HEADERS.values()
+    named = discard_constant_fields(canonicalize_headers(parts, rules), "source", times)
+    found = name_columns(seen.name for seen in first_seen(named, "names") if seen.name not in times)
+    wanted = {column: name for column, name in found.items() if name not in rules.unwanted}
+
+    def read(headers: Mapping[str, str]) -> DataFrame:
+        keep = ["source", STATION]
+        return take_time(read_cells(named, "names", keep, times=times, cells=headers.values()))
+
+    errors = f"size(filter(cells, cell -> {is_sentinel('cell')}))"
+    lines = read(wanted).where("exists(cells, cell -> cell IS NOT NULL)")
+    typed = derive_once(lines, {"numbers": to_numbers("cells"), "errors": errors})
     rows, counts = materialize_counting(
-        derive(typed, unpack("numbers", wanted)).select(*LINE_ID, STATION, TIME, *wanted, "errors"),
+        unpack(typed, "numbers", wanted).select(*LINE_ID, STATION, TIME, *wanted, "errors"),
         {"errors": "sum(errors)", **{column: f"count_if({column} IS NULL)" for column in wanted}},
     )
     error_cells = counts.pop("errors")
     log.info("Made %d ERROR cells null; measures: %s", error_cells, list(wanted.values()))
     cleaned = HeadedTable(rows.drop("errors"), wanted)
-    return Cleaning(lines.drop("wanted"), measures, cleaned, error_cells, counts)
+    return Cleaning(read(found), found, cleaned, error_cells, counts)
 
 
 def with_core_measures(rows: DataFrame) -> DataFrame:
     """Add, as all null, those of the core measures that no source supplied."""
-    return derive(rows, {m: "CAST(NULL AS DOUBLE)" for m in MEASURE_HEADERS if m not in rows.columns})
+    return derive(
+        rows, {m: "CAST(NULL AS DOUBLE)" for m in MEASURE_HEADERS if m not in rows.columns}
+    )
 
 
 def archive_readings(parts: DataFrame, rules: HeaderRules = HeaderRules()) -> DataFrame:
     """The archive's lines as typed rows, with nothing dropped. The archive reports no gusts."""
     measures = {c: header for c, header in MEASURE_HEADERS.items() if c != "wind_gust_speed"}
-    named, keep = canonicalize_headers(parts, rules), ["source", STATION, "fetch_id"]
-    lines = read_cells(named, "names", [*measures.values(), TIME_TEXT_HEADERS["date_time_text"]], keep)
-    typed = derive_once(
-        lines,
-        {
-            TIME: parse_utc("trim(element_at(cells, -1))"),
-            "numbers": to_numbers(f"slice(cells, 1, {len(measures)})"),
-        },
+    lines = read_cells(
+        canonicalize_headers(parts, rules),
+        "names",
+        ["source", STATION, "fetch_id"],
+        times=[TIME_TEXT_HEADERS["date_time_text"]],
+        cells=measures.values(),
     )
-    return derive(typed, unpack("numbers", measures)).select(*LINE_ID, STATION, "fetch_id", TIME, *measures)
+    typed = derive_once(lines, {TIME: parse_utc("trim(times[0])"), "numbers": to_numbers("cells")})
+    return unpack(typed, "numbers", measures).select(*LINE_ID, STATION, "fetch_id", TIME, *measures)
 
 
 def unite_sources(named: DataFrame) -> HeadedTable:
     """Every line of every source under canonical headers, as text, with nothing dropped."""
-    columns = name_columns(found.name for found in first_seen(named, "names"))
-    lines = read_cells(named, "names", columns.values(), ["source", STATION])
-    return HeadedTable(derive(lines, unpack("cells", columns)).drop("cells"), columns)
+    columns = name_columns(seen.name for seen in first_seen(named, "names"))
+    lines = read_cells(named, "names", ["source", STATION], cells=columns.values())
+    return HeadedTable(unpack(lines, "cells", columns), columns)
 
 
 def column_catalog(named: DataFrame, united: HeadedTable) -> DataFrame:
@@ -112,9 +110,13 @@ def column_catalog(named: DataFrame, united: HeadedTable) -> DataFrame:
     )
     filled = ", ".join(f"{string(header)}, count({c})" for c, header in united.headers.items())
     counts = summarize(
-        united.rows, [], {"row_count": "count(1)", "filled": f"CAST(map({filled}) AS MAP<STRING, BIGINT>)"}
+        united.rows,
+        [],
+        {"row_count": "count(1)", "filled": f"CAST(map({filled}) AS MAP<STRING, BIGINT>)"},
+    )
+    fullness = counts.selectExpr(
+        "row_count", "posexplode(filled) AS (place, canonical_name, filled_cells)"
     )
-    fullness = counts.selectExpr("row_count", "posexplode(filled) AS (place, canonical_name, filled_cells)")
     return fullness.join(origins, "canonical_name").selectExpr(
         "canonical_name",
         "place + 1 AS column_no",

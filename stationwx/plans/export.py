@@ -17,8 +17,7 @@ def export_by_station_time(observations: DataFrame, output: str) -> DataFrame:
     path = f"{output}/observations"
     rows = observations.select(*EXPORT_HEADERS)
     write_csv(sort_by_station_time(rows, ["obs_id"]), path, EXPORT_HEADERS, mode="overwrite")
-    position = f"row_number() OVER (PARTITION BY _file ORDER BY {STATION}, {TIME} NULLS LAST, obs_id)"
-    numbered = number_sorted_files(read_csv(rows.sparkSession, path, rows.schema), position)
+    numbered = number_sorted_files(read_csv(rows.sparkSession, path, rows.schema))
     # The reader takes an empty name for a null, which a station never is.
     return numbered.fillna({STATION: ""})
 
@@ -26,4 +25,4 @@ def export_by_station_time(observations: DataFrame, output: str) -> DataFrame:
 def store_in_time_order(observations: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table in time order, and read it back with ``row_no``."""
     stored = write_parquet(sort_by_time(keys_first(observations), ["obs_id"]), path)
-    return number_sorted_files(stored, "_metadata.row_index + 1")
+    return number_sorted_files(stored)

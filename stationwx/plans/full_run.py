@@ -87,8 +87,12 @@ class FullRun:
         if self.options.deduplicate:
             rows = materialize(drop_duplicate_rows(rows, LINE_ID).drop("copies"))
         all_measures = list(dict.fromkeys([*MEASURES, *measures]))
-        rows = impute_tiered(with_core_measures(rows), all_measures, self.options.fill_rules, LINE_ID)
-        flags = {flag_of(c): flag_of(h) for c, h in measures.items() if self.cleaning.null_counts[c]}
+        rows = impute_tiered(
+            with_core_measures(rows), all_measures, self.options.fill_rules, LINE_ID
+        )
+        flags = {
+            flag_of(c): flag_of(h) for c, h in measures.items() if self.cleaning.null_counts[c]
+        }
         return HeadedTable(materialize(rows), {**measures, **flags})
 
     @cached_property

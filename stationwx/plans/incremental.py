@@ -30,8 +30,12 @@ class CurrentReadings:
             f"{STATION} string, {TIME} timestamp, obs_id bigint, {declare(MEASURES, 'double')}, "
             "received_at timestamp, first_received_at timestamp"
         )
-        self.table = StoredTable(spark, f"{folder}/current", schema, [STATION, TIME], day_bucket(TIME))
-        self.quarantine = StoredTable(spark, f"{folder}/untimed", SCHEMAS["observations"], ["obs_id"])
+        self.table = StoredTable(
+            spark, f"{folder}/current", schema, [STATION, TIME], day_bucket(TIME)
+        )
+        self.quarantine = StoredTable(
+            spark, f"{folder}/untimed", SCHEMAS["observations"], ["obs_id"]
+        )
 
     def merge(self, delivery: DataFrame) -> None:
         """Take in some observations, reading and writing only the keys they touch."""
@@ -60,7 +64,8 @@ class DailyTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 48):
-        self.is_late = f"unix_micros(received_at) - unix_micros({TIME}) > {late_after_hours * HOUR}L"
+        delay = f"unix_micros(received_at) - unix_micros({TIME})"
+        self.is_late = f"{delay} > {late_after_hours * HOUR}L"
         statistics = declare(Statistics.of(MEASURES, with_range=True).formulas, "double")
         schema = f"{STATION} string, {DATE} date, outcome string, late_rows bigint, {statistics}"
         self.table = StoredTable(spark, f"{folder}/daily", schema, [STATION, DATE], DATE)
@@ -68,13 +73,15 @@ class DailyTable:
     def build(self, observations: DataFrame) -> None:
         """Store the days of these observations, in place of any stored for the same dates."""
         days = daily_rollup(observations, extra={"late_rows": f"count_if({self.is_late})"})
-        outcome = "CASE late_rows WHEN 0 THEN 'kept' WHEN readings THEN 'inserted' ELSE 'updated' END"
+        outcome = "if(late_rows = 0, 'kept', if(late_rows = readings, 'inserted', 'updated'))"
         self.table.commit(derive(days, {"outcome": outcome}))
 
     def refresh(self, observations: DataFrame, arrivals: DataFrame) -> None:
         """Recompute the station-days that ``arrivals`` touch, from all their ``observations``."""
         touched = materialize(label_days(arrivals).select(STATION, DATE).distinct())
-        first, last = touched.selectExpr(f"unix_date(min({DATE}))", f"unix_date(max({DATE}))").first()
+        first, last = touched.selectExpr(
+            f"unix_date(min({DATE}))", f"unix_date(max({DATE}))"
+        ).first()
         if first is None:
             return
         # A plain range on the time reaches the scan, which then skips older files.
@@ -86,7 +93,9 @@ class DailyTable:
 def deliveries(df: DataFrame, arrival: str, count: int) -> list[DataFrame]:
     """Divide a table into consecutive periods of arrival that hold about equally many rows."""
     levels = ", ".join(f"{i}D / {count}" for i in range(1, count + 1))
-    ends = df.selectExpr(f"percentile_approx(unix_micros({arrival}), array({levels}), 100)").first()[0]
+    ends = df.selectExpr(
+        f"percentile_approx(unix_micros({arrival}), array({levels}), 100)"
+    ).first()[0]
     cuts = [f"timestamp_micros({micros}L)" for micros in sorted(set((ends or [])[:-1]))]
     after = ["true", *(f"{arrival} > {cut}" for cut in cuts)]
     until = [*(f"{arrival} <= {cut}" for cut in cuts), "true"]

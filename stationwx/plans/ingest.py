@@ -41,7 +41,7 @@ SOURCE_ORDER = ("is_archive", "source")
 MAX_COLUMNS = 2000
 
 _KNOWN_COLUMNS = {header: c for c, header in {**MEASURE_HEADERS, **TIME_TEXT_HEADERS}.items()}
-_PART_COLUMNS = ("source", STATION, "header_line", "column_count", "outcome", "lines")
+_PART_COLUMNS = ("source", STATION, "header_line", "column_count", "outcome", "part_no", "lines")
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,9 @@ class HeadedTable:
         publish(self.rows, output, name, {TIME: TIME_HEADER, STATION: STATION, **self.headers})
 
 
-def publish(df: DataFrame, output: str, name: str, headers: Mapping[str, str] | None = None) -> None:
+def publish(
+    df: DataFrame, output: str, name: str, headers: Mapping[str, str] | None = None
+) -> None:
     """Write one of a job's tables as CSV under its output folder, replacing an earlier one."""
     write_csv(df, f"{output}/{name}", headers, mode="overwrite")
 
@@ -141,7 +143,9 @@ def report_skipped(parts: DataFrame, fetches: DataFrame, output: str) -> None:
         WHEN bool_or(outcome = 'empty') THEN 'empty'
         ELSE 'failed'
     END"""
-    skipped = summarize(attempts, ["source", STATION], {"outcome": outcome}).where(f"NOT {IS_LOADED}")
+    skipped = summarize(attempts, ["source", STATION], {"outcome": outcome}).where(
+        f"NOT {IS_LOADED}"
+    )
     tally = Observation()
     publish(skipped.observe(tally, F.count("*").alias("sources")), output, "skipped")
     if tally.get["sources"]:
@@ -169,6 +173,5 @@ def name_columns(headers: Iterable[str]) -> dict[str, str]:
 
 
 def take_time(lines: DataFrame) -> DataFrame:
-    """Turn the first elements of ``cells``, read under ``TIME_TEXT_HEADERS``, into one time."""
-    timed = unify_timestamps(derive(lines, unpack("cells", TIME_TEXT_HEADERS)))
-    return derive(timed, {"cells": f"slice(cells, {len(TIME_TEXT_HEADERS) + 1}, {MAX_COLUMNS})"})
+    """Turn the array ``times``, read under ``TIME_TEXT_HEADERS``, into one UTC time."""
+    return unify_timestamps(unpack(lines, "times", TIME_TEXT_HEADERS))

@@ -144,7 +144,8 @@ def _tiers(rows: str) -> str:
         FROM tier1
     ), bounded AS (
         SELECT *,
-            if(temperature_complete OR abs(temperature_2) <= 40, temperature_2, NULL) AS temperature,
+            if(temperature_complete OR abs(temperature_2) <= 40, temperature_2, NULL)
+                AS temperature,
             if(dew_complete OR abs(dew_2) <= 100, dew_2, NULL) AS dew,
             wind_direction_2 AS wind_direction, wind_speed_2 AS wind_speed
         FROM tier2

@@ -38,7 +38,8 @@ def rounded(value: str) -> str:
 def number(text: str) -> str:
     """A cell as a finite double, or null."""
     return f"""CASE WHEN isfinite(TRY_CAST({text} AS DOUBLE)) AND regexp_full_match({text},
-        ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *') THEN CAST({text} AS DOUBLE) END"""
+        ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *')
+        THEN CAST({text} AS DOUBLE) END"""
 
 
 def within_bounds(rows: str) -> str:

@@ -66,8 +66,8 @@ def truncate_headers(spark: SparkSession, folder: str) -> DataFrame:
 def keep_first_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Each export line's core measures as text, from the leftmost field that has their name."""
     named = headers.canonicalize_headers(_export_parts(spark, folder))
-    lines = csv_parts.read_cells(named, "names", MEASURE_HEADERS.values(), ["file_path"])
-    return derive(lines, csv_parts.unpack("cells", MEASURES)).drop("cells")
+    lines = csv_parts.read_cells(named, "names", ["file_path"], cells=MEASURE_HEADERS.values())
+    return csv_parts.unpack(lines, "cells", MEASURES)
 
 
 def union_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,7 +241,9 @@ FROM raw_readings
 """
 DUPLICATE_SUMMARY_SQL = """
 SELECT *, 100 * duplicate_rows / nullif(row_count, 0) AS duplicate_percent
-FROM (SELECT count(*) AS row_count, count(*) - count(DISTINCT r) AS duplicate_rows FROM raw_readings r)
+FROM (
+    SELECT count(*) AS row_count, count(*) - count(DISTINCT r) AS duplicate_rows FROM raw_readings r
+)
 """
 TOP_MISSING_COLUMNS_SQL = f"SELECT * FROM ({NULL_PROFILE_SQL}) WHERE top_rank IS NOT NULL"
 KEYS_FIRST_SQL = f"SELECT datetime_utc, station, obs_id, {SEVEN}, received_at FROM observations"

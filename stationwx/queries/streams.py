@@ -91,7 +91,8 @@ GROUP BY station, received_date
 WINDOW so_far AS (PARTITION BY station ORDER BY received_date)"""
 
 GATE_CROSSINGS_SQL = f"""
-SELECT * FROM (SELECT *, 4 * missing_count < total_rows AS eligible FROM ({union_each(_GATE_BY_DATE)}))
+SELECT *
+FROM (SELECT *, 4 * missing_count < total_rows AS eligible FROM ({union_each(_GATE_BY_DATE)}))
 QUALIFY eligible
     IS DISTINCT FROM lag(eligible) OVER (PARTITION BY station, measure ORDER BY received_date)
 """

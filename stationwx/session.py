@@ -32,7 +32,7 @@ def task_count(spark: SparkSession) -> int:
 
 @contextmanager
 def compilable_stages(spark: SparkSession) -> Iterator[None]:
-    """Keep Spark from fusing a wide stage into one huge method, unless the session says otherwise."""
+    """Keep Spark from fusing a wide stage into one huge method, if the session sets no limit."""
     if spark.conf.get(_METHOD_LIMIT, None) is not None:
         yield
         return

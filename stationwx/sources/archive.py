@@ -95,9 +95,11 @@ def missing_months(
     """
     first = _month_no(start)
     last = _month_no(end) if end else fetches.selectExpr(f"max({MONTH_NO})").first()[0]
-    months = f"sequence({first}, {last})" if last and last >= first else "CAST(array() AS ARRAY<INT>)"
+    months = f"sequence({first}, {last})" if last and last >= first else "array_repeat(0, 0)"
     expected = derive(fetches.select("station_id").distinct(), {"_month": f"explode({months})"})
-    expected = derive(expected, {"data_year": "int(_month DIV 12)", "data_month": "_month % 12 + 1"})
+    expected = derive(
+        expected, {"data_year": "int(_month DIV 12)", "data_month": "_month % 12 + 1"}
+    )
     attempts = summarize(
         read_sheets(fetches.where(f"{MONTH_NO} >= {first}")),
         UNIT,

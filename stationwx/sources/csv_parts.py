@@ -3,7 +3,7 @@
 The steps hand on two kinds of table, both keeping whatever columns identify a file:
 
 *sheets*
-    One row per file, with ``encoding``, ``header_line``, ``column_count``, ``outcome`` and the text.
+    One row per file, with ``encoding``, ``header_line``, ``column_count``, ``outcome`` and text.
 *parts*
     One row per run of at most ``LINES_PER_PART`` lines, in ``lines``. Parts are spread over the
     cluster, so one huge file is parsed by many tasks and many tiny files by one. Work on headers
@@ -12,7 +12,7 @@ The steps hand on two kinds of table, both keeping whatever columns identify a f
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -92,7 +92,8 @@ def split_parts(sheets: DataFrame, source: str) -> DataFrame:
     runs = f"posexplode_outer(regexp_extract_all(body, {string(_PART)}, 0)) AS (part_no, _text)"
     parts = derive(sheets.selectExpr(*facts, runs), {"part_no": "coalesce(part_no, 0)"})
     line_no = f"header_no + part_no * {LINES_PER_PART} + i + 1"
-    numbered = rf"transform(split(_text, '\n'), (line, i) -> struct({line_no} AS line_no, line AS line))"
+    entry = f"struct({line_no} AS line_no, line AS line)"
+    numbered = rf"transform(split(_text, '\n'), (line, i) -> {entry})"
     lines = f"filter({numbered}, numbered -> trim(numbered.line) != '')"
     return derive(parts.repartition(source, "part_no"), {"lines": lines}).drop("_text", "header_no")
 
@@ -120,36 +121,35 @@ def field_at(position: str) -> str:
 
 
 def read_cells(
-    parts: DataFrame, names: str, wanted: Iterable[str], keep: Sequence[str]
+    parts: DataFrame,
+    names: str,
+    keep: Sequence[str],
+    choose: Callable[[str], str] | None = None,
+    **wanted: Iterable[str],
 ) -> DataFrame:
-    """Unite files by column name: the ``keep`` columns, line_no and ``cells`` of each data line.
+    """Unite files by column name: per data line, the ``keep`` columns, line_no and arrays of cells.
 
-    ``cells`` is an array with one text per wanted name, null where the file lacks it. Of fields
-    that share a name, the leftmost is read. One array keeps the generated code short however many
-    columns there are; :func:`unpack` turns it into columns.
+    Arrays keep the generated code short however many columns there are; :func:`unpack` turns them
+    into columns.
 
     Args:
         names: An array column of the parts that names each field.
+        choose: Gives SQL for what to make of the array of cells whose fields share a name. By
+            default the leftmost is taken.
+        wanted: For each array to return, the names to read into it. A name that a file lacks
+            gives a null.
     """
-    slots = f"transform({strings(wanted)}, name -> int(array_position({names}, name)) - 1)"
-    return _read_slots(parts, slots, field_at("slot"), keep)
-
-
-def read_cell_lists(
-    parts: DataFrame, names: str, wanted: Iterable[str], keep: Sequence[str]
-) -> DataFrame:
-    """Like :func:`read_cells`, giving for each name the array of all its fields' cells."""
-    matching = f"filter(sequence(0, column_count - 1), i -> get({names}, i) = name)"
-    slots = f"transform({strings(wanted)}, name -> {matching})"
-    return _read_slots(parts, slots, f"transform(slot, i -> {field_at('i')})", keep)
-
-
-def unpack(array: str, columns: Iterable[str]) -> dict[str, str]:
-    """Expressions that name the elements of an array column, in order."""
-    return {column: f"get({array}, {i})" for i, column in enumerate(columns)}
-
-
-def _read_slots(parts: DataFrame, slots: str, cell: str, keep: Sequence[str]) -> DataFrame:
-    lines = data_lines(derive(parts, {"_slots": slots}), [*keep, "_slots"])
-    cells = derive_once(lines, {"cells": f"transform(_slots, slot -> {cell})"})
-    return cells.select(*map(ident, keep), "line_no", "cells")
+    if choose is None:
+        slot, cell = f"int(array_position({names}, name)) - 1", field_at("slot")
+    else:
+        slot = f"filter(sequence(0, column_count - 1), i -> get({names}, i) = name)"
+        cell = choose(f"transform(slot, i -> {field_at('i')})")
+    slots = {f"_{a}": f"transform({strings(w)}, name -> {slot})" for a, w in wanted.items()}
+    lines = data_lines(derive(parts, slots), [*keep, *slots])
+    cells = derive_once(lines, {array: f"transform(_{array}, slot -> {cell})" for array in wanted})
+    return cells.select(*map(ident, keep), "line_no", *wanted)
+
+
+def unpack(df: DataFrame, array: str, columns: Iterable[str]) -> DataFrame:
+    """Replace an array column by its elements, named in order."""
+    return derive(df, {name: f"get({array}, {i})" for i, name in enumerate(columns)}).drop(array)

@@ -21,7 +21,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from stationwx.functions.quoting import string
-from stationwx.session import task_count
 from stationwx.sources.tables import SCHEMAS
 from stationwx.sources.workspace import exists, make_folder, qualified
 
@@ -36,16 +35,21 @@ _BYTES_PER_BATCH = 16 << 20
 Batches = Iterator[pa.RecordBatch]
 
 
-def read_file_tree(spark: SparkSession, root: str, suffix: str = ".csv") -> DataFrame:
+def read_file_tree(
+    spark: SparkSession, root: str, suffix: str = ".csv", tasks: int | None = None
+) -> DataFrame:
     """The file table of every file with this suffix, at any depth under ``root``.
 
     Tasks list the folders, level by level, and then share out the files to read. Spark's own file
     index is not used: it holds every path in one process, and silently leaves out empty files and
     names that start with '_' or '.', all of which have to be accounted for.
+
+    Args:
+        tasks: How many tasks share the work. Defaults to ``spark.default.parallelism``.
     """
     if not exists(spark, root):
         raise FileNotFoundError(root)
-    uri, tasks = _uri(spark, root), task_count(spark)
+    uri, tasks = _uri(spark, root), tasks or spark.sparkContext.defaultParallelism
     entries = spark.range(1, numPartitions=1).selectExpr(
         "'' AS file_path", "CAST(NULL AS TIMESTAMP_LTZ) AS modified_at", "true AS is_folder"
     )
@@ -83,7 +87,7 @@ def watch_file_tree(
 
 
 def unpack_file_tree(files: DataFrame, root: str) -> str:
-    """Write a file table out as a folder tree, and return its root. Null bytes give an empty file."""
+    """Write a file table as a folder tree, and return its root. Null bytes give an empty file."""
     make_folder(files.sparkSession, root)
     write = partial(_write_files, _uri(files.sparkSession, root))
     written = files.select("file_path", "file_bytes").mapInArrow(write, "file_path string")

@@ -52,7 +52,9 @@ def write_csv(
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_csv` wrote, by position, failing on anything that does not fit."""
-    return spark.read.options(**CSV_OPTIONS, multiLine=True, mode="FAILFAST").schema(schema).csv(path)
+    return spark.read.options(
+        **CSV_OPTIONS, multiLine=True, mode="FAILFAST"
+    ).schema(schema).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
@@ -61,21 +63,25 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def number_sorted_files(stored: DataFrame, within_file: str, name: str = "row_no") -> DataFrame:
-    """Number the rows of a table that was written sorted, from 1, without sorting it again.
+def number_sorted_files(stored: DataFrame, name: str = "row_no") -> DataFrame:
+    """Number rows from 1 as they lie in their files, taken by name, without shuffling them.
 
     Args:
-        stored: The table, straight from its reader.
-        within_file: SQL for a row's position, from 1, in its file ``_file``.
+        stored: A Parquet table, or the result of :func:`read_csv`, straight from its reader.
     """
-    rows = stored.selectExpr("*", "_metadata", "_metadata.file_name AS _file")
-    files = summarize(rows, ["_file"], {"_rows": "count(1)"})
+    if "row_index" in stored.select("_metadata.*").columns:
+        rows = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _at")
+    else:
+        # These ids run on without a break through an unsplit file. Storing them pins them down.
+        position = "monotonically_increasing_id() AS _at"
+        rows = materialize(stored.selectExpr("*", "_metadata.file_name AS _file", position))
+    files = summarize(rows, ["_file"], {"_rows": "count(1)", "_last": "max(_at)"})
     # Part numbers outgrow their zero padding at 100,000 files, so shorter names come first.
     files = materialize(derive(files, {"_table": "0", "_length": "length(_file)"}))
     offsets = running_total(files, ["_table"], ["_length", "_file"], "_rows")
-    offsets = offsets.selectExpr("_file", "running_total - _rows AS _offset")
-    numbered = join_lookup(derive(rows, {"_within": within_file}), offsets, ["_file"], "inner")
-    return numbered.selectExpr(*map(ident, stored.columns), f"_offset + _within AS {ident(name)}")
+    offsets = offsets.selectExpr("_file", "running_total - _last AS _offset")
+    numbered = join_lookup(rows, offsets, ["_file"], "inner")
+    return numbered.selectExpr(*map(ident, stored.columns), f"_offset + _at AS {ident(name)}")
 
 
 @contextmanager

@@ -7,7 +7,8 @@ it was, and a change costs as much as the rows it touches. Readers take each key
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,7 +30,7 @@ class StoredTable:
         keys: Columns, never null, by which a row replaces an earlier one. Without keys the table
             only grows.
         date: SQL for a row's date, which must not differ between versions of a key. Rows are then
-            filed by month and sorted by day, so that a read can skip the days it does not need.
+            filed by month and clustered by day, so that a read can skip the days it does not need.
     """
 
     def __init__(
@@ -45,7 +46,7 @@ class StoredTable:
 
     def next_version(self) -> int:
         """The number after that of the last complete change."""
-        return max(self._complete("changes"), default=-1) + 1
+        return next(self._complete("changes"), -1) + 1
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Append or upsert rows. Committing a version that is already there does nothing."""
@@ -55,7 +56,9 @@ class StoredTable:
         """Put ``new`` in place of the stored rows ``old``, writing only what differs."""
 
         def packed(rows: DataFrame, name: str) -> DataFrame:
-            return rows.selectExpr(*map(ident, self.keys), f"struct({idents(self.columns)}) AS {name}")
+            return rows.selectExpr(
+                *map(ident, self.keys), f"struct({idents(self.columns)}) AS {name}"
+            )
 
         pairs = packed(old, "_old").join(packed(new, "_new"), list(self.keys), "full")
         changes = pairs.where("_old IS DISTINCT FROM _new").selectExpr(
@@ -77,12 +80,9 @@ class StoredTable:
             dates_of: Read only the dates that these rows have.
             matching: Read only rows that agree with one of these distinct rows, in its columns.
         """
-        snapshots = [v for v in self._complete("snapshots") if before is None or v < before][-1:]
-        changes = [
-            v
-            for v in self._complete("changes")
-            if v > max(snapshots, default=-1) and (before is None or v < before)
-        ]
+        snapshots = list(islice(self._complete("snapshots", before), 1))
+        folded = max(snapshots, default=-1)
+        changes = list(takewhile(lambda v: v > folded, self._complete("changes", before)))
         if not snapshots and not changes:
             return self.spark.createDataFrame([], self.schema).limit(0)
         rows = self._scan("changes", changes) if changes else self._scan("snapshots", snapshots)
@@ -116,7 +116,7 @@ class StoredTable:
             self._write(rows, "changes", expected if version is None else version)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        filed = derive(rows, self._filing()).hint("rebalance", "_month")
+        filed = derive(rows, self._filing()).hint("rebalance", "_day")
         writer = filed.sortWithinPartitions("_month", "_day").write.partitionBy("_month")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer = writer.option("partitionOverwriteMode", "static").mode("overwrite")
@@ -142,10 +142,11 @@ class StoredTable:
         folders = (f"{self.path}/{kind}/version={version}" for version in versions)
         return reader.option("basePath", f"{self.path}/{kind}").parquet(*folders)
 
-    def _complete(self, kind: str) -> list[int]:
+    def _complete(self, kind: str, before: int | None = None) -> Iterator[int]:
+        """The finished versions, newest first. Each is checked only when it is asked for."""
         folder = f"{self.path}/{kind}"
-        return sorted(
-            int(name.removeprefix("version="))
-            for name in children(self.spark, folder)
-            if name.startswith("version=") and exists(self.spark, f"{folder}/{name}/_SUCCESS")
-        )
+        names = (name for name in children(self.spark, folder) if name.startswith("version="))
+        for version in sorted((int(name.removeprefix("version=")) for name in names), reverse=True):
+            is_wanted = before is None or version < before
+            if is_wanted and exists(self.spark, f"{folder}/version={version}/_SUCCESS"):
+                yield version

@@ -51,7 +51,9 @@ class GapFill(FeedJob):
         held = self.table.read(before=batch_no, dates_of=plan, matching=plan.select(*_DAY))
         originals = {_original(m): m for m in SLOW_MEASURES}
         fills = f"struct({', '.join(SLOW_MEASURES)})"
-        held = held.selectExpr(*_ROW, f"{fills} AS _stored", *(f"{o} AS {m}" for o, m in originals.items()))
+        held = held.selectExpr(
+            *_ROW, f"{fills} AS _stored", *(f"{o} AS {m}" for o, m in originals.items())
+        )
         rows = materialize(held.unionByName(arrived.select(*_ROW, *SLOW_MEASURES), True))
 
         filled = interpolate_and_carry(derive(rows, originals), SLOW_MEASURES, self.rules)
@@ -77,7 +79,8 @@ class GapFill(FeedJob):
             },
         )
         days = _spread(days, "touched", "revised", self.rules.reach)
-        return _spread(days, "revised", "needed", self.rules.reach).where("needed").select(*_DAY, "revised")
+        days = _spread(days, "revised", "needed", self.rules.reach)
+        return days.where("needed").select(*_DAY, "revised")
 
 
 def _original(measure: str) -> str:
@@ -91,7 +94,7 @@ def _spread(days: DataFrame, seed: str, name: str, reach: int) -> DataFrame:
 
 
 def _nearer_than(days: DataFrame, seed: str, limits: dict[str, int], name: str) -> DataFrame:
-    """Mark the seed days, and days that hold one of the first ``limit`` counted items beyond one."""
+    """Mark the seed days, and days with one of the first so many rows or values beyond a seed."""
     by_date = f"PARTITION BY {STATION} ORDER BY {DATE}"
     ends = ", ".join(f"{c}_through AS {c}" for c in limits)
     starts = ", ".join(f"{c}_through - {c} AS {c}" for c in limits)

@@ -38,7 +38,8 @@ class GateMonitor(FeedJob):
         self.counts = StoredTable(
             spark,
             f"{folder}/counts",
-            f"{STATION} string, received_date date, total_rows bigint, {declare(MEASURES, 'bigint')}",
+            f"{STATION} string, received_date date, total_rows bigint, "
+            + declare(MEASURES, "bigint"),
         )
         self.table = StoredTable(
             spark,
@@ -62,7 +63,9 @@ class GateMonitor(FeedJob):
         so_far = {c: f"sum(sum({c})) OVER ({by_date} {SO_FAR})" for c in ("total_rows", *MEASURES)}
         days = summarize(history, [STATION, "received_date"], so_far)
         gates = {m: passes_gate(m, "total_rows", self.max_missing_percent) for m in MEASURES}
-        days = derive(days, {f"{m}_was": f"lag({gate}) OVER ({by_date})" for m, gate in gates.items()})
+        days = derive(
+            days, {f"{m}_was": f"lag({gate}) OVER ({by_date})" for m, gate in gates.items()}
+        )
         states = [
             {"measure": string(m), "missing_count": m, "eligible": gate, "was": f"{m}_was"}
             for m, gate in gates.items()
@@ -98,10 +101,15 @@ class ReportingPeriods(FeedJob):
 
     def _join_up(self, stretches: DataFrame) -> DataFrame:
         in_order = f"PARTITION BY {STATION} ORDER BY first_time"
-        silence = f"unix_micros(first_time) - unix_micros(max(last_time) OVER ({in_order} {EARLIER}))"
+        last_heard = f"max(last_time) OVER ({in_order} {EARLIER})"
+        silence = f"unix_micros(first_time) - unix_micros({last_heard})"
         marked = derive(stretches, {"resumes": f"{silence} > {self.max_silence}L"})
         return summarize(
             derive(marked, {"period": f"count_if(resumes) OVER ({in_order})"}),
             [STATION, "period"],
-            {"first_time": "min(first_time)", "last_time": "max(last_time)", "readings": "sum(readings)"},
+            {
+                "first_time": "min(first_time)",
+                "last_time": "max(last_time)",
+                "readings": "sum(readings)",
+            },
         )

@@ -37,7 +37,9 @@ class ExportIngest(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, rules: HeaderRules = HeaderRules()):
         super().__init__(spark, folder)
         self.rules = rules
-        schema = f"file_path string, line_no int, {_READING_SCHEMA}, other_measures map<string, double>"
+        schema = (
+            f"file_path string, line_no int, {_READING_SCHEMA}, other_measures map<string, double>"
+        )
         self.table = StoredTable(spark, f"{folder}/observations", schema, date=day_bucket(TIME))
         self.skipped = StoredTable(
             spark, f"{folder}/skipped", f"file_path string, {STATION} string, outcome string"
@@ -47,9 +49,13 @@ class ExportIngest(FeedJob):
         parts = materialize(export_parts(batch))
         self.skipped.commit(parts.where(f"part_no = 0 AND NOT {IS_LOADED}"), batch_no)
         cleaned = clean_sources(as_sources(parts), self.rules).cleaned
-        others = ", ".join(f"{string(h)}, {c}" for c, h in cleaned.headers.items() if c not in MEASURES)
+        others = ", ".join(
+            f"{string(h)}, {c}" for c, h in cleaned.headers.items() if c not in MEASURES
+        )
         filled = f"map_filter(CAST(map({others}) AS MAP<STRING, DOUBLE>), (k, v) -> v IS NOT NULL)"
-        rows = derive(with_core_measures(cleaned.rows), {"file_path": "source", "other_measures": filled})
+        rows = derive(
+            with_core_measures(cleaned.rows), {"file_path": "source", "other_measures": filled}
+        )
         self.table.commit(rows, batch_no)
 
 
@@ -61,7 +67,9 @@ class DistinctReadings(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.table = StoredTable(spark, f"{folder}/readings", _READING_SCHEMA, date=day_bucket(TIME))
+        self.table = StoredTable(
+            spark, f"{folder}/readings", _READING_SCHEMA, date=day_bucket(TIME)
+        )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         seen = self.table.read(before=batch_no, dates_of=batch)

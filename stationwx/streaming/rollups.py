@@ -25,7 +25,9 @@ class HourlyRollup(FeedJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{STATION} string, {TIME} timestamp, {_declare_parts(self.statistics)}"
-        self.table = StoredTable(spark, f"{folder}/hourly", schema, [STATION, TIME], day_bucket(TIME))
+        self.table = StoredTable(
+            spark, f"{folder}/hourly", schema, [STATION, TIME], day_bucket(TIME)
+        )
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         _fold_in(self.table, self.statistics, label_hours(batch, "full"), batch_no)
@@ -48,7 +50,9 @@ class DailyRollup(FeedJob):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         self._distinct.apply(batch.where(f"{TIME} IS NOT NULL"), batch_no)
-        _fold_in(self.table, self.statistics, label_days(self.readings.added_in(batch_no)), batch_no)
+        _fold_in(
+            self.table, self.statistics, label_days(self.readings.added_in(batch_no)), batch_no
+        )
 
     def result(self) -> DataFrame:
         return self.statistics.finish(self.table.read(), [STATION, DATE, "readings"])

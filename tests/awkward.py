@@ -36,10 +36,11 @@ STATIONS = [
 ]
 
 TIME_TEXTS = [
-    *("2023-07-01 10:00", "2023-07-01T10:00:05Z", " 7/1/2023 9:05 -0330 ", "07/01/2023 23:59+18:00"),
-    *("2023-07-01 10:00 Z", "1969-12-31 23:30", "2024-02-29 0:00", "2023-02-29 10:00", "13/01/2023 1:00"),
-    *("2023-07-01 24:00", "2023-07-01 10:60", "2023-07-01 10:00:60", "2023-07-01 10:00+18:01"),
-    *("2023-07-01 10:00  Z", "2023-7-1 10:00", "2023-07-01", "2023-07-01 10:00:00.5", "now", ""),
+    *("2023-07-01 10:00", "2023-07-01T10:00:05Z", " 7/1/2023 9:05 -0330 ", "2023-07-01 10:00 Z"),
+    *("07/01/2023 23:59+18:00", "1969-12-31 23:30", "2024-02-29 0:00"),
+    *("2023-02-29 10:00", "13/01/2023 1:00", "2023-07-01 24:00", "2023-07-01 10:60"),
+    *("2023-07-01 10:00:60", "2023-07-01 10:00+18:01", "2023-07-01 10:00  Z", "2023-7-1 10:00"),
+    *("2023-07-01", "2023-07-01 10:00:00.5", "now", ""),
 ]
 WALL_TIMES = [
     *(("2023-11-05", "01:30"), ("3/12/2023", "2:30:00"), ("07/01/2024", "21:30:00 -0300")),
@@ -47,7 +48,8 @@ WALL_TIMES = [
 ]
 CELLS = [
     *("4.2", " 4.2", "+4.2", "4.200", "-0", "0", "1e3", "1E-2", ".5", "5.", "-888.88", "1e999"),
-    *("ERROR", "error", "12f", "1d", "12,5", "0x1A", "4 mm", "NaN", "inf", "", " ", ".", "٣", "1\t"),
+    *("ERROR", "error", "12f", "1d", "12,5", "0x1A", "4 mm", "NaN", "inf"),
+    *("", " ", ".", "٣", "1\t"),
     *(None,) * 6,
 ]
 
@@ -113,7 +115,9 @@ def observations(rng: random.Random) -> list[tuple]:
     for row in rng.sample(rows, 60):
         changed = [*row[:2], *weather(rng, row[1])]
         rows += rng.choice([[row], [row, row], [changed], [[row[0], None, *row[2:]]] * 2])
-    rows += [["Quarter", START + timedelta(hours=i), *[None if i == 1 else 1.0] * 7] for i in range(4)]
+    rows += [
+        ["Quarter", START + timedelta(hours=i), *[None if i == 1 else 1.0] * 7] for i in range(4)
+    ]
     rows += [["Untimed", None, *weather(rng, START)], ["Blank", START, *[None] * 7]]
     stuck = weather(rng, START)
     rows += [["Stuck", START, *(rng.choice([v] * 7 + [None]) for v in stuck)] for _ in range(400)]
@@ -131,7 +135,9 @@ def raw_readings(rng: random.Random) -> list[tuple]:
         times = [(text, None, None, None) for text in TIME_TEXTS]
         times += [(rng.choice([None, "bad"]), None, *wall) for wall in WALL_TIMES]
         times += [(None, rng.choice(TIME_TEXTS), *rng.choice(WALL_TIMES)) for _ in range(9)]
-        pools = {m: rng.choice([CELLS, CELLS, ["0", "-0.0", None], ["ERROR", "x"]]) for m in MEASURES}
+        pools = {
+            m: rng.choice([CELLS, CELLS, ["0", "-0.0", None], ["ERROR", "x"]]) for m in MEASURES
+        }
         pools |= {
             "stn_press": ["101.25", "99.5"],
             "visibility": [None],
@@ -150,7 +156,9 @@ def raw_readings(rng: random.Random) -> list[tuple]:
     return rows + rows[:5]
 
 
-def _export(rng: random.Random, header: str, count: int, minutes: int = 30, seed_day: int = 0) -> str:
+def _export(
+    rng: random.Random, header: str, count: int, minutes: int = 30, seed_day: int = 0
+) -> str:
     """An export whose columns are Date, Time and then readings, as many as the header has."""
     width = header.count(",") - header.count(", ") - 1
     lines = [header]
@@ -182,8 +190,9 @@ def logger_files(rng: random.Random) -> list[tuple]:
         "Baie d'Été/.old/strange.csv": _export(rng, strange, 99).encode(),
         "baie_d'ete/stray.csv": _export(rng, usual, 5).encode("utf-8-sig") + b"\xff",
         "Nrth/ragged.csv": (
-            b'\n  \r\nDate,Time,Temp,Notes\n7/1/2023,1:00,1,"iced, ""badly"""\n\n7/1/2023,2:00\n   \n'
-            b'7/1/2023,3:00,3,,\nDate,Time,Temp,Notes\n,,,\nbad,4:00,ERROR,""\n"7/1/2023","5:00"," 5","x"'
+            b'\n  \r\nDate,Time,Temp,Notes\n7/1/2023,1:00,1,"iced, ""badly"""\n\n'
+            b"7/1/2023,2:00\n   \n7/1/2023,3:00,3,,\nDate,Time,Temp,Notes\n,,,\n"
+            b'bad,4:00,ERROR,""\n"7/1/2023","5:00"," 5","x"'
         ),
         "Xorth/canonical.csv": (
             b"Datetime_UTC,station,Temperature,Rain\n2023-07-01T00:00:00Z,X,1,0\n"
@@ -204,12 +213,16 @@ def logger_files(rng: random.Random) -> list[tuple]:
 
 def archive_fetches(rng: random.Random) -> list[tuple]:
     def month(year: int, number: int, hours: int, quoted: bool = False) -> bytes:
-        rows = [["Date/Time (UTC)", "Year", "Day", "Temp (°C)", "Rel Hum (%)", "Dew Point Temp (°C)"]]
+        rows = [
+            ["Date/Time (UTC)", "Year", "Day", "Temp (°C)", "Rel Hum (%)", "Dew Point Temp (°C)"]
+        ]
         rows[0] += ["Precip. Amount (mm)", "Wind Dir (deg)", "Wind Spd (km/h)", "Weather"]
         for hour in range(hours):
             time = datetime(year, number, 1, tzinfo=UTC) + timedelta(hours=hour)
             cells = [rng.choice([v] * 12 + [""]) for v in weather(rng, time)[:6]]
-            rows.append([f"{time:%Y-%m-%d %H:%M}", year, time.day, *cells, rng.choice(["Fog", "Sun"])])
+            rows.append(
+                [f"{time:%Y-%m-%d %H:%M}", year, time.day, *cells, rng.choice(["Fog", "Sun"])]
+            )
         cell = '"{}"' if quoted else "{}"
         return "\n".join(",".join(map(cell.format, row)) for row in rows).encode()
 

@@ -456,7 +456,9 @@ class Files:
     def union_sources(self):
         for sheet in self.sources:
             for line_no, cells in sheet.rows:
-                text = "|".join(f"{n}={cells[i]}" for n, i in sorted(sheet.kept.items()) if cells[i])
+                text = "|".join(
+                    f"{n}={cells[i]}" for n, i in sorted(sheet.kept.items()) if cells[i]
+                )
                 yield dict(source=sheet.source, line_no=line_no, station=sheet.station, cells=text)
 
     def ingest_audit(self):
@@ -562,7 +564,9 @@ class Files:
 
     def archive_incremental_load(self):
         times = sorted(row["fetched_at"] for row in self.fetches)
-        early = [r for r in self.fetches if r["fetched_at"] - times[0] <= (times[-1] - times[0]) / 2]
+        early = [
+            r for r in self.fetches if r["fetched_at"] - times[0] <= (times[-1] - times[0]) / 2
+        ]
         store = {unit: (sheet, 1) for unit, sheet in self._newest(early).items()}
         newest = {max(units) for units in group(store, lambda unit: unit[0]).values()}
         for unit, sheet in self._newest(self.fetches).items():
@@ -656,14 +660,15 @@ class Files:
         for station, rows in group(ordered, lambda row: row["station"]).items():
             shift = timedelta(minutes=offsets.get(station) or 0)
             used = {row["datetime_utc"] + shift: row for row in rows}
-            days = []
-            for noon in sorted({time.replace(hour=12, minute=0, second=0) for time in used}):
-                near = sorted((abs(time - noon), time) for time in used)
+            days, times = [], group(used, lambda time: time.replace(hour=12, minute=0, second=0))
+            for noon in sorted(times):
+                last_noon = noon - timedelta(1)
+                near = sorted((abs(time - noon), time) for time in times[noon] + times[last_noon])
                 for row in (used[time] for off, time in near if off <= timedelta(minutes=30)):
                     t, h, w = (row["values"][name] for name in weather)
                     if None in (t, h, w) or abs(t) > 40 or w < 0:
                         continue
-                    since = (r for time, r in used.items() if noon - timedelta(1) < time <= noon)
+                    since = (used[time] for _, time in near if last_noon < time <= noon)
                     days.append(
                         {
                             "local_date": noon.date(),

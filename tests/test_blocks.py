@@ -19,7 +19,9 @@ def skewed(spark):
     """A third of the rows belong to one station, and all of those have the same time."""
     with settings(spark, SMALL_BLOCKS):
         yield spark.range(ROWS).selectExpr(
-            "id", "if(id % 3 = 0, 'busy', string(id % 300)) AS station", "if(id % 3 = 0, 0, id) AS t"
+            "id",
+            "if(id % 3 = 0, 'busy', string(id % 300)) AS station",
+            "if(id % 3 = 0, 0, id) AS t",
         )
 
 

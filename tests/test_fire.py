@@ -46,7 +46,12 @@ def test_years_of_drought_and_storms_across_batch_boundaries(spark):
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])
 @pytest.mark.parametrize(
     "query",
-    [fire.fine_fuel_moisture_code, fire.duff_moisture_code, fire.drought_code, fire.fire_weather_index],
+    [
+        fire.fine_fuel_moisture_code,
+        fire.duff_moisture_code,
+        fire.drought_code,
+        fire.fire_weather_index,
+    ],
 )
 def test_codes_from_observations(request, spark, query, tables):
     folder = request.getfixturevalue(tables)

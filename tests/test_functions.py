@@ -40,7 +40,12 @@ def test_near_ties_round_to_even(evaluate):
 
 
 def test_times_parse_in_any_accepted_spelling(evaluate):
-    spellings = ["2024-07-02 00:30", "2024-07-02T0:30:00Z", "7/1/2024 21:00 -03:30", "07/02/2024 6:00+0530"]
+    spellings = [
+        "2024-07-02 00:30",
+        "2024-07-02T0:30:00Z",
+        "7/1/2024 21:00 -03:30",
+        "07/02/2024 6:00+0530",
+    ]
     assert set(evaluate(parse_utc("x"), spellings)) == {datetime(2024, 7, 2, 0, 30, tzinfo=UTC)}
 
 
@@ -90,7 +95,10 @@ def test_headers_get_canonical_names(evaluate):
 
 def test_aliases_can_be_replaced(evaluate):
     rules = HeaderRules(aliases={"Température": "Temperature"})
-    assert evaluate(canonical_name("x", rules), ["température (°C)", "temp"]) == ["Temperature", "Temp"]
+    assert evaluate(canonical_name("x", rules), ["température (°C)", "temp"]) == [
+        "Temperature",
+        "Temp",
+    ]
 
 
 def test_constants_survive_quoting(evaluate):

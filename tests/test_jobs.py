@@ -77,7 +77,14 @@ def test_the_main_job_writes_its_tables_and_replaces_them(root):
     assert all_data[5] == ["2023-07-02 00:10:00.000000+00:00", "North", "11.0", "0.0", "1"]
     assert [row[2:] for row in written(out / "hourly")[3:]] == [["10.5", "1.0"], ["16.0", "0.0"]]
     assert written(out / "daily") == [
-        ["Datetime_UTC", "station", "Temperature_min", "Temperature_max", "Temperature_mean", "Rain"],
+        [
+            "Datetime_UTC",
+            "station",
+            "Temperature_min",
+            "Temperature_max",
+            "Temperature_mean",
+            "Rain",
+        ],
         ["2022-01-01", "Airport", "-5.0", "-4.0", "-4.5", "1.0"],
         ["2023-07-02", "North", "10.0", "16.0", "12.75", "3.0"],
     ]
@@ -174,7 +181,9 @@ def test_exported_files_hold_the_stated_order(spark, awkward_tables, sample_tabl
     many_files = spark.newSession()
     many_files.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     for folder in (sample_tables, awkward_tables):
-        exported = export_by_station_time(read_table(many_files, folder, "observations"), str(tmp_path))
+        exported = export_by_station_time(
+            read_table(many_files, folder, "observations"), str(tmp_path)
+        )
     header, *rows = written(tmp_path / "observations")
     assert len(list((tmp_path / "observations").glob("part-*"))) > 1
     assert (header[:3], header[-1]) == (["Datetime_UTC", "station", "Temperature"], "obs_id")

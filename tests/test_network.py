@@ -25,7 +25,9 @@ def one_area(spark, stations, hours):
         f"9 * sin(id DIV {stations} / 4) + id % {stations} / 10 + sin(id * id) / 5 AS temperature",
         *(f"double(NULL) AS {measure}" for measure in ("rh", "dew", "wind_speed")),
     )
-    register = spark.range(stations).selectExpr("id AS station_id", "string(id) AS station", "1L AS area_id")
+    register = spark.range(stations).selectExpr(
+        "id AS station_id", "string(id) AS station", "1L AS area_id"
+    )
     return observations, register
 
 
@@ -33,7 +35,9 @@ def principal_components(observations, stations):
     valid = observations[observations.temperature.between(-40, 40)].merge(stations, on="station")
     valid = valid.assign(hour=valid.datetime_utc.dt.floor("h"))
     for area, rows in valid.groupby("area_id"):
-        table = rows.pivot_table("temperature", "hour", "station").dropna(axis=1, thresh=24).dropna()
+        table = rows.pivot_table(
+            "temperature", "hour", "station"
+        ).dropna(axis=1, thresh=24).dropna()
         if table.shape[0] >= 24 and table.shape[1] >= 2:
             values = np.linalg.eigvalsh(table.cov())[::-1]
             for component, value in enumerate(values, 1):
@@ -98,7 +102,9 @@ def test_climate_clusters_of_the_tables(spark, tables):
 )
 def test_clusters_are_never_empty_and_repeatable(spark, anomalies):
     names = [f"s{i}" for i in range(len(anomalies))]
-    scores = pa.table({"station": names, "mean_anomaly": anomalies, "anomaly_stddev": [1.0] * len(names)})
+    scores = pa.table(
+        {"station": names, "mean_anomaly": anomalies, "anomaly_stddev": [1.0] * len(names)}
+    )
     clustered = network.climate_clusters(spark.createDataFrame(scores))
     assert_good_clusters(clustered)
     assert_same_rows(clustered, network.climate_clusters(spark.createDataFrame(scores[::-1])))
@@ -118,6 +124,10 @@ def test_a_neighbour_restores_temperatures_that_were_held_out(spark):
     damaged = observations.selectExpr(
         "station", "datetime_utc", f"if({held_out}, NULL, temperature) AS temperature"
     )
-    truth = {row["datetime_utc"]: row["temperature"] for row in records(observations.where(held_out))}
+    truth = {
+        row["datetime_utc"]: row["temperature"] for row in records(observations.where(held_out))
+    }
     restored = records(network.neighbour_regression_fill(damaged, stations))
-    assert {row["datetime_utc"]: row["temperature"] for row in restored} == pytest.approx(truth, abs=0.5)
+    assert {row["datetime_utc"]: row["temperature"] for row in restored} == pytest.approx(
+        truth, abs=0.5
+    )

@@ -13,7 +13,9 @@ from tests.compare import assert_same_rows, records
 
 
 def test_quartiles_are_exact_and_linear(series):
-    report = quality.quality_report(series(rh=[1, 2, 3, 10, None]), ["rh"]).where("is_total").first()
+    report = quality.quality_report(
+        series(rh=[1, 2, 3, 10, None]), ["rh"]
+    ).where("is_total").first()
     assert (report.mean, report.q1, report.median, report.q3, report.iqr) == (4, 1.75, 2.5, 4.75, 3)
     assert (report.missing_percent, report.original_data_count) == (20, 4)
 
@@ -55,7 +57,9 @@ def assert_quartiles_are_close(frame, reports, measures):
         values = rows_of(frame, report)[report["measure"]].dropna().to_numpy()
         assert report["value_count"] == len(values)
         if not len(values):
-            assert {report[name] for name in ("min_value", "max_value", *quality.QUARTILES)} == {None}
+            assert {
+                report[name] for name in ("min_value", "max_value", *quality.QUARTILES)
+            } == {None}
             continue
         assert (report["min_value"], report["max_value"]) == (values.min(), values.max())
         for name, p in quality.QUARTILES.items():
@@ -69,7 +73,9 @@ def assert_coverage_is_close(frame, reports):
     for report in reports:
         times = rows_of(frame, report).datetime_utc.dropna()
         assert report["timed_rows"] == len(times)
-        for name, unit in (("distinct_times", "us"), ("distinct_hours", "h"), ("distinct_days", "D")):
+        for name, unit in (
+            ("distinct_times", "us"), ("distinct_hours", "h"), ("distinct_days", "D")
+        ):
             assert report[name] == pytest.approx(times.dt.floor(unit).nunique(), rel=0.05, abs=2)
 
 
@@ -77,7 +83,9 @@ def assert_coverage_is_close(frame, reports):
 def test_estimates_of_the_tables(request, spark, tables):
     folder = request.getfixturevalue(tables)
     frame = pd.read_parquet(f"{folder}/observations.parquet")
-    assert_quartiles_are_close(frame, records(queries.quality_stats_approx(spark, folder)), MEASURES)
+    assert_quartiles_are_close(
+        frame, records(queries.quality_stats_approx(spark, folder)), MEASURES
+    )
     assert_coverage_is_close(frame, records(queries.station_coverage_approx(spark, folder)))
 
 

@@ -33,5 +33,11 @@ def test_a_day_without_values_has_zero_rain_and_no_temperature(series):
 
 
 def test_rules_are_chosen_by_the_first_word_found():
-    names = ["Max Gust Speed", "Terrain-Moisture", "Avg Wind Direction", "wind_direction", "Stn Press"]
+    names = [
+        "Max Gust Speed",
+        "Terrain-Moisture",
+        "Avg Wind Direction",
+        "wind_direction",
+        "Stn Press",
+    ]
     assert list(map(rule_for, names)) == ["peak", "total", "direction", "direction", "level"]

@@ -89,5 +89,7 @@ def test_a_refresh_writes_only_touched_days_and_can_be_repeated(spark, sample_ta
     daily.build(observations.where(f"NOT {daily.is_late}"))
     for _ in range(2):
         daily.refresh(observations, observations.where(daily.is_late))
-    assert_same_rows(daily.table.read(), run_sql(stored.DAILY_REFRESH_INCREMENTAL_SQL, sample_tables))
+    assert_same_rows(
+        daily.table.read(), run_sql(stored.DAILY_REFRESH_INCREMENTAL_SQL, sample_tables)
+    )
     assert_same_rows(daily.table.added_in(1), daily.table.read().where("outcome != 'kept'"))

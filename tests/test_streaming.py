@@ -97,5 +97,12 @@ def test_a_watched_tree_takes_new_layouts_and_old_files_once(spark, tmp_path):
     job = catch_up()
 
     rows = job.result().orderBy("file_path", "line_no").select("temperature", "other_measures")
-    assert list(map(tuple, rows.collect())) == [(1, {}), (2, {}), (None, {"Snow": 3}), (None, {"Snow": 4})]
-    assert list(map(tuple, job.skipped.read().collect())) == [("West Bay/c.csv", "West Bay", "empty")]
+    assert list(map(tuple, rows.collect())) == [
+        (1, {}),
+        (2, {}),
+        (None, {"Snow": 3}),
+        (None, {"Snow": 4}),
+    ]
+    assert list(map(tuple, job.skipped.read().collect())) == [
+        ("West Bay/c.csv", "West Bay", "empty")
+    ]
