@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from stationwx.functions.quoting import any_of, idents
 from stationwx.operators.columns import derive, summarize
 from stationwx.session import task_count
-from stationwx.sources.workspace import materialize, materialize_counting
+from stationwx.sources.workspace import materialize_counting
 
 SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -127,13 +127,15 @@ class _Cut:
         self, df: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, str]
     ):
         self.df, self.keys, self.order, self.sums = df, list(keys), list(order), sums
-        sizes = materialize(summarize(df, keys, {"_size": "count(1)", **sums}))
-        total, largest = sizes.selectExpr("sum(_size)", "max(_size)").first()
-        share = even_share(df.sparkSession, total or 0)
+        sizes, overall = materialize_counting(
+            summarize(df, keys, {"_size": "count(1)", **sums}),
+            {"total": "sum(_size)", "largest": "max(_size)"},
+        )
+        share = even_share(df.sparkSession, overall["total"])
 
         self.whole_group = f"PARTITION BY {idents(keys)} ORDER BY {idents(order)}"
         self.large, self.rows, self.partition = None, df, idents(keys)
-        if total and largest > share:
+        if overall["largest"] > share:
             self.large = F.broadcast(sizes.where(f"_size > {share}"))
             self._cuts, self._cut_count = self._choose_cuts(share)
             self.rows, self.partition = self._numbered(df), f"{idents(keys)}, _block"

@@ -28,7 +28,7 @@ def sensor_persistence(
 ) -> DataFrame:
     """Per station and measure, how little the sensor ever moved in a day, and how often not at all.
 
-    A UTC date is judged if the measure was read over at least ``min_hours`` of it.
+    A UTC date is checked if the measure was read over at least ``min_hours`` of it.
     """
     ranges = {}
     for measure in measures:
@@ -45,7 +45,7 @@ def sensor_persistence(
         days.where("spread IS NOT NULL"),
         [STATION, "measure"],
         {
-            "judged_days": "count(1)",
+            "checked_days": "count(1)",
             "smallest_range": "min(spread)",
             "stuck_days": "count_if(spread = 0)",
             "last_stuck_date": f"max(if(spread = 0, {DATE}, NULL))",
@@ -78,8 +78,8 @@ def spike_readings(
         f"AND after.micros - {now} <= {int(within_hours * HOUR)}L"
     )
     low, high = "least(before.value, after.value)", "greatest(before.value, after.value)"
-    judged = derive(close, {"jump": f"reading - greatest({low}, least(reading, {high}))"})
-    return judged.where("abs(jump) > max_jump").select(STATION, TIME, "measure", "reading", "jump")
+    checked = derive(close, {"jump": f"reading - greatest({low}, least(reading, {high}))"})
+    return checked.where("abs(jump) > max_jump").select(STATION, TIME, "measure", "reading", "jump")
 
 
 def clock_faults(df: DataFrame, ahead_minutes: int = 10, behind_days: int = 365) -> DataFrame:

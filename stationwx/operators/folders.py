@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from stationwx.config import STATION
 from stationwx.operators.columns import derive, summarize
+from stationwx.operators.lookup import join_lookup
 from stationwx.sources.exports import station_from_path
 from stationwx.sources.workspace import materialize
 
@@ -28,9 +29,10 @@ def misspelt_station_folders(
         ["meant"],
         {"first": f"min(struct(station_id, {STATION}))"},
     )
-    candidates = _variants(unknown.select("typed").distinct(), "typed", max_distance).join(
-        _variants(registered, "meant", max_distance), "variant"
-    )
+    shortened = _variants(unknown.select("typed"), "typed", max_distance)
+    spellings = materialize(summarize(shortened, ["variant"], {"typed": "collect_set(typed)"}))
+    met = join_lookup(_variants(registered, "meant", max_distance), spellings, ["variant"], "inner")
+    candidates = derive(met, {"typed": "explode(typed)"})
     scored = derive(candidates, {"distance": f"levenshtein(typed, meant, {max_distance})"})
     best = summarize(
         scored.where("distance >= 0"), ["typed"], {"best": "min(struct(distance, first))"}

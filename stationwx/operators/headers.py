@@ -83,7 +83,7 @@ def coalesce_duplicate_columns(
 def discard_constant_fields(named: DataFrame, source: str, protected: Iterable[str]) -> DataFrame:
     """Null in ``names`` the fields that never vary within their source, as a stuck sensor's would.
 
-    Numbers compare by value and other cells as exact text. Each part is judged on its own, which
+    Numbers compare by value and other cells as exact text. Each part is checked on its own, which
     usually takes only its first two different cells, and then a source's parts are compared.
 
     Args:
@@ -91,9 +91,9 @@ def discard_constant_fields(named: DataFrame, source: str, protected: Iterable[s
         protected: Names that stay whether they vary or not.
     """
     stays = f"array_contains({strings(protected)}, name) OR array_contains(_varying, name)"
-    judged = join_lookup(named, materialize(_varying_names(named, source)), [source, "part_no"])
-    judged = derive_once(judged, {"_names": f"transform(names, name -> if({stays}, name, NULL))"})
-    return judged.drop("names", "_varying").withColumnRenamed("_names", "names")
+    checked = join_lookup(named, materialize(_varying_names(named, source)), [source, "part_no"])
+    checked = derive_once(checked, {"_names": f"transform(names, name -> if({stays}, name, NULL))"})
+    return checked.drop("names", "_varying").withColumnRenamed("_names", "names")
 
 
 def header_drift(named: DataFrame) -> DataFrame:

@@ -38,19 +38,24 @@ class CurrentReadings:
         )
 
     def merge(self, delivery: DataFrame) -> None:
-        """Take in some observations, reading and writing only the keys they touch."""
-        self.quarantine.commit(delivery.where(f"{TIME} IS NULL").dropDuplicates(["obs_id"]))
-        timed = derive(delivery.where(f"{TIME} IS NOT NULL"), {"first_received_at": "received_at"})
-        held = self.table.read(dates_of=timed, matching=timed.select(STATION, TIME).distinct())
-        winners = summarize(
-            timed.select(*self.table.columns).unionByName(held),
-            [STATION, TIME],
-            {
-                "latest": f"max(struct(received_at, obs_id, {', '.join(MEASURES)}))",
-                "first_received_at": "min(first_received_at)",
-            },
+        """Take in some observations, reading only their days and writing only what changes."""
+        self.quarantine.commit(delivery.where(f"{TIME} IS NULL").distinct())
+        timed = delivery.where(f"{TIME} IS NOT NULL")
+        row = f"struct(received_at, obs_id, {', '.join(MEASURES)})"
+        arrived = summarize(
+            timed, [STATION, TIME], {"new": f"max({row})", "since": "min(received_at)"}
         )
-        self.table.commit(winners.select("*", "latest.*"))
+        held = self.table.read(dates_of=timed).selectExpr(
+            STATION, TIME, f"{row} AS old", "first_received_at"
+        )
+        changed = arrived.join(held, [STATION, TIME], "left").where(
+            "old IS NULL OR new > old OR since < first_received_at"
+        )
+        merged = {
+            "latest": "greatest(old, new)",
+            "first_received_at": "least(first_received_at, since)",
+        }
+        self.table.commit(derive(changed, merged).select("*", "latest.*"))
 
 
 class DailyTable:

@@ -40,7 +40,7 @@ def export_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SENSOR_PERSISTENCE_SQL = union_each(
-    f"""SELECT station, '@' AS measure, count(*) AS judged_days, min(spread) AS smallest_range,
+    f"""SELECT station, '@' AS measure, count(*) AS checked_days, min(spread) AS smallest_range,
         count(*) FILTER (spread = 0) AS stuck_days,
         max(date_utc) FILTER (spread = 0) AS last_stuck_date
     FROM (

@@ -19,6 +19,7 @@ def session_builder(name: str = "stationwx") -> SparkSession.Builder:
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
         .config(_METHOD_LIMIT, _LARGEST_COMPILED_METHOD)
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
     )

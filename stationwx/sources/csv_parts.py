@@ -49,7 +49,7 @@ def decode_files(files: DataFrame) -> DataFrame:
 
 
 def read_sheets(files: DataFrame) -> DataFrame:
-    """Find each file's header, its first line that is not blank, and judge the file.
+    """Find each file's header, its first line that is not blank, and the file's outcome.
 
     ``outcome`` is 'failed' without a header, 'empty' if no data line fits it, else 'loaded'.
     """

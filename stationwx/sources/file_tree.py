@@ -11,8 +11,8 @@ import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, update_wrapper
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -50,15 +50,15 @@ def read_file_tree(
     if not exists(spark, root):
         raise FileNotFoundError(root)
     uri, tasks = _uri(spark, root), tasks or spark.sparkContext.defaultParallelism
-    entries = spark.range(1, numPartitions=1).selectExpr(
-        "'' AS file_path", "CAST(NULL AS TIMESTAMP_LTZ) AS modified_at", "true AS is_folder"
-    )
+    # Spark must take the tree's size as unknown. Starting from a range, it would estimate one row
+    # and feel free to broadcast whatever is derived from the files.
+    entries = spark.createDataFrame([("", None, True)], _ENTRY_SCHEMA)
     for to_the_bottom in (False, False, True):
-        entries = entries.mapInArrow(partial(_open_folders, uri, to_the_bottom), _ENTRY_SCHEMA)
+        entries = entries.mapInArrow(_task(_open_folders, uri, to_the_bottom), _ENTRY_SCHEMA)
         entries = entries.where(f"is_folder OR endswith(file_path, {string(suffix)})")
         entries = entries.repartition(tasks, "file_path")
     files = entries.where("NOT is_folder").drop("is_folder")
-    return files.mapInArrow(partial(_read_files, uri), SCHEMAS["logger_files"])
+    return files.mapInArrow(_task(_read_files, uri), SCHEMAS["logger_files"])
 
 
 def watch_file_tree(
@@ -89,12 +89,17 @@ def watch_file_tree(
 def unpack_file_tree(files: DataFrame, root: str) -> str:
     """Write a file table as a folder tree, and return its root. Null bytes give an empty file."""
     make_folder(files.sparkSession, root)
-    write = partial(_write_files, _uri(files.sparkSession, root))
+    write = _task(_write_files, _uri(files.sparkSession, root))
     written = files.select("file_path", "file_bytes").mapInArrow(write, "file_path string")
     written.write.format("noop").mode("append").save()
     return root
 
 
+def _task(function: Callable[..., Batches], *arguments) -> Callable[[Batches], Batches]:
+    """Bind a task function's first arguments, keeping its name for query plans."""
+    return update_wrapper(partial(function, *arguments), function)
+
+
 def _uri(spark: SparkSession, root: str) -> str:
     return re.sub(r"^s3a:", "s3:", quote(qualified(spark, root), safe="/:@"))
 

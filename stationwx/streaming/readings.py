@@ -10,7 +10,7 @@ from stationwx.config import BOUNDS, MEASURES, READING, STATION, TIME, Bound, He
 from stationwx.functions.quoting import string
 from stationwx.functions.times import day_bucket
 from stationwx.operators.bounds import out_of_bounds_readings
-from stationwx.operators.columns import derive
+from stationwx.operators.columns import derive, summarize, union_sources
 from stationwx.operators.lookup import join_lookup
 from stationwx.plans.clean import clean_sources, with_core_measures
 from stationwx.plans.ingest import as_sources
@@ -73,8 +73,10 @@ class DistinctReadings(FeedJob):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         seen = self.table.read(before=batch_no, dates_of=batch)
-        # Copies are collapsed first, or those of one reading would all meet in one task.
-        self.table.commit(batch.select(*READING).distinct().subtract(seen), batch_no)
+        rows = union_sources(batch.select(*READING), derive(seen, {"seen": "true"}))
+        # An aggregate, unlike an anti-join, collapses the copies of a reading before the shuffle.
+        readings = summarize(rows, READING, {"times_seen": "count(seen)"})
+        self.table.commit(readings.where("times_seen = 0"), batch_no)
 
 
 class BoundsAlerts(FeedJob):

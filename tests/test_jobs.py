@@ -17,6 +17,7 @@ from stationwx.sources.file_tree import read_file_tree, unpack_file_tree
 from stationwx.sources.stored_table import StoredTable
 from stationwx.sources.tables import read_table
 from tests.compare import assert_same_rows, column
+from tests.conftest import settings
 
 NORTH = """Date,Time,"Temp (S1), °C",Rain (mm),Solar Radiation,Battery (V)
 7/1/2023,21:00 -0300,10,0.5,1,4.1
@@ -142,7 +143,10 @@ def test_the_archive_store_keeps_settled_months_and_recovers_from_a_stop(spark,
     with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(StoredTable, "commit", stop)
         load()
-    load()
+    # Spark refuses to read a file over this limit, so the settled January must stay unopened.
+    put(root, "archive/station_id=7/data_year=2022/data_month=1/99_99.csv", "\n" * 2000)
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        load()
 
     held = sorted(tuple(row)[1:] for row in store.inventory().collect())
     assert held == [("2022-01", 1, 2, 1), *((f"2022-0{m}", 10 + m, 2, 2) for m in (2, 3, 4))]

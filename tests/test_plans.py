@@ -11,7 +11,10 @@ import pytest
 
 from stationwx.config import MEASURES
 from stationwx.operators.impute import impute_tiered
+from stationwx.plans.ingest import Inputs
 from stationwx.queries import files, filling, network, rollups
+from stationwx.sources.archive import archive_parts, in_scope
+from stationwx.sources.file_tree import read_file_tree
 from stationwx.sources.workspace import new_folder, shared_root
 from tests.conftest import settings
 
@@ -31,7 +34,7 @@ def shuffles(df) -> int:
 @pytest.mark.parametrize(
     "query",
     [
-        files.scan_csv_tree,
+        files.coalesce_duplicate_columns,
         files.misspelt_station_folders,
         files.missing_months,
         filling.impute_tiered,
@@ -45,6 +48,13 @@ def test_no_python_no_cross_join_and_no_single_task(spark, crowded, sample_table
     assert not re.search(forbidden, plan(query(spark, sample_tables)))
 
 
+def test_python_only_lists_and_fetches_the_files_of_a_tree(spark, sample_tables):
+    scan = plan(files.scan_csv_tree(spark, sample_tables))
+    functions = re.findall(r"\) MapInArrow\n.*\nArguments: .*?(_open_folders|_read_files|\n)", scan)
+    assert functions == ["_open_folders"] * 3 + ["_read_files"]
+    assert not re.search("EvalPython|InPandas|Cartesian|NestedLoop|SinglePartition", scan)
+
+
 def test_a_rollup_reads_only_what_it_needs_and_shuffles_once(spark, sample_tables):
     wind = rollups.monthly_prevailing_wind(spark, sample_tables)
     assert "struct<station:string,datetime_utc:timestamp,wind_direction:double>" in plan(wind)
@@ -63,6 +73,16 @@ def test_row_rules_shuffle_nothing_while_the_stations_can_be_broadcast(spark, sa
         assert shuffles(filling.fill_by_rules(spark, sample_tables)) == 0
 
 
+def test_nothing_read_from_a_folder_tree_is_assumed_to_be_small(spark, tmp_path):
+    tree = read_file_tree(spark, str(tmp_path))
+    assert "Broadcast" not in plan(tree.join(tree.groupBy("file_path").count(), "file_path"))
+
+
+def test_repeated_downloads_are_thinned_before_the_shuffle(spark, sample_tables):
+    inputs = Inputs.from_tables(spark, sample_tables)
+    assert "WindowGroupLimit" in plan(archive_parts(in_scope(inputs.fetches, inputs.stations)))
+
+
 def test_working_files_go_where_the_session_says(spark):
     assert shared_root(spark).removeprefix("file:") in new_folder(spark, "probe")
 
