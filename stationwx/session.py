@@ -7,18 +7,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
-
-# The JVM never compiles a method of more bytes than this, and interprets it many times slower.
-_LARGEST_COMPILED_METHOD = "8000"
+TUNING = {
+    # The JVM interprets, many times slower, any method of more bytes than this. Stages over dozens
+    # of measures would otherwise be fused into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Compressed CSV is a lot of work per byte, so even a small delivery is worth spreading.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
 
 
 def session_builder(name: str = "stationwx") -> SparkSession.Builder:
     """A builder with the recommended settings. Master and sizing are left to the cluster."""
     return (
         SparkSession.builder.appName(name)
+        .config(map=TUNING)
         .config("spark.sql.session.timeZone", "UTC")
-        .config(_METHOD_LIMIT, _LARGEST_COMPILED_METHOD)
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
@@ -32,13 +35,13 @@ def task_count(spark: SparkSession) -> int:
 
 
 @contextmanager
-def compilable_stages(spark: SparkSession) -> Iterator[None]:
-    """Keep Spark from fusing a wide stage into one huge method, if the session sets no limit."""
-    if spark.conf.get(_METHOD_LIMIT, None) is not None:
-        yield
-        return
-    spark.conf.set(_METHOD_LIMIT, _LARGEST_COMPILED_METHOD)
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Apply, for one action, whatever part of ``TUNING`` the session has no setting for."""
+    unset = [key for key in TUNING if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, TUNING[key])
     try:
         yield
     finally:
-        spark.conf.unset(_METHOD_LIMIT)
+        for key in unset:
+            spark.conf.unset(key)

@@ -13,7 +13,7 @@ from stationwx.functions.quoting import ident
 from stationwx.operators.blocks import running_total
 from stationwx.operators.columns import derive, summarize
 from stationwx.operators.lookup import join_lookup
-from stationwx.session import compilable_stages
+from stationwx.session import tuned
 from stationwx.sources.workspace import materialize
 
 # Standard quoting, nothing trimmed, nulls as empty fields, and UTC times to the microsecond.
@@ -45,7 +45,7 @@ def write_csv(
     """
     headers = headers or {column: column for column in df.columns}
     spark = df.sparkSession
-    with _telling_case_apart(spark, list(headers.values())), compilable_stages(spark):
+    with _telling_case_apart(spark, list(headers.values())), tuned(spark):
         published = df.select(*map(ident, headers)).toDF(*headers.values())
         published.write.options(**CSV_OPTIONS).mode(mode).csv(path)
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stationwx.session import compilable_stages
+from stationwx.session import tuned
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once into the shared folder, where it outlives any executor."""
     shared_root(df.sparkSession)
-    with compilable_stages(df.sparkSession):
+    with tuned(df.sparkSession):
         return df.checkpoint()
 
 
