@@ -59,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--hour-window", choices=get_args(HourWindow), default="first_half")
     full.add_argument("--flags", choices=("attempted", "filled"), default="attempted")
     full.add_argument("--deduplicate", action="store_true", help="remove repeated rows first")
+    full.add_argument("--fill-stats", action="store_true", help="also count each tier's fills")
     full.add_argument("--fire-risk", action="store_true", help="also write the daily fire risk")
     light.add_argument("--coalesce", action="store_true", help="read all spellings of a header")
     stream.add_argument("kind", choices=STREAMS)
@@ -78,6 +79,8 @@ def _full(spark: SparkSession, options: argparse.Namespace) -> None:
     )
     stations = _register(spark, options)
     run = full_pipeline(spark, options.exports, options.archive, options.output, stations, choices)
+    if options.fill_stats:
+        run.write_fill_stats()
     if options.fire_risk:
         run.write_fire_risk()
 

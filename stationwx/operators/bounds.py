@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from stationwx.config import BOUNDS, Bound
+from stationwx.config import BOUNDS, Bound, flag_of
 from stationwx.functions.quoting import any_of, count_true, ident, string
 from stationwx.functions.weather import bounded, out_of_bounds
 from stationwx.operators.columns import derive, stack, summarize
@@ -20,9 +20,13 @@ def apply_bounds(
     Args:
         count_as: Name of a column to add with the number of the row's values that changed.
     """
-    changes = {m: bounded(ident(m), bound) for m, bound in bounds.items() if m in df.columns}
+    violations = _violations(df, bounds)
+    changes = {measure: bounded(ident(measure), bounds[measure]) for measure in violations}
+    for measure, violates in violations.items():
+        if bounds[measure].resets_flag and flag_of(measure) in df.columns:
+            changes[flag_of(measure)] = f"if({violates}, 0, {ident(flag_of(measure))})"
     if count_as:
-        changes[count_as] = count_true(_violations(df, bounds).values())
+        changes[count_as] = count_true(violations.values())
     return derive(df, changes)
 
 

@@ -16,7 +16,7 @@ def export_by_station_time(observations: DataFrame, output: str) -> DataFrame:
     """Replace the CSV table ``<output>/observations``, and read it back with ``row_no``."""
     path = f"{output}/observations"
     rows = observations.select(*EXPORT_HEADERS)
-    write_csv(sort_by_station_time(rows, ["obs_id"]), path, EXPORT_HEADERS, mode="overwrite")
+    write_csv(sort_by_station_time(rows, ["obs_id"]), path, EXPORT_HEADERS, replace=True)
     numbered = number_sorted_files(read_csv(rows.sparkSession, path, rows.schema))
     # The reader takes an empty name for a null, which a station never is.
     return numbered.fillna({STATION: ""})

@@ -10,7 +10,15 @@ from functools import cached_property, partial
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from stationwx.config import MEASURES, STATION, TIME, FillRules, HeaderRules, flag_of
+from stationwx.config import (
+    MEASURE_HEADERS,
+    MEASURES,
+    STATION,
+    TIME,
+    FillRules,
+    HeaderRules,
+    flag_of,
+)
 from stationwx.functions.quoting import any_of, string
 from stationwx.functions.times import DAY
 from stationwx.operators.cleaning import drop_duplicate_rows
@@ -22,7 +30,7 @@ from stationwx.operators.fire import (
     fire_weather_index,
     fire_weather_inputs,
 )
-from stationwx.operators.impute import impute_tiered
+from stationwx.operators.impute import imputation_stats, impute_tiered
 from stationwx.operators.ordering import sort_by_station_time
 from stationwx.operators.quality import quality_report
 from stationwx.operators.rollup import DATE, HourWindow, Statistics, daily_rollup, hourly_rollup
@@ -82,17 +90,11 @@ class FullRun:
     @cached_property
     def filled(self) -> HeadedTable:
         """The cleaned rows with gaps filled. Only measures that had gaps publish their flag."""
-        measures = self.cleaning.cleaned.headers
-        rows = self.cleaning.cleaned.rows
-        if self.options.deduplicate:
-            rows = materialize(drop_duplicate_rows(rows, LINE_ID).drop("copies"))
+        measures, nulls = self.cleaning.cleaned.headers, self.cleaning.null_counts
         all_measures = list(dict.fromkeys([*MEASURES, *measures]))
-        rows = impute_tiered(
-            with_core_measures(rows), all_measures, self.options.fill_rules, LINE_ID
-        )
-        flags = {
-            flag_of(c): flag_of(h) for c, h in measures.items() if self.cleaning.null_counts[c]
-        }
+        rows = with_core_measures(self._unfilled)
+        rows = impute_tiered(rows, all_measures, self.options.fill_rules, LINE_ID)
+        flags = {flag_of(c): flag_of(header) for c, header in measures.items() if nulls[c]}
         return HeadedTable(materialize(rows), {**measures, **flags})
 
     @cached_property
@@ -135,6 +137,15 @@ class FullRun:
         publish(ordered.drop("is_total", "_place"), self.output, "quality_report")
         return report
 
+    def write_fill_stats(self) -> DataFrame:
+        """Write ``fill_stats``: per measure, the cells that each tier really filled."""
+        measures = self.cleaning.cleaned.headers or MEASURE_HEADERS
+        rows = with_core_measures(self._unfilled)
+        stats = imputation_stats(rows, list(measures), self.options.fill_rules, LINE_ID)
+        stats = materialize(stats.replace(dict(measures), subset="measure"))
+        publish(stats, self.output, "fill_stats")
+        return stats
+
     def write_fire_risk(self) -> DataFrame:
         """Write ``fire_risk``: the daily indices, marking days whose noon weather was filled."""
         noon_filled = any_of(f"{flag_of(measure)} != 0" for measure in NOON_WEATHER)
@@ -171,6 +182,13 @@ class FullRun:
         self._together(self.write_all_data, self.write_quality_report, write_rollups)
         return rows
 
+    @cached_property
+    def _unfilled(self) -> DataFrame:
+        rows = self.cleaning.cleaned.rows
+        if self.options.deduplicate:
+            return materialize(drop_duplicate_rows(rows, LINE_ID).drop("copies"))
+        return rows
+
     def _publish_sorted(self, table: HeadedTable, name: str, tiebreak=()) -> DataFrame:
         replace(table, rows=sort_by_station_time(table.rows, tiebreak)).publish(self.output, name)
         return table.rows

@@ -101,7 +101,7 @@ def publish(
     df: DataFrame, output: str, name: str, headers: Mapping[str, str] | None = None
 ) -> None:
     """Write one of a job's tables as CSV under its output folder, replacing an earlier one."""
-    write_csv(df, f"{output}/{name}", headers, mode="overwrite")
+    write_csv(df, f"{output}/{name}", headers, replace=True)
 
 
 def as_sources(exports: DataFrame, archive: DataFrame | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -14,7 +15,7 @@ from stationwx.operators.blocks import running_total
 from stationwx.operators.columns import derive, summarize
 from stationwx.operators.lookup import join_lookup
 from stationwx.session import tuned
-from stationwx.sources.workspace import materialize
+from stationwx.sources.workspace import children, materialize
 
 # Standard quoting, nothing trimmed, nulls as empty fields, and UTC times to the microsecond.
 CSV_OPTIONS = {
@@ -28,6 +29,9 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
 }
 
+# What a finished or interrupted write leaves in a CSV table's folder.
+_OWN_FILE = re.compile(r"part-\d+-[0-9a-f-]{36}.*\.csv.*|_SUCCESS|_temporary")
+
 _CASE_SETTING = "spark.sql.caseSensitive"
 _case_lock = threading.Lock()
 
@@ -36,15 +40,20 @@ def write_csv(
     df: DataFrame,
     path: str,
     headers: Mapping[str, str] | None = None,
-    mode: str = "errorifexists",
+    replace: bool = False,
 ) -> None:
     """Write a folder of CSV files. A sorted table's files hold its order when taken by name.
 
     Args:
         headers: The columns to write, in order, with the header of each. Defaults to all columns.
+        replace: Take the place of a CSV table written there before. A folder that holds anything
+            else is never written over.
     """
     headers = headers or {column: column for column in df.columns}
     spark = df.sparkSession
+    mode = "errorifexists"
+    if replace and all(_OWN_FILE.fullmatch(name) for name in children(spark, path)):
+        mode = "overwrite"
     with _telling_case_apart(spark, list(headers.values())), tuned(spark):
         published = df.select(*map(ident, headers)).toDF(*headers.values())
         published.write.options(**CSV_OPTIONS).mode(mode).csv(path)

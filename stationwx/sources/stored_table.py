@@ -108,7 +108,8 @@ class StoredTable:
         """Write the current rows as a snapshot, so that later reads skip the changes before it."""
         version = self.next_version() - 1
         if version >= 0 and version not in self._complete("snapshots"):
-            self._write(derive(self.read(), {"_removed": "false"}), "snapshots", version)
+            rows = self.read(before=version + 1)
+            self._write(derive(rows, {"_removed": "false"}), "snapshots", version)
 
     def _commit(self, rows: DataFrame, version: int | None) -> None:
         expected = self.next_version()
@@ -116,7 +117,8 @@ class StoredTable:
             self._write(rows, "changes", expected if version is None else version)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        filed = derive(rows, self._filing()).hint("rebalance", "_day")
+        # Rebalancing merges small days into one file and splits a large one among several tasks.
+        filed = derive(rows, self._filing()).hint("rebalance", *(["_day"] if self.date else []))
         writer = filed.sortWithinPartitions("_month", "_day").write.partitionBy("_month")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer = writer.option("partitionOverwriteMode", "static").mode("overwrite")

@@ -6,16 +6,18 @@ import csv
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import AnalysisException, PythonException
 
 from stationwx.__main__ import main
 from stationwx.plans.export import export_by_station_time
+from stationwx.plans.ingest import publish
 from stationwx.sources.archive import in_scope, read_fetches
 from stationwx.sources.archive_store import ArchiveStore
 from stationwx.sources.exports import export_parts, ingest_audit
 from stationwx.sources.file_tree import read_file_tree, unpack_file_tree
 from stationwx.sources.stored_table import StoredTable
 from stationwx.sources.tables import read_table
+from stationwx.streaming.readings import DistinctReadings
 from tests.compare import assert_same_rows, column
 from tests.conftest import settings
 
@@ -70,7 +72,7 @@ def run(job: str, root: Path, *options: str) -> None:
 
 def test_the_main_job_writes_its_tables_and_replaces_them(root):
     put(root, "out/keep.txt", "not the job's")
-    run("full", root)
+    run("full", root, "--fill-stats")
     out = root / "out"
     all_data = written(out / "all_data")
     assert all_data[0] == ["Datetime_UTC", "station", "Temperature", "Rain", "Temperature_imputed"]
@@ -96,6 +98,8 @@ def test_the_main_job_writes_its_tables_and_replaces_them(root):
         ["North/empty.csv", "North", "empty"],
         ["archive/7/2022-02", "Airport", "failed"],
     ]
+    (stats,) = written(out / "fill_stats")[1:]
+    assert [*stats[:2], *stats[3:8]] == ["Temperature", "2", "2", "0", "0", "0", "2"]
     assert len(written(out / "diagnostics/stages")) == 1 + 5
     assert ["loaded", "North", "10", "5"] in [r[:4] for r in written(out / "diagnostics/stations")]
     worst = [row[:3] for row in written(out / "diagnostics/columns") if row[4] == "1"]
@@ -169,6 +173,23 @@ def test_hidden_empty_and_unreadable_files_are_all_accounted_for(spark, root):
     }
 
 
+@pytest.mark.parametrize("name", ["daily", "daily/mine.csv"])
+def test_files_that_no_job_wrote_are_never_replaced(spark, tmp_path, name):
+    put(tmp_path, name, "precious")
+    with pytest.raises(AnalysisException, match="already exists"):
+        publish(spark.range(1), str(tmp_path), "daily")
+    assert (tmp_path / name).read_text() == "precious"
+
+
+def test_a_stream_can_be_run_and_compacted_from_the_command_line(spark, sample_tables, tmp_path):
+    observations = read_table(spark, sample_tables, "observations")
+    observations.write.parquet(f"{tmp_path}/inbox")
+    main(["stream", "distinct", f"{tmp_path}/inbox", f"{tmp_path}/out", "--compact"])
+    stored = DistinctReadings(spark, f"{tmp_path}/out").result()
+    assert all("snapshots" in name for name in stored.inputFiles())
+    assert_same_rows(stored, observations.select(*stored.columns).distinct())
+
+
 def test_a_missing_folder_stops_the_job(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_file_tree(spark, f"{tmp_path}/nowhere")
