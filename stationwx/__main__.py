@@ -59,6 +59,8 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--hour-window", choices=get_args(HourWindow), default="first_half")
     full.add_argument("--flags", choices=("attempted", "filled"), default="attempted")
     full.add_argument("--deduplicate", action="store_true", help="remove repeated rows first")
+    full.add_argument("--coalesce", action="store_true", help="let a second sensor cover the first")
+    full.add_argument("--local-times", action="store_true", help="use the stations' time zones")
     full.add_argument("--fill-stats", action="store_true", help="also count each tier's fills")
     full.add_argument("--fire-risk", action="store_true", help="also write the daily fire risk")
     light.add_argument("--coalesce", action="store_true", help="read all spellings of a header")
@@ -76,6 +78,8 @@ def _full(spark: SparkSession, options: argparse.Namespace) -> None:
         fill_rules=FillRules(flags=options.flags),
         hour_window=options.hour_window,
         deduplicate=options.deduplicate,
+        coalesce=options.coalesce,
+        local_times=options.local_times,
     )
     stations = _register(spark, options)
     run = full_pipeline(spark, options.exports, options.archive, options.output, stations, choices)
@@ -105,8 +109,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _register(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.stations is None:
-        if getattr(options, "archive", None):
-            raise SystemExit("--archive needs --stations, which names the archive's stations")
+        if getattr(options, "archive", None) or getattr(options, "local_times", False):
+            raise SystemExit("--archive and --local-times need the register given by --stations")
         return spark.createDataFrame([], SCHEMAS["stations"])
     reader = spark.read.schema(SCHEMAS["stations"])
     if options.stations.endswith(".csv"):

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from stationwx.config import STATION, TIME_HEADER, HeaderRules
+from stationwx.functions.numeric import to_number
 from stationwx.functions.quoting import any_of, string
 
 # Cell texts that mean "no value".
@@ -42,6 +43,12 @@ def first_filled(cells: str) -> str:
     return f"get(array_compact({cells}), 0)"
 
 
+def best_cell(cells: str) -> str:
+    """The leftmost cell of an array that spells a number or, failing that, holds any text."""
+    numbers = f"filter({cells}, cell -> {to_number('cell')} IS NOT NULL)"
+    return f"coalesce(get({numbers}, 0), {first_filled(cells)})"
+
+
 def name_blank_headers(headers: str) -> str:
     """Call each empty header in an array 'Unnamed: <position>'."""
     return f"transform({headers}, (name, i) -> if(name = '', concat('Unnamed: ', i), name))"

@@ -24,7 +24,14 @@ from stationwx.functions.quoting import strings
 from stationwx.operators.blocks import ordered_groups, own_rows
 from stationwx.operators.columns import derive, derive_once, stack, summarize
 from stationwx.operators.lookup import join_lookup
-from stationwx.sources.csv_parts import IS_LOADED, read_cells, unpack, with_headers
+from stationwx.sources.csv_parts import (
+    IS_LOADED,
+    Choice,
+    locate_cell,
+    read_cells,
+    unpack,
+    with_headers,
+)
 from stationwx.sources.workspace import materialize
 
 
@@ -80,7 +87,9 @@ def coalesce_duplicate_columns(
     return rows.select(*keep, "line_no", *measures, "rescued")
 
 
-def discard_constant_fields(named: DataFrame, source: str, protected: Iterable[str]) -> DataFrame:
+def discard_constant_fields(
+    named: DataFrame, source: str, protected: Iterable[str], choose: Choice = None
+) -> DataFrame:
     """Null in ``names`` the fields that never vary within their source, as a stuck sensor's would.
 
     Numbers compare by value and other cells as exact text. Each part is checked on its own, which
@@ -89,9 +98,11 @@ def discard_constant_fields(named: DataFrame, source: str, protected: Iterable[s
     Args:
         named: :func:`canonicalize_headers` of parts.
         protected: Names that stay whether they vary or not.
+        choose: How fields that share a name will be read.
     """
     stays = f"array_contains({strings(protected)}, name) OR array_contains(_varying, name)"
-    checked = join_lookup(named, materialize(_varying_names(named, source)), [source, "part_no"])
+    varying = materialize(_varying_names(named, source, choose))
+    checked = join_lookup(named, varying, [source, "part_no"])
     checked = derive_once(checked, {"_names": f"transform(names, name -> if({stays}, name, NULL))"})
     return checked.drop("names", "_varying").withColumnRenamed("_names", "names")
 
@@ -120,13 +131,21 @@ def header_drift(named: DataFrame) -> DataFrame:
     )
 
 
-def _varying_names(named: DataFrame, source: str) -> DataFrame:
+def _varying_names(named: DataFrame, source: str, choose: Choice) -> DataFrame:
     """A source's varying names, repeated for each of its parts so that no join key is frequent."""
+    slot, cell = locate_cell("names", choose)
     lines = f"transform(lines, numbered -> {split_fields('numbered.line')})"
-    parts = derive_once(named, {"kept": f"filter({lines}, fields -> size(fields) <= column_count)"})
-    texts = distinct_cells("transform(kept, fields -> get(fields, i))")
-    field = f"struct(name, if(array_position(names, name) = i + 1, {texts}, NULL) AS texts)"
-    fields = parts.selectExpr(source, "part_no", f"inline(transform(names, (name, i) -> {field}))")
+    parts = derive_once(
+        named,
+        {
+            "kept": f"filter({lines}, fields -> size(fields) <= column_count)",
+            "slots": f"transform(names, name -> {slot})",
+        },
+    )
+    # Missing values are cheaper to remove from the distinct texts than from every line.
+    texts = distinct_cells(f"transform(kept, fields -> {cell if choose else 'get(fields, slot)'})")
+    per_name = f"zip_with(names, slots, (name, slot) -> struct(name AS name, {texts} AS texts))"
+    fields = parts.selectExpr(source, "part_no", f"inline({per_name})")
     fields = derive_once(fields.where("size(texts) > 0"), {"first": comparable_text("texts[0]")})
     fields = derive(fields, {"varies": f"exists(texts, t -> {comparable_text('t')} != first)"})
     verdicts = summarize(

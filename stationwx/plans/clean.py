@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from stationwx.config import MEASURE_HEADERS, STATION, TIME, TIME_TEXT_HEADERS, HeaderRules
+from stationwx.functions.csv_text import best_cell
 from stationwx.functions.numeric import to_numbers
 from stationwx.functions.quoting import string
 from stationwx.functions.times import parse_utc
@@ -42,7 +43,12 @@ class Cleaning:
     null_counts: Mapping[str, int]
 
 
-def clean_sources(parts: DataFrame, rules: HeaderRules = HeaderRules()) -> Cleaning:
+def clean_sources(
+    parts: DataFrame,
+    rules: HeaderRules = HeaderRules(),
+    coalesce: bool = False,
+    zones: DataFrame | None = None,
+) -> Cleaning:
     """Unite sources under canonical headers, with one UTC time and numeric measures.
 
     A measure is discarded within each source where it never varies, and disappears altogether if
@@ -50,15 +56,18 @@ def clean_sources(parts: DataFrame, rules: HeaderRules = HeaderRules()) -> Clean
 
     Args:
         parts: The result of :func:`stationwx.plans.ingest.load_sources`.
+        coalesce: Let a second sensor with the same canonical name cover for the first.
+        zones: The register, if times without an offset are on each station's own clock.
     """
-    times = TIME_TEXT_HEADERS.values()
-    named = discard_constant_fields(canonicalize_headers(parts, rules), "source", times)
+    times, choose = TIME_TEXT_HEADERS.values(), best_cell if coalesce else None
+    named = discard_constant_fields(canonicalize_headers(parts, rules), "source", times, choose)
     found = name_columns(seen.name for seen in first_seen(named, "names") if seen.name not in times)
     wanted = {column: name for column, name in found.items() if name not in rules.unwanted}
 
     def read(headers: Mapping[str, str]) -> DataFrame:
         keep = ["source", STATION]
-        return take_time(read_cells(named, "names", keep, times=times, cells=headers.values()))
+        lines = read_cells(named, "names", keep, choose, times=times, cells=headers.values())
+        return take_time(lines, zones)
 
     errors = f"size(filter(cells, cell -> {is_sentinel('cell')}))"
     lines = read(wanted).where("exists(cells, cell -> cell IS NOT NULL)")

@@ -17,7 +17,8 @@ def export_by_station_time(observations: DataFrame, output: str) -> DataFrame:
     path = f"{output}/observations"
     rows = observations.select(*EXPORT_HEADERS)
     write_csv(sort_by_station_time(rows, ["obs_id"]), path, EXPORT_HEADERS, replace=True)
-    numbered = number_sorted_files(read_csv(rows.sparkSession, path, rows.schema))
+    stored = read_csv(rows.sparkSession, path, rows.toDF(*EXPORT_HEADERS.values()).schema)
+    numbered = number_sorted_files(stored).toDF(*EXPORT_HEADERS, "row_no")
     # The reader takes an empty name for a null, which a station never is.
     return numbered.fillna({STATION: ""})
 

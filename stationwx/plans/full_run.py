@@ -54,12 +54,16 @@ class RunOptions:
         hour_window: Which readings count toward an hour.
         deduplicate: Remove repeated rows before filling, so that overlapping exports do not
             double the rain.
+        coalesce: Let a second sensor with the same canonical name cover for the first.
+        local_times: Read a date and time without an offset on the station's own clock.
     """
 
     header_rules: HeaderRules = HeaderRules()
     fill_rules: FillRules = FillRules()
     hour_window: HourWindow = "first_half"
     deduplicate: bool = False
+    coalesce: bool = False
+    local_times: bool = False
 
 
 class FullRun:
@@ -85,7 +89,8 @@ class FullRun:
     def cleaning(self) -> Cleaning:
         """The sources, united and cleaned. Skipped ones are reported on the way."""
         parts = load_sources(self.inputs, self.output, self.archive_store)
-        return clean_sources(parts, self.options.header_rules)
+        zones = self.inputs.stations if self.options.local_times else None
+        return clean_sources(parts, self.options.header_rules, self.options.coalesce, zones)
 
     @cached_property
     def filled(self) -> HeadedTable:

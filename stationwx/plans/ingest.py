@@ -19,7 +19,7 @@ from stationwx.config import (
 )
 from stationwx.functions.quoting import string
 from stationwx.operators.columns import derive, summarize, union_sources
-from stationwx.operators.timestamps import unify_timestamps
+from stationwx.operators.timestamps import unify_timestamps, unify_timestamps_local
 from stationwx.sources.archive import archive_parts, in_scope, read_fetches
 from stationwx.sources.archive_store import ArchiveStore
 from stationwx.sources.csv_parts import IS_LOADED, unpack
@@ -172,6 +172,11 @@ def name_columns(headers: Iterable[str]) -> dict[str, str]:
     return {_KNOWN_COLUMNS.get(header, f"extra_{i}"): header for i, header in enumerate(headers)}
 
 
-def take_time(lines: DataFrame) -> DataFrame:
-    """Turn the array ``times``, read under ``TIME_TEXT_HEADERS``, into one UTC time."""
-    return unify_timestamps(unpack(lines, "times", TIME_TEXT_HEADERS))
+def take_time(lines: DataFrame, zones: DataFrame | None = None) -> DataFrame:
+    """Turn the array ``times``, read under ``TIME_TEXT_HEADERS``, into one UTC time.
+
+    Args:
+        zones: The register, if times without an offset are on each station's own clock.
+    """
+    texts = unpack(lines, "times", TIME_TEXT_HEADERS)
+    return unify_timestamps(texts) if zones is None else unify_timestamps_local(texts, zones)

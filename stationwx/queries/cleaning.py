@@ -8,6 +8,7 @@ from stationwx.config import MEASURES, STATION, TIME, TIME_TEXT_HEADERS
 from stationwx.operators import cleaning, profile, timestamps
 from stationwx.operators.columns import drop_columns_named
 from stationwx.queries.plain_sql import each, number, union_each
+from stationwx.sources.sinks import write_parquet
 from stationwx.sources.tables import READING_COLUMNS, UNWANTED_COLUMNS, WANTED_COLUMNS, read_table
 from stationwx.sources.workspace import materialize, new_folder
 
@@ -84,7 +85,7 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _store(rows: DataFrame, purpose: str) -> None:
-    rows.write.parquet(f"{new_folder(rows.sparkSession, purpose)}/readings")
+    write_parquet(rows, f"{new_folder(rows.sparkSession, purpose)}/readings")
 
 
 def parsed_time_sql(text: str) -> str:

@@ -28,6 +28,8 @@ from stationwx.operators.columns import derive, derive_once
 LINES_PER_PART = 2000
 IS_LOADED = "outcome = 'loaded'"
 
+Choice = Callable[[str], str] | None
+
 _LEADING_BLANK_LINES = r"^(?: *+\n)*+"
 _PART = rf"(?:[^\n]*+\n){{1,{LINES_PER_PART}}}+"
 
@@ -70,8 +72,10 @@ def read_sheets(files: DataFrame) -> DataFrame:
         },
     )
     fits = f"line -> trim(line) != '' AND size({split_fields('line')}) <= column_count"
+    # The first line nearly always settles it, which saves splitting the whole text here.
     outcome = rf"""CASE
         WHEN column_count IS NULL THEN 'failed'
+        WHEN exists(array(substring_index(body, '\n', 1)), {fits}) THEN 'loaded'
         WHEN exists(split(body, '\n'), {fits}) THEN 'loaded'
         ELSE 'empty'
     END"""
@@ -120,30 +124,37 @@ def field_at(position: str) -> str:
     return cell_text(f"get(fields, {position})")
 
 
+def locate_cell(names: str, choose: Choice = None) -> tuple[str, str]:
+    """SQL for where ``name`` lies in a file, and SQL for a line's cell given that ``slot``.
+
+    Args:
+        names: An array column of the parts that names each field.
+        choose: Gives SQL for what to make of the array of cells whose fields share a name. By
+            default the leftmost is taken.
+    """
+    if choose is None:
+        return f"int(array_position({names}, name)) - 1", field_at("slot")
+    positions = f"filter(sequence(0, column_count - 1), i -> get({names}, i) = name)"
+    return positions, choose(f"transform(slot, i -> {field_at('i')})")
+
+
 def read_cells(
     parts: DataFrame,
     names: str,
     keep: Sequence[str],
-    choose: Callable[[str], str] | None = None,
+    choose: Choice = None,
     **wanted: Iterable[str],
 ) -> DataFrame:
     """Unite files by column name: per data line, the ``keep`` columns, line_no and arrays of cells.
 
     Arrays keep the generated code short however many columns there are; :func:`unpack` turns them
-    into columns.
+    into columns. ``names`` and ``choose`` are as in :func:`locate_cell`.
 
     Args:
-        names: An array column of the parts that names each field.
-        choose: Gives SQL for what to make of the array of cells whose fields share a name. By
-            default the leftmost is taken.
         wanted: For each array to return, the names to read into it. A name that a file lacks
             gives a null.
     """
-    if choose is None:
-        slot, cell = f"int(array_position({names}, name)) - 1", field_at("slot")
-    else:
-        slot = f"filter(sequence(0, column_count - 1), i -> get({names}, i) = name)"
-        cell = choose(f"transform(slot, i -> {field_at('i')})")
+    slot, cell = locate_cell(names, choose)
     slots = {f"_{a}": f"transform({strings(w)}, name -> {slot})" for a, w in wanted.items()}
     lines = data_lines(derive(parts, slots), [*keep, *slots])
     cells = derive_once(lines, {array: f"transform(_{array}, slot -> {cell})" for array in wanted})

@@ -60,15 +60,15 @@ def write_csv(
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read what :func:`write_csv` wrote, by position, failing on anything that does not fit."""
-    return spark.read.options(
-        **CSV_OPTIONS, multiLine=True, mode="FAILFAST"
-    ).schema(schema).csv(path)
+    """Read what :func:`write_csv` wrote, failing on a header or cell that does not fit."""
+    strict = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    return spark.read.options(**CSV_OPTIONS, **strict).schema(schema).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as stored."""
-    df.write.parquet(path)
+    with tuned(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

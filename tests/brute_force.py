@@ -1,6 +1,6 @@
 """The jobs that SQL cannot state, written as slow loops over Python rows.
 
-Nothing here shares code with the library, so agreement between the two means something.
+Only word lists are shared with the library, so agreement between the two means something.
 """
 
 from __future__ import annotations
@@ -16,22 +16,11 @@ from functools import cached_property
 import numpy as np
 import pyarrow.parquet as pq
 
+from stationwx.config import HEADER_ALIASES, UNWANTED_HEADERS
+
 SEVEN = ["Temperature", "Rh", "Dew", "Rain", "Wind Direction", "Wind Speed", "Wind Gust Speed"]
 TIMES = ["Datetime_UTC", "Date/Time", "Date", "Time"]
 NULLS = {"", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null", "None"}
-UNWANTED = [
-    *("Hmdx", "Wind Chill", "Day", "Water Pressure", "Diff Pressure", "Barometric Pressure"),
-    *("Water Temperature", "Water Level", "Solar Radiation"),
-]
-SPELLINGS = {
-    "Temperature": "temp",
-    "Rh": "rel hum",
-    "Dew": ".*dew.*",
-    "Rain": r"accumulated rain|precip\. amount",
-    "Wind Direction": "wind dir",
-    "Wind Speed": "(avg|average) wind speed|wind ?spd",
-    "Wind Gust Speed": "wind gust  ?speed|gust speed",
-}
 
 
 def group(rows, key):
@@ -95,8 +84,7 @@ def canonical(header):
     if header in ("Datetime_UTC", "station"):
         return header
     short = shorten(header)
-    matches = (name for name, known in SPELLINGS.items() if re.fullmatch(known, short.lower()))
-    return next(matches, short.title())
+    return "Dew" if "dew" in short.lower() else HEADER_ALIASES.get(short.lower(), short.title())
 
 
 @dataclass
@@ -376,7 +364,7 @@ class Files:
 
     @cached_property
     def measures(self):
-        return [name for name in self._found if name not in UNWANTED]
+        return [name for name in self._found if name not in UNWANTED_HEADERS]
 
     @cached_property
     def _cleaned(self):
@@ -408,7 +396,7 @@ class Files:
         for sheet in self.sources:
             for header in sheet.headers:
                 first.setdefault(shorten(header), header)
-        dropped = re.compile("|".join(["solar", "battery", "serial", *UNWANTED]), re.I)
+        dropped = re.compile("|".join(["solar", "battery", "serial", *UNWANTED_HEADERS]), re.I)
         wanted = {n for n in first if n not in (*TIMES, "station") and not dropped.search(n)}
         rows = []
         for sheet in self.sources:

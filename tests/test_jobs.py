@@ -10,7 +10,8 @@ from pyspark.errors import AnalysisException, PythonException
 
 from stationwx.__main__ import main
 from stationwx.plans.export import export_by_station_time
-from stationwx.plans.ingest import publish
+from stationwx.plans.full_run import FullRun, RunOptions
+from stationwx.plans.ingest import Inputs, publish
 from stationwx.sources.archive import in_scope, read_fetches
 from stationwx.sources.archive_store import ArchiveStore
 from stationwx.sources.exports import export_parts, ingest_audit
@@ -18,7 +19,7 @@ from stationwx.sources.file_tree import read_file_tree, unpack_file_tree
 from stationwx.sources.stored_table import StoredTable
 from stationwx.sources.tables import read_table
 from stationwx.streaming.readings import DistinctReadings
-from tests.compare import assert_same_rows, column
+from tests.compare import assert_same_rows, column, records
 from tests.conftest import settings
 
 NORTH = """Date,Time,"Temp (S1), °C",Rain (mm),Solar Radiation,Battery (V)
@@ -115,6 +116,27 @@ def test_the_main_job_writes_its_tables_and_replaces_them(root):
     assert (out / "keep.txt").exists()
 
 
+def test_a_second_sensor_and_the_local_clock_can_be_used(spark, tmp_path):
+    lines = ["1/1/2023,12:00,5,6", "7/1/2023,12:00,ERROR,7", "7/1/2023,12:00Z,,8"]
+    put(tmp_path, "exports/North/a.csv", "\n".join(["Date,Time,Temp (S1),Temp (S2)", *lines]))
+    put(tmp_path, "exports/North/b.csv", "Date,Time,Temp (S1),Temp (S2)\n,,,1\n,,NA,2\n")
+    stations = spark.sql("SELECT 1L station_id, 'North' station, 'America/Halifax' time_zone")
+    inputs = Inputs.from_folders(spark, f"{tmp_path}/exports", None, stations)
+    job = FullRun(inputs, f"{tmp_path}/out", RunOptions(coalesce=True, local_times=True))
+    rows = records(job.write_cleaned().orderBy("source", "line_no"))
+    assert [row["temperature"] for row in rows] == [5, 7, 8, 1, 2]
+    assert [row["datetime_utc"].hour for row in rows[:3]] == [16, 15, 12]
+
+
+def test_the_light_table_is_in_time_order_across_its_files(spark, sample_tables, tmp_path):
+    exports = unpack_file_tree(read_table(spark, sample_tables, "logger_files"), f"{tmp_path}/in")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        main(["light", exports, f"{tmp_path}/out"])
+    times = [row[0] for row in written(tmp_path / "out/readings")[1:]]
+    assert len(list((tmp_path / "out/readings").glob("part-*"))) > 1
+    assert times == sorted(times, key=lambda time: (not time, time))
+
+
 def test_the_light_job_keeps_cells_as_written_in_time_order(root):
     put(root, "exports/A/untimed.csv", "Date,Time,Rain (mm)\nbad,,2\n")
     run("light", root)
