@@ -11,7 +11,7 @@ from pyspark.sql.types import AtomicType, BooleanType, DateType, NumericType, Ti
 from stationwx.functions.quoting import ident, idents
 from stationwx.operators.blocks import even_share
 from stationwx.operators.columns import derive, summarize
-from stationwx.sources.workspace import materialize
+from stationwx.sources.workspace import materialize, materialize_counting
 
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
@@ -24,8 +24,9 @@ def join_lookup(
     """Join a table with unique keys, such as the register or per-file facts, to rows.
 
     Such tables grow with the data, so the lookup is measured first. Up to
-    ``spark.stationwx.maxBroadcastBytes`` it is broadcast. Beyond that both sides are shuffled, with
-    frequent keys spread over several tasks. An expensive lookup should be materialized first.
+    ``spark.stationwx.maxBroadcastBytes`` it is broadcast, if need be after dropping the keys that
+    no row has. Beyond that both sides are shuffled, with frequent keys spread over several tasks.
+    An expensive lookup should be materialized first.
 
     Args:
         how: "left", "inner", "left_semi" or "left_anti".
@@ -34,7 +35,17 @@ def join_lookup(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    pieces = F.broadcast(_frequent_keys(rows, keys))
+    sizes, counts = materialize_counting(
+        summarize(rows, keys, {"_size": "count(1)"}), {"total": "sum(_size)"}
+    )
+    lookup = materialize(lookup.join(sizes, keys, "left_semi"))
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+
+    # Only a few keys can each hold more than an even share of the rows.
+    share = even_share(rows.sparkSession, counts["total"])
+    frequent = sizes.where(f"_size > {share}")
+    pieces = F.broadcast(frequent.selectExpr(*keys, f"ceil(_size / {share}) AS _pieces"))
     flat = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     one_piece = f"pmod(xxhash64({idents(flat)}), coalesce(_pieces, 1))"
     every_piece = "explode(sequence(0L, coalesce(_pieces, 1) - 1))"
@@ -53,10 +64,3 @@ def fits_broadcast(lookup: DataFrame) -> bool:
         if not isinstance(field.dataType, _FIXED_WIDTH)
     ]
     return lookup.selectExpr(f"coalesce(sum({' + '.join(row_bytes)}), 0)").first()[0] <= limit
-
-
-def _frequent_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The keys with more than an even share of the rows, of which there can only be few."""
-    sizes = materialize(summarize(rows, keys, {"_size": "count(1)"}))
-    share = even_share(rows.sparkSession, sizes.selectExpr("coalesce(sum(_size), 0)").first()[0])
-    return sizes.where(f"_size > {share}").selectExpr(*keys, f"ceil(_size / {share}) AS _pieces")

@@ -78,3 +78,17 @@ def test_a_lookup_too_large_to_broadcast_is_salted(spark, skewed, how):
         assert not fits_broadcast(lookup)
         joined = join_lookup(skewed, lookup, ["station"], how)
     assert_same_rows(joined, skewed.join(lookup, "station", how))
+
+
+def test_a_large_lookup_is_broadcast_once_its_unused_keys_are_gone(spark, skewed, capsys):
+    lookup = spark.range(ROWS).selectExpr("string(id) AS station", "-id AS code")
+    limits = {
+        "spark.stationwx.maxBroadcastBytes": "20000",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, limits):
+        assert not fits_broadcast(lookup)
+        joined = join_lookup(skewed, lookup, ["station"])
+        joined.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert_same_rows(joined, skewed.join(lookup, "station", "left"))
