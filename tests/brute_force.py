@@ -8,6 +8,7 @@ from __future__ import annotations
 import csv
 import math
 import re
+from bisect import bisect
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from datetime import UTC, datetime, timedelta
@@ -150,8 +151,9 @@ def fill_series(rows, name):
     known = [i for i, value in enumerate(values) if value is not None]
     tier1 = list(values)
     for i in (i for i, value in enumerate(values) if value is None):
-        before = max((k for k in known if k < i), default=None)
-        after = min((k for k in known if k > i), default=None)
+        place = bisect(known, i)
+        before = known[place - 1] if place else None
+        after = known[place] if place < len(known) else None
         if not any(k is not None and abs(k - i) <= 3 for k in (before, after)):
             continue
         if before is None or after is None:
