@@ -8,12 +8,10 @@ exports can come from a folder tree or from Parquet into which many small files
 from __future__ import annotations
 
 import posixpath
-import re
 import sys
 import uuid
 from collections.abc import Callable, Iterator
 from functools import partial, update_wrapper
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -22,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationwx.functions.quoting import string
 from stationwx.sources.tables import SCHEMAS
-from stationwx.sources.workspace import exists, make_folder, qualified
+from stationwx.sources.workspace import arrow_uri, exists, make_folder, qualified
 
 # Tasks receive this module's functions whole, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -49,7 +47,7 @@ def read_file_tree(
     """
     if not exists(spark, root):
         raise FileNotFoundError(root)
-    uri, tasks = _uri(spark, root), tasks or spark.sparkContext.defaultParallelism
+    uri, tasks = arrow_uri(spark, root), tasks or spark.sparkContext.defaultParallelism
     # Spark must take the tree's size as unknown. Starting from a range, it would estimate one row
     # and feel free to broadcast whatever is derived from the files.
     entries = spark.createDataFrame([("", None, True)], _ENTRY_SCHEMA)
@@ -89,7 +87,7 @@ def watch_file_tree(
 def unpack_file_tree(files: DataFrame, root: str) -> str:
     """Write a file table as a folder tree, and return its root. Null bytes give an empty file."""
     make_folder(files.sparkSession, root)
-    write = _task(_write_files, _uri(files.sparkSession, root))
+    write = _task(_write_files, arrow_uri(files.sparkSession, root))
     written = files.select("file_path", "file_bytes").mapInArrow(write, "file_path string")
     written.write.format("noop").mode("append").save()
     return root
@@ -100,10 +98,6 @@ def _task(function: Callable[..., Batches], *arguments) -> Callable[[Batches], B
     return update_wrapper(partial(function, *arguments), function)
 
 
-def _uri(spark: SparkSession, root: str) -> str:
-    return re.sub(r"^s3a:", "s3:", quote(qualified(spark, root), safe="/:@"))
-
-
 def _open_folders(uri: str, to_the_bottom: bool, batches: Batches) -> Batches:
     """Replace each folder among the entries by what it holds."""
     file_system, base = FileSystem.from_uri(uri)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Mapping
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +61,11 @@ def qualified(spark: SparkSession, name: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def arrow_uri(spark: SparkSession, name: str) -> str:
+    """A path as PyArrow's file systems take it."""
+    return re.sub(r"^s3a:", "s3:", quote(qualified(spark, name), safe="/:@"))
+
+
 def exists(spark: SparkSession, name: str) -> bool:
     """Whether a file or folder is there."""
     file_system, path = _resolve(spark, name)
