@@ -42,8 +42,11 @@ _WORD_NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 
-# UTF-8 bytes that begin neither white space nor a special token, before which a text seems to end.
-_BEGINS_VISIBLE = np.array([b > 0x20 and b not in b"<\xc2\xe1\xe2\xe3" for b in range(256)])
+# The first bytes of white space in UTF-8, by the length of the character.
+_SPACE_LEADS = {1: bytes(range(0x21)), 2: b"\xc2", 3: b"\xe1\xe2\xe3"}
+_SPACE_LENGTH = np.array(
+    [sum(n for n, leads in _SPACE_LEADS.items() if byte in leads) for byte in range(256)], np.uint8
+)
 _IS_LETTER = np.array([bytes([b]).isalpha() for b in range(256)])
 
 # Latin and Cyrillic words that no pattern splits and that only lower-casing can change.
@@ -110,7 +113,7 @@ def _is_plain_bpe(config: dict) -> bool:
     """Whether merges are deterministic, and added tokens neither get cut nor look around them."""
     awkward_tokens = any(
         any(token[option] for option in ("single_word", "lstrip", "rstrip", "normalized"))
-        or _cuts(np.frombuffer(f" {token['content']}a".encode(), np.uint8)).any()
+        or _cuts(np.frombuffer(f"a{token['content']}a".encode(), np.uint8)).any()
         for token in config["added_tokens"]
     )
     model = config["model"]
@@ -118,12 +121,14 @@ def _is_plain_bpe(config: dict) -> bool:
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
-    """Cut before a word's space, around its line break, and between a letter and a stop."""
+    """Cut where white space begins, after a lone line break, and between a letter and a stop."""
     cuts = np.zeros(len(data) + 1, bool)
-    spaces, breaks = (np.flatnonzero(data[:-1] == blank) for blank in b" \n")
-    cuts[spaces] = _BEGINS_VISIBLE[data[spaces + 1]]
-    breaks = breaks[_BEGINS_VISIBLE[data[breaks + 1]]]
-    cuts[breaks] = cuts[breaks + 1] = True
+    blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    for length in _SPACE_LEADS:
+        blanks = blanks[_SPACE_LENGTH[data.take(blanks - length, mode="clip")] != length]
+    breaks = blanks[data[blanks] == ord("\n")]
+    cuts[breaks + 1] = _SPACE_LENGTH[data[breaks + 1]] == 0
+    cuts[blanks] = True
     before_stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
     cuts[before_stops + 1] |= _IS_LETTER[data[before_stops]]
     return cuts

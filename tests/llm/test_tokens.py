@@ -42,7 +42,7 @@ def counter() -> PrefixCounter:
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
 @settings(max_examples=500, deadline=None)
 @given(st.lists(tricky_texts, min_size=1, max_size=6))
-@example(["a\n\n<|endoftext|>"])
+@example(["a\n\n<|endoftext|>", "\n\n", "."])
 def test_fragments_give_the_ids_of_whole_texts(name, texts):
     ids = encoder(name).encode(pa.array(texts), 7)
     assert ids.to_lists().to_pylist() == [[*library_ids(name, text), 7] for text in texts]
@@ -64,6 +64,7 @@ def test_an_unfamiliar_tokenizer_gets_whole_texts():
 
 @settings(max_examples=500, deadline=None)
 @given(st.lists(tricky_texts, min_size=1, max_size=4))
+@example(["\n\n.", "a\xa0 b"])
 def test_every_prefix_has_the_count_of_its_own_encoding(texts):
     for text, counts in zip(texts, counter().tables(pa.array(texts)), strict=True):
         prefixes = [text[:end] for end in range(len(text) + 1)]
