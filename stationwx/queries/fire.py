@@ -39,6 +39,11 @@ def fire_weather_index(spark: SparkSession, folder: str) -> DataFrame:
     return risk.select(*DAY, *fire.START_VALUES, *fire.INDICES)
 
 
+def fire_season_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's fire year: its severity, its worst day, and how long risk stayed high."""
+    return fire.fire_season_severity(fire_weather_index(spark, folder))
+
+
 def _code(spark: SparkSession, folder: str, code: str) -> DataFrame:
     return fire.moisture_codes(fire_weather_inputs(spark, folder), [code]).select(*DAY, code)
 

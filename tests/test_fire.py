@@ -8,7 +8,7 @@ from datetime import date, timedelta
 import pyarrow as pa
 import pytest
 
-from stationwx.operators.fire import fire_weather_index
+from stationwx.operators.fire import fire_season_severity, fire_weather_index
 from stationwx.queries import fire
 from tests.brute_force import fire_indices, group
 from tests.compare import assert_same_rows, run_sql
@@ -59,3 +59,23 @@ def test_codes_from_observations(request, spark, query, tables):
     result = query(spark, folder)
     assert inputs
     assert_same_rows(result, day_by_day(inputs, result.columns))
+
+
+def test_a_fire_season_by_hand(spark):
+    # The year's end and the missing January 4 each end a spell.
+    levels = {0: 19.0, 1: 18.9999999, 2: 30.0, 3: 30.0000001, 4: 25.0, 6: 20.0, 7: 18.99}
+    days = [("A", date(2022, 12, 30) + timedelta(n), fwi) for n, fwi in levels.items()]
+    days.append(("B", date(2023, 5, 1), 0.0))
+    risk = spark.createDataFrame(days, "station string, local_date date, fwi double")
+    ratings = [0.0272 * fwi**1.77 for fwi in levels.values()]
+    assert sorted(map(tuple, fire_season_severity(risk).collect())) == [
+        ("A", 2022, 2, pytest.approx(sum(ratings[:2]) / 2), date(2022, 12, 30), 19.0, 2, 2),
+        ("A", 2023, 5, pytest.approx(sum(ratings[2:]) / 5), date(2023, 1, 1), 30.0, 4, 3),
+        ("B", 2023, 1, 0.0, date(2023, 5, 1), 0.0, 0, 0),
+    ]
+
+
+def test_every_rated_day_belongs_to_a_season(spark, sample_tables):
+    seasons = fire.fire_season_severity(spark, sample_tables).collect()
+    days = run_sql(fire.FIRE_WEATHER_INPUTS_SQL, sample_tables)
+    assert sum(season.rated_days for season in seasons) == days.num_rows

@@ -46,7 +46,7 @@ SQL = {
 # Tested in test_fire, test_network and test_quality, by their own laws.
 ELSEWHERE = {
     *("fine_fuel_moisture_code", "duff_moisture_code", "drought_code", "fire_weather_index"),
-    *("station_climate_clusters", "area_principal_components"),
+    *("fire_season_severity", "station_climate_clusters", "area_principal_components"),
     *("quality_stats_approx", "station_coverage_approx"),
 }
 
