@@ -82,32 +82,38 @@ def spike_readings(
     return checked.where("abs(jump) > max_jump").select(STATION, TIME, "measure", "reading", "jump")
 
 
-def clock_faults(df: DataFrame, ahead_minutes: int = 10, behind_days: int = 365) -> DataFrame:
-    """Per station and date of arrival, the rows whose time cannot be right.
+def clock_fault(ahead_minutes: int = 10, behind_days: int = 365) -> str:
+    """SQL for why a row's time cannot be right, or null.
 
-    ``fault`` is 'missing', 'ahead' if a reading arrived before it was taken, or 'reset' if it is so
-    old that the logger's clock must have started over.
+    That is 'missing', 'ahead' if a reading arrived before it was taken, or 'reset' if it is so old
+    that the logger's clock must have started over.
     """
     delay = f"unix_micros(received_at) - unix_micros({TIME})"
-    fault = f"""CASE
+    return f"""CASE
         WHEN {TIME} IS NULL THEN 'missing'
         WHEN {delay} < {-ahead_minutes * MINUTE}L THEN 'ahead'
         WHEN {delay} > {behind_days * DAY}L THEN 'reset'
     END"""
+
+
+def clock_faults(df: DataFrame, fault: str = clock_fault()) -> DataFrame:
+    """Per station, date of arrival and :func:`clock_fault`, the rows that have it."""
     rows = derive(df, {"received_date": day_bucket("received_at"), "fault": fault})
     keys = [STATION, "received_date", "fault"]
     return summarize(rows.where("fault IS NOT NULL"), keys, {"readings": "count(1)", **TIME_RANGE})
 
 
-def reporting_cadence(df: DataFrame) -> DataFrame:
+def reporting_cadence(df: DataFrame, fault: str = clock_fault()) -> DataFrame:
     """Each station's most common interval between readings, and how well it keeps to it.
 
     Fill limits count rows, so the interval says what they mean in minutes. ``complete_percent``
     compares the distinct times with those that the interval would give over the station's record.
+    Rows from a clock that was ahead or reset would stretch that record by years, so they are only
+    counted, as ``wrong_clock_rows``.
     """
-    times = df.where(f"{TIME} IS NOT NULL").selectExpr(
-        STATION, "obs_id", f"unix_micros({TIME}) AS now"
-    )
+    rows = derive(df, {"fault": fault})
+    times = rows.where("fault IS NULL").selectExpr(STATION, "obs_id", f"unix_micros({TIME}) AS now")
+    wrong = summarize(rows.where("fault != 'missing'"), [STATION], {"wrong": "count(1)"})
     series = ordered_groups(
         times, [STATION], ["now", "obs_id"], reach=1, offsets={"then": "lag(now)"}
     )
@@ -122,12 +128,13 @@ def reporting_cadence(df: DataFrame) -> DataFrame:
             "record": "sum(step * times)",
         },
     )
-    return stations.selectExpr(
+    return stations.join(wrong, STATION, "left").selectExpr(
         STATION,
         "intervals",
         f"usual / {MINUTE}L AS usual_minutes",
         f"{percent('kept', 'intervals')} AS regular_percent",
         f"{percent('intervals + 1', 'record DIV usual + 1')} AS complete_percent",
+        "coalesce(wrong, 0) AS wrong_clock_rows",
     )
 
 

@@ -76,9 +76,12 @@ FROM observations WHERE fault IS NOT NULL GROUP BY ALL
 """
 
 REPORTING_CADENCE_SQL = """
-WITH steps AS (
+WITH clocks AS (
+    SELECT *, epoch(datetime_utc) - epoch(received_at) BETWEEN -365 * 86400 AND 600 AS is_right
+    FROM observations
+), steps AS (
     SELECT station, t - lag(t) OVER (PARTITION BY station ORDER BY t) AS step
-    FROM (SELECT DISTINCT station, epoch_us(datetime_utc) AS t FROM observations)
+    FROM (SELECT DISTINCT station, epoch_us(datetime_utc) AS t FROM clocks WHERE is_right)
     QUALIFY step IS NOT NULL
 ), usual AS (
     SELECT station, step AS most_common FROM steps GROUP BY station, step
@@ -86,7 +89,9 @@ WITH steps AS (
 )
 SELECT station, count(*) AS intervals, most_common / 60e6 AS usual_minutes,
     100 * count(*) FILTER (step = most_common) / count(*) AS regular_percent,
-    100 * (count(*) + 1) / (sum(step) // most_common + 1) AS complete_percent
+    100 * (count(*) + 1) / (sum(step) // most_common + 1) AS complete_percent,
+    (SELECT count(*) FROM clocks WHERE clocks.station = steps.station AND NOT is_right)
+        AS wrong_clock_rows
 FROM steps JOIN usual USING (station) GROUP BY station, most_common
 """
 
