@@ -14,9 +14,8 @@ from stationwx.sources.workspace import materialize
 
 Centers = list[tuple[float, ...]]
 
-# Centers that move less than this differ only by the rounding of their sums.
-_SETTLED = 1e-11
-_MAX_PASSES = 1000
+# Once no center moves further than this, no point is nearer to another one by twice as much.
+_SETTLED = 4e-7
 
 
 def kmeans(df: DataFrame, centers_as: Mapping[str, str], k: int, tiebreak: str) -> DataFrame:
@@ -33,11 +32,11 @@ def kmeans(df: DataFrame, centers_as: Mapping[str, str], k: int, tiebreak: str)
     features = list(centers_as)
     points = materialize(df)
     centers = sorted(map(tuple, points.select(*features).distinct().limit(k + 1).collect()))
+    means = centers = centers or [(0.0,) * len(features)]
     if len(centers) > k:
-        centers = _settle(points, features, _equal_runs(points, features, k, tiebreak))
-    centers = centers or [(0.0,) * len(features)]
+        centers, means = _settle(points, features, _equal_runs(points, features, k, tiebreak))
     coordinates = {
-        name: f"array({', '.join(double(center[i]) for center in centers)})[cluster_no]"
+        name: f"array({', '.join(double(center[i]) for center in means)})[cluster_no]"
         for i, name in enumerate(centers_as.values())
     }
     return derive(derive(points, {"cluster_no": _nearest(features, centers)}), coordinates)
@@ -51,16 +50,23 @@ def _equal_runs(points: DataFrame, features: list[str], k: int, tiebreak: str) -
     return _means(ranked, features, run)
 
 
-def _settle(points: DataFrame, features: list[str], centers: Centers) -> Centers:
-    for _ in range(_MAX_PASSES):
+def _settle(points: DataFrame, features: list[str], centers: Centers) -> tuple[Centers, Centers]:
+    """The centers that divide the points, and the means of those clusters.
+
+    Every pass lowers the sum of squared distances, so no division comes twice and the loop ends.
+    """
+    while True:
         means = _means(points, features, _nearest(features, centers))
-        if len(means) == len(centers) and max(map(math.dist, means, centers)) <= _SETTLED:
-            return centers
+        # The rounding of very large sums alone may move a center by more.
+        noise = 1e-12 * max(abs(coordinate) for center in centers for coordinate in center)
+        if len(means) == len(centers) and max(map(math.dist, means, centers)) <= _SETTLED + noise:
+            return centers, means
         while len(means) < len(centers):
             farthest = f"max(struct(array_min({_distances(features, means)}), {idents(features)}))"
             means.append(tuple(points.selectExpr(farthest).first()[0][1:]))
         centers = sorted(means)
-    raise RuntimeError(f"The clusters did not settle in {_MAX_PASSES} passes")
+        if not all(math.isfinite(coordinate) for center in centers for coordinate in center):
+            raise ValueError("Only finite points can be clustered")
 
 
 def _means(points: DataFrame, features: Sequence[str], cluster: str) -> Centers:

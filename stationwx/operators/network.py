@@ -134,9 +134,9 @@ def climate_clusters(scores: DataFrame, k: int = 3) -> DataFrame:
 def area_principal_components(df: DataFrame, stations: DataFrame) -> DataFrame:
     """The eigenvalues of each area's temperature covariance, over hours that all members have.
 
-    Spark sums the products; only the finished matrix goes to one task. Products of stations and
-    products of hours have the same non-zero eigenvalues, so the smaller of the two is taken, and
-    its side never exceeds the number of hours however many stations an area has.
+    Spark sums the products; only the finished matrix goes to one task, as packed rows. Products of
+    stations and products of hours have the same non-zero eigenvalues, so the smaller of the two is
+    taken, and its side never exceeds the number of hours however many stations an area has.
     """
     known = area_hours(df, stations).where("temperature IS NOT NULL")
     counted = derive(known, {"hours": "count(1) OVER (PARTITION BY station_id)"})
@@ -165,7 +165,9 @@ def area_principal_components(df: DataFrame, stations: DataFrame) -> DataFrame:
     matrix = pair_statistics(
         derive(centered, axes), area, {"entry": "sum(a * b) / (complete_hours - 1)"}, with_self=True
     )
-    spectra = matrix.groupBy(*area).applyInArrow(
+    upper_row = {"entries": "sort_array(collect_list(struct(member_b, entry))).entry"}
+    rows = summarize(matrix, [*area, "member_a"], upper_row)
+    spectra = rows.groupBy(*area).applyInArrow(
         _eigenvalues, f"{' bigint, '.join(area)} bigint, eigenvalues array<double>, total double"
     )
     components = derive(spectra, {"component": "explode(sequence(1, int(station_count)))"})
@@ -237,14 +239,13 @@ def _compare(hours: DataFrame, measures: Sequence[str], statistics: dict[str, st
     )
 
 
-def _eigenvalues(entries: pa.Table) -> pa.Table:
+def _eigenvalues(rows: pa.Table) -> pa.Table:
     """One row with a symmetric matrix's eigenvalues, largest first, from its upper half."""
-    rows, columns = entries["member_a"].to_numpy(), entries["member_b"].to_numpy()
-    members = np.unique(rows)
-    matrix = np.zeros((len(members), len(members)))
-    matrix[members.searchsorted(rows), members.searchsorted(columns)] = entries["entry"].to_numpy()
+    matrix = np.zeros((rows.num_rows, rows.num_rows))
+    for i, entries in enumerate(rows.sort_by("member_a")["entries"]):
+        matrix[i, i:] = entries.values.to_numpy()
     values = np.linalg.eigvalsh(matrix, UPLO="U")[::-1].clip(min=0)
-    area = entries.drop_columns(["member_a", "member_b", "entry"]).take([0])
+    area = rows.drop_columns(["member_a", "entries"]).take([0])
     return area.append_column("eigenvalues", pa.array([values])).append_column(
         "total", pa.array([values.sum()])
     )
