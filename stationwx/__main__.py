@@ -5,15 +5,20 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
+from datetime import datetime
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationwx.config import FillRules
-from stationwx.operators.rollup import HourWindow
-from stationwx.plans.full_run import RunOptions, full_pipeline
+from stationwx.config import ARCHIVE_START, FillRules, HourWindow, RunOptions
+from stationwx.plans.full_run import full_pipeline
+from stationwx.plans.ingest import publish
 from stationwx.plans.light_run import light_pipeline
+from stationwx.plans.refresh import RefreshedRun
 from stationwx.session import session_builder
+from stationwx.sources.archive import read_fetches
+from stationwx.sources.archive_store import ArchiveStore
 from stationwx.sources.file_tree import watch_file_tree
 from stationwx.sources.tables import SCHEMAS
 from stationwx.streaming.feed import watch_deliveries
@@ -47,23 +52,34 @@ def _parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(required=True)
     full = jobs.add_parser("full", help="clean, fill gaps, and write all tables and reports")
     light = jobs.add_parser("light", help="unite the files and remove duplicates, changing no cell")
+    refresh = jobs.add_parser("refresh", help="keep the tables of 'full' current, run by run")
+    backfill = jobs.add_parser("backfill", help="extend the archive store of 'full' into the past")
     stream = jobs.add_parser("stream", help="keep a stored table current as files arrive")
-    for job in (full, light):
-        job.add_argument("exports", help="folder with one folder of CSV files per station")
-        job.add_argument("output", help="folder for the job's tables")
-        job.add_argument("--archive", help="folder of monthly archive downloads; needs --stations")
-    for job, run in ((full, _full), (light, _light), (stream, _stream)):
+    runs = {full: _full, light: _light, refresh: _refresh, backfill: _backfill, stream: _stream}
+    for job, run in runs.items():
         job.add_argument("--stations", help="the register, as Parquet or a .csv file with a header")
         job.set_defaults(run=run)
 
-    full.add_argument("--hour-window", choices=get_args(HourWindow), default="first_half")
-    full.add_argument("--flags", choices=("attempted", "filled"), default="attempted")
-    full.add_argument("--deduplicate", action="store_true", help="remove repeated rows first")
-    full.add_argument("--coalesce", action="store_true", help="let a second sensor cover the first")
-    full.add_argument("--local-times", action="store_true", help="use the stations' time zones")
-    full.add_argument("--fill-stats", action="store_true", help="also count each tier's fills")
-    full.add_argument("--fire-risk", action="store_true", help="also write the daily fire risk")
-    light.add_argument("--coalesce", action="store_true", help="read all spellings of a header")
+    def switch(name: str, meaning: str, *takers: argparse.ArgumentParser) -> None:
+        for taker in takers:
+            taker.add_argument(name, action="store_true", help=meaning)
+
+    backfill.add_argument("archive", help="folder of monthly archive downloads")
+    for job in (full, light, refresh):
+        job.add_argument("exports", help="folder with one folder of CSV files per station")
+        job.add_argument("--archive", help="folder of monthly archive downloads; needs --stations")
+    for job in (full, light, refresh, backfill):
+        job.add_argument("output", help="folder for the job's tables")
+        job.add_argument("--archive-start", type=_month, default=ARCHIVE_START, metavar="YYYY-MM")
+    for job in (full, refresh):
+        job.add_argument("--hour-window", choices=get_args(HourWindow), default="first_half")
+        job.add_argument("--flags", choices=("attempted", "filled"), default=FillRules.flags)
+    readers = (full, light, refresh, stream)
+    switch("--coalesce", "let a second column of the same name cover for the first", *readers)
+    switch("--discover-times", "find date and time columns by name, in more formats", *readers)
+    switch("--deduplicate", "remove repeated rows first", full, refresh)
+    switch("--local-times", "use the stations' time zones", full, refresh)
+    switch("--fire-risk", "also write the daily fire risk", full)
     stream.add_argument("kind", choices=STREAMS)
     stream.add_argument("inbox", help="folder of Parquet observations, or of CSV for 'exports'")
     stream.add_argument("output", help="folder for the job's tables and progress")
@@ -73,33 +89,48 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _month(text: str) -> tuple[int, int]:
+    month = datetime.strptime(text, "%Y-%m")
+    return month.year, month.month
+
+
+def _choices(options: argparse.Namespace) -> RunOptions:
+    given = {f.name: getattr(options, f.name) for f in fields(RunOptions) if f.name in options}
+    flags = getattr(options, "flags", FillRules.flags)
+    return RunOptions(**given, fill_rules=FillRules(flags=flags))
+
+
 def _full(spark: SparkSession, options: argparse.Namespace) -> None:
-    choices = RunOptions(
-        fill_rules=FillRules(flags=options.flags),
-        hour_window=options.hour_window,
-        deduplicate=options.deduplicate,
-        coalesce=options.coalesce,
-        local_times=options.local_times,
-    )
-    stations = _register(spark, options)
-    run = full_pipeline(spark, options.exports, options.archive, options.output, stations, choices)
-    if options.fill_stats:
-        run.write_fill_stats()
+    folders = (options.exports, options.archive, options.output)
+    run = full_pipeline(spark, *folders, _register(spark, options), _choices(options))
     if options.fire_risk:
         run.write_fire_risk()
 
 
 def _light(spark: SparkSession, options: argparse.Namespace) -> None:
     folders = (options.exports, options.archive, options.output)
-    light_pipeline(spark, *folders, _register(spark, options), coalesce=options.coalesce)
+    light_pipeline(spark, *folders, _register(spark, options), _choices(options))
+
+
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    job = RefreshedRun(spark, options.output, _choices(options))
+    job.refresh(options.exports, options.archive, _register(spark, options))
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    fetches, stations = read_fetches(spark, options.archive), _register(spark, options)
+    store = ArchiveStore(spark, f"{options.output}/archive_store")
+    account = store.backfill(fetches, stations, options.archive_start)
+    publish(account, options.output, "archive_account")
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    needs = [_register(spark, options)] if options.kind == "alerts" else []
-    job = STREAMS[options.kind](spark, options.output, *needs)
     if options.kind == "exports":
+        job = ExportIngest(spark, options.output, _choices(options))
         feed = watch_file_tree(spark, options.inbox)
     else:
+        needs = [_register(spark, options)] if options.kind == "alerts" else []
+        job = STREAMS[options.kind](spark, options.output, *needs)
         feed = watch_deliveries(spark, options.inbox, SCHEMAS["observations"])
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     job.start(feed, **trigger).awaitTermination()

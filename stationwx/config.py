@@ -41,6 +41,8 @@ TIME_TEXT_HEADERS = {
 # Year and month at which the weather service's archive starts to be of interest.
 ARCHIVE_START = (2022, 1)
 
+HourWindow = Literal["first_half", "full", "centered"]
+
 # Lower-cased header spellings, and the canonical header that each stands for.
 HEADER_ALIASES = {
     "temp": "Temperature",
@@ -57,6 +59,18 @@ HEADER_ALIASES = {
     "gust speed": "Wind Gust Speed",
 }
 
+# Units that headers state, in lower case, and their other spellings.
+UNITS = "c,f,km/h,m/s,mph,knots,mm,cm,m,in,ft,deg,10s deg,%,kpa,hpa".split(",")
+UNIT_ALIASES = {
+    "°c": "c",
+    "°f": "f",
+    "kmh": "km/h",
+    "kph": "km/h",
+    "ms": "m/s",
+    "°": "deg",
+    "mbar": "hpa",
+}
+
 # Words that mark a column as logger housekeeping.
 JUNK_WORDS = ("serial", "battery")
 
@@ -151,6 +165,33 @@ class FillRules:
         return self.interpolate_rows + max(self.forward_rows, self.backward_rows)
 
 
+@dataclass(frozen=True)
+class RunOptions:
+    """Choices for the jobs that read raw files. The light job heeds the first four.
+
+    Attributes:
+        coalesce: Let a second column with the same name cover for the first.
+        discover_times: Take any columns with 'date' and 'time' in their names, and also read AM and
+            PM, two-digit years, fractions of seconds and dates alone.
+        archive_start: The first year and month to take from the archive.
+        hour_window: Which readings count toward an hour.
+        deduplicate: Remove repeated rows before filling, so that overlapping exports do not
+            double the rain.
+        local_times: Read a date and time without an offset on the station's own clock.
+        other_measures: Keep the measures beyond the core ones.
+    """
+
+    header_rules: HeaderRules = HeaderRules()
+    coalesce: bool = False
+    discover_times: bool = False
+    archive_start: tuple[int, int] = ARCHIVE_START
+    fill_rules: FillRules = FillRules()
+    hour_window: HourWindow = "first_half"
+    deduplicate: bool = False
+    local_times: bool = False
+    other_measures: bool = True
+
+
 def flag_of(measure: str) -> str:
     """Name of the column that says where a measure's values came from."""
     return measure + FLAG_SUFFIX

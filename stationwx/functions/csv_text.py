@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from stationwx.config import STATION, TIME_HEADER, HeaderRules
+from stationwx.config import STATION, TIME_HEADER, UNIT_ALIASES, UNITS, HeaderRules
 from stationwx.functions.numeric import to_number
 from stationwx.functions.quoting import any_of, string
 
@@ -67,6 +67,14 @@ def short_name(header: str) -> str:
     return f"if({header} IN {_KEY_HEADERS}, {header}, {stem})"
 
 
+def stated_unit(header: str) -> str:
+    """The last known unit among what follows a header's name, in its usual spelling; else null."""
+    spellings = {unit: unit for unit in UNITS} | UNIT_ALIASES
+    units = f"map({', '.join(f'{string(s)}, {string(unit)}' for s, unit in spellings.items())})"
+    known = f"(piece, i) -> if(i > 0, try_element_at({units}, trim(lower(piece))), NULL)"
+    return f"try_element_at(array_compact(transform(split({header}, '[(),_]'), {known})), -1)"
+
+
 def title_case(text: str) -> str:
     """Start every run of letters in upper case; ``initcap`` does so only after spaces."""
     runs = f"regexp_extract_all({text}, {string(_LETTER_RUNS)}, 0)"

@@ -18,6 +18,18 @@ _TIMESTAMP = (
     r"|.*)\z"
 )
 
+# Rewrites of further spellings of dates. Two-digit years run from 1969 to 2068.
+_LOOSE_DATES = {
+    r"^(\d{4})/(\d{2})/(\d{2})": "$1-$2-$3",
+    r"^(\d{1,2}/\d{1,2})/(69|[7-9]\d)(?!\d)": "$1/19$2",
+    r"^(\d{1,2}/\d{1,2})/(\d{2})(?!\d)": "$1/20$2",
+    r"^[\d/-]+\z": "$0 0:00",
+}
+_LOOSE_CLOCK = (
+    r"^([\d/-]+[ T])(\d{1,2})(:\d{2})(?:(:\d{2})(?:\.(\d{1,9}))?)?(?: ?([AaPp])[Mm])?"
+    rf"( ?(?:Z|{_OFFSET}))?\z"
+)
+
 
 def parse_utc(text: str) -> str:
     """The instant that a text names, or null.
@@ -30,6 +42,27 @@ def parse_utc(text: str) -> str:
     return f"try_cast(replace({iso}, ': ', ':00 ') AS TIMESTAMP_LTZ)"
 
 
+def with_usual_date(text: str) -> str:
+    """A time text with YYYY/MM/DD or M/D/YY respelt, and midnight added to a date alone."""
+    for pattern, usual in _LOOSE_DATES.items():
+        text = f"regexp_replace({text}, {string(pattern)}, {string(usual)})"
+    return text
+
+
+def parse_loose_utc(text: str) -> str:
+    """:func:`parse_utc`, also reading AM or PM and a fraction of a second, cut to microseconds."""
+    clock = string(_LOOSE_CLOCK)
+    hour, fraction, half = (f"regexp_extract({text}, {clock}, {group})" for group in (2, 5, 6))
+    hour = f"try_cast({hour} AS INT)"
+    hours_off = f"""CASE
+        WHEN {half} = '' THEN 0
+        WHEN {hour} BETWEEN 1 AND 12 THEN if(upper({half}) = 'P', 12, 0) - if({hour} = 12, 12, 0)
+    END"""
+    plain = parse_utc(f"regexp_replace({text}, {clock}, '$1$2$3$4$7')")
+    micros = f"unix_micros({plain}) + {hours_off} * {HOUR}L + int(rpad({fraction}, 6, '0'))"
+    return f"timestamp_micros({micros})"
+
+
 def combine_date_time(date: str, time: str) -> str:
     """The instant named by a date cell and a time cell together; null if either is."""
     return parse_utc(f"concat(trim({date}), ' ', trim({time}))")

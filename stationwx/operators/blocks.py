@@ -51,11 +51,13 @@ class OrderedGroups:
         rows: The input and rows borrowed from other blocks, with ``_position``.
         partition: SQL for the columns to partition windows by.
         window: SQL for that partitioning with the rows' order.
+        totals: The tallies that were asked for.
     """
 
     rows: DataFrame
     partition: str
     window: str
+    totals: Mapping[str, int]
 
 
 def own_rows(df: DataFrame) -> DataFrame:
@@ -72,6 +74,7 @@ def ordered_groups(
     anchors: Sequence[str] = (),
     sums: Mapping[str, str] | None = None,
     offsets: Mapping[str, str] | None = None,
+    tallies: Mapping[str, str] | None = None,
 ) -> OrderedGroups:
     """Prepare groups for windows that look at nearby rows and at the nearest rows of some kind.
 
@@ -86,15 +89,16 @@ def ordered_groups(
             it, however far away.
         sums: Additive aggregates, such as counts, added to each row for its whole group.
         offsets: Calls of ``lag`` or ``lead`` to add, which cost no further pass over the rows here.
+        tallies: Counts to take over the whole table, in the pass that measures the groups.
     """
-    cut = _Cut(df, keys, order, sums or {})
+    cut = _Cut(df, keys, order, sums or {}, tallies or {})
     rows = derive(cut.rows, {"_borrowed": "false"})
     if cut.large is not None and (reach or anchors):
         rows = rows.unionByName(_borrowed_rows(cut, reach, anchors))
     calls = {"_position": "row_number()", **(offsets or {})}
     windows = {name: f"{call} OVER ({cut.window})" for name, call in calls.items()}
     rows = cut.with_group_sums(derive(rows, {**windows, **cut.block_sums()}))
-    return OrderedGroups(rows, cut.partition, cut.window)
+    return OrderedGroups(rows, cut.partition, cut.window, cut.totals)
 
 
 def running_total(
@@ -105,7 +109,7 @@ def running_total(
     ``weight`` is a whole-number expression that is never null. The other arguments are those of
     :func:`ordered_groups`.
     """
-    cut = _Cut(df, keys, order, {"group_total": f"sum({weight})"})
+    cut = _Cut(df, keys, order, {"group_total": f"sum({weight})"}, {})
     within_block = f"sum({weight}) OVER ({cut.window} {SO_FAR})"
     rows = cut.with_group_sums(
         derive(cut.rows, {"running_total": within_block, **cut.block_sums()})
@@ -124,13 +128,19 @@ class _Cut:
     """A table whose large groups, if it has any, are divided by a column ``_block``."""
 
     def __init__(
-        self, df: DataFrame, keys: Sequence[str], order: Sequence[str], sums: Mapping[str, str]
+        self,
+        df: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        sums: Mapping[str, str],
+        tallies: Mapping[str, str],
     ):
         self.df, self.keys, self.order, self.sums = df, list(keys), list(order), sums
         sizes, overall = materialize_counting(
-            summarize(df, keys, {"_size": "count(1)", **sums}),
-            {"total": "sum(_size)", "largest": "max(_size)"},
+            summarize(df, keys, {"_size": "count(1)", **sums, **tallies}),
+            {"total": "sum(_size)", "largest": "max(_size)", **{n: f"sum({n})" for n in tallies}},
         )
+        self.totals = {name: overall[name] for name in tallies}
         share = even_share(df.sparkSession, overall["total"])
 
         self.whole_group = f"PARTITION BY {idents(keys)} ORDER BY {idents(order)}"

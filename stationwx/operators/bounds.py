@@ -31,8 +31,13 @@ def apply_bounds(
 
 
 def out_of_bounds_counts(df: DataFrame, bounds: Mapping[str, Bound] = BOUNDS) -> DataFrame:
-    """One row that counts the impossible values of each bounded measure."""
-    return summarize(df, [], {m: f"count_if({v})" for m, v in _violations(df, bounds).items()})
+    """One row that counts the impossible values of each bounded measure.
+
+    The conditions reach the scan, which skips the row groups and pages that hold no such value.
+    """
+    violations = _violations(df, bounds)
+    offenders = df.where(any_of(violations.values()))
+    return summarize(offenders, [], {m: f"count_if({v})" for m, v in violations.items()})
 
 
 def out_of_bounds_readings(

@@ -6,11 +6,11 @@ fields as arrays, so their plans do not grow with the number of layouts.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from stationwx.config import MEASURE_HEADERS, STATION, HeaderRules
+from stationwx.config import MEASURE_HEADERS, STATION, TIME_TEXT_HEADERS, HeaderRules
 from stationwx.functions.csv_text import (
     canonical_name,
     contains_any,
@@ -18,9 +18,10 @@ from stationwx.functions.csv_text import (
     first_filled,
     short_name,
     split_fields,
+    stated_unit,
 )
 from stationwx.functions.numeric import comparable_text, to_numbers
-from stationwx.functions.quoting import strings
+from stationwx.functions.quoting import string, strings
 from stationwx.operators.blocks import ordered_groups, own_rows
 from stationwx.operators.columns import derive, derive_once, stack, summarize
 from stationwx.operators.lookup import join_lookup
@@ -49,6 +50,36 @@ def canonicalize_headers(df: DataFrame, rules: HeaderRules = HeaderRules()) -> D
     return derive_once(named, {"names": f"zip_with(short_names, canonical_names, {unless_junk})"})
 
 
+def without_own_station(named: DataFrame, names: str) -> DataFrame:
+    """Null a file's own ``station`` column among its names, since its folder names the station."""
+    others = f"zip_with(headers, {names}, (h, name) -> if(h = {string(STATION)}, NULL, name))"
+    return derive(derive_once(named, {"_others": others}), {names: "_others"}).drop("_others")
+
+
+def find_time_columns(named: DataFrame, discover: bool = False) -> DataFrame:
+    """Add ``time_names``, under which a file has what ``TIME_TEXT_HEADERS`` describes.
+
+    Args:
+        discover: For the date and the time, take the leftmost of the ``names`` that contain these
+            words, or null. The two may be one column.
+    """
+    usual = list(TIME_TEXT_HEADERS.values())
+    if not discover:
+        return derive(named, {"time_names": strings(usual)})
+    candidates = f"array_except(names, {strings(usual[:2])})"
+    found = (f"get(filter({candidates}, n -> {contains_any('n', [w])}), 0)" for w in usual[2:])
+    time_names = f"concat({strings(usual[:2])}, array({', '.join(found)}))"
+    return derive_once(named, {"time_names": time_names})
+
+
+def reading_names(names: str) -> str:
+    """SQL for an array of names in which those that the UTC time replaces are null."""
+    is_pair = "time_names[2] IS NOT NULL AND time_names[3] IS NOT NULL"
+    is_usual = f"array_contains({strings(TIME_TEXT_HEADERS.values())}, n)"
+    is_time = f"{is_usual} OR ({is_pair} AND array_contains(time_names, n))"
+    return f"transform({names}, n -> if({is_time}, NULL, n))"
+
+
 def header_fields(named: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per field of :func:`canonicalize_headers`, with its names and its fate.
 
@@ -77,7 +108,7 @@ def coalesce_duplicate_columns(
 
     ``rescued`` counts the measures for which a second sensor covered for the first.
     """
-    lines = read_cells(named, "names", keep, choose=to_numbers, sensors=measures.values())
+    lines = read_cells(named, "names", keep, to_numbers, sensors=strings(measures.values()))
     is_rescued = "get(numbers, 0) IS NULL AND array_max(numbers) IS NOT NULL"
     merged = {
         "leftmost": f"transform(sensors, numbers -> {first_filled('numbers')})",
@@ -87,23 +118,21 @@ def coalesce_duplicate_columns(
     return rows.select(*keep, "line_no", *measures, "rescued")
 
 
-def discard_constant_fields(
-    named: DataFrame, source: str, protected: Iterable[str], choose: Choice = None
-) -> DataFrame:
+def discard_constant_fields(named: DataFrame, source: str, choose: Choice = None) -> DataFrame:
     """Null in ``names`` the fields that never vary within their source, as a stuck sensor's would.
 
     Numbers compare by value and other cells as exact text. Each part is checked on its own, which
     usually takes only its first two different cells, and then a source's parts are compared.
 
     Args:
-        named: :func:`canonicalize_headers` of parts.
-        protected: Names that stay whether they vary or not.
+        named: :func:`find_time_columns` of parts. Those columns stay whether they vary or not.
         choose: How fields that share a name will be read.
     """
-    stays = f"array_contains({strings(protected)}, name) OR array_contains(_varying, name)"
+    readings = reading_names("names")
+    stays = "(name, reading) -> if(reading IS NULL OR array_contains(_varying, name), name, NULL)"
     varying = materialize(_varying_names(named, source, choose))
     checked = join_lookup(named, varying, [source, "part_no"])
-    checked = derive_once(checked, {"_names": f"transform(names, name -> if({stays}, name, NULL))"})
+    checked = derive_once(checked, {"_names": f"zip_with(names, {readings}, {stays})"})
     return checked.drop("names", "_varying").withColumnRenamed("_names", "names")
 
 
@@ -131,6 +160,30 @@ def header_drift(named: DataFrame) -> DataFrame:
     )
 
 
+def unit_mismatch(named: DataFrame) -> DataFrame:
+    """The units of each measure whose headers state more than one within a station.
+
+    Shortening a header discards its unit, so such readings would be mixed without a trace.
+
+    Args:
+        named: :func:`canonicalize_headers` of sheets or parts that have a ``source``.
+    """
+    as_written = derive_once(named, {"written": split_fields("header_line")})
+    fields = header_fields(as_written, ["source", STATION, "written[field_no] AS written"])
+    stated = derive_once(fields.where("fate != 'junk'"), {"unit": stated_unit("written")})
+    keys = [STATION, "canonical_name", "unit"]
+    uses = summarize(
+        stated.where("unit IS NOT NULL"), [*keys, "source"], {"is_kept": "bool_or(fate = 'kept')"}
+    )
+    report = {
+        "source_count": "count(1)",
+        "kept_source_count": "count_if(is_kept)",
+        "first_source": "min(source)",
+        "_units": f"count(1) OVER (PARTITION BY {STATION}, canonical_name)",
+    }
+    return summarize(uses, keys, report).where("_units > 1").drop("_units")
+
+
 def _varying_names(named: DataFrame, source: str, choose: Choice) -> DataFrame:
     """A source's varying names, repeated for each of its parts so that no join key is frequent."""
     slot, cell = locate_cell("names", choose)

@@ -10,13 +10,13 @@ anchor an interpolation, though; :func:`impute_screened` removes outliers before
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from stationwx.config import MEASURES, SLOW_MEASURES, STATION, TIME, Bound, FillRules, flag_of
-from stationwx.functions.numeric import percent
+from stationwx.config import MEASURES, SLOW_MEASURES, STATION, TIME, FillRules, flag_of
+from stationwx.functions.numeric import TIE_TOLERANCE, percent
 from stationwx.functions.quoting import ident, string
 from stationwx.functions.weather import bounded, out_of_bounds
 from stationwx.operators.bounds import apply_bounds
@@ -33,21 +33,34 @@ from stationwx.operators.series import (
 )
 from stationwx.sources.workspace import materialize
 
+ALL_MEASURES = "ALL_MEASURES"
+
+_TIER_COUNTS = {tier: f"tier{tier}_imputed" for tier in (1, 2, 3)}
+
 
 def impute_tiered(
     df: DataFrame,
     measures: Sequence[str] = MEASURES,
     rules: FillRules = FillRules(),
     tiebreak: Sequence[str] = DEFAULT_TIEBREAK,
+    traced: bool = False,
 ) -> DataFrame:
     """Fill and bound the measures, and add ``<measure>_imputed`` for each.
 
     Flags are 0 for an original value and otherwise name a tier; see ``FillRules.flags``.
+
+    Args:
+        traced: Also add what :func:`fill_counts` needs: ``<measure>_origin``, which is 0, the tier
+            that really filled the cell, or null, and whether it was ``<measure>_impossible``.
     """
     rows, steps = _run_tiers(df, measures, rules, tiebreak)
     values = {measure: step.final for measure, step in steps.items()}
-    flags = {flag_of(measure): _flag(measure, step, rules) for measure, step in steps.items()}
-    return derive(rows, {**values, **flags}).select(*map(ident, [*df.columns, *flags]))
+    added = {flag_of(measure): _flag(measure, step, rules) for measure, step in steps.items()}
+    for measure, step in steps.items() if traced else ():
+        tier = f"if({step.tier} = 3 AND {step.estimate} IS NULL, NULL, {step.tier})"
+        added[f"{measure}_origin"] = f"nvl2({step.original}, 0, {tier})"
+        added[f"{measure}_impossible"] = step.impossible
+    return derive(rows, {**values, **added}).select(*map(ident, [*df.columns, *added]))
 
 
 def impute_screened(
@@ -87,39 +100,65 @@ def imputation_stats(
     tiebreak: Sequence[str] = DEFAULT_TIEBREAK,
 ) -> DataFrame:
     """For each measure that has gaps, how many cells each tier really fills and how many remain."""
-    rows, steps = _run_tiers(df, measures, rules, tiebreak)
-    cells = [
-        {
-            "measure": string(measure),
-            "was_missing": f"{step.original} IS NULL",
-            "tier": f"if({step.tier} = 3 AND {step.estimate} IS NULL, NULL, {step.tier})",
-            "is_missing": f"{step.final} IS NULL",
+    traced = impute_tiered(df, measures, rules, tiebreak, traced=True)
+    counts = fill_counts(traced, {measure: measure for measure in measures})
+    return _per_measure(counts, rules).drop("out_of_bounds")
+
+
+def fill_counts(traced: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+    """Per station and ``measure``: its ``cells``, how many ``were`` and ``are`` missing, and why.
+
+    Args:
+        measures: The columns, with the names to report them under.
+    """
+    counts, cells = {"cells": "count(1)"}, []
+    for i, (measure, name) in enumerate(measures.items()):
+        origin = ident(f"{measure}_origin")
+        own = {
+            "were": f"count_if({origin} IS DISTINCT FROM 0)",
+            "are": f"count(1) - count({ident(measure)})",
+            **{column: f"count_if({origin} = {tier})" for tier, column in _TIER_COUNTS.items()},
+            "out_of_bounds": f"count_if({ident(f'{measure}_impossible')})",
         }
-        for measure, step in steps.items()
-    ]
-    tiers = {f"tier{tier}_imputed": f"count_if(tier = {tier})" for tier in (1, 2, 3)}
-    per_station = summarize(
-        stack(rows, [STATION], cells),
-        [STATION, "measure"],
-        {
-            "cells": "count(1)",
-            "were": "count_if(was_missing)",
-            "are": "count_if(is_missing)",
-            **tiers,
-        },
-    )
+        counts |= {f"{column}_{i}": sql for column, sql in own.items()}
+        cells.append({"measure": string(name), **{column: f"{column}_{i}" for column in own}})
+    return stack(summarize(traced, [STATION], counts), [STATION, "cells"], cells)
+
+
+def fill_report(counts: DataFrame, rules: FillRules = FillRules()) -> DataFrame:
+    """:func:`fill_counts` for each measure that had gaps, and summed over those measures."""
+    measures = _per_measure(counts, rules)
+    not_summed = ("measure", "original_pct", "final_pct", "imputation_rate", "stations_skipped")
+    sums = {c: f"coalesce(sum({c}), 0)" for c in measures.columns if c not in not_summed}
+    labels = {
+        "measure": string(ALL_MEASURES),
+        "is_total": "true",
+        "imputation_rate": percent("total_imputed", "original_missing"),
+    }
+    labelled = measures.selectExpr("measure", "false AS is_total", *measures.columns[1:])
+    total = derive(summarize(measures, [], sums), labels)
+    return labelled.unionByName(total, allowMissingColumns=True)
+
+
+def skipped_stations(counts: DataFrame, rules: FillRules = FillRules()) -> DataFrame:
+    """For each measure of :func:`fill_counts`, the stations that miss too much to be filled."""
+    skipped = counts.where(f"NOT {passes_gate('were', 'cells', rules.max_missing_percent)}")
+    return skipped.selectExpr("measure", STATION, f"{percent('were', 'cells')} AS missing_percent")
+
+
+def _per_measure(counts: DataFrame, rules: FillRules) -> DataFrame:
     eligible = passes_gate("were", "cells", rules.max_missing_percent)
     report = {
         "original_missing": "sum(were)",
         "original_pct": percent("sum(were)", "sum(cells)"),
-        **{name: f"sum({name})" for name in tiers},
+        **{name: f"sum({name})" for name in (*_TIER_COUNTS.values(), "out_of_bounds")},
         "total_imputed": "sum(were - are)",
         "final_missing": "sum(are)",
         "final_pct": percent("sum(are)", "sum(cells)"),
         "imputation_rate": percent("sum(were - are)", "sum(were)"),
         "stations_skipped": f"count_if(NOT {eligible})",
     }
-    return summarize(per_station, ["measure"], report).where("original_missing > 0")
+    return summarize(counts, ["measure"], report).where("original_missing > 0")
 
 
 def imputation_summary(stats: DataFrame) -> DataFrame:
@@ -141,6 +180,7 @@ class _Steps:
     Attributes:
         tier: 1 or 2 if that tier filled the cell, 3 if it is open to an estimate, else null.
         carried: The value after tier 2.
+        impossible: Whether a bound removed or clipped it by more than a rounding error.
     """
 
     original: str
@@ -148,14 +188,23 @@ class _Steps:
     carried: str
     estimate: str
     final: str
+    impossible: str
 
 
 def _run_tiers(
     df: DataFrame, measures: Sequence[str], rules: FillRules, tiebreak: Sequence[str]
 ) -> tuple[DataFrame, dict[str, _Steps]]:
+    bounds = {measure: bound for measure, bound in rules.bounds.items() if measure in measures}
     gaps = Gaps(
-        df, measures, tiebreak, reach=rules.reach, max_missing_percent=rules.max_missing_percent
+        df,
+        measures,
+        tiebreak,
+        reach=rules.reach,
+        max_missing_percent=rules.max_missing_percent,
+        watched=list(bounds),
     )
+    if rules.skip_complete:
+        bounds = {measure: bound for measure, bound in bounds.items() if measure in gaps.incomplete}
     tier = f"""CASE
         WHEN _tier1 IS NOT NULL THEN 1
         WHEN _tier2 IS NOT NULL THEN 2
@@ -163,11 +212,8 @@ def _run_tiers(
     END"""
     rows = gaps.attach(_first_two_tiers(gaps, rules), "_tier2", tier)
 
-    bounds = _bounds_in_force(df, measures, rules)
-    steps = {
-        m: _Steps(ident(m), f"_tier_{i}", f"_carried_{i}", f"_estimate_{i}", f"_final_{i}")
-        for i, m in enumerate(measures)
-    }
+    stages = ("tier", "carried", "estimate", "final", "impossible")
+    steps = {m: _Steps(ident(m), *(f"_{s}_{i}" for s in stages)) for i, m in enumerate(measures)}
 
     def within_bounds(measure: str, value: str) -> str:
         return bounded(value, bounds[measure]) if measure in bounds else value
@@ -178,7 +224,11 @@ def _run_tiers(
         carried[step.tier] = f"{gaps.fill_of(measure)}.tier"
         carried[step.carried] = f"coalesce({step.original}, {gaps.fill_of(measure)}.value)"
         estimated[step.estimate] = f"if({step.tier} = 3, {by_rule.get(measure, 'NULL')}, NULL)"
-        final[step.final] = within_bounds(measure, f"coalesce({step.carried}, {step.estimate})")
+        value = f"coalesce({step.carried}, {step.estimate})"
+        final[step.final], final[step.impossible] = within_bounds(measure, value), "false"
+        if bound := bounds.get(measure):
+            lenient = replace(bound, low=bound.low - TIE_TOLERANCE, high=bound.high + TIE_TOLERANCE)
+            final[step.impossible] = out_of_bounds(value, lenient)
     return derive(derive(derive(rows, carried), estimated), final), steps
 
 
@@ -195,14 +245,6 @@ def _first_two_tiers(gaps: Gaps, rules: FillRules) -> DataFrame:
     return derive(derive(gaps.cells, {"_tier1": tier1}), {"_tier2": tier2})
 
 
-def _bounds_in_force(df: DataFrame, measures: Sequence[str], rules: FillRules) -> dict[str, Bound]:
-    bounds = {measure: bound for measure, bound in rules.bounds.items() if measure in measures}
-    if not bounds or not rules.skip_complete:
-        return bounds
-    has_gaps = summarize(df, [], {m: f"bool_or({ident(m)} IS NULL)" for m in bounds}).first()
-    return {measure: bound for measure, bound in bounds.items() if has_gaps[measure]}
-
-
 def _flag(measure: str, step: _Steps, rules: FillRules) -> str:
     if rules.flags == "filled":
         return f"if({step.final} IS NULL, NULL, coalesce({step.tier}, 0))"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from stationwx.config import ALL_STATIONS, BOUNDS, MEASURES, STATION, TIME, flag_of
 from stationwx.functions.numeric import percent
-from stationwx.functions.quoting import double, ident, string
+from stationwx.functions.quoting import double, ident, string, strings
 from stationwx.functions.times import DAY, HOUR, floor_div, month_bucket
 from stationwx.functions.weather import relative_humidity
 from stationwx.operators.blocks import running_total
@@ -51,7 +51,9 @@ def with_totals(per_station: DataFrame, keys: Sequence[str], merge: Mapping[str,
     return rows.select(STATION, "is_total", *map(ident, [*keys, *merge]))
 
 
-def quality_report(df: DataFrame, measures: Measures = MEASURES) -> DataFrame:
+def quality_report(
+    df: DataFrame, measures: Measures = MEASURES, further: DataFrame | None = None
+) -> DataFrame:
     """Missing values, fill flags and exact statistics per station and measure, and overall.
 
     Readings are first folded into a count per distinct value. Quartiles are then read off the
@@ -60,8 +62,9 @@ def quality_report(df: DataFrame, measures: Measures = MEASURES) -> DataFrame:
     Args:
         measures: Columns, or a mapping from columns to the names to report them under. A measure
             without a flag column counts all its values as original.
+        further: The ``cells`` of more measures, counted per station, column, value and flag.
     """
-    counted = _count_cells(_cells(df, measures))
+    counted = _count_cells(_cells(df, measures), further)
     ranked = running_total(counted, REPORT_KEYS, ["value", "flag"], "if(value IS NULL, 0, cells)")
 
     def quantile(p: float) -> str:
@@ -110,11 +113,6 @@ def quality_stats_approx(
         f"percentile_approx({m}, array({levels}), {accuracy}) AS quartiles)"
         for measure, m in zip(measures, map(ident, measures))
     }
-    # One task merges the overall sketches, so there are to be a few per core, not one per split.
-    overall = summarize(
-        df.coalesce(4 * df.sparkSession.sparkContext.defaultParallelism), [], sketches
-    )
-    groups = _labelled(summarize(df, [STATION], sketches), overall)
     report = [
         {
             "measure": string(m),
@@ -125,7 +123,30 @@ def quality_stats_approx(
         }
         for m in measures
     ]
-    return stack(groups, [STATION, "is_total"], report)
+    stations = stack(summarize(df, [STATION], sketches), [STATION], report)
+    groups = _labelled(stations, _overall_statistics(df, measures))
+    return groups.select(STATION, "is_total", *stations.columns[1:])
+
+
+def _overall_statistics(df: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """These are read off counts per value, since one task would have to merge all sketches."""
+    counts = summarize(_cells(df, measures), ["column", "value"], {"cells": "count(value)"})
+    # A measure is reported even if the table has no rows.
+    unseen = df.sparkSession.range(1, numPartitions=1).selectExpr(
+        f"explode({strings(measures)}) AS column", "CAST(NULL AS DOUBLE) AS value", "0L AS cells"
+    )
+    counts = materialize(counts.where("value IS NOT NULL").unionByName(unseen))
+    statistics = {
+        "value_count": "sum(cells)",
+        "min_value": "min(value)",
+        "max_value": "max(value)",
+        **{
+            name: f"min(if(running_total >= {double(p)} * group_total, value, NULL))"
+            for name, p in QUARTILES.items()
+        },
+    }
+    ranked = running_total(counts, ["column"], ["value"], "cells")
+    return summarize(ranked, ["column"], statistics).withColumnRenamed("column", "measure")
 
 
 def station_coverage_approx(df: DataFrame, log2_entries: int = 14) -> DataFrame:
@@ -190,9 +211,11 @@ def _cells(df: DataFrame, measures: Measures) -> DataFrame:
     return stack(df, [STATION], cells)
 
 
-def _count_cells(cells: DataFrame) -> DataFrame:
+def _count_cells(cells: DataFrame, further: DataFrame | None = None) -> DataFrame:
     kinds = ["column", "value", "flag"]
     per_station = summarize(cells, [STATION, *kinds], {"cells": "count(1)"})
+    if further is not None:
+        per_station = per_station.unionByName(further)
     return with_totals(per_station, kinds, {"cells": "sum(cells)"})
 
 

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Literal
 
 from pyspark.sql import DataFrame
 
-from stationwx.config import MEASURES, STATION, TIME, flag_of
+from stationwx.config import MEASURES, STATION, TIME, HourWindow, flag_of
 from stationwx.functions.numeric import round_even
 from stationwx.functions.quoting import count_true, ident
 from stationwx.functions.times import (
@@ -39,7 +38,6 @@ NAME_RULES = (
 )
 
 Measures = Sequence[str] | Mapping[str, str]
-HourWindow = Literal["first_half", "full", "centered"]
 
 
 def rule_for(name: str) -> str:

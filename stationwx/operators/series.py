@@ -36,8 +36,11 @@ class Gaps:
         reach: The largest distance in rows that will be asked about.
         max_missing_percent: The gate, if any. A station's measure is left out if it lacks this
             much or more.
+        keys: Columns, never null, that name a series.
+        watched: Measures for which to find out whether they have any gap at all.
 
     Attributes:
+        incomplete: The watched measures that have one.
         cells: Per cell, its row's keys, ``_position``, ``_measure`` (an index into the measures),
             ``_value``, and the nearest known points ``_before`` and ``_after``, if there are any.
     """
@@ -50,9 +53,11 @@ class Gaps:
         *,
         reach: int = 0,
         max_missing_percent: float | None = None,
+        keys: Sequence[str] = (STATION,),
+        watched: Sequence[str] = (),
     ):
         self._df, self._measures = df, list(measures)
-        self._row = [*tiebreak, TIME, STATION]
+        self._row = [*tiebreak, TIME, *keys]
         values = [ident(measure) for measure in measures]
         counts, eligible = {}, ["true"] * len(values)
         if max_missing_percent is not None:
@@ -69,13 +74,15 @@ class Gaps:
             wanted.append(f"({empty} | _lag_{i} | _lead_{i}) & {allowed}")
         groups = ordered_groups(
             df.select(*map(ident, self._row), *values),
-            [STATION],
+            keys,
             [TIME, *tiebreak],
             reach=reach,
             anchors=[is_known(measure) for measure in measures],
             sums=counts,
             offsets=beside,
+            tallies={f"_gaps_{i}": f"count(1) - count({ident(m)})" for i, m in enumerate(watched)},
         )
+        self.incomplete = {m for m, gaps in zip(watched, groups.totals.values()) if gaps}
         rows = derive_once(groups.rows, {"_wanted": f"array({', '.join(wanted)})"})
         rows = rows.where(f"{TIME} IS NOT NULL AND array_max(_wanted) > 0")
         doubles = ", ".join(f"CAST({value} AS DOUBLE)" for value in values)

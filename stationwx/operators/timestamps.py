@@ -5,8 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from stationwx.config import STATION, TIME, TIME_TEXT_HEADERS
-from stationwx.functions.times import combine_date_time, has_offset, parse_utc
-from stationwx.operators.columns import derive
+from stationwx.functions.times import (
+    combine_date_time,
+    has_offset,
+    parse_loose_utc,
+    parse_utc,
+    with_usual_date,
+)
+from stationwx.operators.columns import derive, derive_once
 from stationwx.operators.lookup import join_lookup
 
 # Where a time may come from, most trusted first.
@@ -17,29 +23,40 @@ _CANDIDATES = {
 }
 
 
-def unify_timestamps(df: DataFrame, source_as: str | None = None) -> DataFrame:
+def unify_timestamps(df: DataFrame, source_as: str | None = None, loose: bool = False) -> DataFrame:
     """Replace the time text columns by ``datetime_utc``, the first of them that parses.
 
     Args:
         df: Rows with any of the columns in ``TIME_TEXT_HEADERS``.
         source_as: Name of a column to add that says where the time came from.
+        loose: Also read AM and PM, two-digit years, YYYY/MM/DD, fractions of seconds and dates
+            alone. Where a column ``is_one_cell`` is true, the date's cell holds the time too.
     """
     absent = {c: "CAST(NULL AS STRING)" for c in TIME_TEXT_HEADERS if c not in df.columns}
+    rows, texts = derive(df, absent), {}
     parsed = {f"_from_{source}": sql for source, sql in _CANDIDATES.items()}
+    if loose:
+        is_one_cell = "is_one_cell" if "is_one_cell" in df.columns else "false"
+        date, time = (f"nullif(trim({cell}), '')" for cell in ("date_text", "time_text"))
+        pair = f"if({is_one_cell}, {date}, concat({date}, ' ', {time}))"
+        cells = "trim(datetime_utc_text)", "trim(date_time_text)", pair
+        texts = {f"_text_{i}": with_usual_date(cell) for i, cell in enumerate(cells)}
+        rows = derive_once(rows, texts)
+        parsed = dict(zip(parsed, map(parse_loose_utc, texts)))
     results = {TIME: f"coalesce({', '.join(parsed)})"}
     if source_as:
         cases = " ".join(f"WHEN _from_{s} IS NOT NULL THEN '{s}'" for s in _CANDIDATES)
         results[source_as] = f"CASE {cases} END"
-    return derive(derive(derive(df, absent), parsed), results).drop(*parsed, *TIME_TEXT_HEADERS)
+    return derive(derive(rows, parsed), results).drop(*parsed, *texts, *TIME_TEXT_HEADERS)
 
 
-def unify_timestamps_local(df: DataFrame, stations: DataFrame) -> DataFrame:
+def unify_timestamps_local(df: DataFrame, stations: DataFrame, loose: bool = False) -> DataFrame:
     """Like :func:`unify_timestamps`, reading a bare date and time on the station's wall clock.
 
     A wall time that occurs twice takes the earlier instant, and one that is skipped takes the
     offset from before the change. Adds ``zone_used``; without a known zone the time stays UTC.
     """
-    rows = unify_timestamps(derive(df, {"_has_offset": has_offset("time_text")}), "_source")
+    rows = unify_timestamps(derive(df, {"_has_offset": has_offset("time_text")}), "_source", loose)
     zones = stations.select(STATION, "time_zone").where("time_zone IS NOT NULL")
     zone = "if(_source = 'date_and_time' AND NOT _has_offset, time_zone, NULL)"
     rows = derive(join_lookup(rows, zones, [STATION]), {"zone_used": zone})

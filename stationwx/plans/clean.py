@@ -2,25 +2,46 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from stationwx.config import MEASURE_HEADERS, STATION, TIME, TIME_TEXT_HEADERS, HeaderRules
+from stationwx.config import (
+    MEASURE_HEADERS,
+    MEASURES,
+    STATION,
+    TIME,
+    TIME_TEXT_HEADERS,
+    HeaderRules,
+    RunOptions,
+)
 from stationwx.functions.csv_text import best_cell
 from stationwx.functions.numeric import to_numbers
-from stationwx.functions.quoting import string
+from stationwx.functions.quoting import string, strings
 from stationwx.functions.times import parse_utc
 from stationwx.operators.cleaning import is_sentinel
-from stationwx.operators.columns import derive, derive_once, summarize
-from stationwx.operators.headers import canonicalize_headers, discard_constant_fields, header_fields
-from stationwx.plans.ingest import LINE_ID, HeadedTable, first_seen, name_columns, take_time
+from stationwx.operators.columns import derive_once, summarize
+from stationwx.operators.headers import (
+    canonicalize_headers,
+    discard_constant_fields,
+    find_time_columns,
+    header_fields,
+    reading_names,
+    without_own_station,
+)
+from stationwx.operators.other_measures import OTHERS
+from stationwx.plans.ingest import LINE_ID, HeadedTable, first_seen, take_time
+from stationwx.session import together
 from stationwx.sources.csv_parts import read_cells, unpack
+from stationwx.sources.sinks import store_rows
 from stationwx.sources.workspace import materialize_counting
 
-log = logging.getLogger(__name__)
+CORE_COLUMNS = {header: column for column, header in MEASURE_HEADERS.items()}
+CLEANED_COLUMNS = (*LINE_ID, STATION, TIME, *MEASURES, OTHERS)
+
+# A line's texts by name, from ``cells`` that were read under ``own_names``.
+FILLED_CELLS = "map_filter(map_from_arrays(own_names, cells), (name, cell) -> cell IS NOT NULL)"
 
 
 @dataclass(frozen=True)
@@ -28,27 +49,28 @@ class Cleaning:
     """The outcome of :func:`clean_sources`.
 
     Attributes:
-        loaded: The united rows, before unwanted columns and empty rows are dropped, with their
-            readings still as text in the array ``cells``.
-        loaded_headers: The column name and header of each element of ``cells``.
-        cleaned: The final rows: source, line_no, station, time and numeric measures.
-        error_cells: How many failure markers were made null.
-        null_counts: Nulls per measure of the final rows.
+        lines: :func:`typed_lines`, stored.
+        found: The canonical names that vary in some source, in order of first use.
+        measures: Those of them that are wanted.
     """
 
-    loaded: DataFrame
-    loaded_headers: Mapping[str, str]
-    cleaned: HeadedTable
-    error_cells: int
-    null_counts: Mapping[str, int]
+    lines: DataFrame
+    found: Sequence[str]
+    measures: Sequence[str]
+
+    @property
+    def cleaned(self) -> HeadedTable:
+        """The final rows, with the core measures as columns and the others in a map."""
+        return HeadedTable(cleaned_rows(self.lines), measure_cells(self.measures))
+
+    def error_cells(self) -> DataFrame:
+        """One row that counts the failure markers that were made null."""
+        lost = self.lines.selectExpr("inline(lost)")
+        is_error = f"{is_sentinel('text')} AND NOT unwanted"
+        return summarize(lost, [], {"error_cells": f"count_if({is_error})"})
 
 
-def clean_sources(
-    parts: DataFrame,
-    rules: HeaderRules = HeaderRules(),
-    coalesce: bool = False,
-    zones: DataFrame | None = None,
-) -> Cleaning:
+def clean_sources(parts: DataFrame, options: RunOptions, stations: DataFrame) -> Cleaning:
     """Unite sources under canonical headers, with one UTC time and numeric measures.
 
     A measure is discarded within each source where it never varies, and disappears altogether if
@@ -56,39 +78,73 @@ def clean_sources(
 
     Args:
         parts: The result of :func:`stationwx.plans.ingest.load_sources`.
-        coalesce: Let a second sensor with the same canonical name cover for the first.
-        zones: The register, if times without an offset are on each station's own clock.
     """
-    times, choose = TIME_TEXT_HEADERS.values(), best_cell if coalesce else None
-    named = discard_constant_fields(canonicalize_headers(parts, rules), "source", times, choose)
-    found = name_columns(seen.name for seen in first_seen(named, "names") if seen.name not in times)
-    wanted = {column: name for column, name in found.items() if name not in rules.unwanted}
-
-    def read(headers: Mapping[str, str]) -> DataFrame:
-        keep = ["source", STATION]
-        lines = read_cells(named, "names", keep, choose, times=times, cells=headers.values())
-        return take_time(lines, zones)
-
-    errors = f"size(filter(cells, cell -> {is_sentinel('cell')}))"
-    lines = read(wanted).where("exists(cells, cell -> cell IS NOT NULL)")
-    typed = derive_once(lines, {"numbers": to_numbers("cells"), "errors": errors})
-    rows, counts = materialize_counting(
-        unpack(typed, "numbers", wanted).select(*LINE_ID, STATION, TIME, *wanted, "errors"),
-        {"errors": "sum(errors)", **{column: f"count_if({column} IS NULL)" for column in wanted}},
+    named = name_fields(parts, options)
+    lines, found = together(
+        parts.sparkSession,
+        lambda: store_rows(typed_lines(named, options, stations), "lines"),
+        lambda: list(first_seen(named, reading_names("names"))),
     )
-    error_cells = counts.pop("errors")
-    log.info("Made %d ERROR cells null; measures: %s", error_cells, list(wanted.values()))
-    cleaned = HeadedTable(rows.drop("errors"), wanted)
-    return Cleaning(read(found), found, cleaned, error_cells, counts)
+    measures = [name for name in found if name not in options.header_rules.unwanted]
+    if not options.other_measures:
+        measures = [name for name in measures if name in CORE_COLUMNS]
+    return Cleaning(lines, found, measures)
+
+
+def name_fields(parts: DataFrame, options: RunOptions) -> DataFrame:
+    """Give parts their ``time_names``, and the ``names`` of those fields and all that vary."""
+    named = without_own_station(canonicalize_headers(parts, options.header_rules), "names")
+    named = find_time_columns(named, options.discover_times)
+    return discard_constant_fields(named, "source", best_cell if options.coalesce else None)
 
 
-def with_core_measures(rows: DataFrame) -> DataFrame:
-    """Add, as all null, those of the core measures that no source supplied."""
-    return derive(
-        rows, {m: "CAST(NULL AS DOUBLE)" for m in MEASURE_HEADERS if m not in rows.columns}
+def typed_lines(named: DataFrame, options: RunOptions, stations: DataFrame | None) -> DataFrame:
+    """Every data line of :func:`name_fields` as numbers, at a cost that only its own file decides.
+
+    Beside ``CLEANED_COLUMNS``, ``is_empty`` marks a line without any wanted cell, and ``lost``
+    lists the cells that cleaning gives up: the ``unwanted`` ones, and ``text`` that is no number.
+    """
+    core, unwanted = strings(CORE_COLUMNS), strings(options.header_rules.unwanted)
+    further = f"array_sort(array_except(array_compact({reading_names('names')}), {core}))"
+    named = derive_once(named, {"own_names": f"concat({core}, {further})"})
+    marks = {"unwanted": f"transform(own_names, name -> array_contains({unwanted}, name))"}
+    lines = read_cells(
+        derive_once(named, marks),
+        "names",
+        ["source", STATION, "time_names", "own_names", "unwanted"],
+        best_cell if options.coalesce else None,
+        times="time_names",
+        cells="own_names",
+    )
+    lines = take_time(lines, stations if options.local_times else None, options.discover_times)
+    lines = derive_once(lines, {"numbers": to_numbers("cells")})
+    lines = derive_once(lines, {"fields": "arrays_zip(own_names, unwanted, cells, numbers)"})
+
+    is_other = f"i >= {len(MEASURES)} AND f.numbers IS NOT NULL AND NOT f.unwanted"
+    others = f"filter(fields, (f, i) -> {is_other if options.other_measures else 'false'})"
+    lost = "filter(fields, f -> f.cells IS NOT NULL AND (f.unwanted OR f.numbers IS NULL))"
+    text = "coalesce(CAST(f.numbers + 0D AS STRING), f.cells)"
+    return lines.selectExpr(
+        *LINE_ID,
+        STATION,
+        TIME,
+        *(f"if(unwanted[{i}], NULL, numbers[{i}]) AS {m}" for i, m in enumerate(MEASURES)),
+        f"map_from_entries(transform({others}, f -> struct(f.own_names, f.numbers))) AS {OTHERS}",
+        f"transform({lost}, f -> struct(f.own_names AS name, f.unwanted, {text} AS text)) AS lost",
+        "NOT exists(fields, f -> f.cells IS NOT NULL AND NOT f.unwanted) AS is_empty",
     )
 
 
+def cleaned_rows(lines: DataFrame) -> DataFrame:
+    """The :func:`typed_lines` that hold something."""
+    return lines.where("NOT is_empty").select(*CLEANED_COLUMNS)
+
+
+def measure_cells(names: Iterable[str]) -> dict[str, str]:
+    """SQL for a cleaned row's value of each measure."""
+    return {name: CORE_COLUMNS.get(name, f"{OTHERS}[{string(name)}]") for name in names}
+
+
 def archive_readings(parts: DataFrame, rules: HeaderRules = HeaderRules()) -> DataFrame:
     """The archive's lines as typed rows, with nothing dropped. The archive reports no gusts."""
     measures = {c: header for c, header in MEASURE_HEADERS.items() if c != "wind_gust_speed"}
@@ -96,18 +152,40 @@ def archive_readings(parts: DataFrame, rules: HeaderRules = HeaderRules()) -> Da
         canonicalize_headers(parts, rules),
         "names",
         ["source", STATION, "fetch_id"],
-        times=[TIME_TEXT_HEADERS["date_time_text"]],
-        cells=measures.values(),
+        times=strings([TIME_TEXT_HEADERS["date_time_text"]]),
+        cells=strings(measures.values()),
     )
     typed = derive_once(lines, {TIME: parse_utc("trim(times[0])"), "numbers": to_numbers("cells")})
     return unpack(typed, "numbers", measures).select(*LINE_ID, STATION, "fetch_id", TIME, *measures)
 
 
+def discovered_times(parts: DataFrame, rules: HeaderRules = HeaderRules()) -> DataFrame:
+    """Each export line's UTC time, with the columns that were taken for its date and time."""
+    named = find_time_columns(canonicalize_headers(parts, rules), discover=True)
+    lines = read_cells(named, "names", ["file_path", STATION, "time_names"], times="time_names")
+    return take_time(lines, discovered=True, source_as="time_source").selectExpr(
+        "file_path",
+        "line_no",
+        STATION,
+        "time_names[2] AS date_column",
+        "time_names[3] AS time_column",
+        TIME,
+        "time_source",
+    )
+
+
+def text_table(rows: DataFrame, names: Iterable[str]) -> HeadedTable:
+    """Rows whose map ``cells`` holds texts under some of these names."""
+    return HeadedTable(rows, {name: f"cells[{string(name)}]" for name in names})
+
+
 def unite_sources(named: DataFrame) -> HeadedTable:
     """Every line of every source under canonical headers, as text, with nothing dropped."""
-    columns = name_columns(seen.name for seen in first_seen(named, "names"))
-    lines = read_cells(named, "names", ["source", STATION], cells=columns.values())
-    return HeadedTable(unpack(lines, "cells", columns), columns)
+    named = without_own_station(named, "names")
+    named = derive_once(named, {"own_names": "array_compact(array_distinct(names))"})
+    lines = read_cells(named, "names", ["source", STATION, "own_names"], cells="own_names")
+    rows = derive_once(lines, {"own": FILLED_CELLS}).selectExpr(*LINE_ID, STATION, "own AS cells")
+    return text_table(rows, first_seen(named, "names"))
 
 
 def column_catalog(named: DataFrame, united: HeadedTable) -> DataFrame:
@@ -117,20 +195,20 @@ def column_catalog(named: DataFrame, united: HeadedTable) -> DataFrame:
         ["canonical_name"],
         {"source_count": "count(DISTINCT source)", "header_count": "count(DISTINCT header)"},
     )
-    filled = ", ".join(f"{string(header)}, count({c})" for c, header in united.headers.items())
-    counts = summarize(
-        united.rows,
-        [],
-        {"row_count": "count(1)", "filled": f"CAST(map({filled}) AS MAP<STRING, BIGINT>)"},
+    # Every row also counts once under the null name.
+    names = united.rows.selectExpr("explode(array_append(map_keys(cells), NULL)) AS canonical_name")
+    counts, most = materialize_counting(
+        summarize(names, ["canonical_name"], {"filled": "count(1)"}), {"cells": "max(filled)"}
     )
-    fullness = counts.selectExpr(
-        "row_count", "posexplode(filled) AS (place, canonical_name, filled_cells)"
+    places = named.sparkSession.range(1, numPartitions=1).selectExpr(
+        f"posexplode({strings(united.cells)}) AS (place, canonical_name)"
     )
-    return fullness.join(origins, "canonical_name").selectExpr(
+    described = places.join(origins, "canonical_name").join(counts, "canonical_name", "left")
+    return described.selectExpr(
         "canonical_name",
         "place + 1 AS column_no",
         "source_count",
         "header_count",
-        "filled_cells",
-        "row_count - filled_cells AS null_cells",
+        "coalesce(filled, 0) AS filled_cells",
+        f"{most['cells']}L - coalesce(filled, 0) AS null_cells",
     )

@@ -3,26 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import cached_property, partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from stationwx.config import (
+    FLAG_SUFFIX,
     MEASURE_HEADERS,
     MEASURES,
     STATION,
     TIME,
     FillRules,
-    HeaderRules,
+    RunOptions,
     flag_of,
 )
-from stationwx.functions.quoting import any_of, string
+from stationwx.functions.quoting import any_of, string, strings
 from stationwx.functions.times import DAY
 from stationwx.operators.cleaning import drop_duplicate_rows
-from stationwx.operators.columns import derive
+from stationwx.operators.columns import derive, union_sources
 from stationwx.operators.fire import (
     INDICES,
     NOON_WEATHER,
@@ -30,46 +29,70 @@ from stationwx.operators.fire import (
     fire_weather_index,
     fire_weather_inputs,
 )
-from stationwx.operators.impute import imputation_stats, impute_tiered
+from stationwx.operators.impute import fill_counts, fill_report, impute_tiered, skipped_stations
 from stationwx.operators.ordering import sort_by_station_time
+from stationwx.operators.other_measures import (
+    COMPARABLE_OTHERS,
+    INTERPOLATED,
+    OTHERS,
+    count_other_cells,
+    other_fill_counts,
+    other_fills,
+    with_other_fills,
+    with_other_statistics,
+)
 from stationwx.operators.quality import quality_report
-from stationwx.operators.rollup import DATE, HourWindow, Statistics, daily_rollup, hourly_rollup
-from stationwx.plans.clean import Cleaning, clean_sources, with_core_measures
-from stationwx.plans.diagnostics import (
-    profile_cells,
-    profile_numbers,
-    profile_rollup,
-    publish_diagnostics,
-    stage_summary,
+from stationwx.operators.rollup import (
+    DATE,
+    Statistics,
+    daily_rollup,
+    hourly_rollup,
+    label_days,
+    label_hours,
+    rule_for,
 )
+from stationwx.plans.clean import CORE_COLUMNS, Cleaning, clean_sources, measure_cells
+from stationwx.plans.diagnostics import profile_stage, stage_columns, stage_stations, stage_summary
 from stationwx.plans.ingest import LINE_ID, HeadedTable, Inputs, load_sources, publish
+from stationwx.session import together
+from stationwx.sources.sinks import store_rows
 from stationwx.sources.workspace import materialize
 
 
-@dataclass(frozen=True)
-class RunOptions:
-    """Choices for the main job.
+def distinct_rows(cleaned: DataFrame) -> DataFrame:
+    """The first of each set of cleaned rows that agree in station, time and all measures."""
+    firsts = drop_duplicate_rows(derive(cleaned, {OTHERS: COMPARABLE_OTHERS}), LINE_ID)
+    rows = derive(firsts.drop("copies"), {OTHERS: f"map_from_entries({OTHERS})"})
+    return store_rows(rows, "distinct")
 
-    Attributes:
-        hour_window: Which readings count toward an hour.
-        deduplicate: Remove repeated rows before filling, so that overlapping exports do not
-            double the rain.
-        coalesce: Let a second sensor with the same canonical name cover for the first.
-        local_times: Read a date and time without an offset on the station's own clock.
-    """
 
-    header_rules: HeaderRules = HeaderRules()
-    fill_rules: FillRules = FillRules()
-    hour_window: HourWindow = "first_half"
-    deduplicate: bool = False
-    coalesce: bool = False
-    local_times: bool = False
+def fill_rows(cleaned: DataFrame, rules: FillRules) -> DataFrame:
+    """Fill the gaps in all measures of a stored table, and store the result with its trace."""
+    core, others = together(
+        cleaned.sparkSession,
+        lambda: impute_tiered(cleaned, MEASURES, rules, LINE_ID, traced=True),
+        lambda: other_fills(cleaned, rules, LINE_ID),
+    )
+    return store_rows(with_other_fills(core, others), "filled")
+
+
+def roll_up_hours(filled: DataFrame, options: RunOptions) -> DataFrame:
+    """One row per station and hour, with the statistics of all measures."""
+    core = hourly_rollup(filled, MEASURES, options.hour_window)
+    labelled = label_hours(filled, options.hour_window)
+    return with_other_statistics(core, labelled, [STATION, TIME], with_range=False)
+
+
+def roll_up_days(filled: DataFrame) -> DataFrame:
+    """One row per station and UTC date, with the statistics of all measures."""
+    core = daily_rollup(filled, MEASURES)
+    return with_other_statistics(core, label_days(filled), [STATION, DATE], with_range=True)
 
 
 class FullRun:
     """The stages of the main job. Each is computed once, when an output first needs it.
 
-    Every ``write_`` method replaces one table under ``output`` and returns its rows.
+    Every ``write_`` method replaces tables under ``output`` and returns the rows of the main one.
 
     Args:
         archive_store: A folder in which to keep archive months from one run to the next.
@@ -88,42 +111,56 @@ class FullRun:
     @cached_property
     def cleaning(self) -> Cleaning:
         """The sources, united and cleaned. Skipped ones are reported on the way."""
-        parts = load_sources(self.inputs, self.output, self.archive_store)
-        zones = self.inputs.stations if self.options.local_times else None
-        return clean_sources(parts, self.options.header_rules, self.options.coalesce, zones)
+        start = self.options.archive_start
+        parts = load_sources(self.inputs, self.output, self.archive_store, start)
+        return clean_sources(parts, self.options, self.inputs.stations)
+
+    @cached_property
+    def filled(self) -> DataFrame:
+        """The cleaned rows with gaps filled."""
+        rows = self.cleaning.cleaned.rows
+        rows = distinct_rows(rows) if self.options.deduplicate else rows
+        return fill_rows(rows, self.options.fill_rules)
 
     @cached_property
-    def filled(self) -> HeadedTable:
-        """The cleaned rows with gaps filled. Only measures that had gaps publish their flag."""
-        measures, nulls = self.cleaning.cleaned.headers, self.cleaning.null_counts
-        all_measures = list(dict.fromkeys([*MEASURES, *measures]))
-        rows = with_core_measures(self._unfilled)
-        rows = impute_tiered(rows, all_measures, self.options.fill_rules, LINE_ID)
-        flags = {flag_of(c): flag_of(header) for c, header in measures.items() if nulls[c]}
-        return HeadedTable(materialize(rows), {**measures, **flags})
+    def all_data(self) -> HeadedTable:
+        """The filled rows as they are published: only measures that had gaps have a flag."""
+        had_gaps = self._fill_report.where("NOT is_total").select("measure").collect()
+        flagged = {row.measure for row in had_gaps}
+        cells = measure_cells(self.cleaning.measures)
+        flags = {flag_of(name): self._flag(name, cells[name]) for name in cells if name in flagged}
+        return HeadedTable(self.filled, cells | flags)
 
     @cached_property
     def hourly(self) -> HeadedTable:
         """One row per station and hour."""
-        measures = self.cleaning.cleaned.headers
-        rows = hourly_rollup(self.filled.rows, measures, self.options.hour_window)
-        return HeadedTable(materialize(rows), Statistics.of(measures, with_range=False).headers)
+        rows = store_rows(roll_up_hours(self.filled, self.options), "hourly")
+        return HeadedTable(rows, self._statistic_cells(with_range=False))
 
     @cached_property
     def daily(self) -> HeadedTable:
         """One row per station and UTC date, which also serves as the row's time."""
-        measures = self.cleaning.cleaned.headers
-        rows = derive(daily_rollup(self.filled.rows, measures), {TIME: DATE})
-        return HeadedTable(materialize(rows), Statistics.of(measures, with_range=True).headers)
+        rows = derive(store_rows(roll_up_days(self.filled), "daily"), {TIME: DATE})
+        return HeadedTable(rows, self._statistic_cells(with_range=True))
+
+    def daily_amounts(self) -> DataFrame:
+        """The daily table as one row per statistic that has a value."""
+        own = {*self.daily.rows.columns, *self._totals}
+        cells = {h: sql for h, sql in self.daily.cells.items() if h in own or sql in own}
+        always = f"map_from_arrays({strings(cells)}, array({', '.join(cells.values())}))"
+        rest = f"map_filter({OTHERS}, (name, _) -> NOT array_contains({strings(cells)}, name))"
+        amounts = f"explode(map_concat({rest}, {always})) AS (column_name, amount)"
+        return self.daily.rows.selectExpr(STATION, DATE, amounts).where("amount IS NOT NULL")
 
     def write_cleaned(self) -> DataFrame:
-        """Write ``cleaned``: the observations before any gap is filled."""
-        self.cleaning.cleaned.publish(self.output, "cleaned")
-        return self.cleaning.cleaned.rows
+        """Write ``cleaned``, the observations before any gap is filled, and ``error_cells``."""
+        cleaned = self.cleaning.cleaned
+        self._together(partial(cleaned.publish, self.output, "cleaned"), self._write_error_cells)
+        return cleaned.rows
 
     def write_all_data(self) -> DataFrame:
         """Write ``all_data``: every filled row with its flags, by station and time."""
-        return self._publish_sorted(self.filled, "all_data", LINE_ID)
+        return self._publish_sorted(self.all_data, "all_data", LINE_ID)
 
     def write_hourly(self) -> DataFrame:
         """Write ``hourly``."""
@@ -135,26 +172,25 @@ class FullRun:
 
     def write_quality_report(self) -> DataFrame:
         """Write ``quality_report``: stations in order, then the totals."""
-        measures = self.cleaning.cleaned.headers
-        report = materialize(quality_report(self.filled.rows, measures))
-        place = f"array_position(array({', '.join(map(string, [*measures.values(), '']))}), column)"
-        ordered = derive(report, {"_place": place}).orderBy("is_total", STATION, "_place")
+        names = self.cleaning.measures
+        core = {column: name for column, name in MEASURE_HEADERS.items() if name in names}
+        others = derive(self._other_cells, {"flag": f"coalesce(flag, {self._unfilled_flag})"})
+        report = materialize(quality_report(self.filled, core, others))
+        places = derive(report, {"_place": f"array_position({strings(names)}, column)"})
+        ordered = places.orderBy("is_total", STATION, "_place")
         publish(ordered.drop("is_total", "_place"), self.output, "quality_report")
         return report
 
-    def write_fill_stats(self) -> DataFrame:
-        """Write ``fill_stats``: per measure, the cells that each tier really filled."""
-        measures = self.cleaning.cleaned.headers or MEASURE_HEADERS
-        rows = with_core_measures(self._unfilled)
-        stats = imputation_stats(rows, list(measures), self.options.fill_rules, LINE_ID)
-        stats = materialize(stats.replace(dict(measures), subset="measure"))
-        publish(stats, self.output, "fill_stats")
-        return stats
+    def write_fill_report(self) -> DataFrame:
+        """Write ``fill_report``, on fills and bounds per measure, and ``skipped_stations``."""
+        skipped = skipped_stations(self._fill_counts, self.options.fill_rules)
+        self._publish_all(fill_report=self._fill_report, skipped_stations=skipped)
+        return self._fill_report
 
     def write_fire_risk(self) -> DataFrame:
         """Write ``fire_risk``: the daily indices, marking days whose noon weather was filled."""
         noon_filled = any_of(f"{flag_of(measure)} != 0" for measure in NOON_WEATHER)
-        rows = derive(self.filled.rows, {"noon_filled": noon_filled})
+        rows = derive(self.filled, {"noon_filled": noon_filled})
         days = fire_weather_inputs(rows, self.inputs.stations, LINE_ID, carry=["noon_filled"])
         columns = [STATION, "local_date", "noon_filled", *START_VALUES, *INDICES]
         risk = materialize(fire_weather_index(days).select(*columns))
@@ -163,47 +199,115 @@ class FullRun:
 
     def write_diagnostics(self) -> DataFrame:
         """Write ``diagnostics`` for the five stages, and return the row of each."""
-        cleaning, filled = self.cleaning, self.filled
-        hourly, daily = self._together(lambda: self.hourly, lambda: self.daily)
-        midnights = derive(daily.rows, {TIME: f"timestamp_micros(unix_date({DATE}) * {DAY}L)"})
-        profiles = self._together(
-            partial(profile_cells, "loaded", cleaning.loaded, cleaning.loaded_headers.values()),
-            partial(profile_numbers, "cleaned", cleaning.cleaned),
-            partial(profile_numbers, "imputed", filled),
-            partial(profile_rollup, "hourly", hourly),
-            partial(profile_rollup, "daily", replace(daily, rows=midnights)),
-        )
-        publish_diagnostics(profiles, self.output)
+        self._compute_tables()
+        profiles = materialize(union_sources(*self._profiles()))
+        reports = {"stages": stage_summary, "stations": stage_stations, "columns": stage_columns}
+        self._publish_all(**{f"diagnostics/{n}": report(profiles) for n, report in reports.items()})
         return stage_summary(profiles)
 
     def write_everything(self) -> DataFrame:
-        """Write all data, the quality report, both rollups and the diagnostics."""
+        """Write all data, both rollups, and the reports on quality, filling and the stages."""
+        self._compute_tables()
+        self._together(
+            self.write_all_data,
+            self.write_quality_report,
+            self.write_diagnostics,
+            self.write_hourly,
+            self.write_daily,
+            self.write_fill_report,
+            self._write_error_cells,
+        )
+        return self.filled
 
-        def write_rollups() -> None:
-            self._together(self.write_hourly, self.write_daily)
-            self.write_diagnostics()
+    def _compute_tables(self) -> None:
+        """Compute what several outputs share, before their threads can each begin to."""
+        together(
+            self.filled.sparkSession, lambda: self.all_data, lambda: self.hourly, lambda: self.daily
+        )
 
-        rows = self.filled.rows
-        self._together(self.write_all_data, self.write_quality_report, write_rollups)
-        return rows
+    @cached_property
+    def _other_cells(self) -> DataFrame:
+        names = [name for name in self.cleaning.measures if name not in CORE_COLUMNS]
+        return materialize(count_other_cells(self.filled, names))
 
     @cached_property
-    def _unfilled(self) -> DataFrame:
-        rows = self.cleaning.cleaned.rows
-        if self.options.deduplicate:
-            return materialize(drop_duplicate_rows(rows, LINE_ID).drop("copies"))
-        return rows
+    def _fill_counts(self) -> DataFrame:
+        found = strings(CORE_COLUMNS.keys() & self.cleaning.measures)
+        core = fill_counts(self.filled, MEASURE_HEADERS).where(f"array_contains({found}, measure)")
+        return materialize(core.unionByName(other_fill_counts(self._other_cells)))
+
+    @cached_property
+    def _fill_report(self) -> DataFrame:
+        return materialize(fill_report(self._fill_counts, self.options.fill_rules))
+
+    @property
+    def _totals(self) -> list[str]:
+        """The other measures that are summed, and so are 0 rather than null without values."""
+        names = self.cleaning.measures
+        return [name for name in names if name not in CORE_COLUMNS and rule_for(name) == "total"]
+
+    @property
+    def _unfilled_flag(self) -> str:
+        return "1" if self.options.fill_rules.flags == "attempted" else "NULL"
+
+    def _flag(self, name: str, cell: str) -> str:
+        if name in CORE_COLUMNS:
+            return flag_of(cell)
+        is_fill = f"array_contains({INTERPOLATED}, {string(name)})"
+        return f"if({cell} IS NULL, {self._unfilled_flag}, int({is_fill}))"
+
+    def _statistic_cells(self, with_range: bool) -> dict[str, str]:
+        cells = {}
+        for name in self.cleaning.measures:
+            statistics = Statistics.of({CORE_COLUMNS.get(name, OTHERS): name}, with_range)
+            for column, header in statistics.headers.items():
+                cells[header] = column if name in CORE_COLUMNS else f"{OTHERS}[{string(header)}]"
+        return cells | {name: f"coalesce({cells[name]}, 0D)" for name in self._totals}
+
+    def _profiles(self) -> list[DataFrame]:
+        cleaning, values, names = self.cleaning, [*MEASURES, OTHERS], f"{OTHERS}.key"
+        loaded, cleaned, filled = (
+            derive(rows, {OTHERS: COMPARABLE_OTHERS})
+            for rows in (cleaning.lines, cleaning.cleaned.rows, self.filled)
+        )
+        flags = self.all_data.cells.keys() - cleaning.measures
+        midnight = f"timestamp_micros(unix_date({DATE}) * {DAY}L)"
+        rollup = {"listed": f"map_keys({OTHERS})", "compared": None, "complete": self._totals}
+        return [
+            profile_stage(
+                "loaded",
+                loaded,
+                measure_cells(cleaning.found),
+                f"concat({names}, lost.name)",
+                [*values, "lost"],
+            ),
+            profile_stage("cleaned", cleaned, cleaning.cleaned.cells, names, values),
+            profile_stage(
+                "imputed",
+                filled,
+                self.all_data.cells,
+                f"concat({names}, transform({names}, name -> concat(name, {string(FLAG_SUFFIX)})))",
+                [*values, *map(flag_of, MEASURES), INTERPOLATED],
+                complete=flags if self.options.fill_rules.flags == "attempted" else (),
+            ),
+            profile_stage("hourly", self.hourly.rows, self.hourly.cells, **rollup),
+            profile_stage(
+                "daily", derive(self.daily.rows, {TIME: midnight}), self.daily.cells, **rollup
+            ),
+        ]
+
+    def _write_error_cells(self) -> None:
+        publish(self.cleaning.error_cells(), self.output, "error_cells")
 
     def _publish_sorted(self, table: HeadedTable, name: str, tiebreak=()) -> DataFrame:
         replace(table, rows=sort_by_station_time(table.rows, tiebreak)).publish(self.output, name)
         return table.rows
 
+    def _publish_all(self, **tables: DataFrame) -> None:
+        self._together(*(partial(publish, df, self.output, name) for name, df in tables.items()))
+
     def _together(self, *actions: Callable) -> list:
-        """Submit independent Spark jobs side by side, so that one's tail overlaps the others."""
-        in_this_job_group = inheritable_thread_target(self.inputs.files.sparkSession)
-        with ThreadPoolExecutor(len(actions)) as pool:
-            started = [pool.submit(in_this_job_group(action)) for action in actions]
-            return [job.result() for job in started]
+        return together(self.inputs.files.sparkSession, *actions)
 
 
 def full_pipeline(

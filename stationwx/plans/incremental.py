@@ -38,7 +38,7 @@ class CurrentReadings:
         )
 
     def merge(self, delivery: DataFrame) -> None:
-        """Take in some observations, reading only their days and writing only what changes."""
+        """Take in some observations, reading only their station-days and writing what changes."""
         self.quarantine.commit(delivery.where(f"{TIME} IS NULL").distinct())
         timed = delivery.where(f"{TIME} IS NOT NULL")
         row = f"struct(received_at, obs_id, {', '.join(MEASURES)})"

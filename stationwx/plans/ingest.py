@@ -3,30 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stationwx.config import (
-    ARCHIVE_START,
-    MEASURE_HEADERS,
-    STATION,
-    TIME,
-    TIME_HEADER,
-    TIME_TEXT_HEADERS,
-)
-from stationwx.functions.quoting import string
+from stationwx.config import ARCHIVE_START, STATION, TIME, TIME_HEADER, TIME_TEXT_HEADERS
 from stationwx.operators.columns import derive, summarize, union_sources
 from stationwx.operators.timestamps import unify_timestamps, unify_timestamps_local
-from stationwx.sources.archive import archive_parts, in_scope, read_fetches
+from stationwx.session import together
+from stationwx.sources.archive import archive_parts, in_scope, no_fetches, read_fetches
 from stationwx.sources.archive_store import ArchiveStore
-from stationwx.sources.csv_parts import IS_LOADED, unpack
+from stationwx.sources.csv_parts import IS_LOADED, OUTCOME, unpack
 from stationwx.sources.exports import export_parts
 from stationwx.sources.file_tree import read_file_tree
 from stationwx.sources.sinks import write_csv
-from stationwx.sources.tables import SCHEMAS, read_table
+from stationwx.sources.tables import read_table
 from stationwx.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -37,10 +30,9 @@ LINE_ID = ("source", "line_no")
 # Sources in order: exports before archive months, each by name.
 SOURCE_ORDER = ("is_archive", "source")
 
-# More distinct names than this mean that something other than exports is being read.
-MAX_COLUMNS = 2000
+# The headers with which a published table begins, and their columns.
+KEYS = {TIME_HEADER: TIME, STATION: STATION}
 
-_KNOWN_COLUMNS = {header: c for c, header in {**MEASURE_HEADERS, **TIME_TEXT_HEADERS}.items()}
 _PART_COLUMNS = ("source", STATION, "header_line", "column_count", "outcome", "part_no", "lines")
 
 
@@ -52,24 +44,23 @@ class Inputs:
         files: A file table of logger exports.
         fetches: A fetch table of archive downloads.
         stations: The register, which names the archive's stations.
-        archive_start: The first year and month to take from the archive.
     """
 
     files: DataFrame
     fetches: DataFrame
     stations: DataFrame
-    archive_start: tuple[int, int] = ARCHIVE_START
 
     @classmethod
     def from_folders(
         cls, spark: SparkSession, exports: str, archive: str | None, stations: DataFrame
     ) -> Inputs:
-        """Read a tree of exports and, if there is one, a tree of monthly downloads."""
-        if archive is None:
-            fetches = spark.createDataFrame([], SCHEMAS["archive_fetches"]).limit(0)
-        else:
-            fetches = read_fetches(spark, archive)
-        return cls(read_file_tree(spark, exports), fetches, stations)
+        """List a tree of exports and, if there is one, a tree of monthly downloads."""
+        files, fetches = together(
+            spark,
+            lambda: read_file_tree(spark, exports),
+            lambda: no_fetches(spark) if archive is None else read_fetches(spark, archive),
+        )
+        return cls(files, fetches, stations)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, folder: str) -> Inputs:
@@ -82,19 +73,30 @@ class Inputs:
 class HeadedTable:
     """Rows whose reading columns were found in the data.
 
-    Headers may hold any character or differ only in case, so they are kept apart from the column
-    names until the table is written.
+    The rows hold only the cells that exist. They become as wide as all headers together only as
+    they are written.
 
     Attributes:
-        headers: The reading columns in order, with the header of each.
+        cells: The headers in order, with SQL for a row's cell under each.
     """
 
     rows: DataFrame
-    headers: Mapping[str, str]
+    cells: Mapping[str, str]
+
+    def publish(self, output: str, name: str, keys: Mapping[str, str] = KEYS) -> None:
+        """Write ``<output>/<name>`` as CSV, ``keys`` first, replacing an earlier one.
 
-    def publish(self, output: str, name: str) -> None:
-        """Write ``<output>/<name>`` as CSV, time and station first, replacing an earlier one."""
-        publish(self.rows, output, name, {TIME: TIME_HEADER, STATION: STATION, **self.headers})
+        A header that is also a key's gets a suffix, as it would on being read.
+        """
+        headers = list(keys)
+        for header in self.cells:
+            spelt = header
+            while spelt in keys or (spelt != header and spelt in self.cells):
+                spelt += ".1"
+            headers.append(spelt)
+        columns = [*keys.values(), *self.cells.values()]
+        wide = self.rows.selectExpr(*(f"{sql} AS _{i}" for i, sql in enumerate(columns)))
+        publish(wide, output, name, {f"_{i}": header for i, header in enumerate(headers)})
 
 
 def publish(
@@ -113,70 +115,74 @@ def as_sources(exports: DataFrame, archive: DataFrame | None = None) -> DataFram
     return union_sources(*sources)
 
 
-def load_sources(inputs: Inputs, output: str | None = None, store: str | None = None) -> DataFrame:
+def load_sources(
+    inputs: Inputs,
+    output: str | None = None,
+    store: str | None = None,
+    archive_start: tuple[int, int] = ARCHIVE_START,
+) -> DataFrame:
     """Read all sources once, and return the parts of those that have data.
 
     Args:
         output: The folder in which to report the files and months that were skipped.
         store: The folder of an :class:`ArchiveStore`, to reuse the months of earlier runs.
+        archive_start: The first year and month to take from the archive.
     """
-    fetches = in_scope(inputs.fetches, inputs.stations, inputs.archive_start)
-    if store is None:
-        archive = archive_parts(fetches)
-    else:
-        held = ArchiveStore(fetches.sparkSession, store)
-        held.load(fetches)
-        archive = in_scope(held.parts(), inputs.stations, inputs.archive_start)
-    parts = materialize(as_sources(export_parts(inputs.files), archive))
+    spark = inputs.files.sparkSession
+
+    def months() -> DataFrame:
+        fetches = in_scope(inputs.fetches, inputs.stations, archive_start)
+        if store is None:
+            return materialize(archive_parts(fetches))
+        held = ArchiveStore(spark, store)
+        useless = held.load(fetches).where(f"NOT {IS_LOADED}")
+        stored = in_scope(held.parts(), inputs.stations, archive_start)
+        return union_sources(materialize(stored), useless)
+
+    parts = as_sources(*together(spark, lambda: materialize(export_parts(inputs.files)), months))
     if output is not None:
-        report_skipped(parts, fetches, output)
+        report_skipped(parts, output)
     return parts.where(IS_LOADED)
 
 
-def report_skipped(parts: DataFrame, fetches: DataFrame, output: str) -> None:
-    """List in ``<output>/skipped`` the files and archive months that gave no rows."""
-    attempts = union_sources(
-        parts.select("source", STATION, "outcome"), fetches.select("source", STATION)
-    )
-    outcome = f"""CASE
-        WHEN bool_or({IS_LOADED}) THEN 'loaded'
-        WHEN bool_or(outcome = 'empty') THEN 'empty'
-        ELSE 'failed'
-    END"""
-    skipped = summarize(attempts, ["source", STATION], {"outcome": outcome}).where(
-        f"NOT {IS_LOADED}"
-    )
+def skipped_sources(parts: DataFrame, source: str = "source") -> DataFrame:
+    """The files and archive months that gave no rows, as 'empty' or 'failed'."""
+    return summarize(parts, [source, STATION], {"outcome": OUTCOME}).where(f"NOT {IS_LOADED}")
+
+
+def report_skipped(parts: DataFrame, output: str) -> None:
+    """Write :func:`skipped_sources` to ``<output>/skipped``."""
     tally = Observation()
-    publish(skipped.observe(tally, F.count("*").alias("sources")), output, "skipped")
+    publish(skipped_sources(parts).observe(tally, F.count("*").alias("sources")), output, "skipped")
     if tally.get["sources"]:
         log.warning("Skipped %d files or months; see %s/skipped", tally.get["sources"], output)
 
 
-def first_seen(parts: DataFrame, names: str) -> list[Row]:
-    """Each ``name`` in an array column of the parts, in order of first use, with that ``header``.
-
-    A file's own station column is left out, since its folder decides the station.
-    """
+def first_seen(parts: DataFrame, names: str) -> dict[str, str]:
+    """Each name in an array of the parts, in order of first use, with that header."""
     fields = parts.selectExpr(*SOURCE_ORDER, "headers", f"posexplode({names}) AS (field_no, name)")
-    fields = derive(fields.where(f"name != {string(STATION)}"), {"header": "headers[field_no]"})
+    fields = derive(fields.where("name IS NOT NULL"), {"header": "headers[field_no]"})
     first = f"min(struct({', '.join(SOURCE_ORDER)}, field_no, header))"
-    catalog = summarize(fields, ["name"], {"first": first}).orderBy("first").limit(MAX_COLUMNS + 1)
-    found = catalog.select("name", "first.header").collect()
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The files have more than {MAX_COLUMNS} distinct column names")
-    return found
-
-
-def name_columns(headers: Iterable[str]) -> dict[str, str]:
-    """Choose a column for each header: its usual one if it has one, else a numbered one."""
-    return {_KNOWN_COLUMNS.get(header, f"extra_{i}"): header for i, header in enumerate(headers)}
+    catalog = summarize(fields, ["name"], {"first": first}).collect()
+    return {row.name: row.first.header for row in sorted(catalog, key=lambda row: row.first)}
 
 
-def take_time(lines: DataFrame, zones: DataFrame | None = None) -> DataFrame:
-    """Turn the array ``times``, read under ``TIME_TEXT_HEADERS``, into one UTC time.
+def take_time(
+    lines: DataFrame,
+    zones: DataFrame | None = None,
+    discovered: bool = False,
+    source_as: str | None = None,
+) -> DataFrame:
+    """Turn the array ``times``, read under the parts' ``time_names``, into one UTC time.
 
     Args:
         zones: The register, if times without an offset are on each station's own clock.
+        discovered: The columns were found by name, so more formats are accepted. The lines must
+            then still have their ``time_names``.
     """
     texts = unpack(lines, "times", TIME_TEXT_HEADERS)
-    return unify_timestamps(texts) if zones is None else unify_timestamps_local(texts, zones)
+    if discovered:
+        texts = derive(texts, {"is_one_cell": "time_names[2] = time_names[3]"})
+    if zones is None:
+        return unify_timestamps(texts, source_as, discovered).drop("is_one_cell")
+    return unify_timestamps_local(texts, zones, discovered).drop("is_one_cell")

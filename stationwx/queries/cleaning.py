@@ -8,9 +8,9 @@ from stationwx.config import MEASURES, STATION, TIME, TIME_TEXT_HEADERS
 from stationwx.operators import cleaning, profile, timestamps
 from stationwx.operators.columns import drop_columns_named
 from stationwx.queries.plain_sql import each, number, union_each
-from stationwx.sources.sinks import write_parquet
+from stationwx.sources.sinks import store_rows
 from stationwx.sources.tables import READING_COLUMNS, UNWANTED_COLUMNS, WANTED_COLUMNS, read_table
-from stationwx.sources.workspace import materialize, new_folder
+from stationwx.sources.workspace import materialize
 
 LINE = ("file_id", "line_no", STATION)
 
@@ -38,7 +38,7 @@ def drop_zero_variance(spark: SparkSession, folder: str) -> DataFrame:
     """Write the table without its empty and constant columns, and return the verdicts."""
     rows = _raw(spark, folder)
     verdicts = materialize(cleaning.column_variation(rows, READING_COLUMNS))
-    _store(cleaning.drop_zero_variance(rows, verdicts), "varying")
+    store_rows(cleaning.drop_zero_variance(rows, verdicts), "varying")
     return verdicts
 
 
@@ -51,7 +51,7 @@ def drop_empty_rows(spark: SparkSession, folder: str) -> DataFrame:
 def null_sentinels(spark: SparkSession, folder: str) -> DataFrame:
     """Write the table with ERROR cells made null, and count them per station and measure."""
     rows = _raw(spark, folder)
-    _store(cleaning.null_sentinels(rows, READING_COLUMNS), "without-errors")
+    store_rows(cleaning.null_sentinels(rows, READING_COLUMNS), "without-errors")
     return cleaning.sentinel_counts(rows, MEASURES)
 
 
@@ -65,7 +65,7 @@ def narrow_types(spark: SparkSession, folder: str) -> DataFrame:
     """Write the table with the smallest type for each reading column, and return the choices."""
     rows = _raw(spark, folder)
     types = materialize(cleaning.storage_types(rows, READING_COLUMNS))
-    _store(cleaning.narrow_types(rows, types), "narrow")
+    store_rows(cleaning.narrow_types(rows, types), "narrow")
     return types
 
 
@@ -84,10 +84,6 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "raw_readings")
 
 
-def _store(rows: DataFrame, purpose: str) -> None:
-    write_parquet(rows, f"{new_folder(rows.sparkSession, purpose)}/readings")
-
-
 def parsed_time_sql(text: str) -> str:
     """DuckDB SQL for the UTC clock time that a text names, or null."""
     date = r"(?:\d{1,2}/\d{1,2}/\d{4}|\d{4}-\d\d-\d\d)"

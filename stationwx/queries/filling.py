@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stationwx.config import BOUNDS, MEASURES, SLOW_MEASURES, STATION, TIME, flag_of
 from stationwx.operators import bounds, fills, gaps, impute
 from stationwx.operators.fills import RULE_MEASURES
+from stationwx.plans.ingest import publish
 from stationwx.queries.plain_sql import (
     CLIPPED_RH,
     MAGNUS,
@@ -20,8 +19,7 @@ from stationwx.queries.plain_sql import (
     within_bounds,
 )
 from stationwx.sources.tables import read_table
-
-log = logging.getLogger(__name__)
+from stationwx.sources.workspace import new_folder
 
 ROW = ("obs_id", STATION, TIME)
 
@@ -58,9 +56,9 @@ def fill_by_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_bounds(spark: SparkSession, folder: str) -> DataFrame:
-    """Temperature, humidity and dew point within their ranges. Logs how many were not."""
+    """Temperature, humidity and dew point within their ranges. Writes how many were not."""
     rows = readings(spark, folder, BOUNDS)
-    log.info("Out-of-bounds values: %s", bounds.out_of_bounds_counts(rows).first().asDict())
+    publish(bounds.out_of_bounds_counts(rows), new_folder(spark, "bounds"), "out_of_bounds")
     return bounds.apply_bounds(rows, count_as="violations")
 
 

@@ -15,11 +15,12 @@ from stationwx.config import (
     flag_of,
 )
 from stationwx.functions import times, weather
+from stationwx.functions.quoting import strings
 from stationwx.operators import bounds, columns, fills, headers, ordering, profile, quality, rollup
 from stationwx.operators.columns import derive
 from stationwx.plans.clean import unite_sources
 from stationwx.plans.ingest import Inputs, load_sources
-from stationwx.plans.light_run import listed_cells
+from stationwx.plans.light_run import LISTED_CELLS
 from stationwx.queries import plain_sql
 from stationwx.queries.cleaning import DATE_AND_TIME_SQL, LINE, NULL_PROFILE_SQL, parsed_time_sql
 from stationwx.queries.filling import (
@@ -66,7 +67,8 @@ def truncate_headers(spark: SparkSession, folder: str) -> DataFrame:
 def keep_first_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Each export line's core measures as text, from the leftmost field that has their name."""
     named = headers.canonicalize_headers(_export_parts(spark, folder))
-    lines = csv_parts.read_cells(named, "names", ["file_path"], cells=MEASURE_HEADERS.values())
+    core = strings(MEASURE_HEADERS.values())
+    lines = csv_parts.read_cells(named, "names", ["file_path"], cells=core)
     return csv_parts.unpack(lines, "cells", MEASURES)
 
 
@@ -74,7 +76,7 @@ def union_sources(spark: SparkSession, folder: str) -> DataFrame:
     """All lines of all exports and archive months, with their cells listed by canonical name."""
     parts = load_sources(Inputs.from_tables(spark, folder))
     united = unite_sources(headers.canonicalize_headers(parts))
-    return united.rows.selectExpr("source", "line_no", STATION, f"{listed_cells(united)} AS cells")
+    return united.rows.selectExpr("source", "line_no", STATION, f"{LISTED_CELLS} AS cells")
 
 
 def drop_columns_matching(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 TUNING = {
@@ -34,14 +35,8 @@ def task_count(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def tuned(spark: SparkSession) -> Iterator[None]:
-    """Apply, for one action, whatever part of ``TUNING`` the session has no setting for."""
-    unset = [key for key in TUNING if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, TUNING[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def together(spark: SparkSession, *actions: Callable) -> list:
+    """Submit independent Spark jobs side by side, so that one's tail overlaps the others."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [job.result() for job in started]

@@ -1,7 +1,7 @@
 """A weather service's hourly archive, downloaded one station and month at a time.
 
 A *fetch table* has one row per download attempt: ``fetch_id``, ``station_id``, ``data_year``,
-``data_month``, ``fetched_at`` and ``file_bytes``. On disk the same downloads lie in::
+``data_month``, ``fetched_at``, and the file's bytes or where to find them. On disk they lie in::
 
     <root>/station_id=<id>/data_year=<year>/data_month=<month>/<microseconds>_<fetch id>.csv
 """
@@ -15,7 +15,7 @@ from stationwx.functions.quoting import string
 from stationwx.operators.columns import derive, summarize
 from stationwx.operators.lookup import join_lookup
 from stationwx.sources.csv_parts import IS_LOADED, read_sheets, split_parts
-from stationwx.sources.file_tree import BINARY_FILE_SCHEMA, unpack_file_tree
+from stationwx.sources.file_tree import LISTING_SCHEMA, read_file_tree, unpack_file_tree
 
 UNIT = ("station_id", "data_year", "data_month")
 UNIT_SCHEMA = "station_id bigint, data_year int, data_month int"
@@ -24,43 +24,42 @@ YEAR_MONTH = "concat(data_year, '-', lpad(data_month, 2, '0'))"
 SOURCE = f"concat('archive/', station_id, '/', {YEAR_MONTH})"
 IS_USABLE = f"{IS_LOADED} AND encoding = 'utf-8'"
 
+_FOLDERS = r"^station_id=(-?\d+)/data_year=(\d+)/data_month=(\d+)/"
 _FILE_NAME = r"/(-?\d+)_(-?\d+)\.csv\z"
 
 
 def land_fetches(fetches: DataFrame, root: str) -> str:
-    """Write a fetch table out as monthly files, and return their root.
-
-    An attempt that gave no bytes is landed as a blank line, since Spark does not list empty files.
-    """
+    """Write a fetch table out as monthly files, bytes unchanged, and return their root."""
     folders = ", ".join(f"'{column}=', {column}, '/'" for column in UNIT)
     path = f"concat({folders}, unix_micros(fetched_at), '_', fetch_id, '.csv')"
-    content = "if(length(file_bytes) > 0, file_bytes, X'0A')"
-    return unpack_file_tree(derive(fetches, {"file_path": path, "file_bytes": content}), root)
+    return unpack_file_tree(derive(fetches, {"file_path": path}), root)
 
 
 def read_fetches(spark: SparkSession, root: str) -> DataFrame:
-    """The fetch table of the monthly files under ``root``. Filters on the month skip folders.
+    """The fetch table of the monthly files under ``root``. Months filtered out are never opened.
 
     A file that is named otherwise counts as fetch 0, made when the file was last modified.
     """
-    found = spark.read.load(
-        root,
-        "binaryFile",
-        f"{BINARY_FILE_SCHEMA}, {UNIT_SCHEMA}",
-        pathGlobFilter="*.csv",
-        ignoreCorruptFiles=True,
-        ignoreMissingFiles=True,
-    )
+    return _as_fetches(read_file_tree(spark, root))
 
-    def named(group: int) -> str:
-        return f"try_cast(regexp_extract(path, {string(_FILE_NAME)}, {group}) AS BIGINT)"
 
-    return found.selectExpr(
-        f"coalesce({named(2)}, 0) AS fetch_id",
-        *UNIT,
-        f"coalesce(timestamp_micros({named(1)}), modificationTime) AS fetched_at",
-        "content AS file_bytes",
-    )
+def no_fetches(spark: SparkSession) -> DataFrame:
+    """The fetch table of a network without an archive."""
+    return _as_fetches(spark.createDataFrame([], LISTING_SCHEMA).limit(0))
+
+
+def _as_fetches(files: DataFrame) -> DataFrame:
+    def named(pattern: str, group: int, data_type: str = "BIGINT") -> str:
+        return f"try_cast(regexp_extract(file_path, {string(pattern)}, {group}) AS {data_type})"
+
+    facts = {
+        "fetch_id": f"coalesce({named(_FILE_NAME, 2)}, 0)",
+        "station_id": named(_FOLDERS, 1),
+        "data_year": named(_FOLDERS, 2, "INT"),
+        "data_month": named(_FOLDERS, 3, "INT"),
+        "fetched_at": f"coalesce(timestamp_micros({named(_FILE_NAME, 1)}), modified_at)",
+    }
+    return derive(files, facts).dropna(subset=list(UNIT))
 
 
 def in_scope(
@@ -74,21 +73,28 @@ def in_scope(
 def archive_parts(fetches: DataFrame) -> DataFrame:
     """The parts of each month's newest usable download; a later failure never hides it.
 
+    A month without one has a part without lines, whose ``outcome`` its last download decides:
+    'empty' if that is UTF-8 with a header, else 'failed'.
+
     Args:
         fetches: The result of :func:`in_scope`.
     """
-    newest_first = "row_number() OVER (PARTITION BY source ORDER BY fetched_at DESC, fetch_id DESC)"
-    usable = derive(read_sheets(fetches).where(IS_USABLE), {"_rank": newest_first})
-    return split_parts(usable.where("_rank = 1").drop("_rank"), "source")
-
-
-def missing_months(
-    fetches: DataFrame,
-    stations: DataFrame,
-    start: tuple[int, int] = ARCHIVE_START,
-    end: tuple[int, int] | None = None,
+    choice = f"PARTITION BY source ORDER BY {IS_LOADED} DESC, fetched_at DESC, fetch_id DESC"
+    # Packed fetches may be repeated. Listed ones are not, but all ranges of a large one must tie.
+    is_packed = "file_bytes" in fetches.columns
+    rank = f"row_number() OVER ({choice})" if is_packed else f"rank() OVER ({choice}, file_path)"
+    judged = {
+        "outcome": "if(encoding = 'utf-8', outcome, 'failed')",
+        "body": f"if({IS_USABLE}, body, '')",
+    }
+    sheets = derive(derive(read_sheets(fetches), judged), {"_rank": rank})
+    return split_parts(sheets.where("_rank = 1").drop("_rank"), "source")
+
+
+def expected_months(
+    fetches: DataFrame, start: tuple[int, int], end: tuple[int, int] | None = None
 ) -> DataFrame:
-    """The months without a usable download, for every station that was ever asked for.
+    """Every month from ``start`` on, for every station that was ever asked for.
 
     Args:
         end: The last month expected. Defaults to the latest that any station was asked for.
@@ -97,11 +103,21 @@ def missing_months(
     last = _month_no(end) if end else fetches.selectExpr(f"max({MONTH_NO})").first()[0]
     months = f"sequence({first}, {last})" if last and last >= first else "array_repeat(0, 0)"
     expected = derive(fetches.select("station_id").distinct(), {"_month": f"explode({months})"})
-    expected = derive(
-        expected, {"data_year": "int(_month DIV 12)", "data_month": "_month % 12 + 1"}
+    return expected.selectExpr(
+        "station_id", "int(_month DIV 12) AS data_year", "_month % 12 + 1 AS data_month"
     )
+
+
+def missing_months(
+    fetches: DataFrame,
+    stations: DataFrame,
+    start: tuple[int, int] = ARCHIVE_START,
+    end: tuple[int, int] | None = None,
+) -> DataFrame:
+    """The :func:`expected_months` without a usable download."""
+    expected = expected_months(fetches, start, end)
     attempts = summarize(
-        read_sheets(fetches.where(f"{MONTH_NO} >= {first}")),
+        read_sheets(fetches.where(f"{MONTH_NO} >= {_month_no(start)}")),
         UNIT,
         {"attempts": "count(DISTINCT fetch_id)", "succeeded": f"bool_or({IS_USABLE})"},
     )

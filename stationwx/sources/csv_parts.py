@@ -3,7 +3,8 @@
 The steps hand on two kinds of table, both keeping whatever columns identify a file:
 
 *sheets*
-    One row per file, with ``encoding``, ``header_line``, ``column_count``, ``outcome`` and text.
+    One row per file, or per range of a large one, with ``encoding``, ``header_line``,
+    ``column_count``, ``outcome`` and text.
 *parts*
     One row per run of at most ``LINES_PER_PART`` lines, in ``lines``. Parts are spread over the
     cluster, so one huge file is parsed by many tasks and many tiny files by one. Work on headers
@@ -22,12 +23,16 @@ from stationwx.functions.csv_text import (
     number_repeated_headers,
     split_fields,
 )
-from stationwx.functions.quoting import ident, string, strings
+from stationwx.functions.quoting import ident, string
 from stationwx.operators.columns import derive, derive_once
+from stationwx.sources.file_contents import WHOLE_FILE, with_contents
 
 LINES_PER_PART = 2000
 IS_LOADED = "outcome = 'loaded'"
 
+# A file's outcome from those of its parts: it is loaded if any of its ranges is.
+OUTCOME = "max(outcome)"
+
 Choice = Callable[[str], str] | None
 
 _LEADING_BLANK_LINES = r"^(?: *+\n)*+"
@@ -35,12 +40,12 @@ _PART = rf"(?:[^\n]*+\n){{1,{LINES_PER_PART}}}+"
 
 
 def decode_files(files: DataFrame) -> DataFrame:
-    """Replace ``file_bytes`` by ``encoding`` and ``text``, in which every line ends with a LF.
+    """Give a file table ``encoding`` and ``text``, in which every line ends with a LF.
 
     A file is UTF-8, less any byte-order mark, unless a single byte is invalid: then all is Latin-1.
     """
-    is_utf8 = "is_valid_utf8(CAST(file_bytes AS STRING))"
-    rows = derive_once(files, {"encoding": f"if({is_utf8}, 'utf-8', 'latin-1')"})
+    is_utf8 = "coalesce(is_utf8, is_valid_utf8(CAST(file_bytes AS STRING)))"
+    rows = derive_once(with_contents(files), {"encoding": f"if({is_utf8}, 'utf-8', 'latin-1')"})
     text = """CASE
         WHEN encoding = 'latin-1' THEN decode(file_bytes, 'ISO-8859-1')
         WHEN startswith(file_bytes, X'EFBBBF') THEN CAST(substr(file_bytes, 4) AS STRING)
@@ -95,11 +100,15 @@ def split_parts(sheets: DataFrame, source: str) -> DataFrame:
     facts = [ident(column) for column in sheets.columns if column != "body"]
     runs = f"posexplode_outer(regexp_extract_all(body, {string(_PART)}, 0)) AS (part_no, _text)"
     parts = derive(sheets.selectExpr(*facts, runs), {"part_no": "coalesce(part_no, 0)"})
-    line_no = f"header_no + part_no * {LINES_PER_PART} + i + 1"
+    line_no = f"int(lines_skipped) + header_no + part_no * {LINES_PER_PART} + i + 1"
     entry = f"struct({line_no} AS line_no, line AS line)"
     numbered = rf"transform(split(_text, '\n'), (line, i) -> {entry})"
     lines = f"filter({numbered}, numbered -> trim(numbered.line) != '')"
-    return derive(parts.repartition(source, "part_no"), {"lines": lines}).drop("_text", "header_no")
+    # Each range numbers its parts beyond any number that the ranges before it can have reached.
+    part_no = f"int(lines_skipped DIV {LINES_PER_PART} + 2 * range_no) + part_no"
+    spread = parts.repartition(source, "range_no", "part_no")
+    numbered_parts = derive(spread, {"lines": lines, "part_no": part_no})
+    return numbered_parts.drop("_text", "header_no", *WHOLE_FILE)
 
 
 def with_headers(df: DataFrame) -> DataFrame:
@@ -143,7 +152,7 @@ def read_cells(
     names: str,
     keep: Sequence[str],
     choose: Choice = None,
-    **wanted: Iterable[str],
+    **wanted: str,
 ) -> DataFrame:
     """Unite files by column name: per data line, the ``keep`` columns, line_no and arrays of cells.
 
@@ -151,11 +160,11 @@ def read_cells(
     into columns. ``names`` and ``choose`` are as in :func:`locate_cell`.
 
     Args:
-        wanted: For each array to return, the names to read into it. A name that a file lacks
-            gives a null.
+        wanted: For each array to return, SQL over the parts for the names to read into it. A name
+            that a file lacks gives a null.
     """
     slot, cell = locate_cell(names, choose)
-    slots = {f"_{a}": f"transform({strings(w)}, name -> {slot})" for a, w in wanted.items()}
+    slots = {f"_{a}": f"transform({w}, name -> {slot})" for a, w in wanted.items()}
     lines = data_lines(derive(parts, slots), [*keep, *slots])
     cells = derive_once(lines, {array: f"transform(_{array}, slot -> {cell})" for array in wanted})
     return cells.select(*map(ident, keep), "line_no", *wanted)

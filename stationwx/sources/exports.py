@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from stationwx.config import STATION
 from stationwx.functions.csv_text import split_fields
-from stationwx.operators.columns import derive, summarize
+from stationwx.operators.columns import derive, derive_once, summarize
 from stationwx.sources.csv_parts import (
+    OUTCOME,
     all_lines,
     data_lines,
     field_at,
@@ -44,14 +45,20 @@ def scan_cells(parts: DataFrame) -> DataFrame:
 
 def ingest_audit(parts: DataFrame) -> DataFrame:
     """One row per export: its outcome, encoding, and counts of kept, short and skipped lines."""
-    widths = f"explode_outer(transform(lines, numbered -> size({split_fields('numbered.line')})))"
-    facts = ["file_path", STATION, "outcome", "encoding", "column_count"]
-    counts = {
-        "row_count": "count_if(width <= column_count)",
-        "short_lines": "count_if(width < column_count)",
-        "skipped_lines": "count_if(width > column_count)",
+    widths = f"transform(lines, numbered -> size({split_fields('numbered.line')}))"
+
+    def lines(comparison: str) -> str:
+        return f"coalesce(sum(array_size(filter(widths, w -> w {comparison} column_count))), 0)"
+
+    facts = {
+        "outcome": OUTCOME,
+        "encoding": "max(encoding)",
+        "column_count": "max(column_count)",
+        "row_count": lines("<="),
+        "short_lines": lines("<"),
+        "skipped_lines": lines(">"),
     }
-    return summarize(derive(parts, {"width": widths}), facts, counts)
+    return summarize(derive_once(parts, {"widths": widths}), ["file_path", STATION], facts)
 
 
 def bad_lines(parts: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Folder trees of whole files as tables, and back.
+"""Folder trees as tables of files, and back.
 
-A *file table* has one row per file: ``file_path``, relative to the root, ``modified_at``, and
-``file_bytes``, null if the file could not be read. Everything downstream takes a file table, so
-exports can come from a folder tree or from Parquet into which many small files were packed.
+A *file table* has one row per file: ``file_path``, relative to the root, and ``modified_at``. Where
+many small files were packed into Parquet, it also has ``file_bytes``, null if a file could not be
+read. The table of a folder tree has ``root`` and ``file_size`` instead, and a file is opened only
+if it is still there after all filters and joins; see :mod:`stationwx.sources.file_contents`.
 """
 
 from __future__ import annotations
@@ -10,8 +11,10 @@ from __future__ import annotations
 import posixpath
 import sys
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterator
-from functools import partial, update_wrapper
+from functools import partial, reduce, update_wrapper
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -19,121 +22,91 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from stationwx.functions.quoting import string
-from stationwx.sources.tables import SCHEMAS
-from stationwx.sources.workspace import arrow_uri, exists, make_folder, qualified
+from stationwx.sources.workspace import arrow_uri, exists, make_folder, materialize_counting
 
 # Tasks receive this module's functions whole, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY_SCHEMA = "file_path string, modified_at timestamp, file_size bigint"
+_IS_FOLDER = "file_size IS NULL"
+_ENTRIES_PER_BATCH = 10_000
 
-_ENTRY_SCHEMA = "file_path string, modified_at timestamp, is_folder boolean"
-_BYTES_PER_BATCH = 16 << 20
+LISTING_SCHEMA = f"{_ENTRY_SCHEMA}, root string"
+WATCHED_TREE = "watched_tree"
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def read_file_tree(
-    spark: SparkSession, root: str, suffix: str = ".csv", tasks: int | None = None
-) -> DataFrame:
+def read_file_tree(spark: SparkSession, root: str, suffix: str = ".csv") -> DataFrame:
     """The file table of every file with this suffix, at any depth under ``root``.
 
-    Tasks list the folders, level by level, and then share out the files to read. Spark's own file
-    index is not used: it holds every path in one process, and silently leaves out empty files and
-    names that start with '_' or '.', all of which have to be accounted for.
-
-    Args:
-        tasks: How many tasks share the work. Defaults to ``spark.default.parallelism``.
+    A task opens up to ``spark.stationwx.foldersPerTask`` folders, level by level, and hands back
+    the rest to be shared out again. A small tree thus takes one task, and a large one, or one large
+    branch, the whole cluster. Spark's own file index is not used: it holds every path in one
+    process, and leaves out empty files and names that start with '_' or '.'.
     """
     if not exists(spark, root):
         raise FileNotFoundError(root)
-    uri, tasks = arrow_uri(spark, root), tasks or spark.sparkContext.defaultParallelism
+    uri = arrow_uri(spark, root)
+    share = max(1, int(spark.conf.get("spark.stationwx.foldersPerTask", "1000")))
+    open_folders = bind_task(_open_folders, uri, suffix, share)
     # Spark must take the tree's size as unknown. Starting from a range, it would estimate one row
     # and feel free to broadcast whatever is derived from the files.
-    entries = spark.createDataFrame([("", None, True)], _ENTRY_SCHEMA)
-    for to_the_bottom in (False, False, True):
-        entries = entries.mapInArrow(_task(_open_folders, uri, to_the_bottom), _ENTRY_SCHEMA)
-        entries = entries.where(f"is_folder OR endswith(file_path, {string(suffix)})")
-        entries = entries.repartition(tasks, "file_path")
-    files = entries.where("NOT is_folder").drop("is_folder")
-    return files.mapInArrow(_task(_read_files, uri), SCHEMAS["logger_files"])
-
-
-def watch_file_tree(
-    spark: SparkSession, root: str, suffix: str = ".csv", files_per_batch: int = 10_000
-) -> DataFrame:
-    """A streaming file table of the files that appear under ``root``, oldest first.
-
-    This is Spark's file source, which passes over empty files and names that start with '_' or '.'.
+    folders, found = spark.createDataFrame([("", None, None)], _ENTRY_SCHEMA), []
+    while True:
+        entries, left = materialize_counting(
+            folders.mapInArrow(open_folders, _ENTRY_SCHEMA), {"folders": f"count_if({_IS_FOLDER})"}
+        )
+        found.append(entries.where(f"NOT {_IS_FOLDER}"))
+        if not left["folders"]:
+            return reduce(DataFrame.union, found).selectExpr("*", f"{string(uri)} AS root")
+        tasks = max(spark.sparkContext.defaultParallelism, 2 * left["folders"] // share)
+        folders = entries.where(_IS_FOLDER).repartition(tasks, "file_path")
+
+
+def watch_file_tree(spark: SparkSession, root: str) -> DataFrame:
+    """A feed that names a tree once per trigger, for a job to list it and take what is new.
+
+    Spark's file source would pass over empty files and names that start with '_' or '.'.
     """
-    found = spark.readStream.load(
-        root,
-        "binaryFile",
-        BINARY_FILE_SCHEMA,
-        recursiveFileLookup=True,
-        pathGlobFilter=f"*{suffix}",
-        maxFilesPerTrigger=files_per_batch,
-        # Copied files keep their old times, and Spark would ignore those over a week behind.
-        maxFileAge="36500d",
-        ignoreMissingFiles=True,
-    )
-    return found.selectExpr(
-        f"substr(path, {len(qualified(spark, root).rstrip('/')) + 2}) AS file_path",
-        "modificationTime AS modified_at",
-        "content AS file_bytes",
-    )
+    triggers = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return triggers.selectExpr(f"{string(root)} AS {WATCHED_TREE}")
 
 
 def unpack_file_tree(files: DataFrame, root: str) -> str:
-    """Write a file table as a folder tree, and return its root. Null bytes give an empty file."""
+    """Write packed files as a folder tree, and return its root. Null bytes give an empty file."""
     make_folder(files.sparkSession, root)
-    write = _task(_write_files, arrow_uri(files.sparkSession, root))
+    write = bind_task(_write_files, arrow_uri(files.sparkSession, root))
     written = files.select("file_path", "file_bytes").mapInArrow(write, "file_path string")
     written.write.format("noop").mode("append").save()
     return root
 
 
-def _task(function: Callable[..., Batches], *arguments) -> Callable[[Batches], Batches]:
+def bind_task(function: Callable[..., Batches], *arguments) -> Callable[[Batches], Batches]:
     """Bind a task function's first arguments, keeping its name for query plans."""
     return update_wrapper(partial(function, *arguments), function)
 
 
-def _open_folders(uri: str, to_the_bottom: bool, batches: Batches) -> Batches:
-    """Replace each folder among the entries by what it holds."""
-    file_system, base = FileSystem.from_uri(uri)
-    for batch in batches:
-        found = []
-        for entry in batch.to_pylist():
-            if not entry["is_folder"]:
-                found.append(entry)
-                continue
-            inside = FileSelector(posixpath.join(base, entry["file_path"]), recursive=to_the_bottom)
-            found += (
-                {
-                    "file_path": info.path[len(base) :].lstrip("/"),
-                    "modified_at": info.mtime,
-                    "is_folder": info.type == FileType.Directory,
-                }
-                for info in file_system.get_file_info(inside)
-            )
-        yield pa.RecordBatch.from_pylist(found, batch.schema)
-
-
-def _read_files(uri: str, batches: Batches) -> Batches:
+def _open_folders(uri: str, suffix: str, share: int, batches: Batches) -> Batches:
+    """Replace folders by the files below them, and by the folders that were left unopened."""
     file_system, base = FileSystem.from_uri(uri)
+
+    def walk(waiting: deque[str]) -> Iterator[dict]:
+        for _ in range(share):
+            if not waiting:
+                return
+            inside = FileSelector(posixpath.join(base, waiting.popleft()), allow_not_found=True)
+            for info in file_system.get_file_info(inside):
+                path, size = info.path[len(base) :].lstrip("/"), info.size or 0
+                if info.type == FileType.Directory:
+                    waiting.append(path)
+                elif path.endswith(suffix):
+                    yield {"file_path": path, "modified_at": info.mtime, "file_size": size}
+        yield from ({"file_path": path} for path in waiting)
+
     for batch in batches:
-        contents, size = [], 0
-        for done, name in enumerate(batch["file_path"].to_pylist(), 1):
-            try:
-                with file_system.open_input_stream(f"{base}/{name}", compression=None) as stream:
-                    contents.append(stream.read())
-                size += len(contents[-1])
-            except OSError:
-                contents.append(None)
-            if size >= _BYTES_PER_BATCH or done == batch.num_rows:
-                names = batch[done - len(contents) : done]
-                yield names.append_column("file_bytes", pa.array(contents, pa.binary()))
-                contents, size = [], 0
+        for entries in batched(walk(deque(batch["file_path"].to_pylist())), _ENTRIES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(entries), batch.schema)
 
 
 def _write_files(uri: str, batches: Batches) -> Batches:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-import threading
+import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -14,8 +14,7 @@ from stationwx.functions.quoting import ident
 from stationwx.operators.blocks import running_total
 from stationwx.operators.columns import derive, summarize
 from stationwx.operators.lookup import join_lookup
-from stationwx.session import tuned
-from stationwx.sources.workspace import children, materialize
+from stationwx.sources.workspace import children, materialize, new_folder
 
 # Standard quoting, nothing trimmed, nulls as empty fields, and UTC times to the microsecond.
 CSV_OPTIONS = {
@@ -32,9 +31,6 @@ CSV_OPTIONS = {
 # What a finished or interrupted write leaves in a CSV table's folder.
 _OWN_FILE = re.compile(r"part-\d+-[0-9a-f-]{36}.*\.csv.*|_SUCCESS|_temporary")
 
-_CASE_SETTING = "spark.sql.caseSensitive"
-_case_lock = threading.Lock()
-
 
 def write_csv(
     df: DataFrame,
@@ -54,9 +50,8 @@ def write_csv(
     mode = "errorifexists"
     if replace and all(_OWN_FILE.fullmatch(name) for name in children(spark, path)):
         mode = "overwrite"
-    with _telling_case_apart(spark, list(headers.values())), tuned(spark):
-        published = df.select(*map(ident, headers)).toDF(*headers.values())
-        published.write.options(**CSV_OPTIONS).mode(mode).csv(path)
+    with _telling_case_apart(df.selectExpr(*map(ident, headers)), list(headers.values())) as rows:
+        rows.toDF(*headers.values()).write.options(**CSV_OPTIONS).mode(mode).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -67,11 +62,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as stored."""
-    with tuned(df.sparkSession):
-        df.write.parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def store_rows(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute a table once into the shared folder, as Parquet, so that reads can skip columns."""
+    return write_parquet(df, f"{new_folder(df.sparkSession, purpose)}/rows")
+
+
 def number_sorted_files(stored: DataFrame, name: str = "row_no") -> DataFrame:
     """Number rows from 1 as they lie in their files, taken by name, without shuffling them.
 
@@ -94,15 +93,21 @@ def number_sorted_files(stored: DataFrame, name: str = "row_no") -> DataFrame:
 
 
 @contextmanager
-def _telling_case_apart(spark: SparkSession, headers: Sequence[str]) -> Iterator[None]:
-    """Let Spark write headers such as 'RH' and 'Rh' side by side, if there are any."""
+def _telling_case_apart(df: DataFrame, headers: Sequence[str]) -> Iterator[DataFrame]:
+    """The rows, in a session that can write headers such as 'RH' and 'Rh' side by side.
+
+    That takes a setting which other jobs must not see, so the write gets a session of its own.
+    """
     if len({header.lower() for header in headers}) == len(headers):
-        yield
+        yield df
         return
-    with _case_lock:
-        before = spark.conf.get(_CASE_SETTING)
-        spark.conf.set(_CASE_SETTING, "true")
-        try:
-            yield
-        finally:
-            spark.conf.set(_CASE_SETTING, before)
+    spark, view = df.sparkSession, f"rows_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, "spark.sql.caseSensitive": "true"}.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    df.createGlobalTempView(view)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -7,20 +7,25 @@ it was, and a change costs as much as the rows it touches. Readers take each key
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from itertools import islice, takewhile
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructField, StructType
 
+from stationwx.config import STATION
 from stationwx.functions.quoting import ident, idents, string
-from stationwx.operators.columns import derive
+from stationwx.operators.columns import derive, summarize
 from stationwx.operators.lookup import join_lookup
 from stationwx.sources.workspace import children, exists
 
 _BOOKKEEPING = "_removed boolean, _day int, _month string, version bigint"
 _NO_DAY = -(2**31) + 1
 
+# How many version numbers one folder of each kind stands for. Merged ones say so in their name.
+_SPANS = {"changes": 1, "snapshots": 2**63}
+_MERGED = "merged-"
+
 
 class StoredTable:
     """A table with one writer at a time.
@@ -29,8 +34,8 @@ class StoredTable:
         schema: Its columns, as schema text.
         keys: Columns, never null, by which a row replaces an earlier one. Without keys the table
             only grows.
-        date: SQL for a row's date, which must not differ between versions of a key. Rows are then
-            filed by month and clustered by day, so that a read can skip the days it does not need.
+        date: SQL for a row's date, which must not differ between versions of a key. Rows are filed
+            by month and sorted by day and station, so that a read can skip those it does not need.
     """
 
     def __init__(
@@ -42,11 +47,13 @@ class StoredTable:
         date: str | None = None,
     ):
         self.spark, self.path, self.schema, self.keys, self.date = spark, path, schema, keys, date
-        self.columns = StructType.fromDDL(schema).fieldNames()
+        self._fields = StructType.fromDDL(schema)
+        self.columns = self._fields.fieldNames()
+        self._station = [STATION] if STATION in self.columns else []
 
     def next_version(self) -> int:
         """The number after that of the last complete change."""
-        return next(self._complete("changes"), -1) + 1
+        return next((v for v in self._versions() if self._is_complete("changes", v)), -1) + 1
 
     def commit(self, rows: DataFrame, version: int | None = None) -> None:
         """Append or upsert rows. Committing a version that is already there does nothing."""
@@ -54,17 +61,25 @@ class StoredTable:
 
     def replace(self, old: DataFrame, new: DataFrame, version: int | None = None) -> None:
         """Put ``new`` in place of the stored rows ``old``, writing only what differs."""
+        self._commit(self.differences(old, new), version)
+
+    def differences(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """The rows that are new or changed, and as ``_removed`` those whose key has gone."""
 
         def packed(rows: DataFrame, name: str) -> DataFrame:
             return rows.selectExpr(
                 *map(ident, self.keys), f"struct({idents(self.columns)}) AS {name}"
             )
 
+        def is_same(field: StructField) -> str:
+            form = "sort_array(map_entries({}))" if isinstance(field.dataType, MapType) else "{}"
+            return " <=> ".join(form.format(f"{s}.{ident(field.name)}") for s in ("_old", "_new"))
+
         pairs = packed(old, "_old").join(packed(new, "_new"), list(self.keys), "full")
-        changes = pairs.where("_old IS DISTINCT FROM _new").selectExpr(
+        changes = pairs.where(f"NOT ({' AND '.join(map(is_same, self._fields))})").selectExpr(
             "coalesce(_new, _old) AS _row", "_new IS NULL AS _removed"
         )
-        self._commit(changes.select("_row.*", "_removed"), version)
+        return changes.select("_row.*", "_removed")
 
     def read(
         self,
@@ -72,45 +87,64 @@ class StoredTable:
         before: int | None = None,
         dates_of: DataFrame | None = None,
         matching: DataFrame | None = None,
+        where: str = "true",
     ) -> DataFrame:
         """The table's current rows, or some of them.
 
         Args:
             before: Leave out this version and later ones.
-            dates_of: Read only the dates that these rows have.
+            dates_of: Read only the dates that these rows have, each for its own stations.
             matching: Read only rows that agree with one of these distinct rows, in its columns.
+            where: A condition for the scan. Once a key's row meets it, its later rows must too.
         """
-        snapshots = list(islice(self._complete("snapshots", before), 1))
-        folded = max(snapshots, default=-1)
-        changes = list(takewhile(lambda v: v > folded, self._complete("changes", before)))
-        if not snapshots and not changes:
+        folders = self._folders(before)
+        if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self._scan("changes", changes) if changes else self._scan("snapshots", snapshots)
-        if changes and snapshots:
-            rows = rows.unionByName(self._scan("snapshots", snapshots))
+        rows = self._scan(folders).where(where)
         if dates_of is not None:
-            rows = rows.where(self._same_dates(dates_of))
+            filed = derive(dates_of, self._filing())
+            rows = rows.where(self._same_dates(filed))
+            if matching is None and self._station:
+                matching = filed.select(STATION, "_day").distinct()
         if matching is not None and set(matching.columns) == set(self.keys):
             rows = rows.join(matching, matching.columns, "left_semi")
         elif matching is not None:
             rows = join_lookup(rows, matching, matching.columns, "left_semi")
-        if self.keys and len(snapshots) + len(changes) > 1:
-            age = f"row_number() OVER (PARTITION BY {idents(self.keys)} ORDER BY version DESC)"
-            rows = derive(rows, {"_age": age}).where("_age = 1")
+        if sum(map(len, folders.values())) > 1:
+            rows = self._latest(rows)
         return rows.where("NOT _removed").select(*map(ident, self.columns))
 
     def added_in(self, version: int) -> DataFrame:
         """The rows that one committed version wrote."""
-        rows = self._scan("changes", [version]).where("NOT _removed")
-        return rows.select(*map(ident, self.columns))
+        return self.changed_in(version).where("NOT _removed").drop("_removed")
+
+    def changed_in(self, version: int) -> DataFrame:
+        """The rows that one committed version wrote or, as ``_removed``, took away."""
+        return self._scan({"changes": [version]}).select(*map(ident, self.columns), "_removed")
 
     def compact(self) -> None:
         """Write the current rows as a snapshot, so that later reads skip the changes before it."""
         version = self.next_version() - 1
-        if version >= 0 and version not in self._complete("snapshots"):
+        if version >= 0 and not self._is_complete("snapshots", version):
             rows = self.read(before=version + 1)
             self._write(derive(rows, {"_removed": "false"}), "snapshots", version)
 
+    def merge_recent(self, version: int, fan_in: int = 8) -> None:
+        """After every 8th version merge the last 8, after every 64th the last 64, and so on.
+
+        Called once per version, this keeps both the folders that a read opens and the times that a
+        row is rewritten to the logarithm of the number of versions.
+        """
+        span = 1
+        while (version + 1) % (span * fan_in) == 0:
+            span *= fan_in
+        folders = self._folders(version + 1, since=version + 1 - span) if span > 1 else {}
+        versions = [number for numbers in folders.values() for number in numbers]
+        if len(versions) > 1:
+            kind = "snapshots" if "snapshots" in folders else f"{_MERGED}{span}"
+            rows = self._latest(self._scan(folders)).select(*map(ident, self.columns), "_removed")
+            self._write(rows, kind, max(versions))
+
     def _commit(self, rows: DataFrame, version: int | None) -> None:
         expected = self.next_version()
         if version is None or version >= expected:
@@ -119,7 +153,8 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         # Rebalancing merges small days into one file and splits a large one among several tasks.
         filed = derive(rows, self._filing()).hint("rebalance", *(["_day"] if self.date else []))
-        writer = filed.sortWithinPartitions("_month", "_day").write.partitionBy("_month")
+        ordered = filed.sortWithinPartitions("_month", "_day", *self._station)
+        writer = ordered.write.partitionBy("_month")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer = writer.option("partitionOverwriteMode", "static").mode("overwrite")
         writer.parquet(f"{self.path}/{kind}/version={version}")
@@ -131,24 +166,53 @@ class StoredTable:
             "_month": f"coalesce(left(CAST({date} AS STRING), 7), 'none')",
         }
 
-    def _same_dates(self, rows: DataFrame) -> str:
+    def _same_dates(self, filed: DataFrame) -> str:
         """A filter that prunes folders and row groups. Its length is bounded by the calendar."""
-        dates = derive(rows, self._filing()).select("_month", "_day").distinct().collect()
+        station = STATION if self._station else "''"
+        ends = {"first": f"min({station})", "last": f"max({station})"}
+        dates = summarize(filed, ["_month", "_day"], ends).collect()
         if not dates:
             return "false"
-        months = ", ".join(sorted({string(month) for month, _ in dates}))
-        return f"_month IN ({months}) AND _day IN ({', '.join(str(day) for _, day in dates)})"
-
-    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, {_BOOKKEEPING}")
-        folders = (f"{self.path}/{kind}/version={version}" for version in versions)
-        return reader.option("basePath", f"{self.path}/{kind}").parquet(*folders)
-
-    def _complete(self, kind: str, before: int | None = None) -> Iterator[int]:
-        """The finished versions, newest first. Each is checked only when it is asked for."""
-        folder = f"{self.path}/{kind}"
-        names = (name for name in children(self.spark, folder) if name.startswith("version="))
-        for version in sorted((int(name.removeprefix("version=")) for name in names), reverse=True):
-            is_wanted = before is None or version < before
-            if is_wanted and exists(self.spark, f"{folder}/version={version}/_SUCCESS"):
-                yield version
+        months, days, firsts, lasts = zip(*dates)
+        return (
+            f"_month IN ({', '.join(map(string, sorted(set(months))))}) "
+            f"AND _day IN ({', '.join(map(str, days))}) "
+            f"AND {station} BETWEEN {string(min(firsts))} AND {string(max(lasts))}"
+        )
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        if not self.keys:
+            return rows
+        age = f"row_number() OVER (PARTITION BY {idents(self.keys)} ORDER BY version DESC)"
+        return derive(rows, {"_age": age}).where("_age = 1")
+
+    def _scan(self, folders: dict[str, list[int]]) -> DataFrame:
+        def scan(kind: str) -> DataFrame:
+            reader = self.spark.read.schema(f"{self.schema}, {_BOOKKEEPING}")
+            paths = (f"{self.path}/{kind}/version={version}" for version in folders[kind])
+            return reader.option("basePath", f"{self.path}/{kind}").parquet(*paths)
+
+        return reduce(DataFrame.unionByName, map(scan, folders))
+
+    def _folders(self, before: int | None, since: int = 0) -> dict[str, list[int]]:
+        """By kind, the fewest finished folders that together stand for a run of versions."""
+        spans = {
+            kind: _SPANS.get(kind) or int(kind.removeprefix(_MERGED))
+            for kind in children(self.spark, self.path)
+            if kind in _SPANS or kind.startswith(_MERGED)
+        }
+        widest_first, folders = sorted(spans, key=spans.get, reverse=True), {}
+        for version in self._versions():
+            if version >= since and (before is None or version < before):
+                if kind := next((k for k in widest_first if self._is_complete(k, version)), None):
+                    folders.setdefault(kind, []).append(version)
+                    before = version - version % spans[kind]
+        return folders
+
+    def _versions(self) -> list[int]:
+        """The changes that were begun, newest first."""
+        names = (name.partition("version=") for name in children(self.spark, f"{self.path}/changes"))
+        return sorted((int(number) for other, _, number in names if not other), reverse=True)
+
+    def _is_complete(self, kind: str, version: int) -> bool:
+        return exists(self.spark, f"{self.path}/{kind}/version={version}/_SUCCESS")

@@ -62,7 +62,7 @@ class FeedJob(ABC):
 
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
         """Start processing a feed. ``trigger`` is passed on to ``DataStreamWriter.trigger``."""
-        writer = feed.writeStream.foreachBatch(self.apply)
+        writer = feed.writeStream.foreachBatch(self._take_batch)
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -73,6 +73,13 @@ class FeedJob(ABC):
 
     def compact(self) -> None:
         """Fold the changes of each of the job's tables into a snapshot."""
-        for table in vars(self).values():
-            if isinstance(table, StoredTable):
-                table.compact()
+        for table in self._tables():
+            table.compact()
+
+    def _take_batch(self, batch: DataFrame, batch_no: int) -> None:
+        self.apply(batch, batch_no)
+        for table in self._tables():
+            table.merge_recent(batch_no)
+
+    def _tables(self) -> list[StoredTable]:
+        return [table for table in vars(self).values() if isinstance(table, StoredTable)]

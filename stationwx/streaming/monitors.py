@@ -12,19 +12,24 @@ from stationwx.config import MEASURES, STATION, TIME, FillRules
 from stationwx.functions.quoting import string
 from stationwx.functions.times import HOUR, day_bucket, floor_div
 from stationwx.operators.blocks import EARLIER, SO_FAR
-from stationwx.operators.columns import derive, stack, summarize
+from stationwx.operators.columns import derive, stack, summarize, union_sources
 from stationwx.operators.series import passes_gate
 from stationwx.sources.stored_table import StoredTable
 from stationwx.sources.tables import declare
-from stationwx.sources.workspace import materialize
+from stationwx.sources.workspace import materialize, materialize_counting
 from stationwx.streaming.feed import FeedJob
 
+_TALLIES = ("total_rows", *MEASURES)
+
 
 class GateMonitor(FeedJob):
     """Records the days on which a sensor's share of missing values crosses the limit for filling.
 
+    A batch reads the counts from its own earliest date on. Those before follow from the totals.
+
     Attributes:
         counts: Rows and missing values per station, date of arrival and batch.
+        totals: The same per station.
     """
 
     def __init__(
@@ -35,12 +40,11 @@ class GateMonitor(FeedJob):
     ):
         super().__init__(spark, folder)
         self.max_missing_percent = max_missing_percent
+        tallies = f"{STATION} string, {declare(_TALLIES, 'bigint')}"
         self.counts = StoredTable(
-            spark,
-            f"{folder}/counts",
-            f"{STATION} string, received_date date, total_rows bigint, "
-            + declare(MEASURES, "bigint"),
+            spark, f"{folder}/counts", f"{tallies}, received_date date", date="received_date"
         )
+        self.totals = StoredTable(spark, f"{folder}/totals", tallies, [STATION])
         self.table = StoredTable(
             spark,
             f"{folder}/crossings",
@@ -53,15 +57,27 @@ class GateMonitor(FeedJob):
         tallies = {"total_rows": "count(1)", **{m: f"count_if({m} IS NULL)" for m in MEASURES}}
         dated = derive(batch, {"received_date": day_bucket("received_at")})
         self.counts.commit(summarize(dated, [STATION, "received_date"], tallies), batch_no)
-        stations = materialize(self.counts.added_in(batch_no).select(STATION).distinct())
-        history = self.counts.read(before=batch_no + 1, matching=stations)
-        known = self.table.read(before=batch_no, matching=stations)
+        arrived = self.counts.added_in(batch_no)
+        first = arrived.selectExpr("string(min(received_date))").first()[0]
+        if first is None:
+            return
+        stations = materialize(arrived.select(STATION).distinct())
+        held = self.totals.read(before=batch_no, matching=stations)
+        sums = {tally: f"sum({tally})" for tally in _TALLIES}
+        self.totals.commit(summarize(union_sources(arrived, held), [STATION], sums), batch_no)
+
+        since = {"matching": stations, "where": f"received_date >= DATE{string(first)}"}
+        recent = self.counts.read(before=batch_no + 1, **since)
+        # Rows without a date sort first, and stand for all that came before the recent ones.
+        less_recent = recent.selectExpr(STATION, *(f"-{tally} AS {tally}" for tally in _TALLIES))
+        history = union_sources(recent, self.totals.added_in(batch_no), less_recent)
+        known = self.table.read(before=batch_no, **since)
         self.table.replace(known, self._crossings(history), batch_no)
 
     def _crossings(self, history: DataFrame) -> DataFrame:
         by_date = f"PARTITION BY {STATION} ORDER BY received_date"
-        so_far = {c: f"sum(sum({c})) OVER ({by_date} {SO_FAR})" for c in ("total_rows", *MEASURES)}
-        days = summarize(history, [STATION, "received_date"], so_far)
+        so_far = {c: f"sum(sum({c})) OVER ({by_date} {SO_FAR})" for c in _TALLIES}
+        days = summarize(history, [STATION, "received_date"], so_far).where("total_rows > 0")
         gates = {m: passes_gate(m, "total_rows", self.max_missing_percent) for m in MEASURES}
         days = derive(
             days, {f"{m}_was": f"lag({gate}) OVER ({by_date})" for m, gate in gates.items()}
@@ -71,7 +87,7 @@ class GateMonitor(FeedJob):
             for m, gate in gates.items()
         ]
         verdicts = stack(days, [STATION, "received_date", "total_rows"], states)
-        return verdicts.where("eligible IS DISTINCT FROM was")
+        return verdicts.where("eligible IS DISTINCT FROM was AND received_date IS NOT NULL")
 
 
 class ReportingPeriods(FeedJob):
@@ -95,8 +111,15 @@ class ReportingPeriods(FeedJob):
             [STATION, "slot"],
             {"first_time": f"min({TIME})", "last_time": f"max({TIME})", "readings": "count(1)"},
         )
-        stretches = materialize(stretches.drop("slot"))
-        known = self.table.read(before=batch_no, matching=stretches.select(STATION).distinct())
+        stretches, batch_start = materialize_counting(
+            stretches.drop("slot"), {"micros": "min(unix_micros(first_time))"}
+        )
+        # A period that ended well before the batch begins cannot change.
+        known = self.table.read(
+            before=batch_no,
+            matching=stretches.select(STATION).distinct(),
+            where=f"last_time >= timestamp_micros({batch_start['micros'] - self.max_silence}L)",
+        )
         self.table.replace(known, self._join_up(stretches.unionByName(known)), batch_no)
 
     def _join_up(self, stretches: DataFrame) -> DataFrame:

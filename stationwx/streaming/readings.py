@@ -6,16 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stationwx.config import BOUNDS, MEASURES, READING, STATION, TIME, Bound, HeaderRules
-from stationwx.functions.quoting import string
+from stationwx.config import BOUNDS, MEASURES, READING, STATION, TIME, Bound, RunOptions
 from stationwx.functions.times import day_bucket
 from stationwx.operators.bounds import out_of_bounds_readings
 from stationwx.operators.columns import derive, summarize, union_sources
 from stationwx.operators.lookup import join_lookup
-from stationwx.plans.clean import clean_sources, with_core_measures
-from stationwx.plans.ingest import as_sources
-from stationwx.sources.csv_parts import IS_LOADED
+from stationwx.operators.other_measures import OTHERS
+from stationwx.plans.clean import cleaned_rows, name_fields, typed_lines
+from stationwx.plans.ingest import as_sources, skipped_sources
 from stationwx.sources.exports import export_parts
+from stationwx.sources.file_tree import LISTING_SCHEMA, WATCHED_TREE, read_file_tree
 from stationwx.sources.stored_table import StoredTable
 from stationwx.sources.tables import declare
 from stationwx.sources.workspace import materialize
@@ -25,18 +25,19 @@ _READING_SCHEMA = f"{STATION} string, {TIME} timestamp, {declare(MEASURES, 'doub
 
 
 class ExportIngest(FeedJob):
-    """Cleans each export of a streaming file table and appends its rows exactly once.
+    """Cleans each export of a watched tree or a streaming file table, and appends its rows once.
 
     Measures beyond the core ones go into the map ``other_measures``, so a header layout that has
     never been seen changes no schema.
 
     Attributes:
         skipped: The exports that were empty or unreadable.
+        taken: The files of a watched tree, each under the batch that took it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rules: HeaderRules = HeaderRules()):
+    def __init__(self, spark: SparkSession, folder: str, options: RunOptions = RunOptions()):
         super().__init__(spark, folder)
-        self.rules = rules
+        self.options = options
         schema = (
             f"file_path string, line_no int, {_READING_SCHEMA}, other_measures map<string, double>"
         )
@@ -44,25 +45,32 @@ class ExportIngest(FeedJob):
         self.skipped = StoredTable(
             spark, f"{folder}/skipped", f"file_path string, {STATION} string, outcome string"
         )
+        self.taken = StoredTable(spark, f"{folder}/taken", LISTING_SCHEMA)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        parts = materialize(export_parts(batch))
-        self.skipped.commit(parts.where(f"part_no = 0 AND NOT {IS_LOADED}"), batch_no)
-        cleaned = clean_sources(as_sources(parts), self.rules).cleaned
-        others = ", ".join(
-            f"{string(h)}, {c}" for c, h in cleaned.headers.items() if c not in MEASURES
-        )
-        filled = f"map_filter(CAST(map({others}) AS MAP<STRING, DOUBLE>), (k, v) -> v IS NOT NULL)"
-        rows = derive(
-            with_core_measures(cleaned.rows), {"file_path": "source", "other_measures": filled}
-        )
+        files = self._new_files(batch, batch_no) if WATCHED_TREE in batch.columns else batch
+        if files is None:
+            return
+        parts = materialize(export_parts(files))
+        self.skipped.commit(skipped_sources(parts, "file_path"), batch_no)
+        lines = typed_lines(name_fields(as_sources(parts), self.options), self.options, None)
+        rows = derive(cleaned_rows(lines), {"file_path": "source", "other_measures": OTHERS})
         self.table.commit(rows, batch_no)
 
+    def _new_files(self, trigger: DataFrame, batch_no: int) -> DataFrame | None:
+        """The batch's files. They are recorded first, so a replayed batch gets the same ones."""
+        for (root,) in trigger.collect() if self.taken.next_version() <= batch_no else ():
+            listed = read_file_tree(self.spark, root)
+            new = materialize(listed.join(self.taken.read(), "file_path", "left_anti"))
+            if not new.isEmpty():
+                self.taken.commit(new, batch_no)
+        return self.taken.added_in(batch_no) if self.taken.next_version() > batch_no else None
+
 
 class DistinctReadings(FeedJob):
     """Appends each distinct reading once, however much later its copies arrive.
 
-    A copy has the same date as its original, so only the dates in the batch are looked up.
+    A copy has its original's station and date, so only the batch's station-days are looked up.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -198,6 +198,11 @@ def logger_files(rng: random.Random) -> list[tuple]:
             b"Datetime_UTC,station,Temperature,Rain\n2023-07-01T00:00:00Z,X,1,0\n"
             b"2023-07-01 01:00:00+00:00,Y,2,0.000\n"
         ),
+        "Worth/local.csv": (
+            b"Local Date,Local Time,Wind Speed (m/s),Wind Speed_mph,station_id,Uptime\n"
+            b"7/1/23,12:05 AM,1,2,a,5\n7/1/23,12:05 AM,1,2,b,5\n2023/07/01,1:00:05.25pm -0300,2,4,a,6\n"
+        ),
+        "Worth/one column.csv": b"Date Time,WindSpd (KPH)\n1/2/69,3\n2023-07-01T13:00 PM,4\n",
         "Far From Any/one line.csv": b"Date,Time,Temp\n7/1/2023,1:00,1\n",
         "loose.csv": _export(rng, usual, 3).encode(),
         "North/header only.csv": b"Date,Time,Never Seen\n",
@@ -234,6 +239,8 @@ def archive_fetches(rng: random.Random) -> list[tuple]:
         *((7, 2022, 1, 10, None), (7, 2022, 1, 100, month(2022, 1, 70))),
         *((7, 2022, 3, 20, month(2022, 3, 40)), (7, 2022, 3, 20, month(2022, 3, 41))),
         *((7, 2022, 4, 30, month(2022, 4, 9) + b"\xff"), (99, 2022, 5, 30, month(2022, 5, 4))),
+        *((7, 2022, 2, 0, month(2022, 2, 30)), (7, 2022, 2, 3, month(2022, 2, 20))),
+        *((7, 2022, 5, 5, month(2022, 5, 0)), (7, 2022, 5, 6, b"")),
     ]
     rows = [
         (fetch_id, *unit, START + timedelta(day), content)

@@ -17,7 +17,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow.parquet as pq
 
-from stationwx.config import HEADER_ALIASES, UNWANTED_HEADERS
+from stationwx.config import HEADER_ALIASES, UNIT_ALIASES, UNITS, UNWANTED_HEADERS
 
 SEVEN = ["Temperature", "Rh", "Dew", "Rain", "Wind Direction", "Wind Speed", "Wind Gust Speed"]
 TIMES = ["Datetime_UTC", "Date/Time", "Date", "Time"]
@@ -72,6 +72,26 @@ def parse_time(text):
     return None if offset > timedelta(hours=18) else wall + (offset if sign == "-" else -offset)
 
 
+def parse_loose_time(text):
+    found = re.fullmatch(
+        r"([\d/-]+)(?:[ T](\d\d?)(:\d\d)(?:(:\d\d)(?:\.(\d{1,9}))?)?(?: ?([ap])m)?(|[ Z+-].*))?",
+        text or "",
+        re.A | re.I,
+    )
+    if not found:
+        return None
+    date, hour, minutes, seconds, fraction, half, zone = found.groups("")
+    if re.fullmatch(r"\d{4}/\d\d/\d\d", date):
+        date = date.replace("/", "-")
+    elif re.fullmatch(r"\d+/\d+/\d\d", date):
+        date = f"{date[:-2]}{1969 + (int(date[-2:]) - 69) % 100}"
+    if half and not 1 <= int(hour) <= 12:
+        return None
+    hour = int(hour) % 12 + 12 * (half in "pP") if half else hour or 0
+    whole = parse_time(f"{date} {hour}{minutes or ':00'}{seconds}{zone}")
+    return whole and whole + timedelta(microseconds=int(fraction[:6].ljust(6, "0")))
+
+
 def time_of(cells):
     own, joined, date, clock = (cells.get(name) and cells[name].strip(" ") for name in TIMES)
     return parse_time(own) or parse_time(joined) or parse_time(date and clock and f"{date} {clock}")
@@ -96,6 +116,7 @@ class Sheet:
     headers: list = field(default_factory=list)
     lines: list = field(default_factory=list)
     fetch_id: int | None = None
+    written: list = field(default_factory=list)
 
     @classmethod
     def read(cls, source, station, content, fetch_id=None):
@@ -113,7 +134,7 @@ class Sheet:
         names = [name or f"Unnamed: {i}" for i, name in enumerate(lines[0][2])]
         repeats = [names[:i].count(name) for i, name in enumerate(names)]
         headers = [f"{name}.{k}" if k else name for name, k in zip(names, repeats)]
-        return cls(source, station, encoding, headers, lines[1:], fetch_id)
+        return cls(source, station, encoding, headers, lines[1:], fetch_id, names)
 
     @cached_property
     def rows(self):
@@ -169,6 +190,8 @@ def fill_series(rows, name):
         result = _carry(_carry(tier1, 6)[::-1], 3)[::-1]
     for row, original, first, value in zip(rows, values, tier1, result):
         row["values"][name] = value
+        if original is None and value is not None:
+            row["notes"].append((name, "tier2" if first is None else "tier1"))
         if original is None and first is not None:
             row["flags"][name] = 1
 
@@ -193,6 +216,7 @@ def impute(cleaned, names):
         allowed = [n for n in names if 4 * sum(r["values"][n] is None for r in own) < len(own)]
         for row in own:
             row["flags"] = {n: unfilled[n] * (row["values"][n] is None) for n in names}
+            row["notes"] = [(n, "missing") for n in names if row["values"][n] is None]
         series = [row for row in own if row["datetime_utc"]]
         series.sort(key=lambda row: (row["datetime_utc"], row["source"], row["line_no"]))
         for name in allowed:
@@ -204,6 +228,9 @@ def impute(cleaned, names):
 
 def _finish_row(row, allowed, gappy):
     values, flags = row["values"], row["flags"]
+    for name, middle, reach in (("Temperature", 0, 40), ("Dew", 0, 100), ("Rh", 50, 50)):
+        if name in gappy and abs((values[name] or 0) - middle) > reach + 1e-9:
+            row["notes"].append((name, "impossible"))
     if "Temperature" in gappy and abs(values["Temperature"] or 0) > 40:
         values["Temperature"] = None
     if "Dew" in gappy and abs(values["Dew"] or 0) > 100:
@@ -216,6 +243,7 @@ def _finish_row(row, allowed, gappy):
     for name, estimate in estimates.items():
         if name in allowed and values[name] is None and estimate is not None:
             values[name], flags[name] = estimate, 3
+            row["notes"].append((name, "tier3"))
     if "Rh" in gappy and values["Rh"] is not None:
         values["Rh"] = min(max(values["Rh"], 0.0), 100.0)
 
@@ -314,6 +342,11 @@ def _ids(row):
     return {key: row[key] for key in ("source", "line_no", "station", "datetime_utc")}
 
 
+def _differ(old, new):
+    are_numbers = isinstance(old, float) and isinstance(new, float)
+    return abs(old - new) > 1e-6 if are_numbers else old != new
+
+
 def _time_range(rows):
     times = [row["datetime_utc"] for row in rows if row["datetime_utc"]]
     return {"first_time": min(times, default=None), "last_time": max(times, default=None)}
@@ -322,11 +355,14 @@ def _time_range(rows):
 class Files:
     """Expected rows for a folder of tables. Each public method is named after its query."""
 
-    def __init__(self, folder):
+    def __init__(self, folder, until=datetime.max.replace(tzinfo=UTC)):
+        self.folder = folder
         self.files, self.fetches, self.stations = (
             pq.read_table(f"{folder}/{name}.parquet").to_pylist()
             for name in ("logger_files", "archive_fetches", "stations")
         )
+        self.files = [row for row in self.files if row["modified_at"] <= until]
+        self.fetches = [row for row in self.fetches if row["fetched_at"] <= until]
         self.names = {row["station_id"]: row["station"] for row in self.stations}
         self.exports = [
             Sheet.read(row["file_path"], row["file_path"].split("/")[0], row["file_bytes"])
@@ -337,6 +373,7 @@ class Files:
             row["unit"] = (row["station_id"], f"{row['data_year']}-{row['data_month']:02}")
             source, station = "archive/{}/{}".format(*row["unit"]), self.names.get(row["unit"][0])
             sheet = Sheet.read(source, station, row["file_bytes"], row["fetch_id"])
+            row["has_header"] = sheet.encoding == "utf-8"
             row["sheet"] = sheet if sheet.encoding == "utf-8" and sheet.rows else None
         self.months = sorted(self._newest(self.fetches).values(), key=lambda sheet: sheet.source)
         self.sources = [sheet for sheet in self.exports if sheet.rows] + self.months
@@ -396,13 +433,13 @@ class Files:
     def _light(self, coalesce):
         first = {}
         for sheet in self.sources:
-            for header in sheet.headers:
+            for header in (header for header in sheet.headers if header != "station"):
                 first.setdefault(shorten(header), header)
         dropped = re.compile("|".join(["solar", "battery", "serial", *UNWANTED_HEADERS]), re.I)
-        wanted = {n for n in first if n not in (*TIMES, "station") and not dropped.search(n)}
+        wanted = {n for n in first if n not in TIMES and not dropped.search(n)}
         rows = []
         for sheet in self.sources:
-            fields = [(i, shorten(h), h) for i, h in enumerate(sheet.headers)]
+            fields = [(i, shorten(h), h) for i, h in enumerate(sheet.headers) if h != "station"]
             if not coalesce:
                 fields = [f for f in fields if first[f[1]] == f[2] not in sheet.headers[: f[0]]]
             for line_no, cells in sheet.rows:
@@ -566,6 +603,66 @@ class Files:
             held = {"fetch_id": sheet.fetch_id, "row_count": len(sheet.rows), "loaded_in_run": run}
             yield {"station_id": station_id, "year_month": month, **held}
 
+    def archive_backfill(self):
+        ordered = sorted(self.fetches, key=lambda row: (row["fetched_at"], row["fetch_id"]))
+        units, years = group(ordered, lambda row: row["unit"]), [r["data_year"] for r in ordered]
+        last = max((month for _, month in units), default="")
+        months = [f"{y}-{m:02}" for y in range(min([2022, *years]), 2100) for m in range(1, 13)]
+        for station_id in {row["station_id"] for row in ordered} & set(self.names):
+            for month in (month for month in months if month <= last):
+                attempts = sorted(units[station_id, month], key=lambda row: bool(row["sheet"]))
+                outcome, decides = "absent", attempts[-1] if attempts else {}
+                if sheet := decides.get("sheet"):
+                    outcome = "held" if month >= "2022" else "loaded"
+                elif attempts:
+                    outcome = "empty" if decides["has_header"] else "failed"
+                yield {
+                    "station_id": station_id,
+                    "year_month": month,
+                    "station": self.names[station_id],
+                    "outcome": outcome,
+                    "fetch_id": decides.get("fetch_id"),
+                    "row_count": len(sheet.rows) if sheet else 0,
+                }
+
+    def discover_export_times(self):
+        for sheet in self.exports:
+            names = [name for name in sheet.kept if name not in TIMES[:2]]
+            pair = [next((n for n in names if w in n.lower()), None) for w in ("date", "time")]
+            for line_no, cells in sheet.rows:
+                texts = {name: (cells[i] or "").strip(" ") for name, i in sheet.kept.items()}
+                both = [texts.get(name) for name in dict.fromkeys(pair)]
+                candidates = {
+                    "datetime_utc": texts.get("Datetime_UTC"),
+                    "date_time": texts.get("Date/Time"),
+                    "date_and_time": " ".join(both) if all(both) else None,
+                }
+                source = next((s for s, text in candidates.items() if parse_loose_time(text)), None)
+                yield {
+                    **{"file_path": sheet.source, "line_no": line_no, "station": sheet.station},
+                    **{"date_column": pair[0], "time_column": pair[1]},
+                    "datetime_utc": parse_loose_time(candidates.get(source)),
+                    "time_source": source,
+                }
+
+    def unit_mismatch(self):
+        uses = defaultdict(list)
+        for sheet in self.sources:
+            for header, fate in zip(sheet.written, sheet.fates):
+                pieces = [piece.lower().strip(" ") for piece in re.split("[(),_]", header)[1:]]
+                units = [u for u in (UNIT_ALIASES.get(p, p) for p in pieces) if u in UNITS]
+                if units and fate != "junk":
+                    uses[sheet.station, canonical(header)].append((units[-1], sheet.source, fate))
+        for (station, name), fields in uses.items():
+            by_unit = group(fields, lambda field: field[0])
+            for unit, own in by_unit.items() if len(by_unit) > 1 else ():
+                yield {
+                    **{"station": station, "canonical_name": name, "unit": unit},
+                    "source_count": len({source for _, source, _ in own}),
+                    "kept_source_count": len({source for _, source, fate in own if fate == "kept"}),
+                    "first_source": min(source for _, source, _ in own),
+                }
+
     def union_column_catalog(self):
         total = sum(len(sheet.rows) for sheet in self.sources)
         uses = group(((s, *kept) for s in self.sources for kept in s.kept.items()), lambda u: u[1])
@@ -594,6 +691,51 @@ class Files:
             flags = {f"{snake(name)}_imputed": row["flags"][name] for name in SEVEN}
             yield {**_ids(row), **{snake(name): row["values"][name] for name in SEVEN}, **flags}
 
+    def full_run_refresh(self):
+        times = sorted(row["modified_at"] for row in self.files)
+        if not times:
+            return
+        runs = Files(self.folder, times[0] + (times[-1] - times[0]) / 2), self
+        old, new = ({(r["source"], r["line_no"]): r for r in n.full_run_all_data()} for n in runs)
+        for key, row in (old | new).items():
+            if key not in old or key not in new:
+                change = "inserted" if key in new else "deleted"
+            elif any(_differ(old[key][name], value) for name, value in row.items()):
+                change = "updated"
+            else:
+                continue
+            values = {name: row[name] for name in ("station", "datetime_utc", *map(snake, SEVEN))}
+            yield {"source": key[0], "line_no": key[1], "change": change, **values}
+
+    def full_run_fill_report(self):
+        rows, reports = self._filled, []
+        notes = Counter(note for row in rows for note in row["notes"])
+        stations = group(rows, lambda row: row["station"]).values()
+        for name in (name for name in self.measures if notes[name, "missing"]):
+            were, are = notes[name, "missing"], sum(row["values"][name] is None for row in rows)
+            lacking = ([(name, "missing") in row["notes"] for row in own] for own in stations)
+            reports.append(
+                {
+                    **{"measure": name, "is_total": False},
+                    **{"original_missing": were, "original_pct": 100 * were / len(rows)},
+                    **{f"tier{n}_imputed": notes[name, f"tier{n}"] for n in (1, 2, 3)},
+                    **{"out_of_bounds": notes[name, "impossible"], "total_imputed": were - are},
+                    **{"final_missing": are, "final_pct": 100 * are / len(rows)},
+                    "imputation_rate": 100 * (were - are) / were,
+                    "stations_skipped": sum(4 * sum(own) >= len(own) for own in lacking),
+                }
+            )
+        counts = ["tier1_imputed", "tier2_imputed", "tier3_imputed", "out_of_bounds"]
+        sums = {n: sum(r[n] for r in reports) for n in (*counts, "total_imputed", "final_missing")}
+        were = sum(report["original_missing"] for report in reports)
+        yield from reports
+        yield {
+            **{"measure": "ALL_MEASURES", "is_total": True},
+            **{"original_missing": were, "original_pct": None, **sums, "final_pct": None},
+            "imputation_rate": 100 * sums["total_imputed"] / were if were else None,
+            "stations_skipped": None,
+        }
+
     def full_run_hourly(self):
         for (station, hour), rows in self._hours().items():
             values = {snake(name): list(statistics(name, rows).values())[-1] for name in SEVEN}

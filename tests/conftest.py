@@ -12,11 +12,12 @@ from pyspark.sql import SparkSession
 
 from tests import awkward
 
-# Settings that send even tiny tables down the paths meant for huge groups and huge lookups.
+# Settings that send even tiny tables down the paths meant for huge groups, lookups and files.
 CROWDED = {
     "spark.stationwx.minBlockRows": "1",
     "spark.stationwx.maxBlocks": "400",
     "spark.stationwx.maxBroadcastBytes": "0",
+    "spark.stationwx.rangeBytes": "2000",
 }
 
 

@@ -9,16 +9,18 @@ import pytest
 from pyspark.errors import AnalysisException, PythonException
 
 from stationwx.__main__ import main
+from stationwx.config import RunOptions
 from stationwx.plans.export import export_by_station_time
-from stationwx.plans.full_run import FullRun, RunOptions
+from stationwx.plans.full_run import FullRun
 from stationwx.plans.ingest import Inputs, publish
+from stationwx.session import together
 from stationwx.sources.archive import in_scope, read_fetches
 from stationwx.sources.archive_store import ArchiveStore
 from stationwx.sources.exports import export_parts, ingest_audit
 from stationwx.sources.file_tree import read_file_tree, unpack_file_tree
 from stationwx.sources.stored_table import StoredTable
 from stationwx.sources.tables import read_table
-from stationwx.streaming.readings import DistinctReadings
+from stationwx.streaming.readings import DistinctReadings, ExportIngest
 from tests.compare import assert_same_rows, column, records
 from tests.conftest import settings
 
@@ -34,6 +36,7 @@ FILES = {
     "exports/North/again.csv": NORTH.replace(",4.", ",3."),
     "exports/North/empty.csv": "Date,Time\n",
     "archive/station_id=7/data_year=2022/data_month=2/1_2.csv": "<html>busy</html>\n",
+    "archive/station_id=7/data_year=2022/data_month=5/1_5.csv": "",
     "stations.csv": "station_id,station,area_id,time_zone,utc_offset_minutes\n7,Airport,1,UTC,0\n",
 }
 
@@ -73,7 +76,7 @@ def run(job: str, root: Path, *options: str) -> None:
 
 def test_the_main_job_writes_its_tables_and_replaces_them(root):
     put(root, "out/keep.txt", "not the job's")
-    run("full", root, "--fill-stats")
+    run("full", root)
     out = root / "out"
     all_data = written(out / "all_data")
     assert all_data[0] == ["Datetime_UTC", "station", "Temperature", "Rain", "Temperature_imputed"]
@@ -97,10 +100,14 @@ def test_the_main_job_writes_its_tables_and_replaces_them(root):
     assert [row[0] for row in report[1::2]] == ["Airport", "North", "ALL_STATIONS"]
     assert sorted(written(out / "skipped")[1:]) == [
         ["North/empty.csv", "North", "empty"],
-        ["archive/7/2022-02", "Airport", "failed"],
+        ["archive/7/2022-02", "Airport", "empty"],
+        ["archive/7/2022-05", "Airport", "failed"],
     ]
-    (stats,) = written(out / "fill_stats")[1:]
-    assert [*stats[:2], *stats[3:8]] == ["Temperature", "2", "2", "0", "0", "0", "2"]
+    assert sorted([*row[:3], *row[4:10]] for row in written(out / "fill_report")[1:]) == [
+        ["ALL_MEASURES", "true", "2", "2", "0", "0", "2", "0", "2"],
+        ["Temperature", "false", "2", "2", "0", "0", "2", "0", "2"],
+    ]
+    assert written(out / "error_cells") == [["error_cells"], ["2"]]
     assert len(written(out / "diagnostics/stages")) == 1 + 5
     assert ["loaded", "North", "10", "5"] in [r[:4] for r in written(out / "diagnostics/stations")]
     worst = [row[:3] for row in written(out / "diagnostics/columns") if row[4] == "1"]
@@ -116,6 +123,78 @@ def test_the_main_job_writes_its_tables_and_replaces_them(root):
     assert (out / "keep.txt").exists()
 
 
+def test_other_measures_are_filled_and_rolled_up_by_their_names(root):
+    lines = [f"7/1/2023,1:{n}0,{snow},{n}" for n, snow in enumerate([1, 2, "", 6, 7])]
+    put(root, "exports/Hill/a.csv", "\n".join(["Date,Time,Snow (cm),Rain Gauge B", *lines]))
+    run("full", root)
+    header, *rows = written(root / "out/all_data")
+    assert header[2:8] == [
+        *("Snow", "Rain Gauge B", "Temperature", "Rain", "Snow_imputed", "Rain Gauge B_imputed")
+    ]
+    assert [(row[2], row[6]) for row in rows[1:6]] == [
+        *(("", "1"), ("1.0", "0"), ("2.0", "0"), ("4.0", "1"), ("6.0", "0"))
+    ]
+    assert [row[1:4] for row in written(root / "out/hourly")[2:4]] == [
+        ["Airport", "", "0.0"],
+        ["Hill", "3.25", "6.0"],
+    ]
+    assert written(root / "out/daily")[2][1:6] == ["Hill", "1.0", "7.0", "4.0", "10.0"]
+    assert ["Snow", "North", "100.0"] in written(root / "out/skipped_stations")
+    nulls = {(row[0], row[1]): row[2] for row in written(root / "out/diagnostics/columns")}
+    assert (nulls["cleaned", "Snow"], nulls["imputed", "Snow"]) == ("13", "12")
+    assert nulls["imputed", "Snow_imputed"] == nulls["daily", "Rain Gauge B"] == "0"
+
+
+def test_thousands_of_column_names_pass_every_job(spark, root):
+    names = [f"Probe {n}" for n in range(2100)]
+    lines = [f"2023-07-01 0:0{n}," + ",".join([str(n)] * len(names)) for n in (1, 2)]
+    put(root, "exports/Wide/a.csv", "\n".join([",".join(["Datetime_UTC", *names]), *lines]))
+    stream = ["stream", "exports", f"{root}/exports", f"{root}/stream"]
+    light = ["light", f"{root}/exports", f"{root}/light"]
+    together(spark, lambda: run("full", root), lambda: main(stream), lambda: main(light))
+    for table, cell in (("out/all_data", "2.0"), ("light/readings", "2")):
+        header, *rows = written(root / table)
+        last = dict(zip(header, [row for row in rows if row[1] == "Wide"][-1]))
+        assert {last[name] for name in names} == {cell}
+    stored = ExportIngest(spark, f"{root}/stream").result().where("station = 'Wide' AND line_no = 3")
+    assert stored.first().other_measures == dict.fromkeys(names, 2.0)
+
+
+def test_rows_that_differ_only_in_a_station_id_both_survive(spark, tmp_path):
+    put(tmp_path, "in/A/a.csv", "Date,Time,station,station_id\n7/1/2023,1:00,x,1\n7/1/2023,1:00,y,2")
+    main(["light", f"{tmp_path}/in", f"{tmp_path}/out"])
+    rows = written(tmp_path / "out/readings")
+    assert [row[1:] for row in rows] == [["station", "station.1"], ["A", "1"], ["A", "2"]]
+
+
+def test_discovered_times_replace_their_columns_and_survive_being_loaded_again(spark, tmp_path):
+    lines = ["7/1/23,12:05:00.25 AM,1", "7/1/23,1:00 pm -0300,2"]
+    put(tmp_path, "in/A/a.csv", "\n".join(["local date,Local Time,Temp", *lines]))
+    times = ["2023-07-01 00:05:00.250000+00:00", "2023-07-01 16:00:00.000000+00:00"]
+    main(["light", f"{tmp_path}/in", f"{tmp_path}/out", "--discover-times"])
+    assert written(tmp_path / "out/readings") == [
+        *(["Datetime_UTC", "station", "Temp"], [times[0], "A", "1"], [times[1], "A", "2"])
+    ]
+    stations = spark.sql("SELECT 1L AS station_id, 'A' AS station")
+    for exports in ("in", "out/readings"):
+        inputs = Inputs.from_folders(spark, f"{tmp_path}/{exports}", None, stations)
+        FullRun(inputs, f"{tmp_path}/again", RunOptions(discover_times=True)).write_cleaned()
+        header, *rows = written(tmp_path / "again/cleaned")
+        assert (header[2:], sorted(row[0] for row in rows)) == (["Temperature"], times)
+    assert written(tmp_path / "again/error_cells")[1] == ["0"]
+
+
+def test_the_first_month_of_the_archive_can_be_chosen(root):
+    put_month(root, 3, 3, 0)
+    run("light", root, "--archive-start", "2022-03")
+    assert written(root / "out/readings")[1][0].startswith("2022-03")
+    folders = [f"{root}/archive", f"{root}/out", "--stations", f"{root}/stations.csv"]
+    for start in ("2022-03", "2021-12"):
+        main(["backfill", *folders, "--archive-start", start])
+    outcomes = [row[3] for row in sorted(written(root / "out/archive_account")[1:])]
+    assert outcomes == ["absent", "loaded", "empty", "held", "absent", "failed"]
+
+
 def test_a_second_sensor_and_the_local_clock_can_be_used(spark, tmp_path):
     lines = ["1/1/2023,12:00,5,6", "7/1/2023,12:00,ERROR,7", "7/1/2023,12:00Z,,8"]
     put(tmp_path, "exports/North/a.csv", "\n".join(["Date,Time,Temp (S1),Temp (S2)", *lines]))
@@ -146,6 +225,8 @@ def test_the_light_job_keeps_cells_as_written_in_time_order(root):
     assert first[4][3] == "ERROR"
     accounts = [row[:6] for row in written(root / "out/duplicates")]
     assert ["North", "false", "10", "10", "5", "5"] in accounts
+    period = ["2022-01-01 12:00:00.000000+00:00", "2023-07-02 01:10:00.000000+00:00"]
+    assert written(root / "out/summary")[1:] == [["8", "6", "3", *period]]
 
     main(["light", f"{root}/exports", f"{root}/out"])
     assert written(root / "out/readings") == [row[:4] for row in first if row[1] != "Airport"]
@@ -156,7 +237,7 @@ def test_the_archive_store_keeps_settled_months_and_recovers_from_a_stop(spark,
     stations = spark.sql("SELECT 7L AS station_id, 'Airport' AS station")
 
     def load():
-        store.load(in_scope(read_fetches(spark, f"{root}/archive"), stations))
+        return store.load(in_scope(read_fetches(spark, f"{root}/archive"), stations))
 
     def stop(*arguments):
         raise RuntimeError("stopped on purpose")
@@ -169,10 +250,7 @@ def test_the_archive_store_keeps_settled_months_and_recovers_from_a_stop(spark,
     with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(StoredTable, "commit", stop)
         load()
-    # Spark refuses to read a file over this limit, so the settled January must stay unopened.
-    put(root, "archive/station_id=7/data_year=2022/data_month=1/99_99.csv", "\n" * 2000)
-    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
-        load()
+    assert sorted(load().select("data_month").toArrow()[0].to_pylist()) == [2, 3, 4, 5]
 
     held = sorted(tuple(row)[1:] for row in store.inventory().collect())
     assert held == [("2022-01", 1, 2, 1), *((f"2022-0{m}", 10 + m, 2, 2) for m in (2, 3, 4))]
@@ -195,6 +273,22 @@ def test_hidden_empty_and_unreadable_files_are_all_accounted_for(spark, root):
     }
 
 
+def test_the_stream_takes_the_same_files_as_the_batch_job(spark, root):
+    for name in ("North/_x.csv", "North/_dir/x.csv", "North/.x.csv", "_Spare/x.csv"):
+        put(root, f"exports/{name}", NORTH)
+    put(root, "exports/North/zero.csv", "")
+    main(["stream", "exports", f"{root}/exports", f"{root}/stream"])
+    stream = ExportIngest(spark, f"{root}/stream")
+    stations = spark.sql("SELECT 1L AS station_id, 'North' AS station")
+    batch = FullRun(Inputs.from_folders(spark, f"{root}/exports", None, stations), f"{root}/out")
+    rows = batch.write_cleaned().drop("others").withColumnRenamed("source", "file_path")
+    assert rows.count() == 6 * 5
+    assert_same_rows(stream.result().drop("other_measures"), rows)
+    skipped = [["North/empty.csv", "North", "empty"], ["North/zero.csv", "North", "failed"]]
+    assert sorted(map(list, stream.skipped.read().collect())) == skipped
+    assert sorted(written(root / "out/skipped")[1:]) == skipped
+
+
 @pytest.mark.parametrize("name", ["daily", "daily/mine.csv"])
 def test_files_that_no_job_wrote_are_never_replaced(spark, tmp_path, name):
     put(tmp_path, name, "precious")

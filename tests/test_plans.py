@@ -48,10 +48,10 @@ def test_no_python_no_cross_join_and_no_single_task(spark, crowded, sample_table
     assert not re.search(forbidden, plan(query(spark, sample_tables)))
 
 
-def test_python_only_lists_and_fetches_the_files_of_a_tree(spark, sample_tables):
+def test_python_only_fetches_the_files_of_a_tree(spark, sample_tables):
     scan = plan(files.scan_csv_tree(spark, sample_tables))
-    functions = re.findall(r"\) MapInArrow\n.*\nArguments: .*?(_open_folders|_read_files|\n)", scan)
-    assert functions == ["_open_folders"] * 3 + ["_read_files"]
+    functions = re.findall(r"\) MapInArrow\n.*\nArguments: .*?(_read_files|\n)", scan)
+    assert functions == ["_read_files"]
     assert not re.search("EvalPython|InPandas|Cartesian|NestedLoop|SinglePartition", scan)
 
 
@@ -68,6 +68,22 @@ def test_more_measures_need_no_more_shuffles(spark, sample_tables):
         assert shuffles(impute_tiered(rows, MEASURES)) == shuffles(impute_tiered(rows, ["rh"]))
 
 
+def test_filling_a_busy_station_scans_the_table_five_times(spark, crowded, sample_tables):
+    rows, scans = filling.readings(spark, sample_tables), []
+
+    def count_scans(df):
+        scans.append(len(re.findall(r"^\(\d+\) Scan parquet", plan(df), re.M)))
+        return df
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "count"):
+            action = getattr(type(rows), name)
+            patch.setattr(type(rows), name, lambda df, action=action: action(count_scans(df)))
+        count_scans(impute_tiered(rows))
+    # Sizes and gaps, cut points, and then the rows, their borrowed neighbours and the join back.
+    assert scans == [1, 1, 3]
+
+
 def test_row_rules_shuffle_nothing_while_the_stations_can_be_broadcast(spark, sample_tables):
     with settings(spark, NO_BROADCAST):
         assert shuffles(filling.fill_by_rules(spark, sample_tables)) == 0

@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from stationwx.functions.times import day_bucket
 from stationwx.plans.incremental import CurrentReadings, DailyTable
 from stationwx.queries import stored
 from stationwx.sources.stored_table import StoredTable
@@ -74,6 +76,27 @@ def test_a_snapshot_stands_in_for_the_changes_before_it(table, rows):
     assert amounts(table.read(before=1)) == [("a", 1), ("b", 2)]
 
 
+def test_merging_keeps_few_folders_and_remembers_removals(table, rows):
+    for version, name in enumerate("abcdaef"):
+        gone = table.read().where(f"name = 'b' AND {version} = 5")
+        table.replace(gone, rows(**{name: version}), version)
+        table.merge_recent(version, fan_in=2)
+    assert amounts(table.read()) == [("a", 4), ("c", 2), ("d", 3), ("e", 5), ("f", 6)]
+    assert amounts(table.read(before=3)) == [("a", 0), ("b", 1), ("c", 2)]
+    opened = {"/".join(name.split("/")[-4:-2]) for name in table.read().inputFiles()}
+    assert opened == {"merged-4/version=3", "merged-2/version=5", "changes/version=6"}
+
+
+def test_a_late_row_reads_only_its_own_stations_day(spark, sample_tables, tmp_path):
+    observations = read_table(spark, sample_tables, "observations").where("obs_id % 2 = 0")
+    timed = observations.where("datetime_utc IS NOT NULL").withColumn("station", F.lit("Late"))
+    current = CurrentReadings(spark, str(tmp_path))
+    current.merge(timed.union(observations))
+    late = timed.orderBy("obs_id").limit(1)
+    held = current.table.read(dates_of=late).selectExpr("station", day_bucket("datetime_utc"))
+    assert set(held.collect()) == {late.selectExpr("station", day_bucket("datetime_utc")).first()}
+
+
 def test_deliveries_merge_alike_in_any_order_and_when_repeated(spark, awkward_tables, tmp_path):
     observations = read_table(spark, awkward_tables, "observations")
     current = CurrentReadings(spark, str(tmp_path))

@@ -106,3 +106,14 @@ def test_a_watched_tree_takes_new_layouts_and_old_files_once(spark, tmp_path):
     assert list(map(tuple, job.skipped.read().collect())) == [
         ("West Bay/c.csv", "West Bay", "empty")
     ]
+
+
+def test_a_running_stream_merges_its_own_changes(spark, sample_tables, tmp_path):
+    observations = read_table(spark, sample_tables, "observations")
+    observations.repartition(9).write.parquet(f"{tmp_path}/inbox")
+    feed = watch_deliveries(spark, f"{tmp_path}/inbox", SCHEMAS["observations"], files_per_batch=1)
+    job = BoundsAlerts(spark, f"{tmp_path}/job", read_table(spark, sample_tables, "stations"))
+    alerts = job.catch_up(feed)
+    opened = {"/".join(name.split("/")[-4:-2]) for name in alerts.inputFiles()}
+    assert opened - {"changes/version=8"} == {"merged-8/version=7"}
+    assert_same_rows(alerts, run_sql(streams.BOUNDS_ALERTS_SQL, sample_tables))
