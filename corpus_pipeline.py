@@ -16,9 +16,9 @@ from stationwx.llm.packing import cut_documents, pack_pieces
 from stationwx.llm.pii import redact_pii
 from stationwx.llm.queries import BYTE_END_ID, BYTE_TOKENIZER, CONTEXT_TOKENS, HELD_OUT, TOXIC_FROM
 from stationwx.llm.tables import read_table
-from stationwx.llm.tasks import store
 from stationwx.llm.tokenizing import tokenizer_file
 from stationwx.llm.toxicity import score_toxicity, train_toxicity
+from stationwx.sources.sinks import store_rows
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -56,7 +56,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Every row stays, and a null text stays null.
     """
     masked = redact_pii(docs.select(*COLUMNS, F.col("text").alias("original")))
-    length = F.when(F.col("text") != F.col("original"), F.length("text")).otherwise(F.col("n_chars"))
+    length = F.expr("if(text != original, length(text), n_chars)")
     return masked.withColumn("n_chars", length).select(COLUMNS)
 
 
@@ -82,5 +82,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = store_rows(stage(spark, docs, sf_dir), name)
     return docs
