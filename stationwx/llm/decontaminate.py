@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from stationwx.functions.quoting import ident
 from stationwx.llm.ragged import Ragged, ranges, runs_up_to
-from stationwx.llm.tasks import Batches, annotate, share, slices, spare_name, store, text_of
+from stationwx.llm.tasks import Batches, annotate, share, slices, spare_name, text_of
 from stationwx.llm.words import WITHOUT_PUNCTUATION, HashIndex, Words, run_hashes, shingles
+from stationwx.sources.sinks import store_rows
 
 _SHINGLE_WORDS = 3
 _CANDIDATES_AT_ONCE = 1 << 16
@@ -89,14 +90,15 @@ def _join_in_shares(docs: DataFrame, text: str, shares: list[DataFrame], window:
     earlier, found = spare_name(docs, "earlier"), []
     for items in shares[1:]:
         hits = _join_windows(texts, "text", items, window).where("size(hit_words) > 0")
-        hits = hits.selectExpr(f"sha2(text, 256) AS {digest}", "struct(hit_words, item_ids) AS hits")
-        found.append(store(hits.distinct(), "hits"))
-    by_text = reduce(DataFrame.union, found).groupBy(digest).agg(F.collect_list("hits").alias(earlier))
+        hits = hits.select(F.sha2("text", 256).alias(digest), "hit_words", "item_ids")
+        found.append(store_rows(hits.distinct(), "hits"))
+    gathered = F.collect_list(F.struct("hit_words", "item_ids")).alias(earlier)
+    by_text = reduce(DataFrame.union, found).groupBy(digest).agg(gathered)
 
     marked = _join_windows(docs, text, shares[0], window)
     marked = marked.withColumn(digest, F.sha2(text_of(text), 256)).join(by_text, digest, "left")
     united = {
-        name: F.expr(f"array_sort(array_union({name}, coalesce(flatten({earlier}.{name}), {name})))")
+        name: F.array_sort(F.array_union(name, F.coalesce(F.flatten(f"{earlier}.{name}"), name)))
         for name in ("hit_words", "item_ids")
     }
     return marked.withColumns(united).drop(digest, earlier)
@@ -189,11 +191,12 @@ class _PrefixJoin:
         hit = np.flatnonzero(is_hit)
         doc = hashes.owners_at(hit)
         hit_words = Ragged.from_owners(hit - hashes.offsets[doc], doc, len(hashes))
-        found, item_ids = Ragged.from_owners(pairs[:, 1], pairs[:, 0], len(hashes)), {}
+        found = Ragged.from_owners(pairs[:, 1], pairs[:, 0], len(hashes))
+        item_ids = [()] * len(found)
         for row in np.flatnonzero(found.lengths):
             items = np.unique(windows.items.take(found[row]).values)
             item_ids[row] = windows.item_ids.take(items).to_pylist()
-        return [hashes.lengths, hit_words.to_lists(), [item_ids.get(r, []) for r in range(len(found))]]
+        return [hashes.lengths, hit_words.to_lists(), item_ids]
 
     def _contained(self, words: Words, hashes: Ragged) -> Iterator[np.ndarray]:
         """Each occurrence's text, first word and window, a bounded number at a time."""

@@ -1,9 +1,9 @@
 """A self-join of signatures by Hamming distance, with multi-index hashing (Norouzi, 2012).
 
 A signature is a row of symbols, and the distance of two is the number of places where they differ.
-If that is below ``chunks * (errors + 1)``, then by the pigeonhole principle some chunk holds at most
-``errors`` differences. Blanking every choice of ``errors`` places in every chunk thus gives keys of
-which any two signatures within the radius are certain to share one.
+If that is below ``chunks * (errors + 1)``, then by the pigeonhole principle some chunk holds at
+most ``errors`` differences. Blanking every choice of ``errors`` places in every chunk thus gives
+keys of which any two signatures within the radius are certain to share one.
 """
 
 from __future__ import annotations

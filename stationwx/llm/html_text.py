@@ -210,8 +210,8 @@ class _Stripper:
             # An article's own header holds its headline.
             hints.discard("header")
         unseen = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        holds_page = is_main or name in ("html", "body")
-        place = replace(place, furniture=not holds_page and bool(place.furniture or hints or unseen))
+        may_be_furniture = not is_main and name not in ("html", "body")
+        place = replace(place, furniture=may_be_furniture and any((place.furniture, hints, unseen)))
 
         # All of a marked article is one place, however its parts are wrapped.
         if (name not in _LAYOUT and not is_main) or place.marked == 2:

@@ -44,10 +44,10 @@ def find_near_duplicates(
     """Link documents whose shingle sets share at least ``percent`` of their union.
 
     Words lie between ASCII white space, with A-Z lowered. A text with too few words for a shingle
-    is one shingle. A null or blank text has none and is linked with nothing. Texts of any length are
-    read whole. Rows with the same key are one document, which has the links of each of its texts. A
-    row with a null key is linked with nothing, has a null component and is kept. Other columns are
-    ignored, and an empty table gives no rows.
+    is one shingle. A null or blank text has none and is linked with nothing. Texts of any length
+    are read whole. Rows with the same key are one document, which has the links of each of its
+    texts. A row with a null key is linked with nothing, has a null component and is kept. Other
+    columns are ignored, and an empty table gives no rows.
 
     Args:
         index: A lower ``percent`` needs a radius that is a larger part of the signature.
@@ -63,7 +63,7 @@ def find_near_duplicates(
 
     def sketch_texts(texts: pa.Array) -> list:
         sets = shingle_sets(texts)
-        return [sets.lengths, _as_bytes(_fingerprints(sets)), _as_bytes(minhash(sets, index.length))]
+        return [sets.lengths, *map(_as_bytes, (_fingerprints(sets), minhash(sets, index.length)))]
 
     def list_shingles(texts: pa.Array) -> list:
         return [shingle_sets(texts).to_binary()]
@@ -105,7 +105,8 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", **options) -> Dat
     kept = docs.join(broadcast_if_small(exceptions.select(other)), same_key, "left_anti")
     if not found["repeated"]:
         return kept
-    repeated = docs.join(broadcast_if_small(exceptions.where("kept").select(other)), same_key, "semi")
+    repeated_keys = broadcast_if_small(exceptions.where("kept").select(other))
+    repeated = docs.join(repeated_keys, same_key, "left_semi")
     one = F.min_by(F.struct("*"), text_of(options.get("text", "text"))).alias(other)
     return kept.union(repeated.groupBy(ident(key)).agg(one).select(f"{other}.*"))
 

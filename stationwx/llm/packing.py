@@ -25,10 +25,10 @@ from stationwx.llm.tasks import (
     record_batch,
     slices,
     spare_name,
-    store,
     text_of,
 )
 from stationwx.llm.tokenizing import ENCODING_SLICE_BYTES, Encoder, read_definition
+from stationwx.sources.sinks import store_rows
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PLACES = (
@@ -106,7 +106,7 @@ def pack_pieces(
     """
     row = spare_name(pieces, "row")
     numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
-    stored = store(numbered, "pieces")
+    stored = store_rows(numbered, "pieces")
     is_short = F.coalesce(F.col("length").between(0, capacity - 1), F.lit(False))
     short = stored.where(is_short)
 
@@ -118,7 +118,7 @@ def pack_pieces(
     final, certificates = [], []
     for exchange in range(exchanges + 1):
         parts = max(1, -(-waiting // partition_size))
-        placed = store(_repack(pool, parts, exchange, capacity), "places")
+        placed = store_rows(_repack(pool, parts, exchange, capacity), "places")
         proof = placed.selectExpr(f"{exchange} AS exchange", "part", "sequences", "lower_bound")
         certificates.append(proof.distinct())
         final.append(placed.where("NOT released"))
@@ -208,7 +208,7 @@ def lower_bound(lengths: np.ndarray, capacity: int) -> int:
     lengths are rounded down to multiples of a (k + 1)-th and counted as k-ths.
     """
     sizes, counts = np.unique(lengths, return_counts=True)
-    thresholds = np.unique(np.linspace(0, (capacity + 1) // 2, _THRESHOLDS + 1).astype(int))[:, None]
+    thresholds = np.unique(np.linspace(0, (capacity + 1) // 2, _THRESHOLDS + 1, dtype=int))[:, None]
     changed = np.where(sizes > capacity - thresholds, capacity, sizes * (sizes >= thresholds))
     bound = max(1, -(-(changed @ counts).max() // capacity))
     for k in _ROUNDING_ORDERS:

@@ -16,8 +16,6 @@ from pyspark.sql.types import StructType
 from stationwx.functions.quoting import ident
 from stationwx.llm.ragged import runs_up_to
 from stationwx.operators.lookup import fits_broadcast
-from stationwx.sources.sinks import write_parquet
-from stationwx.sources.workspace import new_folder
 
 SLICE_BYTES = 1 << 20
 
@@ -109,11 +107,6 @@ def share[T](spark: SparkSession, value: T) -> Callable[[], T]:
     return per_worker(spark, lambda: value)
 
 
-def store(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute a table once into the shared folder, as Parquet, so that reads can skip columns."""
-    return write_parquet(df, f"{new_folder(df.sparkSession, purpose)}/rows")
-
-
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its measured size allows, or else for a shuffle join."""
     return F.broadcast(df) if fits_broadcast(df) else df.hint("merge")

@@ -42,9 +42,9 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_tokens``, and ``fit_chars``, the length of the longest prefix within ``budget``.
 
-    A null or empty text has no tokens. Texts of any length are counted whole, and repeated rows each
-    get their count. A special token's string counts as that token. Columns with the names of the
-    results are replaced, and an empty table stays empty.
+    A null or empty text has no tokens. Texts of any length are counted whole, and repeated rows
+    each get their count. A special token's string counts as that token. Columns with the names of
+    the results are replaced, and an empty table stays empty.
 
     Args:
         tokenizer_path: The JSON file of a byte-level BPE tokenizer.

@@ -28,13 +28,12 @@ from stationwx.llm.tasks import (
     per_worker,
     record_batch,
     slices,
-    store,
     text_of,
 )
 from stationwx.llm.tokenizing import ENCODING_SLICE_BYTES, ID_TYPE, Encoder, read_definition
 from stationwx.operators.blocks import running_total
 from stationwx.session import task_count
-from stationwx.sources.sinks import write_parquet
+from stationwx.sources.sinks import store_rows, write_parquet
 from stationwx.sources.workspace import arrow_uri, exists, make_folder
 
 _WRITTEN = "task int, number int, file string, first_key long, last_key long, n_tokens long"
@@ -85,7 +84,7 @@ def write_token_store(
     texts = docs.select(F.col(ident(key)).cast("long").alias("key"), text_of(text).alias("text"))
     order = [F.col("key"), F.xxhash64("text")]
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    files = store(in_order.mapInArrow(write_token_files, _WRITTEN), "token-files")
+    files = store_rows(in_order.mapInArrow(write_token_files, _WRITTEN), "token-files")
     files = files.withColumn("store", F.lit(0))
     manifest = running_total(files, ["store"], ["task", "number"], "n_tokens").selectExpr(
         "file", "first_key", "last_key", "n_tokens", "running_total - n_tokens AS start"

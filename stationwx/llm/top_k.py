@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from stationwx.functions.quoting import ident
 from stationwx.llm.ball_tree import NO_SCORE, BallTree
-from stationwx.llm.tasks import arrow_schema, record_batch, store
+from stationwx.llm.tasks import arrow_schema, record_batch
+from stationwx.sources.sinks import store_rows
 
 _TREES = "shard long, tree binary"
 _FOUND = "query_id long, vec_id long, score long"
@@ -59,9 +60,10 @@ def search_top_k(
         raise ValueError("k must be at least 1")
     rows = _usable(rows, key, vector)
     queries = _usable(queries, key, vector).groupBy("key").agg(F.min("vector").alias("vector"))
-    queries = store(queries, "queries")
-    shards, blocks = max(1, -(-rows.count() // shard_size)), max(1, -(-queries.count() // block_size))
-    trees = store(_plant_trees(rows, shards, leaf_size), "trees")
+    queries = store_rows(queries, "queries")
+    shards = max(1, -(-rows.count() // shard_size))
+    blocks = max(1, -(-queries.count() // block_size))
+    trees = store_rows(_plant_trees(rows, shards, leaf_size), "trees")
     queries = queries.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)))
 
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
@@ -72,7 +74,7 @@ def search_top_k(
         if best is not None:
             found = found.unionByName(best.drop("rank"))
         ranked = found.selectExpr("query_id", rank, "vec_id", "score")
-        best, first = store(ranked.where(f"rank <= {k}"), "best"), wave.stop
+        best, first = store_rows(ranked.where(f"rank <= {k}"), "best"), wave.stop
         floors = best.where(f"rank = {k}").selectExpr("query_id AS key", "score AS floor")
         asking = queries.join(floors, "key", "left")
     return best
@@ -97,7 +99,9 @@ def _plant_trees(rows: DataFrame, shards: int, leaf_size: int) -> DataFrame:
     return dealt.groupBy("shard").applyInArrow(build_tree, _TREES)
 
 
-def _search_wave(trees: DataFrame, wave: range, queries: DataFrame, blocks: int, k: int) -> DataFrame:
+def _search_wave(
+    trees: DataFrame, wave: range, queries: DataFrame, blocks: int, k: int
+) -> DataFrame:
     """Bring every block of queries together with every tree of a wave."""
     schema = arrow_schema(_FOUND)
 

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stationwx.llm.tasks import annotate, per_worker, spare_name, store, strings, text_of
+from stationwx.llm.tasks import annotate, per_worker, spare_name, strings, text_of
+from stationwx.sources.sinks import store_rows
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -87,9 +88,10 @@ def filter_urls(
     """Add each URL's ``host`` and ``path``, the winning ``rule`` or null, and the ``verdict``.
 
     The longest rule wins, counting host and path. Of equally long ones a blocking rule wins, then
-    the last in text order. The host, lower-cased, is all that lies between the first ``://`` and the
-    path. A URL that is null or has no ``://`` has an empty host and path. Repeated rows are each
-    judged, columns with the names of the results are replaced, and an empty table stays empty.
+    the last in text order. The host, lower-cased, is all between the first ``://`` and the path. A
+    URL that is null or has no ``://`` has an empty host and path, and one of any length is read
+    whole. Repeated rows are each judged, columns with the names of the results are replaced, and
+    an empty table stays empty.
 
     Args:
         default: The verdict where no rule fits.
@@ -101,9 +103,10 @@ def filter_urls(
     shares = batched(rules, rules_per_trie)
     judged = _apply_trie(pages.withColumns({"host": lowered, "path": path}), next(shares, ()))
 
-    rank, best = F.struct(F.length("rule").alias("size"), "verdict", "rule"), spare_name(pages, "best")
+    rank = F.struct(F.length("rule").alias("size"), "verdict", "rule")
+    best = spare_name(pages, "best")
     for share in shares:
-        judged = _apply_trie(store(judged.withColumn(best, rank), "urls"), share)
+        judged = _apply_trie(store_rows(judged.withColumn(best, rank), "urls"), share)
         winner = F.greatest(F.col(best), rank)
         judged = judged.withColumns({name: winner[name] for name in ("rule", "verdict")}).drop(best)
     return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))

@@ -28,8 +28,8 @@ ODD_TEXTS = [
 
 def prose(seed: int, words: int) -> list[str]:
     """Random words, hardly any of which repeat."""
-    rng = random.Random(seed)
-    return ["".join(rng.choices("abcdefghiklmnoprstué", k=rng.randint(2, 11))) for _ in range(words)]
+    rng, letters = random.Random(seed), "abcdefghiklmnoprstué"
+    return ["".join(rng.choices(letters, k=rng.randint(2, 11))) for _ in range(words)]
 
 
 def documents(spark, texts, **extra) -> DataFrame:

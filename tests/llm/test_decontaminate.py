@@ -52,6 +52,7 @@ def test_hits_are_those_of_a_search_at_every_position(spark, window, index_bytes
 def test_a_twentieth_of_the_words_contaminates(spark):
     item = prose(0, 30)
     texts = [item[:13] + prose(1, 247), item[:13] + prose(1, 248), item[:12], []]
-    docs, benchmark = documents(spark, map(" ".join, texts)), table(spark, [(1, " ".join(item))], ITEMS)
+    docs = documents(spark, map(" ".join, texts))
+    benchmark = table(spark, [(1, " ".join(item))], ITEMS)
     assert by_id(find_contamination(docs, benchmark), "contaminated") == [True, False, False, False]
     assert by_id(find_contamination(docs, benchmark.limit(0)), "contaminated") == [False] * 4

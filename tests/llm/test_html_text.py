@@ -9,11 +9,12 @@ from hypothesis import strategies as st
 from stationwx.llm.html_text import extract_main_text, main_text
 from tests.llm.made_up import by_id, documents
 
-FIRST = "The harbour froze over for the first time in forty years, and the ferry stayed in all week."
+FIRST = "The harbour froze over for the first time in forty years, and the ferry lay in all week."
 SECOND = "By Friday the wind had turned to the south, and the ice was gone as fast as it had come."
 STORY = f"<h1>Ice</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 TEXT = f"Ice\n{FIRST}\nYes.\n{SECOND}"
 MENU = "<ul>" + "<li><a href='/x'>Another section of the site</a> | " * 12 + "</ul>"
+DEBRIS = [*"<>/='\" x&#;", "<div", "<a>", "</a>", "<p>", "<!--", "9" * 5000]
 
 
 @pytest.mark.parametrize(
@@ -52,7 +53,7 @@ def test_references_are_decoded_once_and_white_space_is_collapsed():
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/='\" x&#;", "<div", "<a>", "</a>", "<p>", "<!--", "9" * 5000])))
+@given(st.lists(st.sampled_from(DEBRIS)))
 def test_broken_markup_gives_tidy_lines(parts):
     text = main_text("".join(parts))
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())

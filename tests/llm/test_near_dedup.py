@@ -23,7 +23,7 @@ def shingle_set(text: str | None, width: int) -> set:
 
 
 def hashed_sets(texts: list[str], width: int):
-    return shingles(Words.of(pa.array(texts, pa.string()), BETWEEN_SPACES).hashes(), width).distinct()
+    return shingles(Words.of(pa.array(texts), BETWEEN_SPACES).hashes(), width).distinct()
 
 
 def least_reachable(count: int, links) -> list[int]:
@@ -51,7 +51,8 @@ def test_hashed_shingles_overlap_as_the_real_ones(texts, width):
 
 
 def test_signature_distances_are_binomial_at_the_threshold():
-    pairs = [(words[:90], words[10:]) for words in ([f"{n}-{i}" for i in range(100)] for n in range(2000))]
+    unions = ([f"{n}-{i}" for i in range(100)] for n in range(2000))
+    pairs = [(words[:90], words[10:]) for words in unions]
     signatures = minhash(hashed_sets([" ".join(words) for pair in pairs for words in pair], 1), 100)
     distances = (signatures[::2] != signatures[1::2]).sum(axis=1)
     assert distances.mean() == pytest.approx(20, abs=0.4)
@@ -89,8 +90,8 @@ def test_groups_are_those_of_comparing_all_pairs(spark, block_bytes):
     chain = [prose(1, 100)]
     for _ in range(20):
         chain.append(edited(chain[-1], 2, rng))
-    edge = prose(2, 54)
-    lists = [*crowd, *chain, edge, edge[:44], edge[11:], *(base[:70] + prose(n, 40) for n in range(3, 9))]
+    edge, halves = prose(2, 54), [base[:70] + prose(n, 40) for n in range(3, 9)]
+    lists = [*crowd, *chain, edge, edge[:44], edge[11:], *halves]
     texts = [*map(" ".join, lists), *ODD_TEXTS, "WORD\n", "so long " * 9]
     rng.shuffle(texts)
 
@@ -112,5 +113,6 @@ def test_one_row_of_each_group_stays_without_any_broadcast(spark, crowded):
     text = " ".join(prose(0, 80))
     stay = [(1, text, "a"), (3, "twice", "b"), (4, None, "c"), (5, None, None), (None, text, "d")]
     go = [(2, f"{text} more", "e"), (2, f"{text} more", "e"), (3, "twice", "b"), (3, "why", "f")]
-    kept = drop_near_duplicates(table(spark, [*go, *stay], "doc_id long, text string, other string"))
-    assert sorted(map(tuple, kept.collect()), key=str) == sorted(stay, key=str)
+    docs = table(spark, [*go, *stay], "doc_id long, text string, other string")
+    kept = drop_near_duplicates(docs).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(stay, key=str)

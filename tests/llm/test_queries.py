@@ -62,8 +62,9 @@ def test_empty_tables_give_no_rows(spark, tmp_path, name):
 
 def test_page_texts_are_the_articles(spark, folder, tables):
     def article(page):
-        blocks = re.split("</?(?:h1|p|b|br)>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        inner = re.search("(?s)<article>(.*)</article>", page["html"])[1]
+        blocks = (html.unescape(block).split() for block in re.split("</?(?:h1|p|b|br)>", inner))
+        text = "\n".join(" ".join(words) for words in blocks if words)
         return {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
 
     assert_same_rows(queries.page_texts(spark, folder), map(article, tables["pages"].to_pylist()))

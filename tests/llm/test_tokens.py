@@ -75,8 +75,8 @@ def test_stored_prefix_counts_answer_budget_questions(spark):
     docs = documents(spark, ODD_TEXTS, n_tokens="old")
     counted = count_tokens(docs, tokenizer_file(BYTE_TOKENIZER), budget=5, keep_prefixes=True)
     counts = F.col("prefix_tokens")
-    asked = counted.withColumns({"fit": longest_prefix(counts, 5), "ten": tokens_in_prefix(counts, 10)})
-    rows = records(asked)
+    answers = {"fit": longest_prefix(counts, 5), "ten": tokens_in_prefix(counts, 10)}
+    rows = records(counted.withColumns(answers))
     assert len(rows) == len(ODD_TEXTS)
     for row in rows:
         text = row["text"] or ""

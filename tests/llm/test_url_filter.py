@@ -44,8 +44,8 @@ def test_the_trie_finds_the_longest_rule_that_fits(rules, host, path):
 def test_odd_urls_are_judged_alike_by_one_trie_or_many(spark, rules_per_trie):
     pages = documents(spark, [row[0] for row in JUDGED], host="old", Verdict="old", best="mine")
     judged = filter_urls(pages, URL_RULES, url="text", rules_per_trie=rules_per_trie)
-    rows = judged.where("best = 'mine'").orderBy("doc_id")
-    assert list(map(tuple, rows.select("text", "host", "path", "rule", "verdict").collect())) == JUDGED
+    rows = judged.where("best = 'mine'").orderBy("doc_id").collect()
+    assert [(row.text, row.host, row.path, row.rule, row.verdict) for row in rows] == JUDGED
 
 
 def test_without_rules_the_default_decides(spark):
