@@ -211,8 +211,8 @@ class StoredTable:
 
     def _versions(self) -> list[int]:
         """The changes that were begun, newest first."""
-        names = (name.partition("version=") for name in children(self.spark, f"{self.path}/changes"))
-        return sorted((int(number) for other, _, number in names if not other), reverse=True)
+        names = [name for name in children(self.spark, f"{self.path}/changes") if "=" in name]
+        return sorted((int(name.removeprefix("version=")) for name in names), reverse=True)
 
     def _is_complete(self, kind: str, version: int) -> bool:
         return exists(self.spark, f"{self.path}/{kind}/version={version}/_SUCCESS")

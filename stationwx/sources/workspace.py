@@ -6,6 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Mapping
+from pathlib import Path
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,7 +20,9 @@ def shared_root(spark: SparkSession) -> str:
     if root is None:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="stationwx-")
+        root = Path(tempfile.mkdtemp(prefix="stationwx-")).as_uri()
+        file_system, path = _resolve(spark, root)
+        file_system.deleteOnExit(path)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root

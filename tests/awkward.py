@@ -200,7 +200,8 @@ def logger_files(rng: random.Random) -> list[tuple]:
         ),
         "Worth/local.csv": (
             b"Local Date,Local Time,Wind Speed (m/s),Wind Speed_mph,station_id,Uptime\n"
-            b"7/1/23,12:05 AM,1,2,a,5\n7/1/23,12:05 AM,1,2,b,5\n2023/07/01,1:00:05.25pm -0300,2,4,a,6\n"
+            b"7/1/23,12:05 AM,1,2,a,5\n7/1/23,12:05 AM,1,2,b,5\n"
+            b"2023/07/01,1:00:05.25pm -0300,2,4,a,6\n"
         ),
         "Worth/one column.csv": b"Date Time,WindSpd (KPH)\n1/2/69,3\n2023-07-01T13:00 PM,4\n",
         "Far From Any/one line.csv": b"Date,Time,Temp\n7/1/2023,1:00,1\n",

@@ -43,12 +43,13 @@ def test_each_kind_of_clock_fault_begins_just_beyond_its_limit(series):
 def test_a_reset_clock_does_not_make_a_complete_record_look_empty(series):
     complete = series([-23 * 365 * DAY, -30, -20, -10, -10, 0, None, DAY], rh=[1] * 8)
     gappy = series([-70, -60, -50, -40, 0], "B", rh=[1] * 5)
-    cadence = faults.reporting_cadence(complete.union(gappy).withColumn("received_at", F.lit(START)))
+    readings = complete.union(gappy).withColumn("received_at", F.lit(START))
+    cadence = faults.reporting_cadence(readings)
     assert rows(cadence, "*") == [("A", 3, 10, 100, 100, 2), ("B", 4, 10, 75, 62.5, 0)]
 
 
 def test_a_reading_is_new_only_in_the_first_export_that_has_it(spark):
-    readings = spark.sql("VALUES (1, 5), (1, 5), (1, NULL), (2, NULL), (2, 6), (3, 6) AS t(file, rh)")
+    readings = spark.sql("VALUES (1, 5), (1, 5), (1, NULL), (2, NULL), (2, 6), (3, 6) t(file, rh)")
     assert rows(faults.export_overlap(readings, "file"), "*") == [
         *((1, 3, 2, 1), (2, 2, 1, 1), (3, 1, 0, 1))
     ]

@@ -156,12 +156,13 @@ def test_thousands_of_column_names_pass_every_job(spark, root):
         header, *rows = written(root / table)
         last = dict(zip(header, [row for row in rows if row[1] == "Wide"][-1]))
         assert {last[name] for name in names} == {cell}
-    stored = ExportIngest(spark, f"{root}/stream").result().where("station = 'Wide' AND line_no = 3")
-    assert stored.first().other_measures == dict.fromkeys(names, 2.0)
+    stored = ExportIngest(spark, f"{root}/stream").result().where("station = 'Wide'")
+    assert stored.where("line_no = 3").first().other_measures == dict.fromkeys(names, 2.0)
 
 
 def test_rows_that_differ_only_in_a_station_id_both_survive(spark, tmp_path):
-    put(tmp_path, "in/A/a.csv", "Date,Time,station,station_id\n7/1/2023,1:00,x,1\n7/1/2023,1:00,y,2")
+    lines = ["Date,Time,station,station_id", "7/1/2023,1:00,x,1", "7/1/2023,1:00,y,2"]
+    put(tmp_path, "in/A/a.csv", "\n".join(lines))
     main(["light", f"{tmp_path}/in", f"{tmp_path}/out"])
     rows = written(tmp_path / "out/readings")
     assert [row[1:] for row in rows] == [["station", "station.1"], ["A", "1"], ["A", "2"]]
