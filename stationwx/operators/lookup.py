@@ -41,9 +41,20 @@ def join_lookup(
     lookup = materialize(lookup.join(sizes, keys, "left_semi"))
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    return join_salted(rows, lookup, sizes, counts["total"], how)
 
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, sizes: DataFrame, total_rows: int, how: str
+) -> DataFrame:
+    """Join by shuffling both sides, with each frequent key spread over several tasks.
+
+    Args:
+        sizes: The key columns, and as ``_size`` how many of the rows have that key.
+    """
+    keys = sizes.drop("_size").columns
     # Only a few keys can each hold more than an even share of the rows.
-    share = even_share(rows.sparkSession, counts["total"])
+    share = even_share(rows.sparkSession, total_rows)
     frequent = sizes.where(f"_size > {share}")
     pieces = F.broadcast(frequent.selectExpr(*keys, f"ceil(_size / {share}) AS _pieces"))
     flat = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
