@@ -21,7 +21,8 @@ from stationwx.llm.linking import link_members
 from stationwx.llm.ragged import Ragged
 from stationwx.llm.tasks import Batches, slices
 from stationwx.llm.words import mix, seeds
-from stationwx.sources.workspace import materialize
+from stationwx.operators.lookup import fits_broadcast, join_salted
+from stationwx.sources.workspace import materialize, materialize_counting
 
 SYMBOL = np.dtype("<u2")
 
@@ -72,7 +73,7 @@ class HammingLinks:
     """The outcome of :func:`hamming_join`.
 
     Attributes:
-        links: ``id`` and ``root``, which connect exactly what all pairs within the radius would.
+        links: ``id`` and ``root``, which connect whatever all pairs within the radius would.
         centrality: For each ``id`` that shares a key, the summed sizes of its buckets.
     """
 
@@ -80,8 +81,13 @@ class HammingLinks:
     centrality: DataFrame
 
 
-def hamming_join(signatures: DataFrame, index: MultiIndex, block_bytes: int) -> HammingLinks:
-    """Connect the rows, ``id`` and ``signature``, of a stored table that lie within the radius."""
+def hamming_join(
+    signatures: DataFrame, index: MultiIndex, block_bytes: int, whole_crowds: bool = False
+) -> HammingLinks:
+    """Connect the rows, ``id`` and ``signature``, of a stored table that lie within the radius.
+
+    Nothing else is connected, unless ``whole_crowds`` is set; see :func:`link_members`.
+    """
 
     def enumerate_keys(batches: Batches) -> Batches:
         for batch in batches:
@@ -98,14 +104,20 @@ def hamming_join(signatures: DataFrame, index: MultiIndex, block_bytes: int) ->
 
     # Close rows share most of their keys. Naming a bucket by its members lets it be handled once.
     name = F.xxhash64(F.bit_xor(F.xxhash64("id")), F.count("*")).alias("group")
-    buckets = keyed.groupBy("key").agg(F.struct(name, F.count("*").alias("size")).alias("bucket"))
-    memberships = keyed.join(buckets.where("bucket.size > 1"), "key")
+    buckets = keyed.groupBy("key").agg(name, F.count("*").alias("size")).where("size > 1")
+    buckets, total = materialize_counting(buckets, {"members": "sum(size)"})
+    if fits_broadcast(buckets):
+        memberships = keyed.join(F.broadcast(buckets), "key")
+    else:
+        sizes = buckets.selectExpr("key", "size AS _size")
+        memberships = join_salted(keyed, buckets, sizes, total["members"], "inner")
     by_row = memberships.groupBy("id").agg(
-        F.collect_set("bucket").alias("buckets"), F.sum("bucket.size").alias("centrality")
+        F.collect_set(F.struct("group", "size")).alias("buckets"), F.sum("size").alias("centrality")
     )
     by_row = materialize(by_row.join(signatures, "id"))
 
     members = by_row.selectExpr("id", "signature AS item", "centrality", "inline(buckets)")
     blocks = F.ceil(F.col("size") * index.length * SYMBOL.itemsize / block_bytes)
-    links = link_members(members.withColumn("blocks", blocks), index.matcher, block_bytes)
+    members = members.withColumn("blocks", blocks)
+    links = link_members(members, index.matcher, block_bytes, whole_crowds)
     return HammingLinks(links, by_row.select("id", "centrality"))

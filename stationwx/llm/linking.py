@@ -6,7 +6,8 @@ is connected with. That loses no connection, and a member that is connected is c
 A group that is too large for a task is dealt into blocks, and each block also receives the group's
 most central member, its *pivot*. In a crowd of copies nearly everything reaches the pivot within
 its own block, and is thereby connected across all blocks. Only the *strays* that do not are then
-compared with the other blocks, in tiles of bounded size.
+compared with the other blocks, in tiles of bounded size. That last step alone grows faster than a
+group does, with its size times the number of its strays.
 """
 
 from __future__ import annotations
@@ -28,19 +29,26 @@ Matcher = Callable[[Ragged], Callable[[int, np.ndarray], np.ndarray]]
 
 _TILE = ("group", "block", "turn")
 _MEMBER = ("id", "item", "blocks")
-_LINKED = "group long, block long, id long, item binary, blocks long, root long"
+_LINKED = "group long, block long, id long, item binary, blocks long, root long, role int"
+
+# The larger the strays' tiles, the fewer copies of each member they need.
+_BLOCKS_PER_TILE = 8
 
 # Roles in a tile: an ordinary member, one known to reach the pivot, and a stray from any block.
 _OPEN, _SETTLED, _VISITOR = 0, 1, 2
 
 
-def link_members(members: DataFrame, matcher: Matcher, block_bytes: int) -> DataFrame:
+def link_members(
+    members: DataFrame, matcher: Matcher, block_bytes: int, whole_crowds: bool = False
+) -> DataFrame:
     """Links, ``id`` to ``root``, that connect exactly what all similar pairs within groups would.
 
     Args:
         members: ``group``; ``id``; ``item``, the bytes to compare; ``centrality``, higher for
             members that are likely to be similar to many; and ``blocks``, the size of all the
             group's items over ``block_bytes``, rounded up. It is read twice.
+        whole_crowds: Where most of a block reaches the pivot, link the rest to it unseen. That
+            connects more than is similar, which does no harm if a stricter test follows.
     """
     dealt = members.selectExpr(
         "group", "pmod(xxhash64(id, item), blocks) AS block", *_MEMBER, f"{_OPEN} AS role"
@@ -50,7 +58,7 @@ def link_members(members: DataFrame, matcher: Matcher, block_bytes: int) -> Data
     pivots = _to_every_block(pivots.select("group", "pivot.*"), _SETTLED)
     tiles = dealt.unionByName(pivots).withColumn("turn", F.lit(0))
     linked, found = materialize_counting(
-        _link_tiles(tiles, matcher, first_pass=True),
+        _link_tiles(tiles, matcher, first_pass=True, whole_crowds=whole_crowds),
         {"strays": f"count_if(blocks > 1 AND role = {_OPEN})"},
     )
     links = linked.select("id", "root")
@@ -66,17 +74,21 @@ def _to_every_block(members: DataFrame, role: int) -> DataFrame:
 
 
 def _stray_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Let a group's strays visit each of its blocks, in as many turns as their size requires."""
-    turns = F.ceil(F.sum(F.length("item")) / block_bytes).alias("turns")
+    """Let a group's strays visit all its members, in as many turns as their size requires."""
+    turns = F.ceil(F.sum(F.length("item")) / (_BLOCKS_PER_TILE * block_bytes)).alias("turns")
     needed = materialize(members.where(f"role = {_OPEN}").groupBy("group").agg(turns))
     members = members.join(broadcast_if_small(needed), "group")
+    members = members.withColumn("blocks", F.ceil(F.col("blocks") / _BLOCKS_PER_TILE))
+    members = members.withColumn("block", F.expr("pmod(xxhash64(id, item), blocks)"))
     hosts = members.withColumn("turn", F.expr("explode(sequence(0L, turns - 1))"))
     strays = members.where(f"role = {_OPEN}")
     strays = strays.withColumn("turn", F.expr("pmod(xxhash64(item, id), turns)"))
     return hosts.unionByName(_to_every_block(strays, _VISITOR)).drop("turns")
 
 
-def _link_tiles(tiles: DataFrame, matcher: Matcher, first_pass: bool) -> DataFrame:
+def _link_tiles(
+    tiles: DataFrame, matcher: Matcher, first_pass: bool, whole_crowds: bool = False
+) -> DataFrame:
     """The members that got a link. The first pass also returns all those of divided groups."""
 
     def link_similar(batches: Batches) -> Batches:
@@ -85,8 +97,11 @@ def _link_tiles(tiles: DataFrame, matcher: Matcher, first_pass: bool) -> DataFra
             items, roots = Ragged.from_binary(batch["item"]), np.arange(len(ids))
             for start, end in pairwise(bounds):
                 near, own = matcher(items.slice(start, end)), roles[start:end]
-                searching = own == (_OPEN if first_pass else _VISITOR)
-                roots[start:end] = start + _connect(near, own == _SETTLED, searching)
+                settled, searching = own == _SETTLED, own == (_OPEN if first_pass else _VISITOR)
+                found = _connect(near, settled, searching)
+                if whole_crowds and settled.any() and np.mean(found == found[settled][0]) > 0.5:
+                    found[:] = found[settled][0]
+                roots[start:end] = start + found
             has_pivot = np.isin(roots, roots[roles == _SETTLED])
             goes_on = (batch["blocks"].to_numpy() > 1) & first_pass
             columns = {
@@ -98,8 +113,12 @@ def _link_tiles(tiles: DataFrame, matcher: Matcher, first_pass: bool) -> DataFra
             }
             yield pa.record_batch(columns).filter(goes_on | (ids != ids[roots]))
 
-    in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "id")
-    return in_order.mapInArrow(link_similar, f"{_LINKED}, role int")
+    tiles = tiles.repartition(*_TILE)
+    if not first_pass:
+        # A stray that met itself among the hosts would seem to share all that it has.
+        tiles = tiles.groupBy(*_TILE, *_MEMBER).agg(F.max("role").alias("role"))
+    in_order = tiles.sortWithinPartitions(*_TILE, "id")
+    return in_order.mapInArrow(link_similar, _LINKED)
 
 
 def _whole_tiles(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -124,8 +143,13 @@ def _connect(
     The settled rows are connected from the outset. Two rows are compared only if one is searching.
     """
     roots = np.arange(len(settled))
-    reached, waiting = roots[settled].tolist(), roots[~settled]
-    roots[settled] = reached[:1]
+    core, waiting = roots[settled], roots[~settled]
+    roots[core], reached = core[:1], core.tolist()
+    if len(core) > 1:
+        # Asking from a stray's side lets a matcher start from what is rare about it.
+        reached = [row for row in waiting[searching[waiting]] if len(near(row, core))]
+        roots[reached] = core[0]
+        waiting = waiting[roots[waiting] == waiting]
     while len(waiting):
         if not reached:
             reached, waiting = [waiting[0]], waiting[1:]

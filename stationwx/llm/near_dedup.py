@@ -13,7 +13,7 @@ the default index that happens to four pairs in a million at similarity 0.8, and
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +27,14 @@ from stationwx.llm.ragged import Ragged
 from stationwx.llm.tasks import annotate, broadcast_if_small, spare_name, text_of
 from stationwx.llm.words import BETWEEN_SPACES, Words, mix, seeds, shingles
 from stationwx.operators.components import connected_components
+from stationwx.operators.lookup import join_lookup
 from stationwx.sources.workspace import materialize, materialize_counting
 
 _SKETCH = "n_shingles long, fingerprint binary, signature binary"
 
+# Fewer sets than this are quicker to compare than to look up by their shingles.
+_WORTH_AN_INDEX = 16
+
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -74,7 +78,7 @@ def find_near_duplicates(
     distinct = comparable.groupBy("fingerprint", "n_shingles", "signature")
     distinct = materialize(distinct.agg(F.min("id").alias("id"), F.max("id").alias("last")))
 
-    close = hamming_join(distinct, index, block_bytes)
+    close = hamming_join(distinct, index, block_bytes, whole_crowds=True)
     wanted = _neighbourhoods(close.links, close.centrality, distinct, block_bytes)
     members = texts.join(broadcast_if_small(wanted), "id").distinct()
     members = annotate(members, F.col("text"), list_shingles, "item binary").drop("text")
@@ -82,8 +86,8 @@ def find_near_duplicates(
     similar = link_members(members, partial(_jaccard_matcher, percent), block_bytes)
 
     originals = distinct.where("last > id").selectExpr("fingerprint", "id AS root")
-    copies = comparable.join(originals, "fingerprint").select("id", "root")
-    roots = connected_components(similar.union(copies)).withColumnRenamed("node", "id")
+    copies = join_lookup(comparable.drop("signature"), originals, ["fingerprint"], "inner")
+    roots = connected_components(similar.union(copies.select("id", "root"))).toDF("id", "root")
     return sketches.join(roots, "id", "left").selectExpr(
         "id AS doc_id", "n_shingles", "coalesce(root, id) AS component_id", "root IS NULL AS kept"
     )
@@ -138,27 +142,38 @@ def _neighbourhoods(
     sizes = distinct.groupBy("id").agg(F.sum(8 * F.col("n_shingles")).alias("bytes"))
     members = materialize(groups.join(centrality.distinct(), "id").join(sizes, "id"))
     blocks = members.groupBy("group").agg(F.ceil(F.sum("bytes") / block_bytes).alias("blocks"))
-    return materialize(members.join(blocks, "group").drop("bytes"))
+    return materialize(join_lookup(members, blocks, ["group"]).drop("bytes"))
 
 
 def _jaccard_matcher(percent: int, items: Ragged) -> Callable[[int, np.ndarray], np.ndarray]:
-    """Compare full sets, first by how many shingles each shares with anything in its tile."""
+    """Compare full sets, once cheaper bounds on the shingles in common have left few to compare."""
     sets = Ragged(items.values.view(np.uint64), items.offsets // 8)
     _, codes, counts = np.unique(sets.values, return_inverse=True, return_counts=True)
     shared = Ragged(codes, sets.offsets).where(counts[codes] > 1)
     sizes, at_most, marks = sets.lengths, shared.lengths, np.zeros(len(counts), bool)
 
-    def suffices(common: np.ndarray, row: int, others: np.ndarray) -> np.ndarray:
-        return 100 * common >= percent * (sizes[row] + sizes[others] - common)
+    def needed(row: int, others: np.ndarray) -> np.ndarray:
+        return -(-percent * (sizes[row] + sizes[others]) // (100 + percent))
+
+    @cache
+    def holders() -> Ragged:
+        order = np.argsort(shared.values)
+        return Ragged.from_owners(shared.owners()[order], shared.values[order], len(counts))
 
     def similar(row: int, others: np.ndarray) -> np.ndarray:
-        others = others[suffices(np.minimum(at_most[row], at_most[others]), row, others)]
+        own = shared[row]
+        others = others[np.minimum(len(own), at_most[others]) >= needed(row, others)]
+        if len(others) > _WORTH_AN_INDEX:
+            # Count the row's rare shingles exactly, and grant it all the common ones.
+            rare = own[counts[own] <= len(others) // 4]
+            found = np.bincount(holders().take(rare).values, minlength=len(sizes))[others]
+            others = others[found + len(own) - len(rare) >= needed(row, others)]
         if not len(others):
             return others
         theirs = shared.take(others)
-        marks[shared[row]] = True
+        marks[own] = True
         common = theirs.sums(marks[theirs.values], np.int64)
-        marks[shared[row]] = False
-        return others[suffices(common, row, others)]
+        marks[own] = False
+        return others[common >= needed(row, others)]
 
     return similar

@@ -72,7 +72,7 @@ def test_differences_spread_as_evenly_as_can_be_still_share_a_key(index):
         assert (keys[0] == keys[1]).any()
 
 
-def test_the_hamming_join_connects_all_pairs_within_the_radius(spark):
+def test_the_hamming_join_connects_all_pairs_within_the_radius(spark, crowded):
     index = MultiIndex(2, 4, 1)
     signatures = np.random.default_rng(0).integers(0, 6, (300, 8)).astype("<u2")
     rows = table(spark, list(enumerate(map(bytes, signatures))), "id long, signature binary")
