@@ -2,18 +2,27 @@
 
 The log-odds are a bias, plus a weight for each term that is present, plus the inner product of the
 factors of every two such terms. The last part can make a pair count where neither term does alone.
+Every second factor enters with a minus sign (Blondel and others, 2016). Otherwise an insult could
+not pair with the mention of a group unless insults, or groups, also paired among themselves.
+
 Penalties on absolute size leave most terms at exactly zero, so the many harmless words of a long
 text do not add up to a verdict.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 
 from stationwx.llm.ragged import Ragged
 
+# The number of examples from which a term counts as common, and of terms from which a text is long.
+_COMMON = 100
+_LONG = 100
+
 
 @dataclass(frozen=True)
 class Training:
@@ -22,15 +31,20 @@ class Training:
     Attributes:
         rank: The factors per term. With 0 the model is linear.
         penalty: What a unit of a term's weight costs, in the summed log-loss of the examples.
-        factor_penalty: The same for the length of a term's factors.
+        excuse_penalty: How many times dearer a negative weight is, so that padding a text with
+            harmless words does not clear it.
+        factor_penalty: What a unit of the length of a rare term's factors costs.
     """
 
     rank: int = 4
-    steps: int = 150
+    max_steps: int = 3000
+    max_passes: int = 200
+    batch_size: int = 256
     rate: float = 1.0
-    factor_rate: float = 0.2
+    factor_rate: float = 0.1
     penalty: float = 1.0
-    factor_penalty: float = 6.0
+    excuse_penalty: float = 2.0
+    factor_penalty: float = 3.0
     seed: int = 0
 
 
@@ -42,63 +56,92 @@ class FactorizationMachine:
     weights: np.ndarray
     factors: np.ndarray
 
+    @property
+    def signs(self) -> np.ndarray:
+        return (-1.0) ** np.arange(len(self.factors))
+
     def probabilities(self, terms: Ragged) -> np.ndarray:
         """For each row of distinct terms, how likely its label is 1."""
         return self._forward(terms)[0]
 
-    def _forward(self, terms: Ragged) -> tuple[np.ndarray, Ragged, np.ndarray]:
-        """All pairs are summed at once: half the square of the sum, less the squares."""
-        alone = self.weights - 0.5 * np.square(self.factors).sum(axis=0)
-        paired = terms.where(self.factors.any(axis=0)[terms.values])
-        sums = np.zeros((len(self.factors), len(terms)))
-        for total, factor in zip(sums, self.factors):
-            total[:] = paired.sums(factor[paired.values])
-        odds = self.bias + terms.sums(alone[terms.values]) + 0.5 * np.square(sums).sum(axis=0)
-        return 0.5 + 0.5 * np.tanh(0.5 * odds), paired, sums
-
-    def gradient(self, terms: Ragged, labels: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """Of the summed log-loss, for the bias, the weights and the factors that are not zero."""
-        probabilities, paired, sums = self._forward(terms)
+    def gradient(
+        self, terms: Ragged, labels: np.ndarray, say: np.ndarray | float = 1
+    ) -> tuple[float, np.ndarray, np.ndarray]:
+        """Of the summed log-loss: for bias, weights and, with rows weighted by ``say``, factors."""
+        probabilities, sums = self._forward(terms)
         errors, size = probabilities - labels, len(self.weights)
         by_weight = np.bincount(terms.values, np.repeat(errors, terms.lengths), size)
-        by_factor = -self.factors * by_weight
+        weighted = np.repeat(errors * say, terms.lengths)
+        by_factor = -self.factors * np.bincount(terms.values, weighted, size)
         for slope, total in zip(by_factor, sums):
-            slope += np.bincount(paired.values, np.repeat(errors * total, paired.lengths), size)
-        return errors.sum(), by_weight, by_factor
+            slope += np.bincount(terms.values, weighted * np.repeat(total, terms.lengths), size)
+        return errors.sum(), by_weight, self.signs[:, None] * by_factor
+
+    def _forward(self, terms: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """All pairs are summed at once: half the square of the sum, less the squares."""
+        signs = self.signs[:, None]
+        alone = self.weights - 0.5 * (signs * np.square(self.factors)).sum(axis=0)
+        sums = [terms.sums(factor[terms.values]) for factor in self.factors]
+        sums = np.reshape(sums, (len(signs), len(terms)))
+        paired = 0.5 * (signs * np.square(sums)).sum(axis=0)
+        odds = self.bias + terms.sums(alone[terms.values]) + paired
+        return 0.5 + 0.5 * np.tanh(0.5 * odds), sums
 
 
 def fit_machine(
     terms: Ragged, labels: np.ndarray, size: int, training: Training = Training()
 ) -> FactorizationMachine:
-    """Fit rows of terms below ``size`` by proximal gradient descent with a step size per term."""
-    prior = (labels.sum() + 0.5) / (len(labels) + 2)
-    bias, weights = np.log(prior / (1 - prior)), np.zeros(size)
-    factors = np.random.default_rng(training.seed).normal(0, 0.02, (training.rank, size))
-
+    """Fit rows of terms that are numbered below ``size``. The same input gives the same machine."""
+    rng, prior = np.random.default_rng(training.seed), (labels.sum() + 0.5) / (len(labels) + 2)
+    usual_odds = np.log(prior / (1 - prior))
+    ones, zeros = (
+        np.bincount(terms.take(np.flatnonzero(labels == label)).values, minlength=size)
+        for label in (1, 0)
+    )
     # A weight is cheaper the more its term is confined to label 1, so that a rare slur is preferred
     # to a common word that happens to stand beside it (the adaptive lasso of Zou, 2006).
-    marked = np.repeat(labels, terms.lengths)
-    ones, zeros = (np.bincount(terms.values, side, size) for side in (marked, 1 - marked))
-    evidence = np.log((ones + prior) / (zeros + 1 - prior)) - bias
-    costs = training.penalty / np.square(np.maximum(evidence / 2, 0.5))
-
-    roughness = [1.0, np.ones(size), np.ones(size)]
-    for step in range(training.steps if len(labels) else 0):
-        slopes = FactorizationMachine(bias, weights, factors).gradient(terms, labels)
-        squares = slopes[0] ** 2, np.square(slopes[1]), np.square(slopes[2]).sum(axis=0)
-        roughness = [0.99 * old + 0.01 + new for old, new in zip(roughness, squares)]
-        bias_rate, weight_rates = (training.rate / np.sqrt(value) for value in roughness[:2])
-        factor_rates = training.factor_rate / np.sqrt(roughness[2])
-
-        bias -= bias_rate * slopes[0]
-        weights = weights - weight_rates * slopes[1]
-        weights = _shrunk(weights, np.abs(weights), weight_rates * costs)
-        # Factors cannot leave zero again, so their penalty sets in gradually.
-        cost = training.factor_penalty * min(1, 2 * step / training.steps)
-        factors = factors - factor_rates * slopes[2]
-        factors = _shrunk(factors, np.linalg.norm(factors, axis=0), factor_rates * cost)
-    return FactorizationMachine(float(bias), weights, factors)
-
-
-def _shrunk(values: np.ndarray, sizes: np.ndarray, amounts: np.ndarray) -> np.ndarray:
-    return values * np.maximum(sizes - amounts, 0) / np.maximum(sizes, 1e-12)
+    evidence = np.log((ones + prior) / (zeros + 1 - prior)) - usual_odds
+    weight_costs = training.penalty / np.square(np.maximum(evidence / 2, 0.5))
+    # Chance pairs a term with others the more, the more common it is.
+    factor_costs = training.factor_penalty * np.sqrt(1 + (ones + zeros) / _COMMON)
+
+    bias = _Leader(np.full((1, 1), usual_odds), training.rate)
+    weights = _Leader(np.zeros((1, size)), training.rate)
+    factors = _Leader(rng.normal(0, 0.02, (training.rank, size)), training.factor_rate)
+
+    def machine() -> FactorizationMachine:
+        return FactorizationMachine(bias.values.item(), weights.values[0], factors.values)
+
+    per_pass = -(-len(labels) // training.batch_size)
+    steps = min(training.max_steps, training.max_passes * per_pass)
+    for step, rows in enumerate(islice(_batches(len(labels), per_pass, rng), steps), 1):
+        batch, passes = terms.take(rows), step / per_pass
+        # A long text holds so many pairs that it says little about any one of them.
+        say = _LONG / np.maximum(batch.lengths, _LONG)
+        by_bias, by_weight, by_factor = machine().gradient(batch, labels[rows], say)
+        bias.follow(np.full((1, 1), by_bias), 0)
+        by_sign = np.where(weights.pull[0] < 0, training.excuse_penalty, 1)
+        weights.follow(by_weight[None], passes * weight_costs * by_sign)
+        # Once all factors are zero none can leave it, so their penalty sets in gradually.
+        factors.follow(by_factor, passes * factor_costs * min(1, 2 * step / steps))
+    return machine()
+
+
+def _batches(count: int, per_pass: int, rng: np.random.Generator) -> Iterator[np.ndarray]:
+    while True:
+        yield from np.array_split(rng.permutation(count), per_pass)
+
+
+class _Leader:
+    """Columns of parameters that follow the regularised leader (McMahan and others, 2013)."""
+
+    def __init__(self, values: np.ndarray, rate: float):
+        self.values, self.pull = values, values / rate
+        self._rate, self._stiffness = rate, np.full(values.shape[1], 1 / rate)
+
+    def follow(self, slopes: np.ndarray, costs: np.ndarray | float) -> None:
+        """Take a step. A column stays zero while all its slopes so far pull less than its cost."""
+        stiffness = np.sqrt(self._stiffness**2 + np.square(slopes / self._rate).sum(axis=0))
+        self.pull += (stiffness - self._stiffness) * self.values - slopes
+        strength, self._stiffness = np.sqrt(np.square(self.pull).sum(axis=0)), stiffness
+        self.values = self.pull * (np.maximum(strength - costs, 0) / (stiffness * strength + 1e-12))

@@ -22,18 +22,20 @@ def sentence(rng: random.Random, *words: str) -> str:
 
 def test_pairs_of_terms_are_learned_where_weights_alone_fail(spark):
     rng = random.Random(0)
-    pairs = {"grubs martians": 1, "grubs garden": 0, "welcome martians": 0, "welcome garden": 1}
-    chosen = rng.choices(list(pairs), k=1000)
-    docs = documents(spark, [sentence(rng, pair) for pair in chosen])
-    truth = [pairs[pair] for pair in chosen]
-    labels = table(spark, list(enumerate(truth[:700])), LABELS)
+    insults, groups = prose(1, 6), prose(2, 6)
+    # Two insults alone are harmless, as are two mentions of groups. One of each is an attack.
+    kinds = [(insults, insults), (groups, groups), (insults, groups), ()]
+    chosen = rng.choices(kinds, [1, 1, 1, 7], k=4000)
+    docs = documents(spark, [sentence(rng, *map(rng.choice, kind)) for kind in chosen])
+    truth = np.array([kind == (insults, groups) for kind in chosen])
+    labels = table(spark, list(enumerate(map(int, truth[:3000]))), LABELS)
 
-    def held_out_accuracy(training: Training) -> float:
-        scores = by_id(score_toxicity(docs, train_toxicity(docs, labels, training=training)), "toxicity")
-        return np.mean((np.array(scores) >= 0.5)[700:] == truth[700:])
+    def held_out_mistakes(training: Training) -> int:
+        scored = score_toxicity(docs, train_toxicity(docs, labels, training=training))
+        return ((np.array(by_id(scored, "toxicity")) >= 0.5) != truth)[3000:].sum()
 
-    assert held_out_accuracy(Training()) > 0.98
-    assert held_out_accuracy(Training(rank=0)) < 0.8
+    assert held_out_mistakes(Training()) < 0.03 * truth[3000:].sum()
+    assert held_out_mistakes(Training(rank=0)) > 0.5 * truth[3000:].sum()
 
 
 def test_the_machine_sums_over_all_pairs_and_knows_its_gradient():
@@ -41,7 +43,7 @@ def test_the_machine_sums_over_all_pairs_and_knows_its_gradient():
     weights, factors = rng.normal(size=3), rng.normal(size=(2, 3))
     terms, labels = Ragged.from_rows([[0, 1, 2], [], [1, 2]], np.uint16), np.array([1, 0, 0])
     machine = FactorizationMachine(0.1, weights, factors)
-    odds = 0.1 + weights.sum() + np.triu(factors.T @ factors, 1).sum()
+    odds = 0.1 + weights.sum() + np.triu(factors.T @ np.diag([1, -1]) @ factors, 1).sum()
     assert machine.probabilities(terms)[0] == pytest.approx(1 / (1 + np.exp(-odds)))
 
     def loss(factors: np.ndarray) -> float:
