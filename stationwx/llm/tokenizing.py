@@ -150,6 +150,8 @@ class FragmentMemo:
         coded = Ragged(raw.values, bounds).to_binary().dictionary_encode()
         results = self._look_up(work, coded.dictionary).take(coded.indices)
         joined = Ragged.from_binary(results, self._dtype)
+        # Arrow would otherwise hold on to the memo's earlier copies, twice its size and more.
+        pa.default_memory_pool().release_unused()
         return Ragged(joined.values, joined.offsets[np.searchsorted(bounds, raw.offsets)])
 
     def _look_up(self, work: Callable[[list[str]], Ragged], distinct: pa.Array) -> pa.Array:
