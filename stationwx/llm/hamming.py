@@ -21,7 +21,7 @@ from stationwx.llm.linking import link_members
 from stationwx.llm.ragged import Ragged
 from stationwx.llm.tasks import Batches, slices
 from stationwx.llm.words import mix, seeds
-from stationwx.operators.lookup import fits_broadcast, join_salted
+from stationwx.operators.lookup import join_salted
 from stationwx.sources.workspace import materialize, materialize_counting
 
 SYMBOL = np.dtype("<u2")
@@ -106,11 +106,8 @@ def hamming_join(
     name = F.xxhash64(F.bit_xor(F.xxhash64("id")), F.count("*")).alias("group")
     buckets = keyed.groupBy("key").agg(name, F.count("*").alias("size")).where("size > 1")
     buckets, total = materialize_counting(buckets, {"members": "sum(size)"})
-    if fits_broadcast(buckets):
-        memberships = keyed.join(F.broadcast(buckets), "key")
-    else:
-        sizes = buckets.selectExpr("key", "size AS _size")
-        memberships = join_salted(keyed, buckets, sizes, total["members"], "inner")
+    sizes = buckets.selectExpr("key", "size AS _size")
+    memberships = join_salted(keyed, buckets.hint("shuffle_hash"), sizes, total["members"], "inner")
     by_row = memberships.groupBy("id").agg(
         F.collect_set(F.struct("group", "size")).alias("buckets"), F.sum("size").alias("centrality")
     )
