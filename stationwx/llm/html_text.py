@@ -7,51 +7,14 @@ ends. Menus and other link lists weigh nothing, so they never surge.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from dataclasses import dataclass, replace
-from html import unescape
 from itertools import accumulate, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from stationwx.llm.html_lines import Line, Place, strip_markup
 from stationwx.llm.tasks import annotate, strings, text_of
 
-# Comments, elements that hold no markup, tags, and declarations. Any of them may be cut off.
-_MARKUP = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)"
-    r"|(script|style|title|textarea|noscript|iframe)(?=[\s>]).*?(?:</\1\s*>|\Z)"
-    r"""|(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""
-    r"|[!?][^>]*+>?)",
-    re.IGNORECASE | re.DOTALL | re.ASCII,
-)
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-
-# Kinds of HTML elements.
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_LAYOUT = frozenset("article aside body div footer form header main nav section".split())
-_BLOCKS = _LAYOUT | frozenset(
-    "address blockquote br caption center dd details dialog dl dt fieldset figcaption figure "
-    "h1 h2 h3 h4 h5 h6 hr html li menu ol p pre summary table td th tr ul".split()
-)
-_FURNITURE = frozenset(
-    "aside audio button canvas dialog footer form header label menu nav object select svg "
-    "template video".split()
-)
-_ENDED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
-
-# Words in a class, id or role that mark an element as no part of the article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies dialog footer gdpr header masthead "
-    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
-    "reply share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-# A name such as "has-sidebar" says what lies beside an element, not what it is.
-_DESCRIBES_SURROUNDINGS = re.compile(r"(?<![a-z])(?:has|no|with|without|category|tag)[-_]\S*")
-
 
 def extract_main_text(
     pages: DataFrame, html: str = "html", window: int = 3, surge: int = 80
@@ -80,7 +43,7 @@ def main_text(source: str, window: int = 3, surge: int = 80) -> str:
     A stretch continues the main one if it lies in the same place of the layout, and either surges
     by itself or is in what the page marks as its article.
     """
-    lines = _spread(_Stripper().lines(source), window)
+    lines = _spread(strip_markup(source, surge), window)
     before = [0, *accumulate(line.weight for line in lines)]
     blocks = [before[min(at + window, len(lines))] - before[at] for at in range(len(lines))]
     grouped = groupby(range(len(lines)), key=lambda at: blocks[at] > 0)
@@ -100,121 +63,12 @@ def main_text(source: str, window: int = 3, surge: int = 80) -> str:
     return "\n".join(kept)
 
 
-@dataclass(frozen=True, slots=True)
-class _Place:
-    """What encloses some text.
-
-    Attributes:
-        layout: Equal for text within layout elements of the same kinds and names.
-        outer: The ``layout`` one element further out.
-        marked: 2 within ``<article>``, else 1 within ``<main>``, else 0.
-    """
-
-    layout: int = 0
-    outer: int = 0
-    marked: int = 0
-    furniture: bool = False
-
-
-@dataclass(frozen=True, slots=True)
-class _Line:
-    text: str = ""
-    weight: int = 0
-    place: _Place = _Place()
-
-
-def _spread(lines: list[_Line], window: int) -> list[_Line]:
-    """Put a block of empty lines between neighbours from unrelated parts of the layout.
-
-    Where a page marks its article, the text around it is stripped like any other furniture.
-    """
-    marked = max((line.place.marked for line in lines if line.weight), default=0)
-    spread, last = [], _Place()
-    for line in (line for line in lines if line.place.marked >= marked):
+def _spread(lines: list[Line], window: int) -> list[Line]:
+    """Put a block of empty lines between neighbours from unrelated parts of the layout."""
+    spread, last = [], Place()
+    for line in lines:
         if last.layout not in (line.place.layout, line.place.outer):
-            spread += [_Line()] * (1 if last.outer == line.place.layout else window)
+            spread += [Line()] * (1 if last.outer == line.place.layout else window)
         spread.append(line)
         last = line.place
     return spread
-
-
-class _Stripper:
-    """Turns markup into lines in one pass, without building a tree."""
-
-    def __init__(self):
-        self._open = [("", _Place())]
-        self._depth = Counter()
-        self._layouts = {}
-        self._lines, self._parts, self._linked = [], [], 0
-
-    def lines(self, source: str) -> list[_Line]:
-        position = 0
-        for markup in _MARKUP.finditer(source):
-            if markup.start() > position:
-                self._add_text(source[position : markup.start()])
-            position = markup.end()
-            _, closes, name, attributes = markup.groups("")
-            name = name.lower()
-            if name in _BLOCKS:
-                self._end_line()
-            if closes:
-                self._close(name)
-            elif name and name not in _VOID and not (name == "svg" and attributes.endswith("/")):
-                self._begin(name, attributes)
-        self._add_text(source[position:])
-        self._end_line()
-        return self._lines
-
-    def _add_text(self, text: str) -> None:
-        place = self._open[-1][1]
-        if place.furniture:
-            return
-        if "&" in text:
-            text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
-        self._parts.append(text)
-        if self._depth["a"] and place.marked < 2:
-            self._linked += len(text) + 3
-
-    def _end_line(self) -> None:
-        """A line weighs as much as its text, less its links and the separators between them."""
-        if text := " ".join("".join(self._parts).lstrip("\ufeff").split()):
-            self._lines.append(_Line(text, max(len(text) - self._linked, 0), self._open[-1][1]))
-        self._parts, self._linked = [], 0
-
-    def _begin(self, name: str, attributes: str) -> None:
-        if name in _BLOCKS:
-            self._close("p")
-        if name in _ENDED_BY_SIBLING and self._open[-1][0] == name:
-            self._close(name)
-        place = self._open[-1][1]
-        if name in _LAYOUT or (not place.furniture and (attributes or name in _FURNITURE)):
-            place = self._within(place, name, attributes)
-        self._open.append((name, place))
-        self._depth[name] += 1
-
-    def _close(self, name: str) -> None:
-        """End the innermost such element, and whatever was left open inside it."""
-        depth = self._depth[name]
-        while depth and self._depth[name] == depth:
-            self._depth[self._open.pop()[0]] -= 1
-
-    def _within(self, place: _Place, name: str, attributes: str) -> _Place:
-        values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
-        names = " ".join(values.get(key, "") for key in ("class", "id", "role"))
-        is_main = name == "main" or values.get("role") == "main"
-        marked = max(place.marked, 2 if name == "article" else int(is_main))
-
-        hints = {*re.findall("[a-z]+", _DESCRIBES_SURROUNDINGS.sub("", names))} & _FURNITURE_WORDS
-        hints |= {name} & _FURNITURE
-        if marked == 2:
-            # An article's own header holds its headline.
-            hints.discard("header")
-        unseen = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-        may_be_furniture = not is_main and name not in ("html", "body")
-        place = replace(place, furniture=may_be_furniture and any((place.furniture, hints, unseen)))
-
-        # All of a marked article is one place, however its parts are wrapped.
-        if (name not in _LAYOUT and not is_main) or place.marked == 2:
-            return place
-        layout = self._layouts.setdefault((place.layout, name, names), len(self._layouts) + 1)
-        return _Place(layout, place.layout, marked, place.furniture)

@@ -14,6 +14,7 @@ SECOND = "By Friday the wind had turned to the south, and the ice was gone as fa
 STORY = f"<h1>Ice</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 TEXT = f"Ice\n{FIRST}\nYes.\n{SECOND}"
 MENU = "<ul>" + "<li><a href='/x'>Another section of the site</a> | " * 12 + "</ul>"
+ASIDE = "This is no part of the story, though it runs on for long enough to look just like prose."
 DEBRIS = [*"<>/='\" x&#;", "<div", "<a>", "</a>", "<p>", "<!--", "9" * 5000]
 
 
@@ -37,6 +38,51 @@ def test_the_story_is_found_in_any_layout(page):
     assert main_text(page) == TEXT
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form><div>{MENU}</div><div id=a>{STORY}</div><div class=footer>{ASIDE}</div></form>",
+        f"<div class=content-sidebar-wrap><div>{STORY}</div><div class=sidebar>{ASIDE * 9}</div>",
+        f"<div class=sidebar-right><form><article>{STORY}</article></form></div>",
+        f"<article class='post comments-open'>{STORY}</article><div>{ASIDE}</div>",
+        f"<div class=post><div class=entry-header><h1>Ice</h1></div>"
+        f"<div class=entry-content><p>{FIRST}<p>Yes.<p>{SECOND}</div></div>",
+        f"<header>{ASIDE}</header><main><header><h1>Ice</h1></header><p>{FIRST}<p>Yes.<p>{SECOND}",
+        f"<section id=cold><h1>Ice</h1><p>{FIRST}</section><section id=thaw><p>Yes.<p>{SECOND}",
+        f"<h1 id=social-history>Ice</h1><p>{FIRST}<h2 id=related-work>Yes.</h2><p>{SECOND}",
+        f"<div><i class='icon-share' />{STORY}</div>",
+        f"<div><a name=top>{STORY}</div>",
+    ],
+)
+def test_markup_that_only_looks_like_furniture_loses_no_text(page):
+    assert main_text(page) == TEXT
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div id=a>{STORY}</div><div id=b>{'<article><a href=x>More</a> news</article>' * 2}",
+        f"<article>{STORY}<article><p>{ASIDE * 9}</article></article>",
+        f"<article>{STORY}<section><h2>3 Comments</h2><div><p>{ASIDE * 9}</div></section>",
+        f"<table><tr><td>{MENU}<td>{STORY}</td><td><p>Buy now</td><tr><td>Copyright</table>",
+        f"<div>{STORY}<div class=userComments>{ASIDE}</div><div id=cookieBanner>{ASIDE}</div>",
+        f"<div>{STORY}<ol class=commentlist><li>{ASIDE}</ol><div id=respond>{ASIDE}</div></div>",
+        f"<article><h1>Ice</h1><p>{FIRST}<p>Yes.</p>{MENU}<p>{SECOND}</p>{MENU}</article>",
+        f"<article>{STORY}<div aria-hidden=true>{ASIDE}</div><p style='visibility: hidden'>{ASIDE}",
+        f"<div><div role=search>Search</div>{STORY}</div>",
+        f"<div class=masthead><h1>The Daily</h1><p>{ASIDE * 9}</div><div>{STORY}</div>",
+        f"<div class=modal><h1>Before you go on</h1><p>{ASIDE * 9}</div><div>{STORY}</div>",
+    ],
+)
+def test_furniture_that_looks_like_the_article_is_left_out(page):
+    assert main_text(page) == TEXT
+
+
+def test_a_heading_about_comments_within_the_story_is_part_of_it():
+    page = f"<article>{STORY}<h2>Comments</h2><p>{FIRST}</article>"
+    assert main_text(page) == f"{TEXT}\nComments\n{FIRST}"
+
+
 def test_text_after_a_dive_needs_a_surge_of_its_own():
     page = f"{STORY}{MENU}<p>{FIRST}</p>{MENU}<p>Back to top</p>"
     assert main_text(page) == f"{TEXT}\n{FIRST}"
