@@ -7,6 +7,8 @@ import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass
+from html import unescape
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters, and punctuation, each with the ASCII character that it resembles.
 _LOOKALIKES = {
@@ -23,25 +25,43 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 _DIGITS = {name: str(d) for names in _DIGIT_NAMES for d, name in enumerate(names.split())}
+_DIGITS["oh"] = "0"
+_REPEATS = {"double": 2, "triple": 3}
+_LETTER_DIGITS = str.maketrans("OoIl", "0011")
 
 _DIGIT_NAME = f"(?:{'|'.join(sorted(_DIGITS, key=len, reverse=True))})"
-_NUMBER_PART = rf"(?:{_DIGIT_NAME}|[0-9]++)\b"
-_NUMBER_GAP = r"(?: dot |[ ,.()-]{1,3})"
-_OPENS, _CLOSES = r" {0,3}[\[({<] ?", r" ?[\])}>] {0,3}"
-_DOT = rf"(?:{_OPENS}(?:dot|\.){_CLOSES}| dot |_dot_|-dot-)"
-_AT = rf"(?:{_OPENS}(?:at|@){_CLOSES}| @ )"
-_UNUSUAL = r"[^\x00-\x7f¡-¬®-ſ]"
+_SPELLED = re.compile(rf"(?:(double|triple) )?({_DIGIT_NAME})")
+_NUMBER_PART = rf"(?:(?:double |triple )?{_DIGIT_NAME}++|[0-9]++)\b"
+_NUMBER_DOT = " (?:dot|point|punkt|punto) "
+_NUMBER_GAP = rf"(?:{_NUMBER_DOT}|[ ,.()-]{{1,3}})"
+_BESIDE_A_NUMBER = re.compile(rf"^{_DIGIT_NAME}\W+[0-9]{{4}}|[0-9]{{4}}\W+{_DIGIT_NAME}$")
+_DIGITS_IN_A_PHONE = 9
+
+# The words for a dot and for @ in the same languages. "Point" is too common to count by itself.
+_OPENS, _CLOSES = r" {0,3}[\[({<*] ?", r" ?[\])}>*] {0,3}"
+_DOT_WORD, _AT_WORD = "(?:dot|punkt|punto)", "(?:ät|arobase|arroba)"
+_DOT = rf"(?:{_OPENS}(?:{_DOT_WORD}|point|\.){_CLOSES}| {{1,3}}{_DOT_WORD} {{1,3}}|_dot_|-dot-)"
+_AT = rf"(?:{_OPENS}(?:at|{_AT_WORD}|@){_CLOSES}| {{1,3}}(?:{_AT_WORD}|@) {{1,3}})"
+_LOOSE_DOT = r" (?:\.|point) "
+_LABEL = "[A-Za-z0-9-]{1,63}"
 
-# Every text that a transducer changes holds one of these. The pattern suits Arrow's matcher too.
-DISGUISE_CUE = (
-    rf"{_UNUSUAL}|(?i:{_DOT}|{_AT}|{_DIGIT_NAME}{_NUMBER_GAP}(?:{_DIGIT_NAME}|[0-9]))"
-)
+_UNUSUAL = r"[^\x00-\x7f¡-¬®-ſ]"
+_ACCENTED = "[À-ÖØ-öø-ſ]"
+_ESCAPE = r"&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};|&(?:commat|period|plus);|%(?:40|2[BbEe])"
+_SPACED_OUT = r"(?:[A-Za-z0-9@.+_-] ){7}[A-Za-z0-9@.+_-]"
 
 
 @dataclass(frozen=True)
 class _Transducer:
+    """Rewrites each match of a pattern.
+
+    Attributes:
+        cue: Found in every text that it changes. Arrow's matcher takes it, so it never looks round.
+    """
+
     pattern: re.Pattern
     rewrite: Callable[[str], str]
+    cue: str
 
     def apply(self, text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
         """The new text, and each edit's start and end in it and in the old one."""
@@ -57,7 +77,7 @@ class _Transducer:
 
 def _plain_character(character: str) -> str:
     category = unicodedata.category(character)
-    if category == "Cf":
+    if category in ("Cf", "Mn", "Me"):
         return ""
     if category == "Nd":
         return str(unicodedata.digit(character))
@@ -65,29 +85,82 @@ def _plain_character(character: str) -> str:
     return folded if folded.isascii() else character
 
 
+def _without_accents(word: str) -> str:
+    return "".join(unicodedata.normalize("NFD", letter)[0] for letter in word)
+
+
+def _digits_for_letters(run: str) -> str:
+    """0 and 1 for the letters that resemble them, where there are more digits than such letters."""
+    digits, letters = sum(map(str.isdigit, run)), sum(map(str.isalpha, run))
+    return run.translate(_LETTER_DIGITS) if digits > letters else run
+
+
 def _plain_number(run: str) -> str:
-    """Digits for their names. A lone name is more likely an ordinary word, and stays."""
-    parts = re.split(r"([^\W\d]+)", run.lower().replace(" dot ", ".").replace("plus ", "+"))
-    if sum(part in _DIGITS for part in parts) < 2:
-        return run
-    return "".join("" if part in (" ", "-", ", ") else _DIGITS.get(part, part) for part in parts)
+    """Digits for their names. A lone name is an ordinary word, except within a long number."""
+    written = re.sub(_NUMBER_DOT, ".", run.lower()).replace("plus ", "+")
+    plain, names = _SPELLED.subn(lambda name: _DIGITS[name[2]] * _REPEATS.get(name[1], 1), written)
+    if names < 2:
+        is_long = sum(map(str.isdigit, plain)) >= _DIGITS_IN_A_PHONE
+        return plain if is_long and not _BESIDE_A_NUMBER.search(written) else run
+    plain = re.sub(", |[ -]", "", plain)
+    # A number that is spelled at this length is meant to be dialled, unless someone is counting.
+    is_counting = plain in "01234567890" or plain in "9876543210" or len(set(plain)) < 3
+    is_phone = names >= _DIGITS_IN_A_PHONE and plain.isdigit() and not is_counting
+    return f"+{plain}" if is_phone else plain
 
 
-def _transducer(pattern: str, rewrite: Callable[[str], str]) -> _Transducer:
-    return _Transducer(re.compile(pattern, re.IGNORECASE), rewrite)
+def _transducer(pattern: str, rewrite: Callable[[str], str], cue: str | None = None) -> _Transducer:
+    return _Transducer(re.compile(pattern), rewrite, cue or pattern)
 
 
 _TRANSDUCERS = (
-    _Transducer(re.compile(_UNUSUAL), _plain_character),
-    # The bare word "at" is too common to count unless a disguised dot follows.
-    _transducer(rf"{_AT}|[ _-]at[ _-](?=[a-z0-9.-]{{1,253}}?{_DOT}[a-z])", lambda _: "@"),
-    _transducer(rf"(?<=\w){_DOT}(?=\w)", lambda _: "."),
-    _transducer(rf"\b(?:plus )?{_NUMBER_PART}(?:{_NUMBER_GAP}{_NUMBER_PART})++", _plain_number),
+    _transducer(_ESCAPE, lambda escape: unquote(unescape(escape))),
+    _transducer(_UNUSUAL, _plain_character),
+    _transducer(
+        rf"\b{_SPACED_OUT}(?: [A-Za-z0-9@.+_-])*\b", lambda run: run.replace(" ", ""), _SPACED_OUT
+    ),
+    # The bare word "at" is too common to count unless a disguised dot follows,
+    _transducer(
+        rf"(?i:{_AT}|(?:\s{{1,3}}|[_-])at(?:\s{{1,3}}|[_-])(?=[a-z0-9.-]{{1,253}}?{_DOT}[a-z]))",
+        lambda _: "@",
+        f"(?i:{_AT}|{_DOT})",
+    ),
+    # or it is in capitals, or what precedes it is no ordinary word.
+    _transducer(
+        rf"(?:(?<=[a-z0-9]) AT |(?<![\w.])[A-Za-z]++[0-9._][\w.]*+(?<!\.) at )"
+        rf"(?=(?!www\.){_LABEL}\.[a-z]{{2}})",
+        lambda found: f"{found[: -len(' at ')]}@",
+        rf" (?:AT|at) {_LABEL}\.[a-z]",
+    ),
+    _transducer(rf"(?i:(?<=\w){_DOT}(?=\w))", lambda _: ".", f"(?i:{_DOT})"),
+    _transducer(
+        rf"@{_LABEL}(?:{_LOOSE_DOT}[a-z]{{2,63}})+|\b[0-9]{{1,3}}(?:{_LOOSE_DOT}[0-9]{{1,3}}){{3}}",
+        lambda run: re.sub(_LOOSE_DOT, ".", run),
+        rf"(?:@{_LABEL}|[0-9]){_LOOSE_DOT}",
+    ),
+    _transducer(
+        r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)++",
+        _without_accents,
+        rf"{_ACCENTED}[^ ]*@|@[^ ]*{_ACCENTED}",
+    ),
+    _transducer(
+        r"\b[0-9][0-9OoIl]*+\b(?:[ ().-]{1,2}(?:[0-9OoIl]{2,}+|[0-9]|(?<=\.)[OoIl])\b)*+",
+        _digits_for_letters,
+        r"[0-9][ ().-]{0,2}[OoIl]",
+    ),
+    _transducer(
+        rf"(?i:\+?\b(?:plus )?{_NUMBER_PART}(?:{_NUMBER_GAP}{_NUMBER_PART})*+)",
+        _plain_number,
+        rf"(?i:plus [0-9]|[0-9]{_NUMBER_DOT}[0-9]|{_DIGIT_NAME}{_NUMBER_GAP}[0-9]"
+        rf"|(?:{_DIGIT_NAME}|[0-9]){_NUMBER_GAP}?(?:double |triple )?{_DIGIT_NAME})",
+    ),
 )
 
+DISGUISE_CUE = "|".join(transducer.cue for transducer in _TRANSDUCERS)
+
 
 class Deobfuscated:
-    """A text without look-alike or invisible characters, spelled digits, or words for @ and dot."""
+    """A text without escapes, look-alikes, spacing, spelled digits, or words for @ and dot."""
 
     def __init__(self, source: str):
         self.text, self._passes = source, []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -58,6 +59,19 @@ def test_the_cue_misses_no_disguise_that_matters(text):
         assert Deobfuscated(text).text == text
 
 
+@settings(max_examples=3000, deadline=None)
+@given(
+    jumbles(
+        *"  .@+*1Olöx",
+        *(" at ", " AT ", " . ", " point ", "x.org", "a b ", "%40", "5550123", "double ", "oh"),
+    )
+)
+def test_the_cue_misses_no_escape_spacing_or_letter_for_a_digit(text):
+    if not pc.match_substring_regex(pa.array([text]), DISGUISE_CUE)[0].as_py():
+        assert Deobfuscated(text).text == text
+    assert all(0 <= start < end <= len(text) for _, start, end, _ in spans(text))
+
+
 @pytest.mark.parametrize(
     ("kind", "written"),
     [
@@ -67,6 +81,29 @@ def test_the_cue_misses_no_disguise_that_matters(text):
         ("email", "jo@example[.]org"),
         ("email", "jо\u200bhn＠ехample.org"),
         ("email", "ﬁona@example.org"),
+        ("email", "jo AT example.org"),
+        ("email", "jo.doe at example.org"),
+        ("email", "jo&#64;example&period;org"),
+        ("email", "jo%40example.org"),
+        ("email", "jo (at) mail . example . org"),
+        ("email", "j o @ e x a m p l e . o r g"),
+        ("email", "jo  at  example  dot  org"),
+        ("email", "jo*at*example*dot*org"),
+        ("email", "jo arroba example punto org"),
+        ("email", "jo (ät) example (punkt) org"),
+        ("email", "jo arobase example point org"),
+        ("email", "jöhn@example.org"),
+        ("ip", "192 . 0 . 2 . 17"),
+        ("ip", "1\ufe0f\u20e392.O.2.17"),
+        ("ip", "one nine two point zero point two point one"),
+        ("card", "four 111 1111 1111 1111"),
+        ("card", "fouroneoneone 1111 1111 1111"),
+        ("card", "4111 llll 1111 1I11"),
+        ("phone", "+one 555 010 0123"),
+        ("phone", "plus 1 555 010 0123"),
+        ("phone", "+1 555 O1O O123"),
+        ("phone", "+1 triple five oh one double oh one two three"),
+        ("phone", "five five five zero one zero zero one two three"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("card", "４１１１ 1111 1111 111𝟏"),
@@ -83,16 +120,38 @@ def test_a_disguised_identifier_is_mapped_to_its_source_characters(kind, written
 
 @pytest.mark.parametrize(
     "text",
-    ["look at example.org", "one or two dots at noon", "un 4111111111111112", "v1.2.3 at 10.30"],
+    [
+        "look at example.org",
+        "one or two dots at noon",
+        "un 4111111111111112",
+        "v1.2.3 at 10.30",
+        "we are at this point in time",
+        "get setup.exe at www.example.org",
+        "one two three four five six seven eight nine",
+        "oh oh oh oh oh oh oh oh oh oh",
+        "a b c d e f g h i j, up 140% at 12 o'clock",
+    ],
 )
 def test_ordinary_prose_is_left_alone(text):
     assert spans(text) == []
 
 
+@pytest.mark.parametrize("text", ["+1 (555) 010-0123 un jour", "zero 4111 1111 1111 1111"])
+def test_a_word_beside_a_plain_number_is_no_part_of_it(text):
+    assert [span[:3] for span in spans(text)] == plain_spans(text) != []
+
+
 def test_long_runs_take_no_long_time():
     assert spans("a" * 300_000 + "@ " + "1" * 300_000 + ".1.1.1 " + "one " * 50_000 + "Ж") == []
 
 
+@pytest.mark.parametrize("unit", ["a ", "a.", "é", "1O ", "un", " at ", "@a . ", "a1_", " "])
+def test_long_runs_of_half_disguises_take_no_long_time(unit):
+    started = time.process_time()
+    spans(unit * 50_000 + "Ж")
+    assert time.process_time() - started < 5
+
+
 def test_odd_rows_and_clashing_columns(spark):
     texts = [*ODD_TEXTS, "a@b.c", "a@b.c", "+1 4111 1111 1111 11 or jo (at) example.org, 10.0.0.1."]
     docs = documents(spark, texts, PII="old", masked="mine", results="mine")
