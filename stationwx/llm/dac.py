@@ -24,6 +24,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pyarrow as pa
 
+from stationwx.llm.paged import PagedFile, Section
 from stationwx.llm.ragged import Ragged, offsets_of
 from stationwx.llm.tokenizing import ID_TYPE
 
@@ -82,13 +83,13 @@ def _padded(values: np.ndarray, multiple: int) -> np.ndarray:
 class _Level:
     width: int
     entries: int
-    planes: list[np.ndarray]
-    bitmap: np.ndarray
-    directory: np.ndarray
+    planes: list[Section]
+    bitmap: Section
+    directory: Section
 
     def all_chunks(self) -> np.ndarray:
         chunks = np.zeros(self.entries, ID_TYPE)
-        for plane in reversed(self.planes):
+        for plane in map(Section.whole, reversed(self.planes)):
             chunks <<= 4
             chunks |= np.stack([plane & 15, plane >> 4], axis=1).ravel()[: self.entries]
         return chunks
@@ -98,49 +99,53 @@ class _Level:
         return sum(digit << 4 * order for order, digit in enumerate(digits))
 
     def continues(self, places: np.ndarray) -> np.ndarray:
-        return self.bitmap[places >> 3] >> (places & 7) & 1 == 1
+        return self.bitmap[places >> 6] >> (places & 63).astype(np.uint64) & 1 == 1
 
     def rank(self, places: np.ndarray) -> np.ndarray:
         """How many entries before each of these continue."""
         block, bit = np.divmod(places, _BLOCK_BITS)
-        words = self.bitmap.view("<u8").reshape(-1, _BLOCK_WORDS)[block]
+        words = self.bitmap[_BLOCK_WORDS * block[:, None] + np.arange(_BLOCK_WORDS)]
         wanted = (bit[:, None] - 64 * np.arange(_BLOCK_WORDS)).clip(0, 64).astype(np.uint64)
         earlier = np.where(wanted == 64, words, words & ((np.uint64(1) << wanted % 64) - 1))
         return self.directory[block] + np.bitwise_count(earlier).sum(axis=1, dtype=np.int64)
 
 
 class TokenFile:
-    """A view of a file's bytes. Given a memory map, it touches only the pages it is asked about.
+    """An open file, or its bytes. A token costs a few pages, however large the file is.
 
     Attributes:
-        keys: The documents' keys, ascending.
-        offsets: The position of each document's first token, followed by the number of tokens.
+        pages: What has been fetched of the file.
     """
 
-    def __init__(self, buffer):
-        if bytes(buffer[: len(MAGIC)]) != MAGIC:
-            raise ValueError("Not a token file")
-        position = len(MAGIC)
+    def __init__(self, source: pa.NativeFile | bytes):
+        self.pages = PagedFile(pa.BufferReader(source) if isinstance(source, bytes) else source)
+        position = 0
 
-        def section(dtype: str, count: int) -> np.ndarray:
+        def section(dtype: str, count: int) -> Section:
             nonlocal position
-            values = np.frombuffer(buffer, dtype, count, position)
-            position += values.nbytes + -values.nbytes % 8
+            values = Section(self.pages, dtype, count, position)
+            position = values.end + -values.end % 8
             return values
 
-        documents, unnamed, levels = section("<i8", 3).tolist()
-        self.keys = pa.array(section("<i8", documents), mask=np.arange(documents) < unnamed)
-        self.offsets = section("<i8", documents + 1)
+        if section("u1", len(MAGIC)).whole().tobytes() != MAGIC:
+            raise ValueError("Not a token file")
+        documents, self._unnamed, levels = section("<i8", 3).whole().tolist()
+        self._keys, self._offsets = section("<i8", documents), section("<i8", documents + 1)
         self._levels = []
         for level in range(1, levels + 1):
-            width, entries = section("<i8", 2).tolist()
+            width, entries = section("<i8", 2).whole().tolist()
             planes = [section("u1", -(-entries // 2)) for _ in range(width // 4)]
             blocks = -(-entries // _BLOCK_BITS) if level < levels else 0
-            bitmap, directory = section("u1", blocks * _BLOCK_BITS // 8), section("<i8", blocks)
+            bitmap, directory = section("<u8", blocks * _BLOCK_WORDS), section("<i8", blocks)
             self._levels.append(_Level(width, entries, planes, bitmap, directory))
 
     def __len__(self) -> int:
-        return int(self.offsets[-1])
+        return self._levels[0].entries
+
+    @property
+    def keys(self) -> pa.Array:
+        """The documents' keys, ascending."""
+        return pa.array(self._keys.whole(), mask=np.arange(len(self._keys)) < self._unnamed)
 
     def ids_at(self, positions) -> np.ndarray:
         """The ids at any positions, each found in one step per level."""
@@ -158,8 +163,10 @@ class TokenFile:
 
     def documents(self) -> Ragged:
         """Every document's ids. Reading in order needs no ranks."""
+        self.pages.fetch(slice(None))
         ids = self._levels[-1].all_chunks()
         for level in reversed(self._levels[:-1]):
             higher, ids = ids << level.width, level.all_chunks()
-            ids[np.flatnonzero(np.unpackbits(level.bitmap, bitorder="little").view(bool))] |= higher
-        return Ragged(ids, self.offsets)
+            continues = np.unpackbits(level.bitmap.whole().view(np.uint8), bitorder="little")
+            ids[np.flatnonzero(continues.view(bool))] |= higher
+        return Ragged(ids, self._offsets.whole())

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,9 +102,9 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
 
     def read_token_files(batches: Batches) -> Batches:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            file = open_token_file(f"{uri}/{entry['file']}")
-            ids = file.documents()
-            columns = [file.keys, entry["start"] + ids.offsets[:-1], ids.lengths, ids.to_binary()]
+            with open_token_file(f"{uri}/{entry['file']}") as file:
+                ids, keys = file.documents(), file.keys
+            columns = [keys, entry["start"] + ids.offsets[:-1], ids.lengths, ids.to_binary()]
             documents = record_batch(columns, schema)
             yield from (documents[rows] for rows in runs_up_to(ids.lengths, _TOKENS_PER_BATCH))
 
@@ -122,8 +123,8 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
             for name, start, wanted in zip(*by_file.select(["file", "start", "position_list"])):
                 ids = pa.nulls(len(wanted))
                 if name.is_valid:
-                    file = open_token_file(f"{uri}/{name.as_py()}")
-                    ids = file.ids_at(wanted.values.to_numpy() - start.as_py())
+                    with open_token_file(f"{uri}/{name.as_py()}") as file:
+                        ids = file.ids_at(wanted.values.to_numpy() - start.as_py())
                 yield record_batch([wanted.values, ids], schema)
 
     # Cutting the corpus into equal stretches turns the search for a position's file into a join.
@@ -137,12 +138,12 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     return in_order.mapInArrow(look_up_tokens, _TOKENS)
 
 
-def open_token_file(uri: str) -> TokenFile:
-    """Map a file into memory, or fetch it if its file system cannot be mapped."""
+@contextmanager
+def open_token_file(uri: str) -> Iterator[TokenFile]:
+    """Open a file on any of PyArrow's file systems, fetching nothing but its section headers."""
     file_system, path = FileSystem.from_uri(uri)
-    is_mounted = isinstance(file_system, LocalFileSystem)
-    with pa.memory_map(path) if is_mounted else file_system.open_input_file(path) as source:
-        return TokenFile(source.read_buffer())
+    with file_system.open_input_file(path) as source:
+        yield TokenFile(source)
 
 
 def _manifest(spark: SparkSession, folder: str) -> DataFrame:

@@ -106,6 +106,26 @@ def test_a_file_gives_any_token_directly(count, bits):
         file.ids_at([count])
 
 
+def test_a_token_costs_a_few_pages_of_a_large_file():
+    rng, count = np.random.default_rng(0), 1 << 22
+    ids = rng.integers(0, 2**16, count) >> rng.integers(0, 17, count)
+    data = b"".join(file_sections(pa.array([1]), Ragged(ids.astype("<u4"), np.array([0, count]))))
+    for position in (0, count - 1, *rng.integers(0, count, 50)):
+        file = TokenFile(data)
+        assert file.ids_at([position]).tolist() == [ids[position]]
+        assert file.pages.fetched_bytes < len(data) / 15
+    assert np.array_equal(file.documents().values, ids)
+    assert file.pages.fetched_bytes == len(data)
+
+
+def test_a_file_that_was_cut_off_is_refused():
+    written = Ragged(np.arange(900, dtype="<u4"), np.array([0, 900]))
+    data = b"".join(file_sections(pa.array([1]), written))
+    for size in (0, 3, 40, len(data) - 9):
+        with pytest.raises(ValueError):
+            TokenFile(data[:size])
+
+
 def test_levels_follow_the_sizes_of_the_ids():
     assert chunk_widths(np.array([3] * 1000 + [300] * 100 + [70_000], "<u4")) == [4, 8, 8]
     assert chunk_widths(np.array([40_000] * 1000, "<u4")) == [16]
