@@ -19,25 +19,29 @@ from stationwx.streaming.feed import FeedJob
 _DAY = [STATION, DATE]
 _COUNTS = ("row_count", *SLOW_MEASURES)
 _ROW = ("obs_id", STATION, TIME, DATE)
+_MONTH = f"trunc({DATE}, 'month')"
 
 
 class GapFill(FeedJob):
     """Interpolates and carries values as rows arrive, revising the fills that new rows affect.
 
     A fill depends on the few rows around it and on the nearest original values, which may lie
-    months away. An index of counts per station and day tells where those are. Each batch thus
-    reads only the days that it can change and the days that those depend on, never a whole series,
-    and writes only the rows that are new or changed.
+    months away. Counts per station and month tell in which months those are, and the counts per day
+    of these months on which days. Each batch thus reads only the days that it can change and the
+    days that those depend on, never a whole series, and writes only new or changed rows.
 
     Attributes:
         days: Rows and original values per station, date and batch.
+        months: The same per month, under its first date.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: FillRules = FillRules()):
         super().__init__(spark, folder)
         self.rules = rules
         day = f"{STATION} string, {DATE} date"
-        self.days = StoredTable(spark, f"{folder}/days", f"{day}, {declare(_COUNTS, 'bigint')}")
+        index = f"{day}, {declare(_COUNTS, 'bigint')}"
+        self.days = StoredTable(spark, f"{folder}/days", index, date=_MONTH)
+        self.months = StoredTable(spark, f"{folder}/months", index)
         values = declare([*SLOW_MEASURES, *map(_original, SLOW_MEASURES)], "double")
         schema = f"obs_id bigint, {day}, {TIME} timestamp, {values}"
         self.table = StoredTable(spark, f"{folder}/filled", schema, ["obs_id"], DATE)
@@ -46,7 +50,7 @@ class GapFill(FeedJob):
         arrived = label_days(batch)
         counts = {"row_count": "count(1)", **{m: f"count({m})" for m in SLOW_MEASURES}}
         self.days.commit(summarize(arrived, _DAY, counts), batch_no)
-        plan = materialize(self._plan(batch_no))
+        plan = self._plan(batch_no)
 
         held = self.table.read(before=batch_no, dates_of=plan, matching=plan.select(*_DAY))
         originals = {_original(m): m for m in SLOW_MEASURES}
@@ -66,8 +70,17 @@ class GapFill(FeedJob):
 
     def _plan(self, batch_no: int) -> DataFrame:
         """The station-days to read, with ``revised`` on those whose fills may change."""
-        touched = self.days.added_in(batch_no)
-        earlier = self.days.read(before=batch_no, matching=touched.select(STATION).distinct())
+        if self.months.next_version() < batch_no:
+            raise ValueError(f"{self.months.path} lacks earlier batches; rebuild the stream")
+        days, sums = self.days.added_in(batch_no), {c: f"sum({c})" for c in _COUNTS}
+        self.months.commit(summarize(derive(days, {DATE: _MONTH}), _DAY, sums), batch_no)
+        months = self.months.added_in(batch_no)
+        held = self.months.read(before=batch_no, matching=months.select(STATION).distinct())
+        nearby = self.days.read(before=batch_no, dates_of=self._around(months, held))
+        return self._around(days, nearby)
+
+    def _around(self, touched: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Of an index of days or months, the periods that new rows revise, and those they need."""
         by_date = f"PARTITION BY {STATION} ORDER BY {DATE}"
         days = summarize(
             derive(touched, {"touched": "true"}).unionByName(derive(earlier, {"touched": "false"})),
@@ -80,7 +93,7 @@ class GapFill(FeedJob):
         )
         days = _spread(days, "touched", "revised", self.rules.reach)
         days = _spread(days, "revised", "needed", self.rules.reach)
-        return days.where("needed").select(*_DAY, "revised")
+        return materialize(days.where("needed").select(*_DAY, "revised"))
 
 
 def _original(measure: str) -> str:

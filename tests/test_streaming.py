@@ -80,6 +80,23 @@ def test_late_rows_revise_distant_fills_without_rewriting_the_series(spark, tmp_
     assert 10 < job.table.added_in(2).count() < 300
 
 
+def test_a_late_row_opens_the_day_counts_of_nearby_months_only(spark, series, tmp_path):
+    values = [None if 485 <= day <= 487 else float(day) for day in range(1000)]
+    rows = series(range(0, 1000 * 1440, 1440), **dict.fromkeys(SLOW_MEASURES, values))
+    job, opened = GapFill(spark, str(tmp_path)), []
+    job.apply(rows.where("obs_id != 488"), 0)
+
+    def read_and_count(**choice):
+        found = StoredTable.read(job.days, **choice)
+        opened.append(found.count())
+        return found
+
+    job.days.read = read_and_count
+    job.apply(rows.where("obs_id = 488"), 1)
+    assert 0 < sum(opened) < 9 * 31
+    assert_same_rows(job.result(), interpolate_and_carry(rows))
+
+
 def test_a_watched_tree_takes_new_layouts_and_old_files_once(spark, tmp_path):
     folder = tmp_path / "exports" / "West Bay"
     folder.mkdir(parents=True)
