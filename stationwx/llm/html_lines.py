@@ -46,7 +46,7 @@ _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert breadcrumb breadcrumbs "
     "comment commentlist comments complementary consent contentinfo cookie cookies copyright "
     "dialog disqus footer gdpr menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies reply respond search share sharing sidebar signup social sponsor "
+    "promo related replies reply respond searchform share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar widget".split()
 )
 # A name such as "has-sidebar" says what lies beside an element, not what it is.
@@ -100,15 +100,18 @@ def strip_markup(source: str, least_prose: int) -> list[Line]:
     """The lines that may belong to the article. Where a page marks that, only the marked ones.
 
     Args:
-        least_prose: The weight that suspects must hold to be cleared.
+        least_prose: The weight of text that it takes to overrule what the markup says.
     """
     page = _Page(source)
     cleared = _wrappers(page, least_prose)
     lines = [line for line in page.lines if line.place.suspect in cleared]
-    if page.articles > 1 and _are_teasers(lines):
+    if _are_teasers(lines, least_prose):
         lines = [line for line in lines if line.place.marked < IN_ARTICLE]
     marked = max((line.place.marked for line in lines if line.weight), default=UNMARKED)
-    return [line for line in lines if line.place.marked >= marked]
+    headline = min(marked, IN_MAIN)
+    return [
+        line for line in lines if line.place.marked >= (headline if line.is_headline else marked)
+    ]
 
 
 def _wrappers(page: _Page, least_prose: int) -> set[int]:
@@ -128,11 +131,18 @@ def _wrappers(page: _Page, least_prose: int) -> set[int]:
     return cleared
 
 
-def _are_teasers(lines: list[Line]) -> bool:
-    """Whether the articles lack the page's headline, and weigh less than the text that has it."""
-    headed = {line.place.marked for line in lines if line.is_headline}
-    balance = sum(line.weight * (1 if line.place.marked in headed else -1) for line in lines)
-    return IN_ARTICLE not in headed and balance > 0
+def _are_teasers(lines: list[Line], least_prose: int) -> bool:
+    """Whether the articles lack the page's headline, and weigh less than the prose beside it."""
+    headed = [line.place for line in lines if line.is_headline]
+    if any(place.marked == IN_ARTICLE for place in headed):
+        return False
+    home, articles, beside = {place.layout for place in headed}, 0, 0
+    for _, weight, place, is_headline in lines:
+        if place.marked == IN_ARTICLE:
+            articles += weight
+        elif not is_headline and home & {place.layout, place.outer}:
+            beside += weight
+    return beside >= max(articles + 1, least_prose)
 
 
 class _Page:
@@ -141,11 +151,10 @@ class _Page:
     Attributes:
         lines: All text but that of furniture.
         outer_suspects: For each suspect, the one around it.
-        articles: How many ``<article>`` elements lie in no other.
     """
 
     def __init__(self, source: str):
-        self.lines, self.outer_suspects, self.articles = [], [0], 0
+        self.lines, self.outer_suspects = [], [0]
         self._open = [_Element("", Place(), 0)]
         self._depth = Counter()
         self._layouts = {}
@@ -230,9 +239,10 @@ class _Page:
         keys = ("class", "role") if name in _HEADINGS else ("class", "role", "id")
         names = _CAMEL_HUMP.sub("-", " ".join(values.get(key, "") for key in keys)).lower()
         words = set(re.findall("[a-z]+", _DESCRIBES_SURROUNDINGS.sub("", names)))
-        if name in ("html", "body"):
+        # In a listing, a name such as "comment" only chooses a colour.
+        if name in ("html", "body") or self._depth["pre"] or self._depth["code"]:
             words, values = set(), {}
-        if name in _FURNITURE or _is_unseen(values):
+        if name in _FURNITURE or values.get("role") == "search" or _is_unseen(values):
             return place._replace(furniture=True)
 
         # An article within an article is a comment on it.
@@ -251,7 +261,6 @@ class _Page:
         if name not in _LAYOUT or place.marked == IN_ARTICLE:
             return place
         if name == "article":
-            self.articles += 1
             place = place._replace(marked=IN_ARTICLE)
         # Sections that differ only in their anchors are of one kind.
         kind = values.get("class", "") if name == "section" else names

@@ -41,7 +41,8 @@ def main_text(source: str, window: int = 3, surge: int = 80) -> str:
     """The heaviest stretch between a surge and a dive, and those that continue it.
 
     A stretch continues the main one if it lies in the same place of the layout, and either surges
-    by itself or is in what the page marks as its article.
+    by itself or is in what the page marks as its article. A headline is too short to surge, so one
+    that stands just before the text is added to it.
     """
     lines = _spread(strip_markup(source, surge), window)
     before = [0, *accumulate(line.weight for line in lines)]
@@ -59,8 +60,16 @@ def main_text(source: str, window: int = 3, surge: int = 80) -> str:
         place = lines[first].place
         surges = max(blocks[at] for at in places) >= surge
         if places is main or (place.layout in home and (surges or place.marked)):
-            kept += (line.text for line in lines[first : places[-1] + 1] if line.text)
-    return "\n".join(kept)
+            kept += (at for at in range(first, places[-1] + 1) if lines[at].text)
+    text = [lines[at] for at in kept]
+    return "\n".join(line.text for line in [*_headline(lines[: kept[0]], text), *text])
+
+
+def _headline(earlier: list[Line], text: list[Line]) -> list[Line]:
+    """The headline that a text lacks, if it comes last before it. A link elsewhere is a logo."""
+    last = next((line for line in reversed(earlier) if line.text), Line())
+    is_own = last.is_headline and (last.weight or last.place.layout == text[0].place.layout)
+    return [last] if is_own and not any(line.is_headline for line in text) else []
 
 
 def _spread(lines: list[Line], window: int) -> list[Line]:

@@ -52,6 +52,10 @@ def test_the_story_is_found_in_any_layout(page):
         f"<h1 id=social-history>Ice</h1><p>{FIRST}<h2 id=related-work>Yes.</h2><p>{SECOND}",
         f"<div><i class='icon-share' />{STORY}</div>",
         f"<div><a name=top>{STORY}</div>",
+        f"<div class=title><h1>Ice</h1></div><div class=text><p>{FIRST}<p>Yes.<p>{SECOND}</div>",
+        f"<main><h1>Ice</h1><article><p>{FIRST}<p>Yes.<p>{SECOND}</article></main>",
+        f"<div>{MENU}</div><div id=a><h1><a href=x>Ice</a></h1><p>{FIRST}<p>Yes.<p>{SECOND}</div>",
+        f"<h1>Ice</h1><p>{FIRST}<pre><span class=comment>Yes.</span></pre><p>{SECOND}",
     ],
 )
 def test_markup_that_only_looks_like_furniture_loses_no_text(page):
@@ -62,6 +66,8 @@ def test_markup_that_only_looks_like_furniture_loses_no_text(page):
     "page",
     [
         f"<div id=a>{STORY}</div><div id=b>{'<article><a href=x>More</a> news</article>' * 2}",
+        f"<div id=a>{STORY}</div><div id=b><article><h3>More</h3><p>In brief</article></div>",
+        f"<div id=logo><h1><a href=x>The Daily</a></h1></div><div>{STORY.replace('h1', 'h2')}",
         f"<article>{STORY}<article><p>{ASIDE * 9}</article></article>",
         f"<article>{STORY}<section><h2>3 Comments</h2><div><p>{ASIDE * 9}</div></section>",
         f"<table><tr><td>{MENU}<td>{STORY}</td><td><p>Buy now</td><tr><td>Copyright</table>",
