@@ -8,6 +8,7 @@ from bisect import bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass
 from html import unescape
+from os.path import commonprefix
 from urllib.parse import unquote
 
 # Cyrillic and Greek letters, and punctuation, each with the ASCII character that it resembles.
@@ -64,14 +65,19 @@ class _Transducer:
     cue: str
 
     def apply(self, text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
-        """The new text, and each edit's start and end in it and in the old one."""
+        """The new text, and for each edit that moves offsets its span there and in the old one."""
         parts, edits, copied, growth = [], [], 0, 0
         for match in self.pattern.finditer(text):
-            start, end = match.span()
-            if (new := self.rewrite(match[0])) != match[0]:
-                parts += text[copied:start], new
-                edits.append((start + growth, start + growth + len(new), start, end))
-                copied, growth = end, growth + len(new) - (end - start)
+            old, new = match[0], self.rewrite(match[0])
+            parts += text[copied : match.start()], new
+            copied = match.end()
+            if len(new) != len(old):
+                # The narrower an edit, the fewer neighbours a span takes in as it is mapped back.
+                head = len(commonprefix([old, new]))
+                tail = len(commonprefix([old[head:][::-1], new[head:][::-1]]))
+                start, end, before = match.start() + head, match.end() - tail, growth
+                growth += len(new) - len(old)
+                edits.append((start + before, end + growth, start, end))
         return "".join([*parts, text[copied:]]), edits
 
 
@@ -91,8 +97,10 @@ def _without_accents(word: str) -> str:
 
 def _digits_for_letters(run: str) -> str:
     """0 and 1 for the letters that resemble them, where there are more digits than such letters."""
-    digits, letters = sum(map(str.isdigit, run)), sum(map(str.isalpha, run))
-    return run.translate(_LETTER_DIGITS) if digits > letters else run
+    # A word such as "lo" after the last digit is only a word.
+    end = f"{run} ".index(" ", len(run.rstrip("OoIl ().-")))
+    digits, letters = sum(map(str.isdigit, run)), sum(map(str.isalpha, run[:end]))
+    return run[:end].translate(_LETTER_DIGITS) + run[end:] if digits > letters else run
 
 
 def _plain_number(run: str) -> str:

@@ -136,7 +136,17 @@ def test_ordinary_prose_is_left_alone(text):
     assert spans(text) == []
 
 
-@pytest.mark.parametrize("text", ["+1 (555) 010-0123 un jour", "zero 4111 1111 1111 1111"])
+@pytest.mark.parametrize(
+    "text",
+    [
+        "+1 (555) 010-0123 un jour",
+        "+1 555 010 0123 lol",
+        "zero 4111 1111 1111 1111",
+        "un 198.51.100.142",
+        "198.51.100.142 un",
+        "198.51.100.142. Il",
+    ],
+)
 def test_a_word_beside_a_plain_number_is_no_part_of_it(text):
     assert [span[:3] for span in spans(text)] == plain_spans(text) != []
 
