@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 import pyarrow as pa
+import pytest
 
-from stationwx.plans.ingest import HeadedTable
+from stationwx.plans.clean import text_table
+from stationwx.plans.full_run import FullRun
+from stationwx.plans.ingest import HeadedTable, Inputs
 from stationwx.sources.sinks import read_csv
 from tests.compare import assert_same_rows
 from tests.conftest import settings
+from tests.test_jobs import put, written
+from tests.test_plans import plan
 
 
 def test_a_large_table_is_the_same_csv_in_a_fraction_of_the_space(spark, series, tmp_path):
@@ -23,3 +30,43 @@ def test_a_large_table_is_the_same_csv_in_a_fraction_of_the_space(spark, series,
     assert pa.input_stream(packed, compression="zstd").read() == plain
     expected = rows.select("datetime_utc", "station", "rain")
     assert_same_rows(read_csv(spark, f"{tmp_path}/rain", expected.schema), expected)
+
+
+def test_a_wide_table_is_written_without_a_lookup_for_every_column(spark, tmp_path):
+    names = ["", "RH", "Rh", 'a "b", é', "station", *(f"Note {n}" for n in range(300))]
+    held = [{}, {"Note 299": "x", "": 'say "a,b"'}, {"Rh": " 1\r", "RH": "日本", names[3]: "\\"}]
+    rows = [(None, f"St, {n}", cells) for n, cells in enumerate([*held, dict.fromkeys(names, "1")])]
+    rows = spark.createDataFrame(
+        rows, "datetime_utc timestamp, station string, cells map<string, string>"
+    )
+    plans, write = [], type(rows).write.fget
+
+    def note_plan(df):
+        plans.append(plan(df))
+        return write(df)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(rows), "write", property(note_plan))
+        for tasks in (1, 2):
+            text_table(rows.coalesce(tasks), names).publish(str(tmp_path), "wide")
+    assert plans and not any(re.search(r"cells#\d+\[", text) for text in plans)
+    assert [part.suffix for part in tmp_path.glob("wide/part-*")] == [".csv", ".csv"]
+    assert written(tmp_path / "wide") == [
+        ["Datetime_UTC", "station", *names[:4], "station.1", *names[5:]],
+        *(["", row.station, *(row.cells.get(n, "") for n in names)] for row in rows.collect()),
+    ]
+
+
+def test_flags_totals_and_times_are_spelt_alike_in_wide_and_narrow_tables(spark, tmp_path):
+    lines = [f"7/1/2023,1:{n}0,{snow},{n}e9,{snow}" for n, snow in enumerate([1, 2, "", 6, 7])]
+    put(tmp_path, "in/Hill/a.csv", "\n".join(["Date,Time,Snow,Rain Gauge B,Temp", *lines]))
+    put(tmp_path, 'in/#Bay, "W"/a.csv', "Date,Time,RH\n7/1/2023,1:00,50\nbad,,60\n")
+    stations = spark.sql("SELECT 1L AS station_id, 'Hill' AS station")
+    run = FullRun(Inputs.from_folders(spark, f"{tmp_path}/in", None, stations), f"{tmp_path}/out")
+    for table in (run.cleaning.cleaned, run.all_data, run.hourly, run.daily):
+        table.publish(str(tmp_path), "narrow")
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr("stationwx.plans.ingest._FEW_COLUMNS", 0)
+            table.publish(str(tmp_path), "wide")
+        assert len(written(tmp_path / "wide")) > 2
+        assert written(tmp_path / "wide") == written(tmp_path / "narrow")
