@@ -9,9 +9,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from stationwx.config import MEASURES
+from stationwx.config import MEASURES, RunOptions
 from stationwx.operators.impute import impute_tiered
-from stationwx.plans.ingest import Inputs
+from stationwx.plans.ingest import Inputs, load_sources
+from stationwx.plans.light_run import distinct_lines
 from stationwx.queries import files, filling, network, rollups
 from stationwx.sources.archive import archive_parts, in_scope
 from stationwx.sources.file_tree import read_file_tree
@@ -31,6 +32,11 @@ def shuffles(df) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan(df), re.M))
 
 
+@pytest.fixture(scope="module")
+def parts(spark, sample_tables):
+    return load_sources(Inputs.from_tables(spark, sample_tables))
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -99,6 +105,12 @@ def test_repeated_downloads_are_thinned_before_the_shuffle(spark, sample_tables)
     assert "WindowGroupLimit" in plan(archive_parts(in_scope(inputs.fetches, inputs.stations)))
 
 
+def test_counting_the_light_table_does_not_unpack_its_cells(parts):
+    rows = distinct_lines(parts, RunOptions(coalesce=True)).rows
+    assert "split(" in plan(rows)
+    assert "split(" not in plan(rows.groupBy("station").count())
+
+
 def test_working_files_go_where_the_session_says(spark):
     assert shared_root(spark).removeprefix("file:") in new_folder(spark, "probe")
 
