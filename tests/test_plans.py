@@ -11,6 +11,7 @@ import pytest
 
 from stationwx.config import MEASURES, RunOptions
 from stationwx.operators.impute import impute_tiered
+from stationwx.plans.clean import name_fields, typed_lines
 from stationwx.plans.ingest import Inputs, load_sources
 from stationwx.plans.light_run import distinct_lines
 from stationwx.queries import files, filling, network, rollups
@@ -111,6 +112,12 @@ def test_counting_the_light_table_does_not_unpack_its_cells(parts):
     assert "split(" not in plan(rows.groupBy("station").count())
 
 
+def test_core_measures_and_times_are_read_from_lines_without_a_lambda(parts):
+    lines = typed_lines(name_fields(parts, RunOptions()), RunOptions(), None)
+    _, per_line = plan(lines.select("datetime_utc", *MEASURES)).split("Arguments: inline(lines#")
+    assert "lambdafunction" not in per_line
+
+
 def test_working_files_go_where_the_session_says(spark):
     assert shared_root(spark).removeprefix("file:") in new_folder(spark, "probe")
 
