@@ -12,6 +12,7 @@ import pytest
 from stationwx.config import MEASURES, RunOptions
 from stationwx.operators.impute import impute_tiered
 from stationwx.plans.clean import name_fields, typed_lines
+from stationwx.plans.full_run import roll_up_days, roll_up_hours
 from stationwx.plans.ingest import Inputs, load_sources
 from stationwx.plans.light_run import distinct_lines
 from stationwx.queries import files, filling, network, rollups
@@ -118,6 +119,15 @@ def test_core_measures_and_times_are_read_from_lines_without_a_lambda(parts):
     assert "lambdafunction" not in per_line
 
 
+def test_other_measures_cost_the_core_statistics_no_second_shuffle(spark, sample_tables):
+    rows = filling.readings(spark, sample_tables).selectExpr("*", "map('Snow', dew) AS others")
+    with settings(spark, NO_BROADCAST):
+        for rollup in (roll_up_hours(rows, RunOptions()), roll_up_days(rows)):
+            shuffled = re.findall(r"^\(\d+\) Exchange\n(.*)", plan(rollup), re.M)
+            assert sum(not re.search("name#|buf#", columns) for columns in shuffled) == 1
+            assert not re.search(r"max\(readings#", plan(rollup))
+
+
 def test_working_files_go_where_the_session_says(spark):
     assert shared_root(spark).removeprefix("file:") in new_folder(spark, "probe")
 
