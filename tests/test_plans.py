@@ -24,9 +24,9 @@ from tests.conftest import settings
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
-def plan(df) -> str:
+def plan(df, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as text:
-        df.explain("formatted")
+        df.explain(mode)
     return text.getvalue()
 
 
@@ -128,6 +128,13 @@ def test_other_measures_cost_the_core_statistics_no_second_shuffle(spark, sample
             assert not re.search(r"max\(readings#", plan(rollup))
 
 
+def test_the_code_that_fills_gaps_is_short_enough_for_the_jvm_to_compile(spark, sample_tables):
+    rows = filling.readings(spark, sample_tables).selectExpr("*", "map('Snow', dew) AS others")
+    with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        code = plan(impute_tiered(rows, traced=True), "codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_working_files_go_where_the_session_says(spark):
     assert shared_root(spark).removeprefix("file:") in new_folder(spark, "probe")
 
