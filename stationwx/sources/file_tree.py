@@ -14,7 +14,7 @@ import uuid
 from collections import deque
 from collections.abc import Callable, Iterator
 from functools import partial, reduce, update_wrapper
-from itertools import batched
+from itertools import batched, islice
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -30,6 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _ENTRY_SCHEMA = "file_path string, modified_at timestamp, file_size bigint"
 _IS_FOLDER = "file_size IS NULL"
 _ENTRIES_PER_BATCH = 10_000
+_PIECE_BYTES = 1024
 
 LISTING_SCHEMA = f"{_ENTRY_SCHEMA}, root string"
 WATCHED_TREE = "watched_tree"
@@ -77,7 +78,7 @@ def unpack_file_tree(files: DataFrame, root: str) -> str:
     """Write packed files as a folder tree, and return its root. Null bytes give an empty file."""
     make_folder(files.sparkSession, root)
     write = bind_task(_write_files, arrow_uri(files.sparkSession, root))
-    written = files.select("file_path", "file_bytes").mapInArrow(write, "file_path string")
+    written = _in_pieces(files).mapInArrow(write, "file_path string")
     written.write.format("noop").mode("append").save()
     return root
 
@@ -109,17 +110,33 @@ def _open_folders(uri: str, suffix: str, share: int, batches: Batches) -> Batche
             yield pa.RecordBatch.from_pylist(list(entries), batch.schema)
 
 
+def _in_pieces(files: DataFrame) -> DataFrame:
+    """Each file as a run of rows, with a ``piece`` of its bytes and how many more are ``left``.
+
+    Spark fills a batch for Python with thousands of rows, so only small rows keep it small.
+    """
+    last = f"int(greatest(length(bytes) - 1, 0) DIV {_PIECE_BYTES})"
+    piece = f"substr(bytes, i * {_PIECE_BYTES} + 1, {_PIECE_BYTES})"
+    row = f"struct(if(i = 0, file_path, NULL) AS file_path, {piece} AS piece, {last} - i AS left)"
+    # As the argument of a lambda, the bytes are taken from their row once and not for every piece.
+    whole = "array(coalesce(file_bytes, X''))"
+    rows = f"transform({whole}, bytes -> transform(sequence(0, {last}), i -> {row}))[0]"
+    return files.selectExpr(f"inline({rows})")
+
+
 def _write_files(uri: str, batches: Batches) -> Batches:
     """Write under hidden names and rename, so that a lost or repeated task leaves no half file."""
     file_system, base = FileSystem.from_uri(uri)
-    for batch in batches:
-        for name, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
-            if ".." in name.split("/"):
-                raise ValueError(f"The path {name!r} leads out of its root")
-            folder = posixpath.dirname(f"{base}/{name}")
-            hidden = f"{folder}/.{uuid.uuid4().hex}"
-            file_system.create_dir(folder)
-            with file_system.open_output_stream(hidden, compression=None) as stream:
-                stream.write(content.as_py() or b"")
-            file_system.move(hidden, f"{base}/{name}")
-        yield batch.select(["file_path"])
+    pieces = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for name, first, left in pieces:
+        if ".." in name.split("/"):
+            raise ValueError(f"The path {name!r} leads out of its root")
+        folder = posixpath.dirname(f"{base}/{name}")
+        hidden = f"{folder}/.{uuid.uuid4().hex}"
+        file_system.create_dir(folder)
+        with file_system.open_output_stream(hidden, compression=None, buffer_size=1 << 16) as out:
+            out.write(first)
+            for _, piece, _ in islice(pieces, left):
+                out.write(piece)
+        file_system.move(hidden, f"{base}/{name}")
+    yield from ()

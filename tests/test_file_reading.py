@@ -6,6 +6,7 @@ import errno
 
 import pytest
 
+from stationwx.sources import file_tree
 from stationwx.sources.csv_parts import all_lines
 from stationwx.sources.exports import export_parts, ingest_audit
 from stationwx.sources.file_contents import read_patiently, with_contents
@@ -60,6 +61,27 @@ def test_a_large_branch_is_listed_by_several_tasks(spark, tmp_path):
     assert len({row.task for row in found}) > 2
 
 
+def test_packed_files_of_any_size_reach_python_in_small_batches(spark, tmp_path, monkeypatch):
+    write = file_tree._write_files
+
+    def write_small_batches(uri, batches):
+        def checked(batch):
+            if batch.nbytes > 16 << 20:
+                raise MemoryError(f"A batch of {batch.nbytes} bytes")
+            return batch
+
+        return write(uri, map(checked, batches))
+
+    monkeypatch.setattr(file_tree, "_write_files", write_small_batches)
+    content = bytes(range(251)) * 100_000
+    files = {f"a/{size}.csv": content[:size] for size in (0, 1, 1024, len(content), 1025, 2048)}
+    rows = [("a/1.csv", b"replaced"), *files.items(), ("null.csv", None)]
+    packed = spark.createDataFrame(rows, "file_path string, file_bytes binary").coalesce(1)
+    file_tree.unpack_file_tree(packed, str(tmp_path))
+    found = {str(path.relative_to(tmp_path)): path.read_bytes() for path in tmp_path.rglob("*.*")}
+    assert found == files | {"null.csv": b""}
+
+
 def failing(*errors: OSError):
     waiting = list(errors)
 
