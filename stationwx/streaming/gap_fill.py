@@ -60,10 +60,13 @@ class GapFill(FeedJob):
         )
         rows = materialize(held.unionByName(arrived.select(*_ROW, *SLOW_MEASURES), True))
 
-        filled = interpolate_and_carry(derive(rows, originals), SLOW_MEASURES, self.rules)
+        # Only rows with a gap are joined to their fills. Complete ones are stored as they arrive.
+        rows, has_gap = derive(rows, originals), any_of(f"{o} IS NULL" for o in originals)
+        filled = interpolate_and_carry(rows, SLOW_MEASURES, self.rules).where(has_gap)
         changed = filled.where(f"_stored IS DISTINCT FROM {fills}")
-        revised = plan.where("revised").select(*_DAY)
-        self.table.commit(join_lookup(changed, revised, _DAY, "left_semi"), batch_no)
+        changed = join_lookup(changed, plan.where("revised").select(*_DAY), _DAY, "left_semi")
+        complete = rows.where(f"_stored IS NULL AND NOT {has_gap}")
+        self.table.commit(changed.unionByName(complete), batch_no)
 
     def result(self) -> DataFrame:
         return self.table.read().select("obs_id", STATION, TIME, *SLOW_MEASURES)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from datetime import timedelta
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ from stationwx.streaming.readings import BoundsAlerts, DistinctReadings, ExportI
 from stationwx.streaming.rollups import DailyRollup, HourlyRollup
 from tests.awkward import START
 from tests.compare import assert_same_rows, run_sql
+from tests.test_plans import plan
 
 JOBS = {
     HourlyRollup: streams.WHOLE_HOUR_ROLLUP_SQL,
@@ -97,6 +99,21 @@ def test_a_late_row_opens_the_day_counts_of_nearby_months_only(spark, series, tm
     assert_same_rows(job.result(), interpolate_and_carry(rows))
 
 
+def test_only_rows_with_a_gap_are_joined_to_their_fills(spark, series, tmp_path):
+    rows = series(**dict.fromkeys(SLOW_MEASURES, [1.0, 2.0, None, 4.0, 5.0]))
+    job, plans = GapFill(spark, str(tmp_path)), []
+
+    def note_and_commit(changed, batch_no):
+        plans.append(plan(changed))
+        StoredTable.commit(job.table, changed, batch_no)
+
+    job.table.commit = note_and_commit
+    job.apply(rows, 0)
+    has_gap = r"Condition : \(*isnull\(temperature#\d+\) OR isnull\(rh#"
+    assert re.search(rf"Scan ExistingRDD.*\n(?:.+\n)+\n\(\d+\) Filter.*\n.*\n{has_gap}", plans[0])
+    assert_same_rows(job.result(), interpolate_and_carry(rows))
+
+
 def test_a_watched_tree_takes_new_layouts_and_old_files_once(spark, tmp_path):
     folder = tmp_path / "exports" / "West Bay"
     folder.mkdir(parents=True)
