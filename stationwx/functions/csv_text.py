@@ -16,11 +16,16 @@ from stationwx.functions.quoting import any_of, string
 NULL_TEXTS = ("", "NA", "N/A", "n/a", "#N/A", "NaN", "nan", "NULL", "null", "None")
 
 _FIELD = r',(?:"((?:[^"]++|"")*+)"(?=,|\z)|([^,]*+))'
-_ALL_QUOTED = r'^"[^"]*+"(?:,"[^"]*+")*+\z'
+# Java runs a greedy character class as a tight loop, and a possessive one a call at a time.
+_ALL_QUOTED = r'^"[^"]*"(?:,"[^"]*")*+\z'
+_SIMPLE_FIELD = r'(?>"[^"\n]*"|[^",\n]*)'
 _PLAIN_FIELD = r'^[^",\r\n]++\z'
 _KEY_HEADERS = f"({string(TIME_HEADER)}, {string(STATION)})"
 _LETTER_RUNS = r"\p{L}+|\P{L}+"
 
+# Matching a pattern takes stack space for each of its fields.
+_MAX_MODEL_FIELDS = 100
+
 
 def split_fields(line: str) -> str:
     """The unquoted fields of a line, as an array."""
@@ -36,6 +41,28 @@ def split_fields(line: str) -> str:
     END"""
 
 
+def lines_unlike(lines: str, model: str) -> str:
+    """An array of lines without those that plainly have a model's fields, found without splitting.
+
+    Args:
+        model: An array with the text of each field, or null where any text will do. Lines that
+            are too short or unusually quoted to tell always stay, and empty ones never do.
+    """
+    literal = r"concat('\\Q', replace(text, '\\E', '\\E\\\\E\\Q'), '\\E')"
+    field = f"""CASE
+        WHEN text IS NULL THEN {string(_SIMPLE_FIELD)}
+        WHEN contains(text, '"') THEN '(?!)'
+        WHEN contains(text, ',') THEN concat('"', {literal}, '"')
+        ELSE concat('(?>"', {literal}, '"|', {literal}, ')')
+    END"""
+    count = f"array_max(transform({model}, (text, i) -> if(text IS NULL, 0, i + 1)))"
+    fields = f"array_join(transform(slice({model}, 1, {count}), text -> {field}), ',')"
+    pattern = f"if({count} BETWEEN 1 AND {_MAX_MODEL_FIELDS}, {fields}, '(?!)')"
+    text = rf"concat('\n', array_join({lines}, '\n'), '\n')"
+    rest = rf"regexp_replace({text}, concat('\n', {pattern}, '(?=[,\n])[^\n]*'), '')"
+    return rf"array_remove(split({rest}, '\n'), '')"
+
+
 def quoted_field(text: str) -> str:
     """A text as a CSV field, in quotes where it needs them."""
     in_quotes = f"""concat('"', replace({text}, '"', '""'), '"')"""

@@ -12,12 +12,12 @@ TIE_TOLERANCE = 1e-9
 
 def to_number(text: str) -> str:
     """The finite double that a cell spells, or null."""
-    return _finite(_parsed(text))
+    return finite(to_double(text))
 
 
 def to_numbers(texts: str) -> str:
     """:func:`to_number` for each cell of an array."""
-    return f"transform(transform({texts}, text -> {_parsed('text')}), x -> {_finite('x')})"
+    return f"transform(transform({texts}, text -> {to_double('text')}), x -> {finite('x')})"
 
 
 def comparable_text(text: str) -> str:
@@ -44,10 +44,12 @@ def percent(part: str, whole: str) -> str:
     return f"try_divide(100D * ({part}), {whole})"
 
 
-def _parsed(text: str) -> str:
+def to_double(text: str) -> str:
+    """The double that a cell spells, which is infinite if it is too large; else null."""
     return f"try_cast(if({text} RLIKE {string(NUMBER_PATTERN)}, {text}, NULL) AS DOUBLE)"
 
 
-def _finite(number: str) -> str:
+def finite(number: str) -> str:
+    """A double, or null if it is infinite."""
     # Zero times infinity is NaN. Unlike a condition, this lets Spark compute the number only once.
     return f"nanvl({number} + 0 * {number}, NULL)"

@@ -18,6 +18,16 @@ _TIMESTAMP = (
     r"|.*)\z"
 )
 
+# Spellings in which every number has a fixed place, and which name a valid time in any year.
+_MONTH_DAY = (
+    r"(?:(?:0[1-9]|1[0-2]){0}(?:0[1-9]|1\d|2[0-8])"
+    r"|(?:0[13-9]|1[0-2]){0}(?:29|30)|(?:0[13578]|1[02]){0}31)"
+)
+_PADDED_TIMESTAMP = (
+    rf"^(?:{_MONTH_DAY.format('/')}/[1-9]\d\d\d|[1-9]\d\d\d-{_MONTH_DAY.format('-')})"
+    r"[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:Z| [+-](?:0\d|1[0-7])[0-5]\d)?)?\z"
+)
+
 # Rewrites of further spellings of dates. Two-digit years run from 1969 to 2068.
 _LOOSE_DATES = {
     r"^(\d{4})/(\d{2})/(\d{2})": "$1-$2-$3",
@@ -42,6 +52,28 @@ def parse_utc(text: str) -> str:
     return f"try_cast(replace({iso}, ': ', ':00 ') AS TIMESTAMP_LTZ)"
 
 
+def parse_padded_utc(text: str) -> str:
+    """:func:`parse_utc` for the usual zero-padded spellings alone, and null for all others.
+
+    Arithmetic on their digits is several times quicker than rewriting and casting them. The text
+    is used many times, so it should be a column.
+    """
+
+    def number(start: int | str, digits: int = 2) -> str:
+        return f"int(substr({text}, {start}, {digits}))"
+
+    year, month, day = (
+        number(f"if(contains({text}, '/'), {slashed}, {dashed})", digits)
+        for slashed, dashed, digits in ((7, 1, 4), (1, 6, 2), (4, 9, 2))
+    )
+    sign = f"if(substr({text}, 21, 1) = '-', -1, 1)"
+    offset = f"if(octet_length({text}) > 20, {sign} * (60 * {number(22)} + {number(24)}), 0)"
+    minutes = f"60 * {number(12)} + {number(15)} - {offset}"
+    seconds = f"60 * ({minutes}) + if(octet_length({text}) > 16, {number(18)}, 0)"
+    micros = f"unix_date(make_date({year}, {month}, {day})) * {DAY}L + ({seconds}) * 1000000L"
+    return f"if({text} RLIKE {string(_PADDED_TIMESTAMP)}, timestamp_micros({micros}), NULL)"
+
+
 def with_usual_date(text: str) -> str:
     """A time text with YYYY/MM/DD or M/D/YY respelt, and midnight added to a date alone."""
     for pattern, usual in _LOOSE_DATES.items():
@@ -65,7 +97,12 @@ def parse_loose_utc(text: str) -> str:
 
 def combine_date_time(date: str, time: str) -> str:
     """The instant named by a date cell and a time cell together; null if either is."""
-    return parse_utc(f"concat(trim({date}), ' ', trim({time}))")
+    return parse_utc(date_with_time(date, time))
+
+
+def date_with_time(date: str, time: str) -> str:
+    """A date cell and a time cell as one text; null if either is."""
+    return f"concat(trim({date}), ' ', trim({time}))"
 
 
 def has_offset(text: str) -> str:

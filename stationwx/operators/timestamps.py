@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from stationwx.config import STATION, TIME, TIME_TEXT_HEADERS
 from stationwx.functions.times import (
-    combine_date_time,
+    date_with_time,
     has_offset,
     parse_loose_utc,
+    parse_padded_utc,
     parse_utc,
     with_usual_date,
 )
@@ -17,9 +18,9 @@ from stationwx.operators.lookup import join_lookup
 
 # Where a time may come from, most trusted first.
 _CANDIDATES = {
-    "datetime_utc": parse_utc("trim(datetime_utc_text)"),
-    "date_time": parse_utc("trim(date_time_text)"),
-    "date_and_time": combine_date_time("date_text", "time_text"),
+    "datetime_utc": "trim(datetime_utc_text)",
+    "date_time": "trim(date_time_text)",
+    "date_and_time": date_with_time("date_text", "time_text"),
 }
 
 
@@ -34,7 +35,7 @@ def unify_timestamps(df: DataFrame, source_as: str | None = None, loose: bool =
     """
     absent = {c: "CAST(NULL AS STRING)" for c in TIME_TEXT_HEADERS if c not in df.columns}
     rows, texts = derive(df, absent), {}
-    parsed = {f"_from_{source}": sql for source, sql in _CANDIDATES.items()}
+    parsed = {f"_from_{source}": parse_utc(text) for source, text in _CANDIDATES.items()}
     if loose:
         is_one_cell = "is_one_cell" if "is_one_cell" in df.columns else "false"
         date, time = (f"nullif(trim({cell}), '')" for cell in ("date_text", "time_text"))
@@ -44,10 +45,16 @@ def unify_timestamps(df: DataFrame, source_as: str | None = None, loose: bool =
         rows = derive_once(rows, texts)
         parsed = dict(zip(parsed, map(parse_loose_utc, texts)))
     results = {TIME: f"coalesce({', '.join(parsed)})"}
+    if not loose and not source_as:
+        # The first text nearly always has a usual spelling, which spares the general parser.
+        texts = {"_first": f"coalesce({', '.join(_CANDIDATES.values())})"}
+        rows = derive_once(derive_once(rows, texts), {"_padded": parse_padded_utc("_first")})
+        results = {TIME: f"coalesce(_padded, {', '.join(parsed)})"}
     if source_as:
         cases = " ".join(f"WHEN _from_{s} IS NOT NULL THEN '{s}'" for s in _CANDIDATES)
         results[source_as] = f"CASE {cases} END"
-    return derive(derive(rows, parsed), results).drop(*parsed, *texts, *TIME_TEXT_HEADERS)
+    rows = derive(derive(rows, parsed), results)
+    return rows.drop("_padded", *parsed, *texts, *TIME_TEXT_HEADERS)
 
 
 def unify_timestamps_local(df: DataFrame, stations: DataFrame, loose: bool = False) -> DataFrame:

@@ -17,10 +17,10 @@ from stationwx.config import (
     RunOptions,
 )
 from stationwx.functions.csv_text import best_cell
-from stationwx.functions.numeric import to_number, to_numbers
-from stationwx.functions.quoting import any_of, string, strings
+from stationwx.functions.numeric import comparable_text, finite, to_double, to_numbers
+from stationwx.functions.quoting import any_of, count_true, string, strings
 from stationwx.functions.times import parse_utc
-from stationwx.operators.cleaning import is_sentinel
+from stationwx.operators.cleaning import SENTINELS
 from stationwx.operators.columns import derive, derive_once, summarize
 from stationwx.operators.headers import (
     canonicalize_headers,
@@ -30,10 +30,10 @@ from stationwx.operators.headers import (
     reading_names,
     without_own_station,
 )
-from stationwx.operators.other_measures import OTHER_ENTRIES, OTHERS
+from stationwx.operators.other_measures import OTHER_ENTRIES, OTHERS, OTHERS_TYPE
 from stationwx.plans.ingest import LINE_ID, TIME_NAMES, HeadedTable, first_seen, take_time
 from stationwx.session import together
-from stationwx.sources.csv_parts import read_cells, unpack
+from stationwx.sources.csv_parts import locate_cells, read_cells, unpack
 from stationwx.sources.sinks import store_rows
 from stationwx.sources.workspace import materialize_counting
 
@@ -49,12 +49,14 @@ class Cleaning:
     """The outcome of :func:`clean_sources`.
 
     Attributes:
-        lines: :func:`typed_lines`, stored.
+        lines: :func:`typed_lines`, stored, with ``lost`` only if that was asked for.
+        traced_lines: The same with ``lost``. Unless that was stored, each use parses the files.
         found: The canonical names that vary in some source, in order of first use.
         measures: Those of them that are wanted.
     """
 
     lines: DataFrame
+    traced_lines: DataFrame
     found: Sequence[str]
     measures: Sequence[str]
 
@@ -65,12 +67,12 @@ class Cleaning:
 
     def error_cells(self) -> DataFrame:
         """One row that counts the failure markers that were made null."""
-        lost = self.lines.selectExpr("inline(lost)")
-        is_error = f"{is_sentinel('text')} AND NOT unwanted"
-        return summarize(lost, [], {"error_cells": f"count_if({is_error})"})
+        return summarize(self.lines, [], {"error_cells": "coalesce(sum(error_cells), 0)"})
 
 
-def clean_sources(parts: DataFrame, options: RunOptions, stations: DataFrame) -> Cleaning:
+def clean_sources(
+    parts: DataFrame, options: RunOptions, stations: DataFrame, traced: bool = True
+) -> Cleaning:
     """Unite sources under canonical headers, with one UTC time and numeric measures.
 
     A measure is discarded within each source where it never varies, and disappears altogether if
@@ -78,17 +80,19 @@ def clean_sources(parts: DataFrame, options: RunOptions, stations: DataFrame) ->
 
     Args:
         parts: The result of :func:`stationwx.plans.ingest.load_sources`.
+        traced: Also store the list of each line's ``lost`` cells, which takes long to make.
     """
     named = name_fields(parts, options)
+    typed = typed_lines(named, options, stations)
     lines, found = together(
         parts.sparkSession,
-        lambda: store_rows(typed_lines(named, options, stations), "lines"),
+        lambda: store_rows(typed if traced else typed.drop("lost"), "lines"),
         lambda: list(first_seen(named, reading_names("names"))),
     )
     measures = [name for name in found if name not in options.header_rules.unwanted]
     if not options.other_measures:
         measures = [name for name in measures if name in CORE_COLUMNS]
-    return Cleaning(lines, found, measures)
+    return Cleaning(lines, lines if traced else typed, found, measures)
 
 
 def name_fields(parts: DataFrame, options: RunOptions) -> DataFrame:
@@ -101,52 +105,82 @@ def name_fields(parts: DataFrame, options: RunOptions) -> DataFrame:
 def typed_lines(named: DataFrame, options: RunOptions, stations: DataFrame | None) -> DataFrame:
     """Every data line of :func:`name_fields` as numbers, at a cost that only its own file decides.
 
-    Beside ``CLEANED_COLUMNS``, ``is_empty`` marks a line without any wanted cell, and ``lost``
-    lists the cells that cleaning gives up: the ``unwanted`` ones, and ``text`` that is no number.
+    Beside ``CLEANED_COLUMNS``, ``is_empty`` marks a line without any wanted cell, ``error_cells``
+    counts the failure markers among those, and ``lost`` lists the cells that cleaning gives up: the
+    ``unwanted`` ones, and ``text`` that is no number. Only ``lost`` reads the unwanted fields.
     """
     core, unwanted = strings(CORE_COLUMNS), strings(options.header_rules.unwanted)
     further = f"array_sort(array_except(array_compact({reading_names('names')}), {core}))"
-    named = derive_once(named, {"own_names": further})
-    marks = {"unwanted": f"transform(own_names, name -> array_contains({unwanted}, name))"}
-    lines = read_cells(
-        derive_once(named, marks),
+    kinds = {
+        "own_names": f"array_except(further, {unwanted})",
+        "unwanted_names": f"array_intersect(further, {unwanted})",
+    }
+    lines, cells = locate_cells(
+        derive_once(derive_once(named, {"further": further}), kinds),
         "names",
-        ["source", STATION, "time_names", "own_names", "unwanted"],
+        ["source", STATION, "time_names", *kinds],
         best_cell if options.coalesce else None,
         times=TIME_NAMES,
         core=[string(header) for header in CORE_COLUMNS],
         cells="own_names",
+        unwanted_cells="unwanted_names",
     )
-    lines = take_time(lines, stations if options.local_times else None, options.discover_times)
-    numbers = {f"_number_{i}": to_number(f"core[{i}]") for i in range(len(CORE_COLUMNS))}
-    lines = derive(lines, {**numbers, "numbers": to_numbers("cells")})
-    fields = "arrays_zip(own_names, unwanted, cells, numbers)"
 
-    # The core cells are most of the work. They pass through a lambda only in a line that loses one.
-    values, core_fields, losses, held = {}, [], [], []
+    # Spark compiles the steps up to the first lambda as one, without copying rows in between. The
+    # time and the core cells are most of the work, so they come first.
+    lines = derive_once(lines, {"times": cells["times"]})
+    lines = take_time(lines, stations if options.local_times else None, options.discover_times)
+    lines = derive_once(lines, {"core": cells["core"]})
+    numbers, wanted = dict.fromkeys(MEASURES, "CAST(NULL AS DOUBLE)"), []
     for i, (header, measure) in enumerate(CORE_COLUMNS.items()):
-        is_unwanted = header in options.header_rules.unwanted
-        values[measure] = f"if({is_unwanted}, NULL, _number_{i})"
-        labels = f"{string(header)} AS own_names, {is_unwanted} AS unwanted"
-        core_fields.append(f"struct({labels}, core[{i}] AS cells, _number_{i} AS numbers)")
-        losses.append(f"core[{i}] IS NOT NULL AND {values[measure]} IS NULL")
-        held.append(f"core[{i}] IS NOT NULL AND NOT {is_unwanted}")
-    held.append(f"exists({fields}, f -> f.cells IS NOT NULL AND NOT f.unwanted)")
-
-    is_other = "f.numbers IS NOT NULL AND NOT f.unwanted"
-    others = f"filter({fields}, f -> {is_other if options.other_measures else 'false'})"
-    suspects = f"if({any_of(losses)}, concat(array({', '.join(core_fields)}), {fields}), {fields})"
-    lost = f"filter({suspects}, f -> f.cells IS NOT NULL AND (f.unwanted OR f.numbers IS NULL))"
-    text = "coalesce(CAST(f.numbers + 0D AS STRING), f.cells)"
+        if header not in options.header_rules.unwanted:
+            numbers[measure] = to_double(f"core[{i}]")
+            wanted.append(f"core[{i}]")
+    markers = [string(sentinel) for sentinel in SENTINELS]
+    facts = {
+        "core_errors": count_true(f"{cell} IN ({', '.join(markers)})" for cell in wanted),
+        "has_core": any_of(f"{cell} IS NOT NULL" for cell in wanted),
+        "own_fields": "if(size(own_names) > 0, fields, NULL)",
+    }
+    lines = derive(derive_once(lines, numbers), {m: finite(m) for m in MEASURES})
+    lines = derive_once(lines, facts)
+    lines = derive(lines, {"unwanted_cells": cells["unwanted_cells"], "fields": "own_fields"})
+    lines = derive(derive(lines, {"cells": cells["cells"]}), {"numbers": to_numbers("cells")})
+
+    others = f"CAST(map() AS {OTHERS_TYPE})"
+    if options.other_measures:
+        known = "map_filter(map_from_arrays(own_names, numbers), (_, x) -> x IS NOT NULL)"
+        others = f"if(array_max(numbers) IS NULL, {others}, {known})"
+    errors = (f"size(cells) - size(array_remove(cells, {marker}))" for marker in markers)
     return lines.selectExpr(
         *LINE_ID,
         STATION,
         TIME,
-        *(f"{values[measure]} AS {measure}" for measure in MEASURES),
-        f"map_from_entries(transform({others}, f -> struct(f.own_names, f.numbers))) AS {OTHERS}",
-        f"transform({lost}, f -> struct(f.own_names AS name, f.unwanted, {text} AS text)) AS lost",
-        f"NOT {any_of(held)} AS is_empty",
+        *MEASURES,
+        f"{others} AS {OTHERS}",
+        f"{_lost_cells(options.header_rules)} AS lost",
+        f"core_errors + {' + '.join(errors)} AS error_cells",
+        "NOT has_core AND array_max(cells) IS NULL AS is_empty",
+    )
+
+
+def _lost_cells(rules: HeaderRules) -> str:
+    """SQL for ``lost`` within :func:`typed_lines`."""
+
+    def loss(name: str, is_unwanted: bool, cell: str, number: str = "NULL") -> str:
+        text = comparable_text(cell) if is_unwanted else f"if({number} IS NULL, {cell}, NULL)"
+        return f"struct({name} AS name, {is_unwanted} AS unwanted, {text} AS text)"
+
+    core, is_lost = [], []
+    for i, (header, measure) in enumerate(CORE_COLUMNS.items()):
+        core.append(loss(string(header), header in rules.unwanted, f"core[{i}]", measure))
+        is_lost.append(f"core[{i}] IS NOT NULL AND {measure} IS NULL")
+    losses = (
+        f"if({any_of(is_lost)}, array({', '.join(core)}), array())",
+        f"transform(cells, (cell, i) -> {loss('own_names[i]', False, 'cell', 'numbers[i]')})",
+        f"transform(unwanted_cells, (cell, i) -> {loss('unwanted_names[i]', True, 'cell')})",
     )
+    return f"filter(concat({', '.join(losses)}), cell -> cell.text IS NOT NULL)"
 
 
 def cleaned_rows(lines: DataFrame) -> DataFrame:

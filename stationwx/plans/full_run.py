@@ -113,13 +113,14 @@ class FullRun:
     ):
         self.inputs, self.output, self.options = inputs, output, options
         self.archive_store = archive_store
+        self._traces_losses = False
 
     @cached_property
     def cleaning(self) -> Cleaning:
         """The sources, united and cleaned. Skipped ones are reported on the way."""
         start = self.options.archive_start
         parts = load_sources(self.inputs, self.output, self.archive_store, start)
-        return clean_sources(parts, self.options, self.inputs.stations)
+        return clean_sources(parts, self.options, self.inputs.stations, self._traces_losses)
 
     @cached_property
     def filled(self) -> DataFrame:
@@ -232,6 +233,7 @@ class FullRun:
 
     def _compute_tables(self) -> None:
         """Compute what several outputs share, before their threads can each begin to."""
+        self._traces_losses = True
         together(
             self.filled.sparkSession, lambda: self.all_data, lambda: self.hourly, lambda: self.daily
         )
@@ -286,7 +288,7 @@ class FullRun:
         cleaning, values, names = self.cleaning, [*MEASURES, OTHERS], f"{OTHERS}.key"
         loaded, cleaned, filled = (
             derive(rows, {OTHERS: COMPARABLE_OTHERS})
-            for rows in (cleaning.lines, cleaning.cleaned.rows, self.filled)
+            for rows in (cleaning.traced_lines, cleaning.cleaned.rows, self.filled)
         )
         flags = self.all_data.cells.keys() - cleaning.measures
         midnight = f"timestamp_micros(unix_date({DATE}) * {DAY}L)"

@@ -36,7 +36,7 @@ OUTCOME = "max(outcome)"
 Choice = Callable[[str], str] | None
 
 _LEADING_BLANK_LINES = r"^(?: *+\n)*+"
-_PART = rf"(?:[^\n]*+\n){{1,{LINES_PER_PART}}}+"
+_PART = rf"(?:[^\n]*\n){{1,{LINES_PER_PART}}}+"
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -164,6 +164,18 @@ def read_cells(
             that a file lacks gives a null. A short, fixed number of names is best given one by
             one, since Spark compiles plain expressions but interprets whatever is in a lambda.
     """
+    lines, cells = locate_cells(parts, names, keep, choose, **wanted)
+    return derive(lines, cells).select(*map(ident, keep), "line_no", *wanted)
+
+
+def locate_cells(
+    parts: DataFrame,
+    names: str,
+    keep: Sequence[str],
+    choose: Choice = None,
+    **wanted: str | Sequence[str],
+) -> tuple[DataFrame, dict[str, str]]:
+    """The split lines of :func:`read_cells`, and SQL over their ``fields`` for each array."""
     slot, cell = locate_cell(names, choose)
     slots, cells = {}, {}
     for array, sought in wanted.items():
@@ -172,8 +184,7 @@ def read_cells(
             each = (locate_cell(names, choose, f"_{array}[{i}]")[1] for i in range(len(sought)))
             cells[array], sought = f"array({', '.join(each)})", f"array({', '.join(sought)})"
         slots[f"_{array}"] = f"transform({sought}, name -> {slot})"
-    lines = data_lines(derive(parts, slots), [*keep, *slots])
-    return derive(lines, cells).select(*map(ident, keep), "line_no", *wanted)
+    return data_lines(derive(parts, slots), [*keep, *slots]), cells
 
 
 def unpack(df: DataFrame, array: str, columns: Iterable[str]) -> DataFrame:
