@@ -20,6 +20,7 @@ _DAY = [STATION, DATE]
 _COUNTS = ("row_count", *SLOW_MEASURES)
 _ROW = ("obs_id", STATION, TIME, DATE)
 _MONTH = f"trunc({DATE}, 'month')"
+_FILLS = f"struct({', '.join(SLOW_MEASURES)})"
 
 
 class GapFill(FeedJob):
@@ -41,54 +42,66 @@ class GapFill(FeedJob):
         day = f"{STATION} string, {DATE} date"
         index = f"{day}, {declare(_COUNTS, 'bigint')}"
         self.days = StoredTable(spark, f"{folder}/days", index, date=_MONTH)
-        self.months = StoredTable(spark, f"{folder}/months", index)
+        self.months = StoredTable(spark, f"{folder}/months", index, rebalance=False)
         values = declare([*SLOW_MEASURES, *map(_original, SLOW_MEASURES)], "double")
         schema = f"obs_id bigint, {day}, {TIME} timestamp, {values}"
         self.table = StoredTable(spark, f"{folder}/filled", schema, ["obs_id"], DATE)
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = label_days(batch)
-        counts = {"row_count": "count(1)", **{m: f"count({m})" for m in SLOW_MEASURES}}
-        self.days.commit(summarize(arrived, _DAY, counts), batch_no)
-        plan = self._plan(batch_no)
-
-        held = self.table.read(before=batch_no, dates_of=plan, matching=plan.select(*_DAY))
-        originals = {_original(m): m for m in SLOW_MEASURES}
-        fills = f"struct({', '.join(SLOW_MEASURES)})"
-        held = held.selectExpr(
-            *_ROW, f"{fills} AS _stored", *(f"{o} AS {m}" for o, m in originals.items())
-        )
-        rows = materialize(held.unionByName(arrived.select(*_ROW, *SLOW_MEASURES), True))
+        # Every action on a micro-batch would read its files again.
+        arrived = materialize(label_days(batch).select(*_ROW, *SLOW_MEASURES))
+        self._index(arrived, batch_no)
+        unstored = f"CAST(NULL AS STRUCT<{declare(SLOW_MEASURES, 'double')}>)"
+        rows = derive(arrived, {"revised": "true", "_stored": unstored})
+        if batch_no > 0:
+            rows = rows.unionByName(self._held(batch_no))
 
         # Only rows with a gap are joined to their fills. Complete ones are stored as they arrive.
+        originals = {_original(m): m for m in SLOW_MEASURES}
         rows, has_gap = derive(rows, originals), any_of(f"{o} IS NULL" for o in originals)
         filled = interpolate_and_carry(rows, SLOW_MEASURES, self.rules).where(has_gap)
-        changed = filled.where(f"_stored IS DISTINCT FROM {fills}")
-        changed = join_lookup(changed, plan.where("revised").select(*_DAY), _DAY, "left_semi")
+        changed = filled.where(f"revised AND _stored IS DISTINCT FROM {_FILLS}")
         complete = rows.where(f"_stored IS NULL AND NOT {has_gap}")
         self.table.commit(changed.unionByName(complete), batch_no)
 
     def result(self) -> DataFrame:
         return self.table.read().select("obs_id", STATION, TIME, *SLOW_MEASURES)
 
-    def _plan(self, batch_no: int) -> DataFrame:
-        """The station-days to read, with ``revised`` on those whose fills may change."""
+    def _index(self, arrived: DataFrame, batch_no: int) -> None:
+        """Store a batch's counts per day and month."""
+        counts = {"row_count": "count(1)", **{m: f"count({m})" for m in SLOW_MEASURES}}
+        self.days.commit(summarize(arrived, _DAY, counts), batch_no)
         if self.months.next_version() < batch_no:
             raise ValueError(f"{self.months.path} lacks earlier batches; rebuild the stream")
         days, sums = self.days.added_in(batch_no), {c: f"sum({c})" for c in _COUNTS}
         self.months.commit(summarize(derive(days, {DATE: _MONTH}), _DAY, sums), batch_no)
+
+    def _held(self, batch_no: int) -> DataFrame:
+        """The earlier rows that a batch needs, as they arrived, with their ``_stored`` fills."""
+        plan = self._plan(batch_no)
+        held = self.table.read(before=batch_no, dates_of=plan, matching=plan.select(*_DAY))
+        originals = (f"{_original(m)} AS {m}" for m in SLOW_MEASURES)
+        held = held.selectExpr(*_ROW, f"{_FILLS} AS _stored", *originals)
+        return materialize(join_lookup(held, plan, _DAY))
+
+    def _plan(self, batch_no: int) -> DataFrame:
+        """The stored station-days to read, with ``revised`` on those whose fills may change."""
         months = self.months.added_in(batch_no)
         held = self.months.read(before=batch_no, matching=months.select(STATION).distinct())
         nearby = self.days.read(before=batch_no, dates_of=self._around(months, held))
-        return self._around(days, nearby)
+        return self._around(self.days.added_in(batch_no), nearby)
 
     def _around(self, touched: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Of an index of days or months, the periods that new rows revise, and those they need."""
+        """Of the earlier days or months, those that new rows revise, and those that they need."""
         by_date = f"PARTITION BY {STATION} ORDER BY {DATE}"
+        index = derive(touched, {"touched": "true"})
+        index = index.unionByName(derive(earlier, {"touched": "false"}))
+        # The counts are summed already, so one shuffle serves both the grouping and the windows.
         days = summarize(
-            derive(touched, {"touched": "true"}).unionByName(derive(earlier, {"touched": "false"})),
+            index.repartition(STATION),
             _DAY,
             {
+                "held": "bool_or(NOT touched)",
                 "touched": "bool_or(touched)",
                 **{c: f"sum({c})" for c in _COUNTS},
                 **{f"{c}_through": f"sum(sum({c})) OVER ({by_date} {SO_FAR})" for c in _COUNTS},
@@ -96,7 +109,7 @@ class GapFill(FeedJob):
         )
         days = _spread(days, "touched", "revised", self.rules.reach)
         days = _spread(days, "revised", "needed", self.rules.reach)
-        return materialize(days.where("needed").select(*_DAY, "revised"))
+        return materialize(days.where("needed AND held").select(*_DAY, "revised"))
 
 
 def _original(measure: str) -> str:

@@ -114,6 +114,33 @@ def test_only_rows_with_a_gap_are_joined_to_their_fills(spark, series, tmp_path)
     assert_same_rows(job.result(), interpolate_and_carry(rows))
 
 
+def test_gap_fill_reads_each_delivery_once(spark, series, tmp_path):
+    rows = series(**dict.fromkeys(SLOW_MEASURES, [1.0, 2.0, None, 4.0, 5.0]))
+    rows.write.parquet(f"{tmp_path}/inbox")
+    feed = watch_deliveries(spark, f"{tmp_path}/inbox", rows.schema)
+    stream = GapFill(spark, f"{tmp_path}/job").start(feed, availableNow=True)
+    stream.awaitTermination()
+    assert sum(progress.numInputRows for progress in stream.recentProgress) == 5
+
+
+def test_gap_fill_asks_only_for_days_that_are_stored(spark, series, tmp_path):
+    # Made-up rows, of which the first batch has none, and the others one without a time each.
+    minutes, values = [0, None, 10, 20, 20, None, 5000], [1.0, None, None, 3.0, 3.0, 9.0, None]
+    rows = series(minutes, **dict.fromkeys(SLOW_MEASURES, values))
+    job, asked = GapFill(spark, str(tmp_path)), []
+
+    def note_and_read(**choice):
+        asked.append(choice["dates_of"].count())
+        return StoredTable.read(job.table, **choice)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(job.table, "read", note_and_read)
+        for batch_no, chosen in enumerate(("false", "obs_id < 3", "obs_id >= 3")):
+            job.apply(rows.where(chosen), batch_no)
+    assert asked == [0, 1]
+    assert_same_rows(job.result(), interpolate_and_carry(rows).where("datetime_utc IS NOT NULL"))
+
+
 def test_a_watched_tree_takes_new_layouts_and_old_files_once(spark, tmp_path):
     folder = tmp_path / "exports" / "West Bay"
     folder.mkdir(parents=True)
