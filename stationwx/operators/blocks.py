Join only rows that can be filled in quality_report

Symptom: The report shuffled eleven times the size of its input.
Evidence: On 5 million rows the profiler counted 686 MB written and read. Sending every row to the join with the fills took 203 MB, although 72% can get none, and counting the scattered rows 178 MB.
Fix: With bypass=True, impute_tiered leads complete rows, and rows whose only gaps the gate bars, past that join. The barred stations are broadcast only while their measured size is within the session's limit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1352 -> 997 s, shuffle 9.02 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 2.39 -> 2.76 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 612 -> 654 MB; at 6 GB of input CPU 8883 -> 4744 s, shuffle 58.21 -> 36.02 GB, spill 17.10 -> 0.00 GB, read 14.41 -> 16.64 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 1183 -> 755 MB; with hot keys, at 1 GB of input CPU 1480 -> 1256 s, shuffle 9.04 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 2.83 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -52,12 +52,14 @@ class OrderedGroups:
         partition: SQL for the columns to partition windows by.
         window: SQL for that partitioning with the rows' order.
         totals: The tallies that were asked for.
+        sizes: One stored row per group, with its keys and the sums that were asked for.
     """
 
     rows: DataFrame
     partition: str
     window: str
     totals: Mapping[str, int]
+    sizes: DataFrame
 
 
 def own_rows(df: DataFrame) -> DataFrame:
@@ -98,7 +100,7 @@ def ordered_groups(
     calls = {"_position": "row_number()", **(offsets or {})}
     windows = {name: f"{call} OVER ({cut.window})" for name, call in calls.items()}
     rows = cut.with_group_sums(derive(rows, {**windows, **cut.block_sums()}))
-    return OrderedGroups(rows, cut.partition, cut.window, cut.totals)
+    return OrderedGroups(rows, cut.partition, cut.window, cut.totals, cut.sizes)
 
 
 def running_total(
@@ -140,7 +142,7 @@ class _Cut:
             summarize(df, keys, {"_size": "count(1)", **sums, **tallies}),
             {"total": "sum(_size)", "largest": "max(_size)", **{n: f"sum({n})" for n in tallies}},
         )
-        self.totals = {name: overall[name] for name in tallies}
+        self.sizes, self.totals = sizes, {name: overall[name] for name in tallies}
         share = even_share(df.sparkSession, overall["total"])
 
         self.whole_group = f"PARTITION BY {idents(keys)} ORDER BY {idents(order)}"

@@ -45,6 +45,7 @@ def impute_tiered(
     rules: FillRules = FillRules(),
     tiebreak: Sequence[str] = DEFAULT_TIEBREAK,
     traced: bool = False,
+    bypass: bool = False,
 ) -> DataFrame:
     """Fill and bound the measures, and add ``<measure>_imputed`` for each.
 
@@ -53,8 +54,10 @@ def impute_tiered(
     Args:
         traced: Also add what :func:`fill_counts` needs: ``<measure>_origin``, which is 0, the tier
             that really filled the cell, or null, and whether it was ``<measure>_impossible``.
+        bypass: Shuffle only the rows that can get a fill to meet the fills, and read the input
+            once more for the rest. This pays most when the result is aggregated by station.
     """
-    rows, steps = _run_tiers(df, measures, rules, tiebreak)
+    rows, steps = _run_tiers(df, measures, rules, tiebreak, bypass)
     values = {measure: step.final for measure, step in steps.items()}
     added = {flag_of(measure): _flag(measure, step, rules) for measure, step in steps.items()}
     for measure, step in steps.items() if traced else ():
@@ -193,7 +196,11 @@ class _Steps:
 
 
 def _run_tiers(
-    df: DataFrame, measures: Sequence[str], rules: FillRules, tiebreak: Sequence[str]
+    df: DataFrame,
+    measures: Sequence[str],
+    rules: FillRules,
+    tiebreak: Sequence[str],
+    bypass: bool = False,
 ) -> tuple[DataFrame, dict[str, _Steps]]:
     bounds = {measure: bound for measure, bound in rules.bounds.items() if measure in measures}
     gaps = Gaps(
@@ -211,7 +218,7 @@ def _run_tiers(
         WHEN _tier2 IS NOT NULL THEN 2
         WHEN {gaps.is_one_of(RULE_MEASURES)} THEN 3
     END"""
-    rows = gaps.attach(_first_two_tiers(gaps, rules), "_tier2", tier)
+    rows = gaps.attach(_first_two_tiers(gaps, rules), "_tier2", tier, bypass)
 
     stages = ("tier", "carried", "estimate", "final", "impossible")
     steps = {m: _Steps(ident(m), *(f"_{s}_{i}" for s in stages)) for i, m in enumerate(measures)}

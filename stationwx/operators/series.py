@@ -6,11 +6,13 @@ from collections.abc import Iterable, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stationwx.config import STATION, TIME, flag_of
 from stationwx.functions.quoting import any_of, double, ident
 from stationwx.operators.blocks import ordered_groups, own_rows
 from stationwx.operators.columns import derive, derive_once, summarize
+from stationwx.operators.lookup import fits_broadcast
 from stationwx.sources.workspace import materialize
 
 DEFAULT_TIEBREAK = ("obs_id",)
@@ -56,7 +58,7 @@ class Gaps:
         keys: Sequence[str] = (STATION,),
         watched: Sequence[str] = (),
     ):
-        self._df, self._measures = df, list(measures)
+        self._df, self._measures, self._keys = df, list(measures), list(keys)
         # Joins sort by these, which is quick only if the first one's leading bytes differ.
         self._row = [TIME, *tiebreak, *keys]
         values = [ident(measure) for measure in measures]
@@ -83,6 +85,7 @@ class Gaps:
             offsets=beside,
             tallies={f"_gaps_{i}": f"count(1) - count({ident(m)})" for i, m in enumerate(watched)},
         )
+        self._sizes, self._eligible = groups.sizes, eligible
         self.incomplete = {m for m, gaps in zip(watched, groups.totals.values()) if gaps}
         rows = derive_once(groups.rows, {"_wanted": f"array({', '.join(wanted)})"})
         rows = rows.where(f"{TIME} IS NOT NULL AND array_max(_wanted) > 0")
@@ -109,19 +112,24 @@ class Gaps:
         chosen = set(measures)
         return any_of(f"_measure = {i}" for i, m in enumerate(self._measures) if m in chosen)
 
-    def attach(self, cells: DataFrame, value: str, tier: str) -> DataFrame:
+    def attach(self, cells: DataFrame, value: str, tier: str, bypass: bool = False) -> DataFrame:
         """The input rows with each cell's fill, as read by :meth:`fill_of`.
 
         Args:
             cells: ``self.cells``, or a table derived from it.
             value: SQL without windows for the fill of an empty cell.
             tier: The same for the number of the method, or null to leave the cell alone.
+            bypass: Lead the rows that can get no fill past the join. They are then not shuffled
+                and stay with their neighbours, at the price of one more pass over the input.
         """
         fills = derive(own_rows(cells).where("_value IS NULL"), {"_fill": value, "_tier": tier})
         entry = "struct(_measure, struct(_fill AS value, _tier AS tier))"
         per_row = {"_fills": f"map_from_entries(collect_list({entry}))"}
         fills = summarize(fills.where("_tier IS NOT NULL"), self._row, per_row)
-        return self._df.join(fills, self._row, "left")
+        if not bypass:
+            return self._df.join(fills, self._row, "left")
+        fillable, others = self._split()
+        return fillable.join(fills, self._row, "left").unionByName(others, allowMissingColumns=True)
 
     def fill_of(self, measure: str) -> str:
         """SQL over :meth:`attach` for a struct of ``value`` and ``tier``; null without a fill."""
@@ -146,6 +154,23 @@ class Gaps:
         rows = self.attach(self.cells, value, tier)
         return rows.selectExpr(*(f"{sql} AS {ident(name)}" for name, sql in columns.items()))
 
+    def _split(self) -> tuple[DataFrame, DataFrame]:
+        """The input rows that may get a fill, and all others."""
+        rows, gaps = self._df, [f"{ident(measure)} IS NULL" for measure in self._measures]
+        verdicts = {f"_barred_{i}": f"NOT {allowed}" for i, allowed in enumerate(self._eligible)}
+        barred = derive(self._sizes, verdicts).where(any_of(verdicts))
+        barred = barred.select(*self._keys, *verdicts)
+        # A failed or absent sensor leaves a gap in every row, but none that the gate lets be
+        # filled. If too many series have one to broadcast them, their rows go through the join.
+        if fits_broadcast(barred):
+            rows = rows.join(F.broadcast(barred), self._keys, "left")
+            gaps = [f"{gap} AND _barred_{i} IS NOT TRUE" for i, gap in enumerate(gaps)]
+        is_fillable, columns = any_of(gaps), [ident(name) for name in self._df.columns]
+        return (
+            rows.where(is_fillable).select(*columns),
+            rows.where(f"NOT {is_fillable}").select(*columns),
+        )
+
 
 def first_per_time(df: DataFrame, measures: Sequence[str], row_id: str = "obs_id") -> DataFrame:
     """The measures of the row with the lowest ``row_id`` for each station and time."""

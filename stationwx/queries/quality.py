@@ -11,7 +11,7 @@ from stationwx.queries.plain_sql import CLIPPED_RH, MAGNUS, SEVEN, UTC_MONTH, ro
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values, fill flags and exact statistics after filling, per station and overall."""
-    return quality.quality_report(impute.impute_tiered(readings(spark, folder)))
+    return quality.quality_report(impute.impute_tiered(readings(spark, folder), bypass=True))
 
 
 def quality_stats_approx(spark: SparkSession, folder: str) -> DataFrame:
