@@ -81,7 +81,7 @@ def impute_screened(
     distinct = distinct.select(*map(ident, [row_id, STATION, TIME, *measures]))
     screened = materialize(apply_bounds(distinct, rules.bounds))
     strict = replace(rules, skip_complete=False, flags="filled")
-    return impute_tiered(screened, measures, strict, [row_id])
+    return impute_tiered(screened, measures, strict, [row_id], bypass=True)
 
 
 def interpolate_and_carry(

@@ -5,12 +5,14 @@ from __future__ import annotations
 import pytest
 
 from stationwx.config import MEASURES
-from stationwx.operators.impute import impute_tiered
-from stationwx.queries import quality
+from stationwx.operators.impute import impute_screened, impute_tiered
+from stationwx.queries import quality, rollups
 from tests.compare import assert_same_rows
 from tests.conftest import CROWDED, settings
 from tests.test_plans import NO_BROADCAST
 
+SHUFFLED_JOINS = NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}
+
 
 @pytest.fixture
 def tables(series, tmp_path):
@@ -33,28 +35,45 @@ def rows_joined_to_fills(df) -> int:
     return rows
 
 
-SHUFFLED_JOINS = NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}
-
-
 def test_the_quality_report_joins_only_rows_that_can_be_filled(spark, tables, monkeypatch):
     monkeypatch.setattr("stationwx.operators.quality.quality_report", lambda filled: filled)
     with settings(spark, SHUFFLED_JOINS):
         assert rows_joined_to_fills(quality.quality_report(spark, tables)) == 5
 
 
-@pytest.mark.parametrize("limits", [{}, CROWDED])
-def test_the_bypass_changes_no_row(spark, limits):
+def test_the_screened_daily_table_joins_only_rows_that_can_be_filled(spark, tables):
+    with settings(spark, SHUFFLED_JOINS):
+        assert rows_joined_to_fills(rollups.daily_rollup_screened(spark, tables)) == 5
+
+
+@pytest.fixture
+def odd_rows(spark):
+    """Null stations and times, equal times, outliers, an absent sensor and repeated ids."""
+
     def value(place: int) -> str:
         lacks = f"id % 17 = {place} OR (id % 3 = 1 AND {place} = 2)"
         return f"if({lacks}, NULL, double(id % 50 * {place + 1})) AS {MEASURES[place]}"
 
-    # Null stations and times, equal times, outliers, an absent sensor and repeated ids.
     rows = spark.range(240).selectExpr(
         "id AS obs_id",
         "get(array('A', 'B', NULL), id % 3) AS station",
         "if(id % 19 = 0, NULL, timestamp_seconds(id DIV 6 * 600)) AS datetime_utc",
         *map(value, range(len(MEASURES))),
     )
-    rows = rows.unionByName(rows.dropna().where("obs_id % 10 = 0"))
+    return rows.unionByName(rows.dropna().where("obs_id % 10 = 0"))
+
+
+@pytest.mark.parametrize("limits", [{}, CROWDED])
+def test_the_bypass_changes_no_row(spark, odd_rows, limits):
     with settings(spark, limits):
-        assert_same_rows(impute_tiered(rows, bypass=True), impute_tiered(rows))
+        assert_same_rows(impute_tiered(odd_rows, bypass=True), impute_tiered(odd_rows))
+
+
+def test_the_bypass_changes_no_screened_row(odd_rows, monkeypatch):
+    assert impute_screened(odd_rows.limit(0)).count() == 0
+    bypassed = impute_screened(odd_rows)
+    monkeypatch.setattr(
+        "stationwx.operators.impute.impute_tiered",
+        lambda *arguments, bypass: impute_tiered(*arguments),
+    )
+    assert_same_rows(bypassed, impute_screened(odd_rows))
